@@ -126,7 +126,7 @@ def stamp(doc: Column | str, arrival_time: Column | str) -> Column:
     doc = F.col(doc) if isinstance(doc, str) else doc
     members = F.try_variant_get(doc, "$", "map<string,variant>")
     kept = F.map_filter(members, lambda k, _v: k != F.lit("ts"))
-    ts = F.create_map(F.lit("ts"), F.to_variant_object(TF.epoch_millis(arrival_time)))
+    ts = F.create_map(F.lit("ts"), TF.epoch_millis(arrival_time).cast("variant"))
     return F.to_json(F.map_concat(kept, ts))
 
 
