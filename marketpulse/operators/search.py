@@ -25,7 +25,11 @@ SALE_COLUMNS = ("user_id", "sku_id", "user_gender", "user_age", "user_level", "s
                 "sku_tm_id", "sku_category1_id", "sku_category2_id", "sku_category3_id",
                 "sku_category1_name", "sku_category2_name", "sku_category3_name", "spu_id",
                 "sku_num", "order_count", "order_amount", "dt")
-RANK_ORDER = [F.desc("score"), F.asc("user_id"), F.asc("sku_id")]
+
+
+def rank_order() -> list[Column]:
+    """Relevance order: score descending, then user and SKU ids ascending as text."""
+    return [F.desc("score"), F.asc("user_id"), F.asc("sku_id")]
 
 
 def typed(rows: DataFrame) -> DataFrame:
@@ -109,7 +113,7 @@ def scored_hits(day_rows: DataFrame, query_tokens: list[str]) -> DataFrame:
 
 def ranked(scored: DataFrame) -> DataFrame:
     """All hits with consecutive 1-based positions: score descending, then user and SKU ids."""
-    return ORD.positions(scored, RANK_ORDER)
+    return ORD.positions(scored, rank_order())
 
 
 def check_page(page_no: int, page_size: int) -> None:
@@ -121,15 +125,17 @@ def page(scored: DataFrame, page_no: int, page_size: int) -> DataFrame:
     """One 1-based page of ranked hits, with positions (a bounded top-k, not a full sort)."""
     check_page(page_no, page_size)
     skip = (page_no - 1) * page_size
-    rows = scored.orderBy(*RANK_ORDER).offset(skip).limit(page_size)
-    w = Window.orderBy(*RANK_ORDER)
+    rows = scored.orderBy(*rank_order()).offset(skip).limit(page_size)
+    w = Window.orderBy(*rank_order())
     return rows.withColumn("position", (F.lit(skip) + F.row_number().over(w)).cast("int"))
 
 
-GENDERS = (("M", "M"), ("F", "F"))
-AGE_BANDS = (("under_20", F.col("user_age") < 20),
-             ("20_to_30", (F.col("user_age") >= 20) & (F.col("user_age") <= 30)),
-             ("over_30", F.col("user_age") > 30))
+
+
+def age_bands() -> list[tuple[str, Column]]:
+    """Buyer age bands: under 20; 20 to 30 inclusive; over 30. A null age is in none."""
+    age = F.col("user_age")
+    return [("under_20", age < 20), ("20_to_30", (age >= 20) & (age <= 30)), ("over_30", age > 30)]
 
 
 def share_counts(found: DataFrame) -> DataFrame:
@@ -138,7 +144,7 @@ def share_counts(found: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("total"),
         F.count_if(F.col("user_gender") == "M").alias("n_m"),
         F.count_if(F.col("user_gender") == "F").alias("n_f"),
-        *[F.count_if(F.coalesce(cond, F.lit(False))).alias(f"n_{name}") for name, cond in AGE_BANDS])
+        *[F.count_if(F.coalesce(cond, F.lit(False))).alias(f"n_{name}") for name, cond in age_bands()])
 
 
 def shares(counts: DataFrame) -> DataFrame:
