@@ -216,21 +216,21 @@ def repair_late_device_days(archive_logs: DataFrame, dau_table: DataFrame, repai
     return missing
 
 
+def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A job's partitioned output with its declared schema (folder names are not type-inferred)."""
+    return spark.read.schema(schema).option("basePath", path).parquet(path)
+
+
+def read_stream_dau(spark: SparkSession, out: str) -> DataFrame:
+    """The DAU stream's own table, without the repair."""
+    return read_table(spark, os.path.join(out, "dau"), DAU_SCHEMA).select(*DAU_COLUMNS)
+
+
 def read_dau(spark: SparkSession, out: str) -> DataFrame:
     """The stream's DAU table together with the repair table."""
-    parts = []
-    for name in ("dau", "repair"):
-        path = os.path.join(out, name)
-        if os.path.isdir(path) or not path.startswith("/"):
-            try:
-                parts.append(spark.read.schema(DAU_SCHEMA).option("basePath", path).parquet(path))
-            except Exception:
-                if name == "dau":
-                    raise
-    df = parts[0]
-    for p in parts[1:]:
-        df = df.unionByName(p)
-    return df.select(*DAU_COLUMNS)
+    stream = read_stream_dau(spark, out)
+    repair = read_table(spark, os.path.join(out, "repair"), DAU_SCHEMA).select(*DAU_COLUMNS)
+    return stream.unionByName(repair)
 
 
 def dau_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
@@ -238,9 +238,8 @@ def dau_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFra
     out = out or work_dir(spark, "dau")
     logs_path = S.table_path(folder, "log_lines")
     await_all(start_dau(S.stream_log_lines(spark, stream_glob(logs_path)), out))
-    stream_table = spark.read.schema(DAU_SCHEMA).option("basePath", os.path.join(out, "dau")) \
-        .parquet(os.path.join(out, "dau"))
-    repair_late_device_days(S.read_log_lines(spark, logs_path), stream_table, os.path.join(out, "repair"))
+    repair_late_device_days(S.read_log_lines(spark, logs_path), read_stream_dau(spark, out),
+                            os.path.join(out, "repair"))
     return read_dau(spark, out)
 
 
