@@ -9,16 +9,30 @@ from marketpulse.functions import timefmt as TF
 from marketpulse.sources import tables as S
 
 
+def spread(df: DataFrame, key: str | None = None) -> DataFrame:
+    """Spread a scan over all cores when it yields fewer splits than there are cores.
+
+    A large table already scans in many splits and is left alone (no extra
+    shuffle). A small table in one big row group would otherwise parse its
+    JSON in a single task. Hashing by the table's copy key keeps copies of a
+    record together, so removing them later needs no further exchange.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, key) if key else df.repartition(cores)
+
+
 def logs(spark: SparkSession, folder: str) -> DataFrame:
-    return S.read_log_lines(spark, S.table_path(folder, "log_lines"))
+    return spread(S.read_log_lines(spark, S.table_path(folder, "log_lines")), "log_offset")
 
 
 def change_entries(spark: SparkSession, folder: str) -> DataFrame:
-    return S.read_change_entries(spark, S.table_path(folder, "change_entries"))
+    return spread(S.read_change_entries(spark, S.table_path(folder, "change_entries")), "entry_seq")
 
 
 def sales(spark: SparkSession, folder: str) -> DataFrame:
-    return S.read_sale_detail(spark, S.table_path(folder, "sale_detail_daycount"))
+    return spread(S.read_sale_detail(spark, S.table_path(folder, "sale_detail_daycount")))
 
 
 def catalog(spark: SparkSession, folder: str) -> DataFrame:

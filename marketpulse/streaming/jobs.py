@@ -93,6 +93,11 @@ def await_all(queries: list[StreamingQuery]) -> None:
                 q.stop()
 
 
+def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A job's partitioned output with its declared schema (folder names are not type-inferred)."""
+    return spark.read.schema(schema).option("basePath", path).parquet(path)
+
+
 def _idempotent_batch_write(df: DataFrame, path: str, partition_by: list[str]) -> None:
     """Overwrite exactly the partitions present in ``df`` (a batch id is one of them)."""
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -104,50 +109,70 @@ def _idempotent_batch_write(df: DataFrame, path: str, partition_by: list[str]) -
 
 def start_log_ingest(logs_stream: DataFrame, out: str, topic_format: str = "parquet",
                      topic_options: dict | None = None, trigger: dict | None = None,
-                     copy_delay: str = COPY_DELAY) -> list[StreamingQuery]:
-    """Start the ingest queries; each sink has its own checkpoint under ``out/_checkpoints``.
+                     copy_delay: str = COPY_DELAY) -> StreamingQuery:
+    """Start the ingest query. Each micro-batch is parsed once and written to three places:
+    (the copy removal's exchange on ``log_offset`` already spreads the parse
+    over the shuffle partitions)
 
     * ``out/archive``: stamped JSON lines, one folder per UTC arrival day;
     * ``out/topics``: ``log_offset, log_date, stamped`` per topic (startup,
-      event), or a Kafka topic per row with ``topic_format="kafka"``;
+      event), or one Kafka message per row with ``topic_format="kafka"``;
     * ``out/rejects``: bodies that are not JSON objects, with their offsets.
+
+    Every file output sits under a ``batch_id`` folder that the batch
+    overwrites, so a batch replayed after a failure replaces its own files
+    and nothing doubles.
     """
-    ck = os.path.join(out, "_checkpoints")
     unique = (logs_stream.withWatermark("arrival_time", copy_delay)
               .dropDuplicatesWithinWatermark(["log_offset"]))
     docs = L.with_document(unique.select("log_offset", "arrival_time", "body"))
-    good = docs.where("is_object").select(
-        "log_offset", TF.utc_day("arrival_time").alias("log_date"),
+    routed = docs.select(
+        "log_offset", "is_object", "body", TF.utc_day("arrival_time").alias("log_date"),
         L.route("doc").alias("topic"), L.stamp("doc", "arrival_time").alias("stamped"))
-    bad = docs.where(~F.col("is_object")).select("log_offset", "body")
-    queries = [
-        _sink(good.select(F.col("stamped").alias("value"), "log_date"), os.path.join(out, "archive"),
-              os.path.join(ck, "archive"), fmt="text", partition_by=["log_date"], trigger=trigger),
-        _sink(bad, os.path.join(out, "rejects"), os.path.join(ck, "rejects"), trigger=trigger),
-    ]
-    if topic_format == "kafka":
-        queries.append(_sink(good.select("topic", F.col("stamped").alias("value")), "",
-                             os.path.join(ck, "topics"), fmt="kafka", trigger=trigger, options=topic_options))
-    else:
-        queries.append(_sink(good, os.path.join(out, "topics"), os.path.join(ck, "topics"),
-                             fmt=topic_format, partition_by=["topic"], trigger=trigger, options=topic_options))
-    return queries
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).persist()
+        try:
+            good = batch.where("is_object")
+            (good.select(F.col("stamped").alias("value"), "log_date", "batch_id").write.mode("overwrite")
+             .option("partitionOverwriteMode", "dynamic").partitionBy("log_date", "batch_id")
+             .text(os.path.join(out, "archive")))
+            if topic_format == "kafka":
+                (good.select("topic", F.col("stamped").alias("value")).write.format("kafka")
+                 .options(**(topic_options or {})).save())
+            else:
+                _idempotent_batch_write(good.select("log_offset", "log_date", "stamped", "topic", "batch_id"),
+                                        os.path.join(out, "topics"), ["topic", "batch_id"])
+            _idempotent_batch_write(batch.where(~F.col("is_object")).select("log_offset", "body", "batch_id"),
+                                    os.path.join(out, "rejects"), ["batch_id"])
+        finally:
+            batch.unpersist()
+
+    return (routed.writeStream.option("checkpointLocation", os.path.join(out, "_checkpoints", "ingest"))
+            .foreachBatch(write).trigger(**(trigger or AVAILABLE_NOW)).start())
 
 
 ROUTED_SCHEMA = T.StructType([T.StructField("log_offset", T.LongType()),
                               T.StructField("log_date", T.StringType()),
                               T.StructField("stamped", T.StringType()),
-                              T.StructField("topic", T.StringType())])
+                              T.StructField("topic", T.StringType()),
+                              T.StructField("batch_id", T.LongType())])
+
+
+def source_parallelism(spark: SparkSession, path: str) -> int | None:
+    """Cores to spread a landed source over when its files split into fewer tasks than that."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores if spark.read.parquet(path).rdd.getNumPartitions() < cores else None
 
 
 def log_ingest_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Run the ingest over the landed logs; return the routed rows ``log_offset, log_date, topic, stamped``."""
     out = out or work_dir(spark, "log-ingest")
-    source = S.stream_log_lines(spark, stream_glob(S.table_path(folder, "log_lines")))
-    await_all(start_log_ingest(source, out))
-    routed = spark.read.schema(ROUTED_SCHEMA).option("basePath", os.path.join(out, "topics")) \
-        .parquet(os.path.join(out, "topics"))
-    return routed.select("log_offset", "log_date", "topic", "stamped")
+    path = S.table_path(folder, "log_lines")
+    source = S.stream_log_lines(spark, stream_glob(path))
+    await_all([start_log_ingest(source, out)])
+    return read_table(spark, os.path.join(out, "topics"), ROUTED_SCHEMA) \
+        .select("log_offset", "log_date", "topic", "stamped")
 
 
 # No reference SQL: stamped is compared as parsed JSON, not as text.
@@ -174,7 +199,7 @@ def _startup_stream_parts(logs_stream: DataFrame):
 
 
 def start_dau(logs_stream: DataFrame, out: str, delay: str = DAU_DELAY,
-              trigger: dict | None = None) -> list[StreamingQuery]:
+              trigger: dict | None = None, parallelism: int | None = None) -> list[StreamingQuery]:
     """Start the DAU queries: ``out/dau`` (one row per device-day, by log_date) and ``out/rejects``.
 
     Startups are deduplicated per (log_date, mid) across micro-batches with a
@@ -184,6 +209,8 @@ def start_dau(logs_stream: DataFrame, out: str, delay: str = DAU_DELAY,
     """
     check_delay(delay)
     ck = os.path.join(out, "_checkpoints")
+    if parallelism:
+        logs_stream = logs_stream.repartition(parallelism, "log_offset")
     flagged = _startup_stream_parts(logs_stream)
     startups = flagged.where("is_startup").select(
         "log_offset", "arrival_time", J.member_text("doc", "mid").alias("mid"),
@@ -216,11 +243,6 @@ def repair_late_device_days(archive_logs: DataFrame, dau_table: DataFrame, repai
     return missing
 
 
-def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """A job's partitioned output with its declared schema (folder names are not type-inferred)."""
-    return spark.read.schema(schema).option("basePath", path).parquet(path)
-
-
 def read_stream_dau(spark: SparkSession, out: str) -> DataFrame:
     """The DAU stream's own table, without the repair."""
     return read_table(spark, os.path.join(out, "dau"), DAU_SCHEMA).select(*DAU_COLUMNS)
@@ -237,7 +259,8 @@ def dau_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFra
     """Run the DAU stream over the landed logs, repair late device-days, return the table."""
     out = out or work_dir(spark, "dau")
     logs_path = S.table_path(folder, "log_lines")
-    await_all(start_dau(S.stream_log_lines(spark, stream_glob(logs_path)), out))
+    await_all(start_dau(S.stream_log_lines(spark, stream_glob(logs_path)), out,
+                        parallelism=source_parallelism(spark, logs_path)))
     repair_late_device_days(S.read_log_lines(spark, logs_path), read_stream_dau(spark, out),
                             os.path.join(out, "repair"))
     return read_dau(spark, out)
@@ -309,7 +332,8 @@ HOURLY_SCHEMA = T.StructType([T.StructField("log_hour", T.StringType()),
                               T.StructField("log_date", T.StringType())])
 
 
-def start_first_hour_counts(logs_stream: DataFrame, out: str, trigger: dict | None = None) -> StreamingQuery:
+def start_first_hour_counts(logs_stream: DataFrame, out: str, trigger: dict | None = None,
+                            parallelism: int | None = None) -> StreamingQuery:
     """Maintain devices first active per (day, hour) however late a startup lands.
 
     Each batch appends its earliest startup per device-day to ``out/first_seen``
@@ -319,6 +343,8 @@ def start_first_hour_counts(logs_stream: DataFrame, out: str, trigger: dict | No
     """
     spark = logs_stream.sparkSession
     seen_path, hourly_path = os.path.join(out, "first_seen"), os.path.join(out, "hourly")
+    if parallelism:
+        logs_stream = logs_stream.repartition(parallelism, "log_offset")
     startups = L.startups(logs_stream)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
@@ -342,8 +368,9 @@ def start_first_hour_counts(logs_stream: DataFrame, out: str, trigger: dict | No
 def dau_by_hour_stream(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Run the first-active-hour stream over the landed logs; return its hourly table."""
     out = out or work_dir(spark, "dau-by-hour")
-    source = S.stream_log_lines(spark, stream_glob(S.table_path(folder, "log_lines")))
-    await_all([start_first_hour_counts(source, out)])
+    path = S.table_path(folder, "log_lines")
+    source = S.stream_log_lines(spark, stream_glob(path))
+    await_all([start_first_hour_counts(source, out, parallelism=source_parallelism(spark, path))])
     path = os.path.join(out, "hourly")
     return spark.read.schema(HOURLY_SCHEMA).option("basePath", path).parquet(path) \
         .select("log_date", "log_hour", "devices")
@@ -365,7 +392,7 @@ SKETCH_LG_K = 14
 
 
 def start_hourly_sketches(logs_stream: DataFrame, out: str, trigger: dict | None = None,
-                          lg_k: int = SKETCH_LG_K) -> StreamingQuery:
+                          lg_k: int = SKETCH_LG_K, parallelism: int | None = None) -> StreamingQuery:
     """Maintain estimated distinct devices per (day, hour) with mergeable HLL sketches.
 
     Each batch stores one sketch per (day, hour) it saw; estimates of the
@@ -374,6 +401,8 @@ def start_hourly_sketches(logs_stream: DataFrame, out: str, trigger: dict | None
     """
     spark = logs_stream.sparkSession
     sketch_path, estimate_path = os.path.join(out, "sketches"), os.path.join(out, "estimates")
+    if parallelism:
+        logs_stream = logs_stream.repartition(parallelism, "log_offset")
     startups = L.startups(logs_stream)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
@@ -396,8 +425,9 @@ def start_hourly_sketches(logs_stream: DataFrame, out: str, trigger: dict | None
 def approx_hourly_active_devices(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Run the hourly sketch stream over the landed logs; return the estimates."""
     out = out or work_dir(spark, "hourly-sketches")
-    source = S.stream_log_lines(spark, stream_glob(S.table_path(folder, "log_lines")))
-    await_all([start_hourly_sketches(source, out)])
+    path = S.table_path(folder, "log_lines")
+    source = S.stream_log_lines(spark, stream_glob(path))
+    await_all([start_hourly_sketches(source, out, parallelism=source_parallelism(spark, path))])
     path = os.path.join(out, "estimates")
     return spark.read.schema(ESTIMATE_SCHEMA).option("basePath", path).parquet(path) \
         .select("log_date", "log_hour", "devices_estimate")

@@ -215,3 +215,38 @@ def test_capture_messages_are_camel_case_text(spark, odd):
             parts = name.split("_")
             expect[parts[0] + "".join(p.capitalize() for p in parts[1:])] = value
         assert got[key] == expect
+
+
+def test_log_ingest_matches_brute_force(spark, odd):
+    """Every JSON-object body once per offset, stamped with its arrival ms, routed by exact type."""
+    got = {r.log_offset: r for r in jobs.log_ingest_job(spark, odd).collect()}
+    expect = {}
+    for r in pq.read_table(os.path.join(odd, "log_lines.parquet")).to_pylist():
+        try:
+            doc = json.loads(r["body"])
+        except Exception:
+            continue
+        if not isinstance(doc, dict):
+            continue
+        doc["ts"] = (r["arrival_time"] - dt.datetime(1970, 1, 1, tzinfo=UTC)) // dt.timedelta(milliseconds=1)
+        topic = "startup" if doc.get("type") == "startup" else "event"
+        expect[r["log_offset"]] = (r["arrival_time"].strftime("%Y-%m-%d"), topic, doc)
+    assert set(got) == set(expect)
+    for offset, (day, topic, doc) in expect.items():
+        row = got[offset]
+        assert (row.log_date, row.topic, json.loads(row.stamped)) == (day, topic, doc)
+
+
+def test_log_ingest_archive_and_quarantine(spark):
+    src, out = tempfile.mkdtemp(prefix="src-"), tempfile.mkdtemp(prefix="out-")
+    _land_logs(src, 0, [(0, _t(1, 9), '{"type":"startup","mid":"a","ts":1}'), (1, _t(2, 9), "{cut"),
+                        (0, _t(1, 9), '{"type":"startup","mid":"a","ts":1}')])
+    jobs.await_all([jobs.start_log_ingest(S.stream_log_lines(spark, src, 1), out)])
+    _land_logs(src, 1, [(2, _t(2, 10), '{"type":"event"}')])
+    jobs.await_all([jobs.start_log_ingest(S.stream_log_lines(spark, src, 1), out)])
+    archive = spark.read.text(os.path.join(out, "archive"))
+    days = sorted((r.log_date.isoformat() if hasattr(r.log_date, "isoformat") else r.log_date,
+                   json.loads(r.value)["ts"]) for r in archive.collect())
+    assert days == [("2024-01-01", 1704099600000), ("2024-01-02", 1704189600000)]
+    rejects = spark.read.parquet(os.path.join(out, "rejects")).collect()
+    assert [(r.log_offset, r.body) for r in rejects] == [(1, "{cut")]
