@@ -2,9 +2,7 @@
 
 from marketpulse.streaming.jobs import (
     DAU_BY_HOUR_STREAM_SQL,
-    LOG_INGEST_JOB_SQL,
     ORDER_AMOUNT_BY_HOUR_STREAM_SQL,
-    ORDER_CAPTURE_JOB_SQL,
     ORDER_JOB_SQL,
     ORDERS_FROM_CHANGE_LOG_SQL,
     STREAM_ROW_COUNTS_SQL,
@@ -20,8 +18,7 @@ from marketpulse.streaming.jobs import (
 )
 
 __all__ = [
-    "DAU_BY_HOUR_STREAM_SQL", "LOG_INGEST_JOB_SQL", "ORDER_AMOUNT_BY_HOUR_STREAM_SQL",
-    "ORDER_CAPTURE_JOB_SQL", "ORDER_JOB_SQL", "ORDERS_FROM_CHANGE_LOG_SQL", "STREAM_ROW_COUNTS_SQL",
+    "DAU_BY_HOUR_STREAM_SQL", "ORDER_AMOUNT_BY_HOUR_STREAM_SQL", "ORDER_JOB_SQL", "ORDERS_FROM_CHANGE_LOG_SQL", "STREAM_ROW_COUNTS_SQL",
     "approx_hourly_active_devices", "dau_by_hour_stream", "dau_job", "log_ingest_job",
     "order_amount_by_hour_stream", "order_capture_job", "order_job", "orders_from_change_log",
     "stream_row_counts",

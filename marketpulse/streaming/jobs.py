@@ -175,10 +175,6 @@ def log_ingest_job(spark: SparkSession, folder: str, out: str | None = None) ->
         .select("log_offset", "log_date", "topic", "stamped")
 
 
-# No reference SQL: stamped is compared as parsed JSON, not as text.
-LOG_INGEST_JOB_SQL = None
-
-
 # --------------------------------------------------------------------------
 # Daily active devices.
 
@@ -472,8 +468,6 @@ def order_capture_job(spark: SparkSession, folder: str, out: str | None = None)
     return spark.read.schema(MESSAGE_SCHEMA).parquet(os.path.join(out, "messages"))
 
 
-ORDER_CAPTURE_JOB_SQL = None
-
 ORDER_TABLE_COLUMNS = ["entry_seq", "row_index", "id", "user_id", "consignee", "consignee_tel", "total_amount",
                        "area", "order_status", "payment_way", "delivery_address", "out_trade_no", "create_time",
                        "create_date", "create_hour", "create_hour_minute"]
