@@ -55,6 +55,17 @@ def is_event(doc: str = "doc") -> Column:
     return _type_is(doc, EVENT_TYPE)
 
 
+def may_contain(body: str, word: str) -> Column:
+    """Cheap necessary condition for a JSON string value ``word`` in a body.
+
+    The parsed value can only equal ``word`` if its text appears literally or
+    the body uses a ``\\u`` escape; rows failing both skip the JSON parse. The
+    test is exact, never dropping a row the parse would keep.
+    """
+    b = F.col(body)
+    return (F.instr(b, word) > 0) | (F.instr(b, "\\u") > 0)
+
+
 def startups(logs: DataFrame, fields: Iterable[str] = (), keep: Iterable[str] = ()) -> DataFrame:
     """Startups among received logs.
 
@@ -64,7 +75,8 @@ def startups(logs: DataFrame, fields: Iterable[str] = (), keep: Iterable[str] =
     multiplicity remove them, the others are spared a shuffle.
     """
     keep = list(keep)
-    docs = with_document(logs.select("log_offset", "arrival_time", "body", *keep))
+    candidates = logs.select("log_offset", "arrival_time", "body", *keep).where(may_contain("body", STARTUP_TYPE))
+    docs = with_document(candidates)
     return (docs.where(F.col("is_object") & is_startup("doc"))
             .select("log_offset", "arrival_time", *keep,
                     J.member_text("doc", "mid").alias("mid"),
@@ -79,7 +91,8 @@ def events(logs: DataFrame, fields: Iterable[str] = (), int_fields: Iterable[str
     accept a JSON integer alone. ``device`` adds ``device``: the mid when it
     is a non-empty string, else null.
     """
-    docs = with_document(logs.select("log_offset", "arrival_time", "body"))
+    candidates = logs.select("log_offset", "arrival_time", "body").where(may_contain("body", EVENT_TYPE))
+    docs = with_document(candidates)
     extra = [F.when(has_device("doc"), J.member_text("doc", "mid")).alias("device")] if device else []
     return (docs.where(F.col("is_object") & is_event("doc"))
             .select("log_offset", "arrival_time", *extra,

@@ -13,21 +13,30 @@ def job_folder(spark: SparkSession, name: str) -> str:
     return work_dir(spark, name)
 
 
-def replace_partitions(df: DataFrame, path: str, partition_col: str) -> None:
+# Rows per output file: bounds file size the way the export's bulk chunks did.
+MAX_RECORDS_PER_FILE = 5_000_000
+
+
+def replace_partitions(df: DataFrame, path: str, partition_col: str,
+                       max_records_per_file: int = MAX_RECORDS_PER_FILE) -> None:
     """Overwrite only the partitions present in ``df``; other partitions stay as they are.
 
-    Rows are clustered by the partition column first so each task writes one
-    file per partition value rather than one per value it happens to hold.
+    No shuffle: each task sorts its own rows by the partition column and
+    writes one file per value it holds, so a single large day is still
+    written by as many tasks as read it.
     """
-    (df.repartition(partition_col).write.mode("overwrite")
+    (df.sortWithinPartitions(partition_col).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
+     .option("maxRecordsPerFile", max_records_per_file)
      .partitionBy(partition_col).parquet(path))
 
 
-def replace_table(df: DataFrame, path: str, partition_col: str) -> None:
-    """Rewrite the whole table, one folder per partition value."""
-    (df.repartition(partition_col).write.mode("overwrite")
+def replace_table(df: DataFrame, path: str, partition_col: str,
+                  max_records_per_file: int = MAX_RECORDS_PER_FILE) -> None:
+    """Rewrite the whole table, one folder per partition value (no shuffle, as above)."""
+    (df.sortWithinPartitions(partition_col).write.mode("overwrite")
      .option("partitionOverwriteMode", "static")
+     .option("maxRecordsPerFile", max_records_per_file)
      .partitionBy(partition_col).parquet(path))
 
 

@@ -250,3 +250,11 @@ def test_positions_are_consecutive(spark):
     out = ordering.positions(df.repartition(5), [F.asc("k"), F.asc("id")]).orderBy("position").collect()
     assert [r.position for r in out] == list(range(1, 501))
     assert [(r.k, r.id) for r in out] == sorted((r.k, r.id) for r in out)
+
+
+def test_prefilter_keeps_escaped_type(spark):
+    bodies = ['{"type":"\\u0073tartup","mid":"a"}', '{"type":"ev\\u0065nt","mid":"b"}', '{"type":"startup","mid":"c"}',
+              '{"type":"event"}']
+    logs = _logs(spark, bodies)
+    assert sorted(r.mid for r in L.startups(logs).collect()) == ["a", "c"]
+    assert sorted(r.log_offset for r in L.events(logs).collect()) == [1, 3]
