@@ -27,9 +27,16 @@ SALE_COLUMNS = ("user_id", "sku_id", "user_gender", "user_age", "user_level", "s
                 "sku_num", "order_count", "order_amount", "dt")
 
 
-def rank_order() -> list[Column]:
-    """Relevance order: score descending, then user and SKU ids ascending as text."""
-    return [F.desc("score"), F.asc("user_id"), F.asc("sku_id")]
+# After the relevance order, rows tied on score, user and SKU are ordered by
+# these columns so that pages are reproducible.
+TIEBREAK = ("sku_num", "order_amount", "user_age", "user_gender", "sku_price")
+
+
+def rank_order(columns=TIEBREAK) -> list[Column]:
+    """Relevance order: score descending, then user and SKU ids ascending as text,
+    then the tiebreak columns among ``columns``."""
+    return [F.desc("score"), F.asc("user_id"), F.asc("sku_id")] + \
+        [F.asc_nulls_first(c) for c in TIEBREAK if c in columns]
 
 
 def typed(rows: DataFrame) -> DataFrame:
@@ -113,7 +120,7 @@ def scored_hits(day_rows: DataFrame, query_tokens: list[str]) -> DataFrame:
 
 def ranked(scored: DataFrame) -> DataFrame:
     """All hits with consecutive 1-based positions: score descending, then user and SKU ids."""
-    return ORD.positions(scored, rank_order())
+    return ORD.positions(scored, rank_order(scored.columns))
 
 
 def check_page(page_no: int, page_size: int) -> None:
@@ -125,8 +132,9 @@ def page(scored: DataFrame, page_no: int, page_size: int) -> DataFrame:
     """One 1-based page of ranked hits, with positions (a bounded top-k, not a full sort)."""
     check_page(page_no, page_size)
     skip = (page_no - 1) * page_size
-    rows = scored.orderBy(*rank_order()).offset(skip).limit(page_size)
-    w = Window.orderBy(*rank_order())
+    order = rank_order(scored.columns)
+    rows = scored.orderBy(*order).offset(skip).limit(page_size)
+    w = Window.orderBy(*order)
     return rows.withColumn("position", (F.lit(skip) + F.row_number().over(w)).cast("int"))
 
 

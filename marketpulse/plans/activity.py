@@ -144,6 +144,45 @@ FROM scanned WHERE prior_us - us > 93600000000::BIGINT
 """
 
 
+def _late_flags(spark: SparkSession, folder: str) -> DataFrame:
+    rows = _startups(spark, folder).dropDuplicates(["log_offset"])
+    scanned = O.prior_running_max(rows, "log_offset", "arrival_time", "prior_max")
+    lag = F.unix_micros("prior_max") - F.unix_micros("arrival_time")
+    return scanned.select("log_offset", "mid", "arrival_time",
+                          F.coalesce(lag > F.lit(int(LATE_THRESHOLD.total_seconds() * 1_000_000)),
+                                     F.lit(False)).alias("late"))
+
+
+def late_device_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Per UTC day: device-days whose every startup lands behind a 26-hour watermark, and late startups.
+
+    A stream deduplicating with that watermark never emits these device-days;
+    the batch repair restores them. A rising count means the delay is too short
+    for how late logs land.
+    """
+    flags = _late_flags(spark, folder).withColumn("log_date", TF.utc_day("arrival_time"))
+    per_day = flags.groupBy("log_date", "mid").agg(F.min(F.col("late").cast("int")).alias("all_late"),
+                                                   F.sum(F.col("late").cast("int")).alias("late_rows"))
+    return per_day.groupBy("log_date").agg(
+        F.sum("all_late").cast("bigint").alias("late_device_days"),
+        F.sum("late_rows").cast("bigint").alias("late_startups"))
+
+
+LATE_DEVICE_DAYS_SQL = "WITH" + _CTES + """,
+scanned AS (
+  SELECT log_offset, mid, log_date,
+         coalesce(max(epoch_us(t)) OVER (ORDER BY log_offset ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+                  - epoch_us(t) > 93600000000::BIGINT, false) AS late
+  FROM startups
+),
+per_day AS (
+  SELECT log_date, mid, min(late::INTEGER) AS all_late, sum(late::INTEGER) AS late_rows FROM scanned GROUP BY ALL
+)
+SELECT log_date, sum(all_late)::BIGINT AS late_device_days, sum(late_rows)::BIGINT AS late_startups
+FROM per_day GROUP BY log_date
+"""
+
+
 def device_first_seen(spark: SparkSession, folder: str) -> DataFrame:
     """Per device: first startup day and time, startups and active days."""
     return A.device_first_seen(_startups(spark, folder))

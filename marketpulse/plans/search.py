@@ -18,7 +18,7 @@ from marketpulse.operators import search as SR
 from marketpulse.plans import common as C
 from marketpulse.sources import sinks as SK
 
-DEFAULT_KEYWORD = "black 手机"
+DEFAULT_KEYWORD = "black"
 DEFAULT_KEYWORDS = ("black 手机", "red", "耳机", "Qubi charger", "PLAY", "")
 DEFAULT_PAGE_SIZE = 10
 
@@ -102,7 +102,9 @@ scored AS (
   FROM hits h
 ),
 ranked AS (
-  SELECT *, CAST(row_number() OVER (ORDER BY score DESC, user_id, sku_id) AS INTEGER) AS position FROM scored
+  SELECT *, CAST(row_number() OVER (ORDER BY score DESC, user_id, sku_id, sku_num NULLS FIRST,
+      order_amount NULLS FIRST, user_age NULLS FIRST, user_gender NULLS FIRST, sku_price NULLS FIRST)
+    AS INTEGER) AS position FROM scored
 )"""
 
 
@@ -283,6 +285,12 @@ def search_response_json(result: DataFrame, labels: dict[str, str] | None = None
     return doc.select(F.to_json(F.struct("total", stat.alias("stat"), "detail")).alias("payload"))
 
 
+def sale_search_payload(spark: SparkSession, folder: str, day: str | None = None, keyword: str = DEFAULT_KEYWORD,
+                        page_no: int = 1, page_size: int = DEFAULT_PAGE_SIZE) -> DataFrame:
+    """The search response as the dashboard's JSON document (one row, column ``payload``)."""
+    return search_response_json(sale_search(spark, folder, day, keyword, page_no, page_size))
+
+
 def keyword_hit_counts(spark: SparkSession, folder: str, keywords=DEFAULT_KEYWORDS) -> DataFrame:
     """Hits, units and amount of each keyword on every day, as one batch of searches."""
     words = C.dictionary(spark, folder)

@@ -18,6 +18,7 @@ CASES = [
     (activity.parse_startups, activity.PARSE_STARTUPS_SQL),
     (activity.parse_events, activity.PARSE_EVENTS_SQL),
     (activity.late_startups, activity.LATE_STARTUPS_SQL),
+    (activity.late_device_days, activity.LATE_DEVICE_DAYS_SQL),
     (activity.dau_rebuild_from_archive, activity.DAU_REBUILD_FROM_ARCHIVE_SQL),
     (activity.dau_incremental_append, activity.DAU_INCREMENTAL_APPEND_SQL),
     (activity.device_first_seen, activity.DEVICE_FIRST_SEEN_SQL),
