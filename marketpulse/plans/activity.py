@@ -19,6 +19,7 @@ from marketpulse.operators import ordering as O
 from marketpulse.plans import common as C
 from marketpulse.plans.common import LATEST_LOG_DAY_SQL as _DAY
 from marketpulse.plans.common import LOG_CTES_SQL as _CTES
+from marketpulse.session import shared_folder
 
 # A startup more than this far behind the running maximum arrival is dropped
 # by the streaming deduplication's watermark (it must exceed a day).
@@ -432,6 +433,33 @@ def dau_incremental_append(spark: SparkSession, folder: str, cut: int | None = N
     return A.append_unseen(seen, batch)
 
 
+DEVICE_DAY_KEYS = "log_date string, mid string, log_offset bigint, ts bigint"
+
+
+def append_device_days(spark: SparkSession, batch_logs: DataFrame, table_path: str) -> DataFrame:
+    """Append a batch of received logs to a device-day table (``log_date, mid, log_offset, ts`` by day).
+
+    Only device-days the table lacks are appended; the existing keys are read
+    only for the days the batch touches (a semi-join on the partition column,
+    so other days' files are pruned). Returns the appended rows.
+    """
+    rows = L.startups(batch_logs)
+    try:
+        existing = spark.read.schema(DEVICE_DAY_KEYS).option("basePath", table_path).parquet(table_path)
+        days = rows.select(TF.utc_day("arrival_time").alias("log_date")).distinct()
+        seen = existing.join(days, "log_date", "left_semi").select("log_date", "mid")
+    except Exception as exc:
+        if "PATH_NOT_FOUND" not in str(exc):
+            raise
+        seen = spark.createDataFrame([], "log_date string, mid string")
+    # The rows to append are fixed in the checkpoint folder before the write,
+    # so recomputing a lost partition never sees the table after the append.
+    shared_folder(spark)
+    appended = A.append_unseen(seen, rows).checkpoint(eager=True)
+    appended.write.mode("append").partitionBy("log_date").parquet(table_path)
+    return appended
+
+
 def dau_incremental_append_sql(cut_expr: str = "(SELECT (min(log_offset) + max(log_offset)) // 2 FROM log_lines)") -> str:
     return "WITH" + _CTES + f""",
 seen AS (SELECT DISTINCT log_date, mid FROM startups WHERE log_offset < {cut_expr}),

@@ -46,21 +46,26 @@ def build_session(master: str | None = None, app_name: str = "marketpulse",
     return spark
 
 
-def work_dir(spark: SparkSession, name: str) -> str:
-    """Return a fresh folder for job output and streaming checkpoints.
+def shared_folder(spark: SparkSession) -> str:
+    """The shared folder for job output, checkpoints and cut lineage.
 
-    The base is the cluster's shared ``spark.checkpoint.dir``. Only a local
-    session without that setting falls back to a new local temporary folder;
-    a cluster session without it is an error, because executors cannot share
-    a machine-local path.
+    It is the cluster's ``spark.checkpoint.dir``. Only a local session without
+    that setting falls back to a new local temporary folder; a cluster session
+    without it is an error, because executors cannot share a machine-local
+    path. The folder also becomes the session's checkpoint folder when none is
+    set, so ``DataFrame.checkpoint`` works.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        base = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    base = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not base:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder for job output")
         base = tempfile.mkdtemp(prefix="marketpulse-")
-        spark.sparkContext.setCheckpointDir(os.path.join(base, "rdd-checkpoints"))
-    return os.path.join(base, f"{name}-{uuid.uuid4().hex[:12]}")
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(os.path.join(base, "lineage"))
+    return base
+
+
+def work_dir(spark: SparkSession, name: str) -> str:
+    """A fresh folder under the shared folder for one job's output and checkpoints."""
+    return os.path.join(shared_folder(spark), f"{name}-{uuid.uuid4().hex[:12]}")

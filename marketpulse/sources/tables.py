@@ -123,3 +123,26 @@ def custom_words(words: DataFrame, limit: int = MAX_CUSTOM_WORDS) -> list[str]:
     if len(rows) > limit:
         raise ValueError(f"custom dictionary exceeds {limit} words")
     return [r.word for r in rows]
+
+
+def logs_from_messages(messages: DataFrame, collector: str = "topic") -> DataFrame:
+    """Shape a message stream (Kafka-style ``offset, timestamp, value, topic, partition``)
+    into received-log rows: the offset and receive time of each message and its text body.
+
+    Offsets of a Kafka topic are per partition, so the landing offset combines
+    the partition number (high bits) with the partition offset (low 40 bits).
+    """
+    return messages.select(
+        (F.shiftleft(F.col("partition").cast("bigint"), 40) + F.col("offset")).alias("log_offset"),
+        F.col("timestamp").alias("arrival_time"),
+        F.col(collector).cast("string").alias("collector"),
+        F.col("value").cast("string").alias("body"))
+
+
+def stream_log_topic(spark: SparkSession, options: dict[str, str]) -> DataFrame:
+    """Received logs straight from a Kafka topic (``kafka.bootstrap.servers``, ``subscribe``...).
+
+    Needs the Kafka connector on the classpath; the rest of every job is the
+    same as over landed files.
+    """
+    return logs_from_messages(spark.readStream.format("kafka").options(**options).load())

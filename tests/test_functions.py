@@ -258,3 +258,26 @@ def test_prefilter_keeps_escaped_type(spark):
     logs = _logs(spark, bodies)
     assert sorted(r.mid for r in L.startups(logs).collect()) == ["a", "c"]
     assert sorted(r.log_offset for r in L.events(logs).collect()) == [1, 3]
+
+
+def test_seen_set_append_and_merge(spark, tmp_path):
+    from marketpulse.plans import activity as P
+    table = str(tmp_path / "device_days")
+    first = _logs(spark, ['{"type":"startup","mid":"a"}', '{"type":"startup","mid":"b"}', '{"type":"event","mid":"c"}'])
+    assert sorted(r.mid for r in P.append_device_days(spark, first, table).collect()) == ["a", "b"]
+    again = _logs(spark, ['{"type":"startup","mid":"b"}', '{"type":"startup","mid":"d"}'],
+                  start=dt.datetime(2024, 1, 1, 11, tzinfo=UTC))
+    assert [r.mid for r in P.append_device_days(spark, again, table).collect()] == ["d"]
+    assert P.append_device_days(spark, again, table).count() == 0
+    stored = spark.read.schema(P.DEVICE_DAY_KEYS).parquet(table)
+    assert sorted(r.mid for r in stored.collect()) == ["a", "b", "d"]
+    seen = stored.select("log_date", "mid")
+    merged = A.merge_seen(seen, spark.createDataFrame([("2024-01-01", "a"), ("2024-01-02", "a")], "log_date string, mid string"))
+    assert merged.count() == 4
+
+
+def test_logs_from_messages_shape(spark):
+    msgs = spark.createDataFrame([(3, 5, dt.datetime(2024, 1, 1, tzinfo=UTC), "logs", bytearray(b'{"type":"event"}'))],
+                                 "partition int, offset long, timestamp timestamp, topic string, value binary")
+    row = S.logs_from_messages(msgs).first()
+    assert (row.log_offset, row.collector, row.body) == ((3 << 40) + 5, "logs", '{"type":"event"}')
