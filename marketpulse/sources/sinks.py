@@ -13,7 +13,7 @@ def job_folder(spark: SparkSession, name: str) -> str:
     return work_dir(spark, name)
 
 
-# Rows per output file: bounds file size the way the export's bulk chunks did.
+# Rows per output file, so that one busy day is split into bounded files.
 MAX_RECORDS_PER_FILE = 5_000_000
 
 

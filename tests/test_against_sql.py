@@ -1,4 +1,4 @@
-"""Each query against its reference SQL run by DuckDB over the same tables.
+"""Each query against a DuckDB SQL statement of its result over the same tables.
 
 Runs on the smallest scale and on the odd tables (nulls, repeated rows,
 repeated keys).
@@ -74,7 +74,7 @@ CASES = [
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 @pytest.mark.parametrize("plan,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, data_dir, scale, plan, sql):
+def test_matches_sql_statement(spark, data_dir, scale, plan, sql):
     folder = os.path.join(data_dir, scale)
     assert_same(plan(spark, folder), folder, sql)
 
