@@ -41,8 +41,8 @@ def daily_totals(startups: DataFrame, orders: DataFrame, day: str,
     labels = {**DEFAULT_LABELS, **(labels or {})}
     devices = device_totals(startups, day)
     amount = orders.where(F.col("create_date") == F.lit(day)).agg(
-        N.money_sum("total_amount_text").alias("orderAmount"))
-    both = devices.crossJoin(amount)
+        N.money_sum("total_amount_text").alias("orderAmount")).scalar()
+    both = devices.withColumn("orderAmount", amount)
     rows = F.array(*[F.struct(F.lit(i + 1).alias("position"), F.lit(k).alias("id"),
                               F.lit(labels[k]).alias("name"), F.col(k).cast("double").alias("value"))
                      for i, k in enumerate(("dau", "newmid", "orderAmount"))])

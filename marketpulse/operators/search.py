@@ -97,25 +97,28 @@ def _equals(token: str):
     return lambda x: x == F.lit(token)
 
 
-def bm25(query_tokens: list[str]) -> Column:
-    """BM25 of a row against the query tokens, given the joined corpus statistics columns."""
+def bm25(query_tokens: list[str], stats: Column) -> Column:
+    """BM25 of a row against the query tokens, given the corpus statistics struct ``stats``."""
     dl = F.size("tokens").cast("double")
-    norm = F.lit(K1) * (F.lit(1 - B) + F.lit(B) * dl / F.col("avgdl"))
+    norm = F.lit(K1) * (F.lit(1 - B) + F.lit(B) * dl / stats["avgdl"])
     score = F.lit(0.0)
     for i, t in enumerate(query_tokens):
-        n_t = F.col(f"n_{i}").cast("double")
-        idf = F.log(F.lit(1.0) + (F.col("n_rows") - n_t + F.lit(0.5)) / (n_t + F.lit(0.5)))
+        n_t = stats[f"n_{i}"].cast("double")
+        idf = F.log(F.lit(1.0) + (stats["n_rows"].cast("double") - n_t + F.lit(0.5)) / (n_t + F.lit(0.5)))
         tf = F.size(F.filter("tokens", _equals(t))).cast("double")
         score = score + idf * tf * F.lit(K1 + 1) / (tf + norm)
     return F.round(score, SCORE_DECIMALS)
 
 
 def scored_hits(day_rows: DataFrame, query_tokens: list[str]) -> DataFrame:
-    """Hits with ``score``; statistics come from all of the day's rows."""
-    stats = corpus_stats(day_rows, query_tokens)
-    found = hits(day_rows, query_tokens)
-    return found.crossJoin(F.broadcast(stats)).withColumn("score", bm25(query_tokens)) \
-        .drop("n_rows", "avgdl", *[f"n_{i}" for i in range(len(query_tokens))])
+    """Hits with ``score``; statistics come from all of the day's rows.
+
+    The statistics are one row, read through a scalar subquery: Spark runs
+    it once and uses the values as constants, with no join.
+    """
+    stats = corpus_stats(day_rows, query_tokens).select(F.struct("*").alias("s")).scalar()
+    with_stats = hits(day_rows, query_tokens).withColumn("_stats", stats)
+    return with_stats.withColumn("score", bm25(query_tokens, F.col("_stats"))).drop("_stats")
 
 
 def ranked(scored: DataFrame) -> DataFrame:

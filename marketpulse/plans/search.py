@@ -237,10 +237,12 @@ def sale_search(spark: SparkSession, folder: str, day: str | None = None, keywor
     page = SR.page(SR.scored_hits(day_rows, q), page_no, page_size).select(
         "position", "score", "user_id", "sku_id", "user_gender", "user_age", "sku_name", "sku_price",
         "sku_num", "order_amount")
-    return summary.join(page, F.lit(True), "left").select(
+    # The page holds at most page_size rows: gathered into one array (a scalar
+    # subquery), it is laid out beside the one-row summary without a join.
+    rows = page.agg(F.sort_array(F.collect_list(F.struct(*page.columns))).alias("rows")).scalar()
+    return summary.select(
         "total", "share_m", "share_f", "share_under_20", "share_20_30", "share_over_30",
-        "position", "score", "user_id", "sku_id", "user_gender", "user_age", "sku_name", "sku_price",
-        "sku_num", "order_amount")
+        F.inline_outer(rows))
 
 
 SALE_SEARCH_SQL = "WITH" + sales_ctes_sql() + """,
