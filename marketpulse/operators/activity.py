@@ -249,3 +249,9 @@ def append_unseen(seen: DataFrame, batch_startups: DataFrame) -> DataFrame:
 def merge_seen(seen: DataFrame, appended: DataFrame) -> DataFrame:
     """The seen device-day set grown by the appended keys."""
     return seen.select("log_date", "mid").unionByName(appended.select("log_date", "mid")).distinct()
+
+
+def merge_first_seen(existing: DataFrame, updates: DataFrame) -> DataFrame:
+    """Device table rows after a batch: the earliest first startup per device (later batches only lower it)."""
+    rows = existing.select("mid", "first_time", "bucket").unionByName(updates.select("mid", "first_time", "bucket"))
+    return rows.groupBy("mid").agg(F.min("first_time").alias("first_time"), F.first("bucket").alias("bucket"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from marketpulse.functions import numbers as N
 from marketpulse.functions import text as X
@@ -125,36 +126,48 @@ def first_order_flags(orders: DataFrame, salt_buckets: int = 32) -> DataFrame:
     return joined.select("entry_seq", "row_index", "id", "user_id", flag.alias("is_first"))
 
 
-def current_state(entries: DataFrame) -> DataFrame:
-    """Apply inserts, updates and deletes of orders in log order; one row per id present at the end.
+def order_ops(entries: DataFrame) -> DataFrame:
+    """Order changes as ``id, entry_seq, row_index, pos, operation, image``, each entry once.
 
-    Per id, the ops after its last DELETE decide: the last UPDATE's image if
-    any, else the first INSERT's (later inserts are replays and ignored).
-    Everything is an aggregate or a join on the order id, an even key.
+    INSERT and UPDATE carry the after image, DELETE the before image; the key
+    is the image's ``id``.
     """
     ops = (CL.kept_entries(entries.select("entry_seq", "entry_type", "table_name", "operation", "rows"),
                            CL.ORDER_TABLE, ("INSERT", "UPDATE", "DELETE"))
            .select("entry_seq", "operation", F.posexplode("rows").alias("row_index", "row")))
     ops = ops.select(
-        "entry_seq", "row_index", "operation",
+        "entry_seq", F.col("row_index").cast("int").alias("row_index"), "operation",
         F.when(F.col("operation") == "DELETE", CL.image_map(F.col("row.before")))
          .otherwise(CL.image_map(F.col("row.after"))).alias("image"))
-    ops = ops.select("*", F.col("image")[F.lit("id")].alias("id"),
-                     F.struct("entry_seq", "row_index").alias("pos")).where(F.col("id").isNotNull())
+    return ops.select("*", F.col("image")[F.lit("id")].alias("id"),
+                      F.struct("entry_seq", "row_index").alias("pos")).where(F.col("id").isNotNull())
+
+
+def resolve(ops: DataFrame) -> DataFrame:
+    """Per id, the image left by its ops in position order: ``id, cur`` (null when deleted).
+
+    The ops after the id's last DELETE decide: the last UPDATE's image if any,
+    else the first INSERT's (later inserts of a present id are replays).
+    ``set_seq`` in ``ops`` names the entry credited with an image. Everything
+    is an aggregate or a join on the order id, an even key.
+    """
     summary = ops.groupBy("id").agg(
         F.max(F.when(F.col("operation") == "DELETE", F.col("pos"))).alias("last_delete"))
     after = (ops.join(summary, "id")
              .where(F.col("last_delete").isNull() | (F.col("pos") > F.col("last_delete"))))
     chosen = after.groupBy("id").agg(
-        F.max_by(F.struct("entry_seq", "image"), F.when(F.col("operation") == "UPDATE", F.col("pos")))
-         .alias("last_update"),
+        F.max_by(F.struct(F.col("set_seq").alias("entry_seq"), "image"),
+                 F.when(F.col("operation") == "UPDATE", F.col("pos"))).alias("last_update"),
         F.max(F.when(F.col("operation") == "UPDATE", F.col("pos"))).alias("last_update_pos"),
-        F.min_by(F.struct("entry_seq", "image"), F.when(F.col("operation") == "INSERT", F.col("pos")))
-         .alias("first_insert"),
+        F.min_by(F.struct(F.col("set_seq").alias("entry_seq"), "image"),
+                 F.when(F.col("operation") == "INSERT", F.col("pos"))).alias("first_insert"),
         F.min(F.when(F.col("operation") == "INSERT", F.col("pos"))).alias("first_insert_pos"))
     current = F.when(F.col("last_update_pos").isNotNull(), F.col("last_update")) \
         .otherwise(F.when(F.col("first_insert_pos").isNotNull(), F.col("first_insert")))
-    state = chosen.select("id", current.alias("cur")).where(F.col("cur").isNotNull())
+    return summary.select("id").join(chosen.select("id", current.alias("cur")), "id", "left")
+
+
+def state_columns(state: DataFrame) -> DataFrame:
     img = F.col("cur.image")
     return state.select(
         "id", img["user_id"].alias("user_id"), img["order_status"].alias("order_status"),
@@ -163,6 +176,58 @@ def current_state(entries: DataFrame) -> DataFrame:
         img["tracking_no"].alias("tracking_no"), F.col("cur.entry_seq").alias("last_entry_seq"))
 
 
+def current_state(entries: DataFrame) -> DataFrame:
+    """Apply inserts, updates and deletes of orders in log order; one row per id present at the end."""
+    ops = order_ops(entries).withColumn("set_seq", F.col("entry_seq"))
+    return state_columns(resolve(ops).where(F.col("cur").isNotNull()))
+
+
+# The stored order state: present rows and tombstones of deleted ids, with the
+# position of the last change applied to each id.
+ORDER_STATE_SCHEMA = T.StructType([
+    T.StructField("id", T.StringType()),
+    T.StructField("image", T.MapType(T.StringType(), T.StringType())),
+    T.StructField("set_seq", T.LongType()),
+    T.StructField("applied", T.StructType([T.StructField("entry_seq", T.LongType()),
+                                           T.StructField("row_index", T.IntegerType())])),
+    T.StructField("bucket", T.IntegerType()),
+])
+
+
+def merge_order_state(existing: DataFrame, ops: DataFrame) -> DataFrame:
+    """New state rows of the touched buckets: stored state plus a batch of ops (both with ``bucket``).
+
+    Ops at or before an id's last applied position are skipped, so a replayed
+    batch or a redelivered entry changes nothing. A present stored row acts as
+    an insert placed before every new op; a tombstone (deleted id) keeps its
+    applied position.
+    """
+    applied = existing.select("id", F.col("applied").alias("done"))
+    fresh = (ops.join(applied, "id", "left")
+             .where(F.col("done").isNull() | (F.col("pos") > F.col("done")))
+             .select("id", "operation", "image", "pos", F.col("entry_seq").alias("set_seq")))
+    base = existing.where(F.col("image").isNotNull()).select(
+        "id", F.lit("INSERT").alias("operation"), "image",
+        F.struct(F.lit(-1).cast("bigint").alias("entry_seq"), F.lit(-1).alias("row_index")).alias("pos"),
+        "set_seq")
+    resolved = resolve(fresh.unionByName(base))
+    new_applied = fresh.groupBy("id").agg(F.max("pos").alias("new_applied"))
+    keys = (existing.select("id", "bucket", "applied")
+            .unionByName(ops.select("id", "bucket", F.lit(None).cast(existing.schema["applied"].dataType)
+                                    .alias("applied")))
+            .groupBy("id").agg(F.first("bucket").alias("bucket"), F.max("applied").alias("applied")))
+    out = keys.join(new_applied, "id", "left").join(resolved, "id", "left")
+    return out.select("id", F.col("cur.image").alias("image"), F.col("cur.entry_seq").alias("set_seq"),
+                      F.greatest("applied", "new_applied").alias("applied"), "bucket")
+
+
+def state_table(stored: DataFrame) -> DataFrame:
+    """Present orders of a stored state, in the columns of ``current_state``."""
+    present = stored.where(F.col("image").isNotNull()).select(
+        "id", F.struct(F.col("set_seq").alias("entry_seq"), "image").alias("cur"))
+    return state_columns(present)
+
+
 def current_order_table(state: DataFrame) -> DataFrame:
     """The current order table's columns, amount as a number."""
     return state.select("id", "user_id", "order_status",
@@ -193,3 +258,11 @@ def detail_lines(images: DataFrame) -> DataFrame:
         N.decimal_double(img["order_price"]).alias("order_price"),
         N.whole_number(img["sku_num"], "bigint").alias("sku_num"),
         img["create_time"].alias("create_time"))
+
+
+def detail_messages(lines: DataFrame) -> DataFrame:
+    """Order-detail messages: each typed line as a JSON object with lowerCamelCase keys."""
+    body = F.struct(F.col("id").alias("id"), F.col("order_id").alias("orderId"), F.col("sku_id").alias("skuId"),
+                    F.col("sku_name").alias("skuName"), F.col("order_price").alias("orderPrice"),
+                    F.col("sku_num").alias("skuNum"), F.col("create_time").alias("createTime"))
+    return lines.select("entry_seq", "row_index", F.to_json(body).alias("message"))

@@ -358,23 +358,32 @@ FROM ranked WHERE rank <= 10
 EXPORT_COLUMNS = list(SR.SALE_COLUMNS) + ["tokens"]
 
 
-def sale_export_job(spark: SparkSession, folder: str, day: str | None = None,
-                    target: str | None = None) -> DataFrame:
-    """Publish one day of sales: typed, tokenized, replacing only that day in the searchable table.
+def export_day(spark: SparkSession, folder: str, day: str, target: str) -> DataFrame:
+    """Publish one day of sales: typed, tokenized, replacing only that day in ``target``.
 
-    Reads only the day's rows, overwrites only the ``dt=day`` partition of
-    ``target`` (a new folder under the work area when not given) and returns
+    ``day`` is required (``yyyy-MM-dd``); it is bound as a literal, so only the
+    day's rows are read. Only the ``dt=day`` partition is overwritten. Returns
     the day as stored.
     """
-    day = _day(spark, folder, day)
+    if day is None:
+        raise ValueError("a day (yyyy-MM-dd) is required to export sales")
+    TF.parse_day(day)
     words = C.dictionary(spark, folder)
     rows = SR.export_rows(C.sales(spark, folder).where(F.col("dt") == F.lit(day)), words)
-    target = target or SK.job_folder(spark, "sale-search-table")
     SK.replace_partitions(rows, target, "dt")
     return SK.read_partitioned(spark, target, export_schema(), "dt").where(F.col("dt") == F.lit(day)) \
         .select(*EXPORT_COLUMNS)
 
 
+def sale_export_job(spark: SparkSession, folder: str, day: str | None = None,
+                    target: str | None = None) -> DataFrame:
+    """Scheduled export: ``export_day`` for ``day``, or for the latest ``dt`` when the
+    schedule passes none, into ``target`` (a new folder under the work area when not given)."""
+    if day is None:
+        day = C.latest_sale_day(C.sales(spark, folder))
+    return export_day(spark, folder, day, target or SK.job_folder(spark, "sale-search-table"))
+
+
 def sale_export_backfill(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Rebuild the whole searchable sale table: every day typed and tokenized, one partition per day."""
     words = C.dictionary(spark, folder)

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marketpulse.session import work_dir
+from marketpulse.session import shared_folder, work_dir
 
 
 def job_folder(spark: SparkSession, name: str) -> str:
@@ -47,3 +48,34 @@ def append_partitioned(df: DataFrame, path: str, partition_col: str) -> None:
 def read_partitioned(spark: SparkSession, path: str, schema: T.StructType, partition_col: str) -> DataFrame:
     """Read a partitioned table with its declared schema (no type inference on folder names)."""
     return spark.read.schema(schema).option("basePath", path).parquet(path)
+
+
+def read_if_present(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A table written by a job, or an empty frame of ``schema`` before its first write."""
+    try:
+        return spark.read.schema(schema).option("basePath", path).parquet(path)
+    except Exception as exc:
+        if "PATH_NOT_FOUND" not in str(exc):
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def merge_into_buckets(updates: DataFrame, path: str, key: str, schema: T.StructType, buckets: int,
+                       merge) -> None:
+    """Upsert ``updates`` into a table stored as ``bucket=`` folders of ``hash(key) mod buckets``.
+
+    Only the buckets an update touches are read (a semi-join on the folder
+    column prunes the rest) and rewritten. ``merge(existing, updates)`` returns
+    the new rows of those buckets with ``schema``'s columns, ``bucket``
+    included. The result is checkpointed before the overwrite, so the write
+    never reads the files it replaces, and a lost task recomputes from the
+    checkpoint.
+    """
+    spark = updates.sparkSession
+    shared_folder(spark)
+    keyed = updates.withColumn("bucket", F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int"))
+    touched = keyed.select("bucket").distinct()
+    existing = read_if_present(spark, path, schema).join(touched, "bucket", "left_semi")
+    merged = merge(existing, keyed).select(*schema.fieldNames()).checkpoint(eager=True)
+    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("bucket").parquet(path))

@@ -34,6 +34,7 @@ from marketpulse.plans import common as C
 from marketpulse.plans.common import LOG_CTES_SQL
 from marketpulse.plans.orders import ORDER_CTES_SQL
 from marketpulse.session import work_dir
+from marketpulse.sources import sinks as SK
 from marketpulse.sources import tables as S
 
 AVAILABLE_NOW = {"availableNow": True}
@@ -620,3 +621,75 @@ SELECT create_date, create_hour, count(*) AS orders,
        CAST(round(coalesce(sum(amount), 0), 2) AS DOUBLE) AS order_amount
 FROM orders GROUP BY ALL
 """
+
+
+# --------------------------------------------------------------------------
+# Tables kept current by merging each micro-batch by key.
+
+STATE_BUCKETS = 64
+
+
+def start_order_state(entries_stream: DataFrame, out: str, buckets: int = STATE_BUCKETS,
+                      trigger: dict | None = None) -> StreamingQuery:
+    """Keep ``out/order_state`` current: each batch of changes is merged into it by order id.
+
+    The table is split into ``buckets`` folders by a hash of the id; a batch
+    rewrites only the folders of ids it changes. Each id remembers the
+    position of the last change applied to it, so a restart that replays a
+    batch, or an entry delivered twice, applies nothing twice.
+    """
+    path = os.path.join(out, "order_state")
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        SK.merge_into_buckets(O.order_ops(batch), path, "id", O.ORDER_STATE_SCHEMA, buckets, O.merge_order_state)
+
+    return (entries_stream.writeStream.option("checkpointLocation", os.path.join(out, "_checkpoints", "order_state"))
+            .foreachBatch(apply).trigger(**(trigger or AVAILABLE_NOW)).start())
+
+
+def read_order_state(spark: SparkSession, out: str) -> DataFrame:
+    """The current order table kept by ``start_order_state``."""
+    stored = SK.read_if_present(spark, os.path.join(out, "order_state"), O.ORDER_STATE_SCHEMA)
+    return O.current_order_table(O.state_table(stored))
+
+
+FIRST_SEEN_TABLE_SCHEMA = T.StructType([T.StructField("mid", T.StringType()),
+                                        T.StructField("first_time", T.TimestampType()),
+                                        T.StructField("bucket", T.IntegerType())])
+
+
+def start_device_first_seen(logs_stream: DataFrame, out: str, buckets: int = STATE_BUCKETS,
+                            trigger: dict | None = None) -> StreamingQuery:
+    """Upsert every batch's devices into ``out/devices``; a later batch can only lower a first startup time."""
+    path = os.path.join(out, "devices")
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        firsts = L.startups(batch).groupBy("mid").agg(F.min("arrival_time").alias("first_time"))
+        SK.merge_into_buckets(firsts, path, "mid", FIRST_SEEN_TABLE_SCHEMA, buckets, A.merge_first_seen)
+
+    return (logs_stream.writeStream.option("checkpointLocation", os.path.join(out, "_checkpoints", "devices"))
+            .foreachBatch(apply).trigger(**(trigger or AVAILABLE_NOW)).start())
+
+
+def read_device_first_seen(spark: SparkSession, out: str) -> DataFrame:
+    devices = SK.read_if_present(spark, os.path.join(out, "devices"), FIRST_SEEN_TABLE_SCHEMA)
+    return devices.select("mid", TF.utc_day("first_time").alias("first_date"),
+                          TF.epoch_millis("first_time").alias("first_ts"))
+
+
+def start_order_detail_capture(entries_stream: DataFrame, out: str, topic_format: str = "parquet",
+                               topic_options: dict | None = None, trigger: dict | None = None,
+                               copy_delay: str = COPY_DELAY) -> StreamingQuery:
+    """Publish each inserted order line as a JSON message to ``out/detail_messages`` (or a Kafka topic)."""
+    kept = entries_stream.where((F.col("entry_type") == CL.ROW_DATA) & (F.col("table_name") == CL.DETAIL_TABLE)
+                                & (F.col("operation") == "INSERT"))
+    unique = _unique_entries(kept.select("entry_seq", "commit_time", "rows"), copy_delay)
+    images = unique.select("entry_seq", F.posexplode("rows").alias("row_index", "row")).select(
+        "entry_seq", F.col("row_index").cast("int"), CL.image_map(F.col("row.after")).alias("image"))
+    messages = O.detail_messages(O.detail_lines(images))
+    ck = os.path.join(out, "_checkpoints", "detail")
+    if topic_format == "kafka":
+        return _sink(messages.select(F.col("message").alias("value")), "", ck, fmt="kafka",
+                     trigger=trigger, options=topic_options)
+    return _sink(messages, os.path.join(out, "detail_messages"), ck, fmt=topic_format, trigger=trigger,
+                 options=topic_options)

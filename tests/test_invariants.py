@@ -145,6 +145,8 @@ def test_export_twice_replaces_only_that_day(spark, odd, tmp_path):
     assert counts == {"2024-06-01": first, "2024-06-02": second_day} and again == second_day
     with pytest.raises(ValueError):
         search.sale_export_job(spark, odd, "06/02/2024", target)
+    with pytest.raises(ValueError):
+        search.export_day(spark, odd, None, target)
 
 
 def test_repartitioning_changes_nothing(spark, odd):

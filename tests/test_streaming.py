@@ -166,7 +166,8 @@ def _land_entries(folder, index, entries):
     cols = {f.name: [] for f in CE_ARROW}
     for seq, op, images in entries:
         vals = [seq, "binlog.1", seq * 10, _t(1, 10) + dt.timedelta(minutes=seq), "ROWDATA", "db", "order_info", op,
-                [{"before": None, "after": [{"name": k, "value": v} for k, v in img.items()]} for img in images]]
+                [{"before": [{"name": k, "value": v} for k, v in img.items()], "after": None} if op == "DELETE"
+                 else {"before": None, "after": [{"name": k, "value": v} for k, v in img.items()]} for img in images]]
         for f, v in zip(CE_ARROW, vals):
             cols[f.name].append(v)
     path = os.path.join(folder, f"part-{index:04d}.parquet")
@@ -250,3 +251,60 @@ def test_log_ingest_archive_and_quarantine(spark):
     assert days == [("2024-01-01", 1704099600000), ("2024-01-02", 1704189600000)]
     rejects = spark.read.parquet(os.path.join(out, "rejects")).collect()
     assert [(r.log_offset, r.body) for r in rejects] == [(1, "{cut")]
+
+
+def _state_rows(df):
+    return sorted(tuple(r) for r in df.select("id", "user_id", "order_status", "total_amount", "create_time",
+                                              "operate_time", "tracking_no", "last_entry_seq").collect())
+
+
+def test_order_state_merges_batches_and_ignores_replays(spark):
+    from marketpulse.operators import orders as O
+    src, out = tempfile.mkdtemp(prefix="ce-"), tempfile.mkdtemp(prefix="state-")
+    a = {"id": "1", "user_id": "7", "order_status": "1001", "total_amount": "5.00", "create_time": "2024-01-01 09:00:00"}
+    batches = [
+        [(1, "INSERT", [a, dict(a, id="2")]), (2, "UPDATE", [dict(a, order_status="1002")])],
+        [(3, "DELETE", [{"id": "2"}]), (4, "INSERT", [dict(a, id="3")])],
+        [(2, "UPDATE", [dict(a, order_status="1002")]), (1, "INSERT", [a, dict(a, id="2")]),
+         (5, "UPDATE", [dict(a, id="3", order_status="1004")])],
+        [(6, "INSERT", [dict(a, id="2", order_status="again")]), (7, "INSERT", [dict(a, id="2", order_status="replay")])],
+    ]
+    for i, entries in enumerate(batches):
+        _land_entries(src, i, [(seq, op, imgs) for seq, op, imgs in entries])
+        jobs.await_all([jobs.start_order_state(S.stream_change_entries(spark, src, 1), out, buckets=4)])
+    got = {r.id: (r.order_status, r.last_entry_seq) for r in jobs.read_order_state(spark, out).collect()}
+    assert got == {"1": ("1002", 2), "2": ("again", 6), "3": ("1004", 5)}
+    batch = O.current_order_table(O.current_state(S.read_change_entries(spark, src)))
+    assert _state_rows(jobs.read_order_state(spark, out)) == _state_rows(batch)
+
+
+def test_order_state_stream_equals_batch_on_the_change_log(spark, odd):
+    from marketpulse.plans import orders
+    out = tempfile.mkdtemp(prefix="state-")
+    path = S.table_path(odd, "change_entries")
+    jobs.await_all([jobs.start_order_state(S.stream_change_entries(spark, jobs.stream_glob(path)), out)])
+    assert _state_rows(jobs.read_order_state(spark, out)) == _state_rows(orders.order_current_state(spark, odd))
+
+
+def test_device_first_seen_upsert_only_lowers(spark):
+    src, out = tempfile.mkdtemp(prefix="src-"), tempfile.mkdtemp(prefix="dev-")
+    _land_logs(src, 0, [(0, _t(2, 9), _startup("a")), (1, _t(2, 10), _startup("b"))])
+    jobs.await_all([jobs.start_device_first_seen(S.stream_log_lines(spark, src, 1), out, buckets=4)])
+    _land_logs(src, 1, [(2, _t(1, 8), _startup("a")), (3, _t(3, 8), _startup("b")), (4, _t(3, 9), _startup("c"))])
+    jobs.await_all([jobs.start_device_first_seen(S.stream_log_lines(spark, src, 1), out, buckets=4)])
+    got = sorted((r.mid, r.first_date) for r in jobs.read_device_first_seen(spark, out).collect())
+    assert got == [("a", "2024-01-01"), ("b", "2024-01-02"), ("c", "2024-01-03")]
+
+
+def test_order_detail_messages(spark, odd):
+    from marketpulse.plans import orders
+    out = tempfile.mkdtemp(prefix="detail-")
+    path = S.table_path(odd, "change_entries")
+    jobs.await_all([jobs.start_order_detail_capture(S.stream_change_entries(spark, jobs.stream_glob(path)), out)])
+    msgs = {(r.entry_seq, r.row_index): json.loads(r.message)
+            for r in spark.read.parquet(os.path.join(out, "detail_messages")).collect()}
+    lines = {(r.entry_seq, r.row_index): r for r in orders.order_detail_capture(spark, odd).collect()}
+    assert set(msgs) == set(lines)
+    for key, line in lines.items():
+        m = msgs[key]
+        assert (m.get("orderId"), m.get("skuId"), m.get("skuNum")) == (line.order_id, line.sku_id, line.sku_num)
