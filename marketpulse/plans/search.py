@@ -232,7 +232,10 @@ def sale_search(spark: SparkSession, folder: str, day: str | None = None, keywor
     """
     SR.check_page(page_no, page_size)
     words, day, q = _setup(spark, folder, day, keyword)
-    day_rows = _day_rows(spark, folder, day, words)
+    return _search_response_rows(_day_rows(spark, folder, day, words), q, page_no, page_size)
+
+
+def _search_response_rows(day_rows: DataFrame, q: list[str], page_no: int, page_size: int) -> DataFrame:
     summary = SR.shares(SR.share_counts(SR.hits(day_rows, q)))
     page = SR.page(SR.scored_hits(day_rows, q), page_no, page_size).select(
         "position", "score", "user_id", "sku_id", "user_gender", "user_age", "sku_name", "sku_price",
@@ -409,3 +412,28 @@ SELECT * FROM day_rows
 SALE_EXPORT_BACKFILL_SQL = "WITH" + sales_ctes_sql() + """
 SELECT * FROM typed
 """
+
+
+def exported_day_rows(spark: SparkSession, table: str, day: str) -> DataFrame:
+    """One day of the exported search table: the ``dt`` folder alone is read, tokens come stored."""
+    TF.parse_day(day)
+    return SK.read_partitioned(spark, table, export_schema(), "dt").where(F.col("dt") == F.lit(day))
+
+
+def search_exported(spark: SparkSession, table: str, words: list[str], day: str, keyword: str,
+                    page_no: int = 1, page_size: int = DEFAULT_PAGE_SIZE) -> DataFrame:
+    """``sale_search`` served from the exported table (see ``export_day`` / ``sale_export_backfill``).
+
+    This is the serving path: a request reads one day's folder and its stored
+    tokens, so its cost follows the day's size, not the warehouse's.
+    """
+    SR.check_page(page_no, page_size)
+    q = SR.keyword_tokens(spark, keyword, words)
+    return _search_response_rows(exported_day_rows(spark, table, day), q, page_no, page_size)
+
+
+def rank_exported(spark: SparkSession, table: str, words: list[str], day: str, keyword: str) -> DataFrame:
+    """``search_rank`` served from the exported table."""
+    q = SR.keyword_tokens(spark, keyword, words)
+    scored = SR.scored_hits(exported_day_rows(spark, table, day), q)
+    return SR.ranked(scored).select("position", "score", "user_id", "sku_id", "sku_name")

@@ -180,3 +180,19 @@ def test_plans_hold_no_python_udf(spark, odd):
 def test_body_is_parsed_once_per_row(spark, odd):
     plan = _plan(activity.dau_by_day(spark, odd))
     assert plan.count("parseJson") == 1
+
+
+def test_search_on_exported_table_equals_raw(spark, odd, tmp_path):
+    from marketpulse.plans import common
+    table = str(tmp_path / "search_table")
+    search.sale_export_backfill(spark, odd, table)
+    words = common.dictionary(spark, odd)
+    for keyword in ("black", "qubi 手机", "nothing-here"):
+        a = search.sale_search(spark, odd, "2024-06-12", keyword, 1, 5).collect()
+        b = search.search_exported(spark, table, words, "2024-06-12", keyword, 1, 5).collect()
+        assert a == b
+        ra = search.search_rank(spark, odd, "2024-06-12", keyword).orderBy("position").collect()
+        rb = search.rank_exported(spark, table, words, "2024-06-12", keyword).orderBy("position").collect()
+        assert ra == rb
+    plan = search.exported_day_rows(spark, table, "2024-06-12")._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(dt" in plan and "EqualTo(dt" not in plan.split("PushedFilters")[-1][:40]
