@@ -104,6 +104,5 @@ def db_time_hour_minute(text: Column | str) -> Column:
 
 
 def db_time_as_utc(text: Column | str) -> Column:
-    """A database time text read as a UTC instant."""
-    return F.to_utc_timestamp(F.try_to_timestamp(_col(text), F.lit("yyyy-MM-dd HH:mm:ss")),
-                              F.current_timezone())
+    """A database time text read as a UTC instant, whatever the session's time zone."""
+    return F.try_to_timestamp(F.concat(_col(text), F.lit("Z")), F.lit("yyyy-MM-dd HH:mm:ssX"))

@@ -144,7 +144,9 @@ def order_ops(entries: DataFrame) -> DataFrame:
 
 
 def resolve(ops: DataFrame) -> DataFrame:
-    """Per id, the image left by its ops in position order: ``id, cur`` (null when deleted).
+    """Per id, the image left by its ops in position order: ``id, cur``.
+
+    An id whose last op is a DELETE has no row (or a null ``cur``).
 
     The ops after the id's last DELETE decide: the last UPDATE's image if any,
     else the first INSERT's (later inserts of a present id are replays).
@@ -164,7 +166,7 @@ def resolve(ops: DataFrame) -> DataFrame:
         F.min(F.when(F.col("operation") == "INSERT", F.col("pos"))).alias("first_insert_pos"))
     current = F.when(F.col("last_update_pos").isNotNull(), F.col("last_update")) \
         .otherwise(F.when(F.col("first_insert_pos").isNotNull(), F.col("first_insert")))
-    return summary.select("id").join(chosen.select("id", current.alias("cur")), "id", "left")
+    return chosen.select("id", current.alias("cur"))
 
 
 def state_columns(state: DataFrame) -> DataFrame:

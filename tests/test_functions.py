@@ -1,4 +1,7 @@
-"""Column functions and operators on small hand-built rows, odd rows included."""
+"""Column functions and operators on small hand-built rows, odd rows included.
+
+All rows, device ids, order ids and phone numbers here are made up for the tests.
+"""
 
 import datetime as dt
 import json

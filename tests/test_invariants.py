@@ -196,3 +196,25 @@ def test_search_on_exported_table_equals_raw(spark, odd, tmp_path):
         assert ra == rb
     plan = search.exported_day_rows(spark, table, "2024-06-12")._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(dt" in plan and "EqualTo(dt" not in plan.split("PushedFilters")[-1][:40]
+
+
+def test_results_do_not_depend_on_session_time_zone(spark, odd):
+    cases = [
+        lambda: activity.dau_by_day(spark, odd),
+        lambda: activity.parse_startups(spark, odd),
+        lambda: activity.late_startups(spark, odd),
+        lambda: activity.cumulative_devices(spark, odd),
+        lambda: activity.dau_total(spark, odd, "2024-06-03"),
+        lambda: reports.hourly_comparison(spark, odd, "dau", "2024-06-03"),
+        lambda: orders.late_order_inserts(spark, odd),
+        lambda: orders.change_log_audit(spark, odd),
+        lambda: orders.revenue_day_over_day(spark, odd),
+    ]
+    expected = [sorted(map(tuple, make().collect()), key=repr) for make in cases]
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        for make, want in zip(cases, expected):
+            assert sorted(map(tuple, make().collect()), key=repr) == want
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
