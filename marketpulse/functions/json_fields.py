@@ -61,7 +61,7 @@ def member_whole_number(parsed: Column | str, key: str, cast_to: str = "int") ->
     typ = member_type(parsed, key)
     text = member_text(parsed, key)
     return (F.when(typ.isin(*_INTEGRAL_TYPES), text.try_cast(cast_to))
-            .when((typ == F.lit("STRING")) & F.regexp_like(text, F.lit(r"^[+-]?\d+$")),
+            .when((typ == F.lit("STRING")) & F.regexp_like(text, F.lit(r"^[+-]?\d+\z")),
                   text.try_cast(cast_to)))
 
 

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 # Money is summed exactly in this decimal type, then rounded to cents.
 MONEY_TYPE = "decimal(38,8)"
-DECIMAL_TEXT = r"^\s*[+-]?\d+(\.\d+)?\s*$"
-WHOLE_TEXT = r"^\s*[+-]?\d+\s*$"
+DECIMAL_TEXT = r"^\s*[+-]?\d+(\.\d+)?\s*\z"
+WHOLE_TEXT = r"^\s*[+-]?\d+\s*\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -83,7 +83,7 @@ def today_utc() -> str:
 
 
 # create_time text of the order database: "yyyy-MM-dd HH:mm:ss", digits in place.
-DB_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
+DB_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
 
 
 def is_db_time(text: Column | str) -> Column:

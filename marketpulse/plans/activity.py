@@ -11,6 +11,7 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from marketpulse.functions import timefmt as TF
 from marketpulse.operators import activity as A
@@ -19,7 +20,8 @@ from marketpulse.operators import ordering as O
 from marketpulse.plans import common as C
 from marketpulse.plans.common import LATEST_LOG_DAY_SQL as _DAY
 from marketpulse.plans.common import LOG_CTES_SQL as _CTES
-from marketpulse.session import shared_folder
+from marketpulse.session import shared_folder, work_dir
+from marketpulse.sources import sinks as SK
 
 # A startup more than this far behind the running maximum arrival is dropped
 # by the streaming deduplication's watermark (it must exceed a day).
@@ -391,18 +393,48 @@ SELECT * FROM ranked WHERE rank <= 10
 """
 
 
-def dau_rebuild_from_archive(spark: SparkSession, folder: str) -> DataFrame:
-    """The daily-active-devices table rebuilt in batch from the whole log archive.
+REBUILT_COLUMNS = ["log_date", "mid", "uid", "appid", "area", "os", "ch", "vs", "log_type", "log_hour",
+                   "log_hour_minute", "ts", "log_offset"]
+REBUILT_SCHEMA = T.StructType([T.StructField(c, T.LongType() if c in ("ts", "log_offset") else T.StringType())
+                               for c in REBUILT_COLUMNS if c != "log_date"]
+                              + [T.StructField("log_date", T.StringType())])
 
-    One row per device-day from its earliest startup (ties by smallest offset),
-    late-landing startups included.
+
+def rebuild_device_days(log_lines: DataFrame, days: list[str] | None = None) -> DataFrame:
+    """Device-day rows from received logs: each device-day's earliest startup (ties by smallest offset).
+
+    ``days`` limits the rebuild to those UTC days (their time ranges reach the
+    scan); late-landing startups are included wherever they sit in the log.
     """
-    rows = L.startups(C.logs(spark, folder), fields=L.STARTUP_FIELDS + ("type",))
+    rows = L.startups(log_lines, fields=L.STARTUP_FIELDS + ("type",))
+    if days:
+        cond = None
+        for d in days:
+            c = TF.on_utc_day("arrival_time", d)
+            cond = c if cond is None else cond | c
+        rows = rows.where(cond)
     table = A.device_day_table(rows, L.STARTUP_FIELDS + ("type",))
     return table.select("log_date", "mid", *L.STARTUP_FIELDS, F.col("type").alias("log_type"),
                         "log_hour", "log_hour_minute", "ts", "log_offset")
 
 
+def dau_rebuild_from_archive(spark: SparkSession, folder: str, target: str | None = None,
+                             days: list[str] | None = None) -> DataFrame:
+    """Rebuild the daily-active-devices table in batch from the whole log archive.
+
+    Writes to ``target`` (a table apart from the stream's sink; a new folder
+    under the shared work area when not given), replacing only the days it
+    rebuilds, and returns the rebuilt days as stored.
+    """
+    table = rebuild_device_days(C.logs(spark, folder), days)
+    target = target or work_dir(spark, "dau-rebuild")
+    SK.replace_partitions(table, target, "log_date")
+    stored = SK.read_partitioned(spark, target, REBUILT_SCHEMA, "log_date")
+    if days:
+        stored = stored.where(F.col("log_date").isin(*days))
+    return stored.select(*REBUILT_COLUMNS)
+
+
 DAU_REBUILD_FROM_ARCHIVE_SQL = "WITH" + _CTES + """,
 firsts AS (
   SELECT log_date, mid, arg_min(log_offset, (t, log_offset)) AS log_offset FROM startups GROUP BY ALL

@@ -218,3 +218,14 @@ def test_results_do_not_depend_on_session_time_zone(spark, odd):
             assert sorted(map(tuple, make().collect()), key=repr) == want
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
+
+
+def test_rebuild_replaces_only_its_days(spark, odd, tmp_path):
+    target = str(tmp_path / "dau")
+    full = activity.dau_rebuild_from_archive(spark, odd, target)
+    before = {r.log_date: r["count"] for r in full.groupBy("log_date").count().collect()}
+    again = activity.dau_rebuild_from_archive(spark, odd, target, days=["2024-06-03", "2024-06-04"])
+    assert {r.log_date for r in again.select("log_date").distinct().collect()} == {"2024-06-03", "2024-06-04"}
+    stored = spark.read.schema(activity.REBUILT_SCHEMA).parquet(target)
+    after = {r.log_date: r["count"] for r in stored.groupBy("log_date").count().collect()}
+    assert after == before
