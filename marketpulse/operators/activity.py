@@ -255,3 +255,18 @@ def merge_first_seen(existing: DataFrame, updates: DataFrame) -> DataFrame:
     """Device table rows after a batch: the earliest first startup per device (later batches only lower it)."""
     rows = existing.select("mid", "first_time", "bucket").unionByName(updates.select("mid", "first_time", "bucket"))
     return rows.groupBy("mid").agg(F.min("first_time").alias("first_time"), F.first("bucket").alias("bucket"))
+
+
+def next_day_retention_by_channel(startups: DataFrame) -> DataFrame:
+    """Of devices new on each day, per channel of their first startup: how many start again the next day."""
+    firsts = (earliest_per_key(startups, ["mid"], ["arrival_time", "log_offset"], ["ch"])
+              .select("mid", "ch", TF.utc_day("arrival_time").alias("first_date")))
+    active = startups.select("mid", F.date_format(F.date_sub(F.to_date(TF.utc_day("arrival_time")), 1),
+                                                  TF.DAY_FORMAT).alias("first_date")).distinct()
+    back = firsts.join(active, ["mid", "first_date"], "left_semi").groupBy("first_date", "ch") \
+        .agg(F.count(F.lit(1)).alias("retained"))
+    new = firsts.groupBy("first_date", "ch").agg(F.count(F.lit(1)).alias("new_devices"))
+    out = new.join(back, ["first_date", "ch"], "left")
+    retained = F.coalesce("retained", F.lit(0)).cast("bigint")
+    return out.select("first_date", "ch", "new_devices", retained.alias("retained"),
+                      (retained / F.col("new_devices")).cast("double").alias("retention"))

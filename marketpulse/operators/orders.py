@@ -268,3 +268,31 @@ def detail_messages(lines: DataFrame) -> DataFrame:
                     F.col("sku_name").alias("skuName"), F.col("order_price").alias("orderPrice"),
                     F.col("sku_num").alias("skuNum"), F.col("create_time").alias("createTime"))
     return lines.select("entry_seq", "row_index", F.to_json(body).alias("message"))
+
+
+PAID_STATUS = "1002"
+SHIPPED_STATUS = "1004"
+
+
+def status_funnel(ops: DataFrame) -> DataFrame:
+    """Per creation day: orders created, and how many reached paid (1002) and shipped (1004).
+
+    An order is an id with an INSERT whose create_time is a database time; its
+    day comes from its first insert. A status counts once any INSERT or UPDATE
+    image of the id carries it. Aggregates on the order id, then on the day.
+    """
+    status = F.col("image")[F.lit("order_status")]
+    per_order = ops.where(F.col("operation").isin("INSERT", "UPDATE")).groupBy("id").agg(
+        F.min_by(F.col("image")[F.lit("create_time")],
+                 F.when(F.col("operation") == "INSERT", F.col("pos"))).alias("create_time"),
+        F.max((status == F.lit(PAID_STATUS)) | (status == F.lit(SHIPPED_STATUS))).alias("paid"),
+        F.max(status == F.lit(SHIPPED_STATUS)).alias("shipped"))
+    dated_orders = per_order.where(TF.is_db_time("create_time")).withColumn(
+        "create_date", TF.db_time_day("create_time"))
+    out = dated_orders.groupBy("create_date").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.count_if(F.coalesce("paid", F.lit(False))).alias("paid"),
+        F.count_if(F.coalesce("shipped", F.lit(False))).alias("shipped"))
+    return out.select("create_date", "orders", "paid", "shipped",
+                      (F.col("paid") / F.col("orders")).alias("paid_rate"),
+                      (F.col("shipped") / F.col("orders")).alias("shipped_rate"))

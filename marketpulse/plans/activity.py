@@ -351,6 +351,26 @@ GROUP BY f.first_date
 """
 
 
+def next_day_retention_by_channel(spark: SparkSession, folder: str) -> DataFrame:
+    """Next-day retention of new devices, split by the channel of their first startup."""
+    return A.next_day_retention_by_channel(_startups(spark, folder, fields=("ch",)))
+
+
+NEXT_DAY_RETENTION_BY_CHANNEL_SQL = "WITH" + _CTES + """,
+firsts AS (
+  SELECT mid, arg_min(log_date, (t, log_offset)) AS first_date,
+         arg_min(json_extract_string(doc, '$.ch'), (t, log_offset)) AS ch
+  FROM startups GROUP BY mid
+),
+active AS (SELECT DISTINCT log_date, mid FROM startups)
+SELECT f.first_date, f.ch, count(*) AS new_devices, count(a.mid) AS retained,
+       count(a.mid) / count(*) AS retention
+FROM firsts f LEFT JOIN active a
+  ON a.mid = f.mid AND a.log_date = strftime(f.first_date::DATE + INTERVAL 1 DAY, '%Y-%m-%d')
+GROUP BY ALL
+"""
+
+
 def approx_dau_by_day(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated daily active devices (HyperLogLog++, about 1% relative error)."""
     return A.approx_dau_by_day(_startups(spark, folder))

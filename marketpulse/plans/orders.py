@@ -303,3 +303,32 @@ def order_capture_messages(spark: SparkSession, folder: str) -> DataFrame:
 def order_table(spark: SparkSession, folder: str) -> DataFrame:
     """The order table (batch form): typed, masked and time-bucketed inserted orders."""
     return O.typed_orders(_orders(spark, folder))
+
+
+def order_status_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """Per creation day: orders created, paid and shipped, with paid and shipped rates."""
+    ops = O.order_ops(C.change_entries(spark, folder))
+    return O.status_funnel(ops)
+
+
+ORDER_STATUS_FUNNEL_SQL = "WITH" + ORDER_CTES_SQL + """,
+ops AS (
+  SELECT entry_seq, row_index, operation, r.after AS img,
+         (list_filter(r.after, lambda x: x.name = 'id'))[-1].value AS id
+  FROM exploded
+  WHERE entry_type = 'ROWDATA' AND table_name = 'order_info' AND operation IN ('INSERT', 'UPDATE')
+),
+per_order AS (
+  SELECT id,
+         arg_min((list_filter(img, lambda x: x.name = 'create_time'))[-1].value, (entry_seq, row_index))
+           FILTER (WHERE operation = 'INSERT') AS create_time,
+         bool_or(coalesce((list_filter(img, lambda x: x.name = 'order_status'))[-1].value IN ('1002', '1004'), false)) AS paid,
+         bool_or(coalesce((list_filter(img, lambda x: x.name = 'order_status'))[-1].value = '1004', false)) AS shipped
+  FROM ops WHERE id IS NOT NULL GROUP BY id
+)
+SELECT substr(create_time, 1, 10) AS create_date, count(*) AS orders, count_if(paid) AS paid,
+       count_if(shipped) AS shipped, count_if(paid) / count(*) AS paid_rate, count_if(shipped) / count(*) AS shipped_rate
+FROM per_order
+WHERE regexp_full_match(create_time, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+GROUP BY ALL
+"""

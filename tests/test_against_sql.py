@@ -33,6 +33,7 @@ CASES = [
     (activity.cumulative_devices, activity.CUMULATIVE_DEVICES_SQL),
     (activity.dau_day_over_day, activity.DAU_DAY_OVER_DAY_SQL),
     (activity.next_day_retention, activity.NEXT_DAY_RETENTION_SQL),
+    (activity.next_day_retention_by_channel, activity.NEXT_DAY_RETENTION_BY_CHANNEL_SQL),
     (activity.event_counts_by_type, activity.EVENT_COUNTS_BY_TYPE_SQL),
     (activity.top_clicked_items, activity.TOP_CLICKED_ITEMS_SQL),
     (orders.changelog_order_rows, orders.CHANGELOG_ORDER_ROWS_SQL),
@@ -45,6 +46,7 @@ CASES = [
     (orders.revenue_day_over_day, orders.REVENUE_DAY_OVER_DAY_SQL),
     (orders.order_current_state, orders.ORDER_CURRENT_STATE_SQL),
     (orders.order_status_by_day, orders.ORDER_STATUS_BY_DAY_SQL),
+    (orders.order_status_funnel, orders.ORDER_STATUS_FUNNEL_SQL),
     (orders.order_detail_capture, orders.ORDER_DETAIL_CAPTURE_SQL),
     (orders.late_order_inserts, orders.LATE_ORDER_INSERTS_SQL),
     (orders.change_log_audit, orders.CHANGE_LOG_AUDIT_SQL),
