@@ -43,11 +43,6 @@ AVAILABLE_NOW = {"availableNow": True}
 COPY_DELAY = "7 days"
 DAU_DELAY = "26 hours"
 
-ORDER_MESSAGE_FIELDS = ("id", "consignee", "consigneeTel", "totalAmount", "orderStatus", "userId",
-                        "paymentWay", "deliveryAddress", "orderComment", "outTradeNo", "tradeBody",
-                        "createTime", "operateTime", "expireTime", "trackingNo", "parentOrderId",
-                        "imgUrl", "area", "couponReduceAmount")
-ORDER_MESSAGE_SCHEMA = T.StructType([T.StructField(f, T.StringType()) for f in ORDER_MESSAGE_FIELDS])
 MESSAGE_SCHEMA = T.StructType([T.StructField("entry_seq", T.LongType()),
                                T.StructField("row_index", T.IntegerType()),
                                T.StructField("message", T.StringType())])
@@ -474,24 +469,10 @@ ORDER_TABLE_COLUMNS = ["entry_seq", "row_index", "id", "user_id", "consignee", "
                        "create_date", "create_hour", "create_hour_minute"]
 
 
-def orders_from_messages(messages: DataFrame) -> DataFrame:
-    """Typed orders from new-order messages; fields bind by their lowerCamelCase names."""
-    m = messages.select("entry_seq", "row_index", F.from_json("message", ORDER_MESSAGE_SCHEMA).alias("m"))
-    flat = m.select(
-        "entry_seq", "row_index", F.lit(None).cast("timestamp").alias("commit_time"),
-        *[F.col(f"m.{camel}").alias(snake) for snake, camel in
-          [("id", "id"), ("user_id", "userId"), ("consignee", "consignee"), ("area", "area"),
-           ("order_status", "orderStatus"), ("payment_way", "paymentWay"),
-           ("delivery_address", "deliveryAddress"), ("out_trade_no", "outTradeNo"),
-           ("create_time", "createTime")]],
-        F.col("m.consigneeTel").alias("consignee_tel_raw"), F.col("m.totalAmount").alias("total_amount_text"))
-    return flat
-
-
 def start_order_table(messages_stream: DataFrame, out: str, trigger: dict | None = None) -> list[StreamingQuery]:
     """Maintain ``out/orders`` (by create_date) from new-order messages; unusable times go to ``out/order_rejects``."""
     ck = os.path.join(out, "_checkpoints")
-    flat = orders_from_messages(messages_stream)
+    flat = O.orders_from_messages(messages_stream)
     good = O.typed_orders(O.dated(flat))
     bad = flat.where(~TF.is_db_time("create_time")).select("entry_seq", "row_index", "id", "create_time")
     return [
@@ -693,3 +674,85 @@ def start_order_detail_capture(entries_stream: DataFrame, out: str, topic_format
                      trigger=trigger, options=topic_options)
     return _sink(messages, os.path.join(out, "detail_messages"), ck, fmt=topic_format, trigger=trigger,
                  options=topic_options)
+
+
+# --------------------------------------------------------------------------
+# Single streaming steps, run over the landed tables.
+
+MESSAGES_SCHEMA = T.StructType([T.StructField("log_offset", T.LongType()), T.StructField("value", T.StringType())])
+
+
+def topic_source(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """The landed logs consumed as a message stream: each record's offset and text value, as delivered."""
+    out = out or work_dir(spark, "topic-source")
+    source = S.stream_log_lines(spark, stream_glob(S.table_path(folder, "log_lines")))
+    messages = source.select("log_offset", F.col("body").alias("value"))
+    await_all([_sink(messages, os.path.join(out, "messages"), os.path.join(out, "_checkpoints", "messages"))])
+    return spark.read.schema(MESSAGES_SCHEMA).parquet(os.path.join(out, "messages"))
+
+
+TOPIC_SOURCE_SQL = "SELECT log_offset, body AS value FROM log_lines"
+
+
+def topic_sink(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """What the ingest publishes: one unkeyed message (the stamped log) per JSON-object log, by topic."""
+    out = out or work_dir(spark, "topic-sink")
+    source = S.stream_log_lines(spark, stream_glob(S.table_path(folder, "log_lines")))
+    await_all([start_log_ingest(source, out)])
+    return read_table(spark, os.path.join(out, "topics"), ROUTED_SCHEMA) \
+        .select("topic", F.col("stamped").alias("value"))
+
+
+ARCHIVE_SCHEMA = T.StructType([T.StructField("value", T.StringType()), T.StructField("log_date", T.StringType()),
+                               T.StructField("batch_id", T.LongType())])
+
+
+def raw_log_archive(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """The ingest's archive: every stamped log as a JSON line, filed under its UTC arrival day."""
+    out = out or work_dir(spark, "log-archive")
+    source = S.stream_log_lines(spark, stream_glob(S.table_path(folder, "log_lines")))
+    await_all([start_log_ingest(source, out)])
+    path = os.path.join(out, "archive")
+    return spark.read.schema(ARCHIVE_SCHEMA).option("basePath", path).text(path).select("log_date", "value")
+
+
+def _dau_stream(spark: SparkSession, folder: str, out: str, trigger: dict | None = None) -> None:
+    path = S.table_path(folder, "log_lines")
+    queries = start_dau(S.stream_log_lines(spark, stream_glob(path)), out, trigger=trigger,
+                        parallelism=source_parallelism(spark, path))
+    if trigger and "processingTime" in trigger:
+        for q in queries:
+            q.processAllAvailable()
+            q.stop()
+    await_all(queries)
+
+
+def stream_micro_batches(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """The DAU stream run as a service would run it, a micro-batch every five seconds, until caught up."""
+    out = out or work_dir(spark, "dau-5s")
+    _dau_stream(spark, folder, out, {"processingTime": "5 seconds"})
+    return read_stream_dau(spark, out)
+
+
+def stream_daily_dedup(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """The stream's own device-day table: one row per (log_date, mid) across micro-batches, before repair."""
+    out = out or work_dir(spark, "dau-dedup")
+    _dau_stream(spark, folder, out)
+    return read_stream_dau(spark, out)
+
+
+def stream_late_rows(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Device-days the stream dropped as late, as restored by the repair into its own table."""
+    out = out or work_dir(spark, "dau-late")
+    _dau_stream(spark, folder, out)
+    repair_late_device_days(S.read_log_lines(spark, S.table_path(folder, "log_lines")),
+                            read_stream_dau(spark, out), os.path.join(out, "repair"))
+    return read_table(spark, os.path.join(out, "repair"), DAU_SCHEMA).select(*DAU_COLUMNS)
+
+
+def stream_resume(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """The DAU stream stopped and restarted from its checkpoint: the restart adds no device-day twice."""
+    out = out or work_dir(spark, "dau-resume")
+    _dau_stream(spark, folder, out)
+    _dau_stream(spark, folder, out)
+    return read_stream_dau(spark, out)

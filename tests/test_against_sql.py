@@ -8,7 +8,7 @@ import os
 
 import pytest
 
-from marketpulse.plans import activity, orders, reports, search
+from marketpulse.plans import activity, orders, reports, search, steps
 from marketpulse.streaming import jobs
 from tests.oracle import assert_same
 
@@ -71,6 +71,27 @@ CASES = [
     (jobs.order_job, jobs.ORDER_JOB_SQL),
     (jobs.orders_from_change_log, jobs.ORDERS_FROM_CHANGE_LOG_SQL),
     (jobs.order_amount_by_hour_stream, jobs.ORDER_AMOUNT_BY_HOUR_STREAM_SQL),
+    (jobs.topic_source, jobs.TOPIC_SOURCE_SQL),
+    (steps.warehouse_scan, steps.WAREHOUSE_SCAN_SQL),
+    (steps.raw_log_source, steps.RAW_LOG_SOURCE_SQL),
+    (steps.changelog_source, steps.CHANGELOG_SOURCE_SQL),
+    (steps.parse_orders, steps.PARSE_ORDERS_SQL),
+    (steps.sale_projection, steps.SALE_PROJECTION_SQL),
+    (steps.route_logs, steps.ROUTE_LOGS_SQL),
+    (steps.changelog_filter, steps.CHANGELOG_FILTER_SQL),
+    (steps.changelog_rows, steps.CHANGELOG_ROWS_SQL),
+    (steps.day_filter, steps.DAY_FILTER_SQL),
+    (steps.hourly_zero_fill, steps.HOURLY_ZERO_FILL_SQL),
+    (steps.first_startup, steps.FIRST_STARTUP_SQL),
+    (steps.facet_top_n, steps.FACET_TOP_N_SQL),
+    (steps.seen_devices_merge, steps.SEEN_DEVICES_MERGE_SQL),
+    (steps.log_time_buckets, steps.LOG_TIME_BUCKETS_SQL),
+    (steps.order_time_buckets, steps.ORDER_TIME_BUCKETS_SQL),
+    (steps.mask_phone, steps.MASK_PHONE_SQL),
+    (steps.previous_day, steps.PREVIOUS_DAY_SQL),
+    (steps.default_day, steps.DEFAULT_DAY_SQL),
+    (steps.percent, steps.PERCENT_SQL),
+    (steps.age_band, steps.AGE_BAND_SQL),
 ]
 
 

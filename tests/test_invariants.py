@@ -229,3 +229,25 @@ def test_rebuild_replaces_only_its_days(spark, odd, tmp_path):
     stored = spark.read.schema(activity.REBUILT_SCHEMA).parquet(target)
     after = {r.log_date: r["count"] for r in stored.groupBy("log_date").count().collect()}
     assert after == before
+
+
+def test_steps_agree_with_the_jobs(spark, odd):
+    from marketpulse.plans import steps
+    routed = {r.log_offset for r in steps.route_logs(spark, odd).collect()}
+    stamped = {r.log_offset: json.loads(r.stamped) for r in steps.stamp_logs(spark, odd).collect()}
+    ingest = {r.log_offset: json.loads(r.stamped) for r in jobs.log_ingest_job(spark, odd).collect()}
+    assert set(stamped) == routed and stamped == ingest
+    assert jobs.topic_sink(spark, odd).count() == len(routed)
+    archive = jobs.raw_log_archive(spark, odd)
+    assert sorted(json.loads(r.value)["ts"] for r in archive.collect()) == sorted(d["ts"] for d in ingest.values())
+    keys = sorted((r.log_date, r.mid) for r in steps.first_startup(spark, odd).collect())
+    stream = sorted((r.log_date, r.mid) for r in jobs.stream_daily_dedup(spark, odd).collect())
+    late = sorted((r.log_date, r.mid) for r in jobs.stream_late_rows(spark, odd).collect())
+    assert sorted(stream + late) == keys
+    assert sorted((r.log_date, r.mid) for r in jobs.stream_resume(spark, odd).collect()) == stream
+    assert sorted((r.log_date, r.mid) for r in jobs.stream_micro_batches(spark, odd).collect()) == stream
+    names = sorted(r.name for r in steps.json_payloads(spark, odd).collect())
+    assert names == ["hourly", "search", "totals"]
+    camel = {(r.entry_seq, r.row_index): dict(r.image) for r in steps.camel_case_keys(spark, odd).collect()}
+    messages = {(r.entry_seq, r.row_index): json.loads(r.message) for r in jobs.order_capture_job(spark, odd).collect()}
+    assert camel == messages
