@@ -21,7 +21,6 @@ from marketpulse.operators import orders as O
 from marketpulse.operators import search as SR
 from marketpulse.plans import activity as PA
 from marketpulse.plans import common as C
-from marketpulse.plans import orders as PO
 from marketpulse.plans import reports as PR
 from marketpulse.plans import search as PS
 from marketpulse.plans.common import LATEST_LOG_DAY_SQL, LATEST_SALE_DAY_SQL

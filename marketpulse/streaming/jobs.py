@@ -30,7 +30,6 @@ from marketpulse.operators import activity as A
 from marketpulse.operators import changelog as CL
 from marketpulse.operators import logs as L
 from marketpulse.operators import orders as O
-from marketpulse.plans import common as C
 from marketpulse.plans.common import LOG_CTES_SQL
 from marketpulse.plans.orders import ORDER_CTES_SQL
 from marketpulse.session import work_dir

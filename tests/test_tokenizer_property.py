@@ -4,7 +4,6 @@ import unicodedata
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from marketpulse.functions import text as X
 
