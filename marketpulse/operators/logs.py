@@ -123,11 +123,14 @@ def rejects(logs: DataFrame) -> DataFrame:
     ``not_json`` when the body is not a JSON object; ``no_mid`` for a startup
     (type exactly ``startup``) whose mid is absent, null, not a string or empty.
     """
-    docs = with_document(logs.select("log_offset", "body").dropDuplicates(["log_offset"]))
+    docs = with_document(logs.select("log_offset", "body"))
     reason = (F.when(~F.col("is_object"), F.lit("not_json"))
               .when(_type_is("doc", STARTUP_TYPE) & ~has_device("doc"), F.lit("no_mid")))
+    # Copies are whole-row equal, so they are removed after the filter: only
+    # the few rejected bodies cross the shuffle.
     return (docs.select("log_offset", reason.alias("reason"), "body")
-            .where(F.col("reason").isNotNull()))
+            .where(F.col("reason").isNotNull())
+            .dropDuplicates(["log_offset"]))
 
 
 def stamp(doc: Column | str, arrival_time: Column | str) -> Column:
