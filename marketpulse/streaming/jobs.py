@@ -191,12 +191,14 @@ def _startup_stream_parts(logs_stream: DataFrame):
 
 def start_dau(logs_stream: DataFrame, out: str, delay: str = DAU_DELAY,
               trigger: dict | None = None, parallelism: int | None = None) -> list[StreamingQuery]:
-    """Start the DAU queries: ``out/dau`` (one row per device-day, by log_date) and ``out/rejects``.
+    """Start the DAU queries: ``out/dau`` (one row per device-day, by log_date), ``out/rejects``
+    and ``out/late_startups``.
 
     Startups are deduplicated per (log_date, mid) across micro-batches with a
     watermark of ``delay`` on arrival time; state older than that is evicted.
-    Startups landing behind the watermark are dropped here and restored by
-    ``repair_late_device_days``.
+    Startups landing behind the watermark are dropped by the deduplication;
+    a third query captures them to ``out/late_startups`` and
+    ``repair_from_late_rows`` restores their device-days.
     """
     check_delay(delay)
     ck = os.path.join(out, "_checkpoints")
@@ -217,9 +219,68 @@ def start_dau(logs_stream: DataFrame, out: str, delay: str = DAU_DELAY,
         _sink(device_days, os.path.join(out, "dau"), os.path.join(ck, "dau"),
               partition_by=["log_date"], trigger=trigger),
         _sink(rejects, os.path.join(out, "rejects"), os.path.join(ck, "rejects"), trigger=trigger),
+        start_late_capture(startups.select("log_offset", "arrival_time", "mid", *L.STARTUP_FIELDS, "log_type"),
+                           out, delay, trigger),
     ]
 
 
+LATE_SCHEMA = T.StructType(
+    [T.StructField("log_offset", T.LongType()), T.StructField("arrival_time", T.TimestampType()),
+     T.StructField("mid", T.StringType())]
+    + [T.StructField(f, T.StringType()) for f in L.STARTUP_FIELDS]
+    + [T.StructField("log_type", T.StringType()), T.StructField("batch_id", T.LongType())])
+MARK_SCHEMA = T.StructType([T.StructField("max_time", T.TimestampType()), T.StructField("batch_id", T.LongType())])
+
+
+def _delay_micros(delay: str) -> int:
+    m = re.fullmatch(r"\s*(\d+)\s*(hour|hours|day|days)\s*", delay)
+    return int(m.group(1)) * (86_400 if m.group(2).startswith("day") else 3_600) * 1_000_000
+
+
+def start_late_capture(startups: DataFrame, out: str, delay: str = DAU_DELAY,
+                       trigger: dict | None = None) -> StreamingQuery:
+    """Write the startups that land behind the watermark to ``out/late_startups``.
+
+    The watermark of a micro-batch is the latest arrival seen in earlier
+    batches minus ``delay``, the rule the deduplicating query applies. Each
+    batch records its own latest arrival under ``out/_watermarks`` (one folder
+    per batch id), so a replayed batch finds the same watermark and rewrites
+    the same files.
+    """
+    late_path, marks_path = os.path.join(out, "late_startups"), os.path.join(out, "_watermarks")
+    delay_us = _delay_micros(delay)
+
+    def capture(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        marks = SK.read_if_present(spark, marks_path, MARK_SCHEMA)
+        prior = marks.where(F.col("batch_id") < F.lit(batch_id)).agg(F.max("max_time").alias("m"))
+        tagged = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        _idempotent_batch_write(tagged.agg(F.max("arrival_time").alias("max_time"))
+                                .withColumn("batch_id", F.lit(batch_id).cast("bigint")), marks_path, ["batch_id"])
+        watermark = prior.select((F.unix_micros("m") - F.lit(delay_us)).alias("w")).scalar()
+        late = tagged.where(F.unix_micros("arrival_time") < watermark)
+        _idempotent_batch_write(late.select(*LATE_SCHEMA.fieldNames()), late_path, ["batch_id"])
+
+    return (startups.writeStream.option("checkpointLocation", os.path.join(out, "_checkpoints", "late"))
+            .foreachBatch(capture).trigger(**(trigger or AVAILABLE_NOW)).start())
+
+
+def repair_from_late_rows(spark: SparkSession, out: str) -> DataFrame:
+    """Restore device-days whose every startup landed behind the watermark, from the captured late rows.
+
+    Reads only the late rows and the stream table's keys of the days they fall
+    on (a semi-join on the partition column), and writes ``out/repair``,
+    replacing only those days.
+    """
+    late = SK.read_if_present(spark, os.path.join(out, "late_startups"), LATE_SCHEMA).drop("batch_id")
+    table = A.device_day_table(late, list(L.STARTUP_FIELDS) + ["log_type"])
+    days = table.select("log_date").distinct()
+    emitted = read_stream_dau(spark, out).join(days, "log_date", "left_semi").select("log_date", "mid")
+    missing = table.join(emitted, ["log_date", "mid"], "left_anti")
+    _idempotent_batch_write(missing.select(*DAU_COLUMNS), os.path.join(out, "repair"), ["log_date"])
+    return missing
+
+
 def repair_late_device_days(archive_logs: DataFrame, dau_table: DataFrame, repair_path: str) -> DataFrame:
     """Device-days present in the log archive but missing from the stream's table.
 
@@ -252,8 +313,7 @@ def dau_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFra
     logs_path = S.table_path(folder, "log_lines")
     await_all(start_dau(S.stream_log_lines(spark, stream_glob(logs_path)), out,
                         parallelism=source_parallelism(spark, logs_path)))
-    repair_late_device_days(S.read_log_lines(spark, logs_path), read_stream_dau(spark, out),
-                            os.path.join(out, "repair"))
+    repair_from_late_rows(spark, out)
     return read_dau(spark, out)
 
 
@@ -744,8 +804,7 @@ def stream_late_rows(spark: SparkSession, folder: str, out: str | None = None) -
     """Device-days the stream dropped as late, as restored by the repair into its own table."""
     out = out or work_dir(spark, "dau-late")
     _dau_stream(spark, folder, out)
-    repair_late_device_days(S.read_log_lines(spark, S.table_path(folder, "log_lines")),
-                            read_stream_dau(spark, out), os.path.join(out, "repair"))
+    repair_from_late_rows(spark, out)
     return read_table(spark, os.path.join(out, "repair"), DAU_SCHEMA).select(*DAU_COLUMNS)
 
 

@@ -308,3 +308,15 @@ def test_order_detail_messages(spark, odd):
     for key, line in lines.items():
         m = msgs[key]
         assert (m.get("orderId"), m.get("skuId"), m.get("skuNum")) == (line.order_id, line.sku_id, line.sku_num)
+
+
+def test_late_capture_repairs_like_the_archive(spark):
+    src, out = _run_dau_batches(spark, DEDUP_BATCHES)
+    late = spark.read.parquet(os.path.join(out, "late_startups")).collect()
+    assert [r.mid for r in late] == ["late"]
+    jobs.repair_from_late_rows(spark, out)
+    keys = _keys(jobs.read_dau(spark, out))
+    assert keys == _keys(A.device_days(L.startups(S.read_log_lines(spark, src))))
+    # A second repair writes the same rows.
+    jobs.repair_from_late_rows(spark, out)
+    assert _keys(jobs.read_dau(spark, out)) == keys
