@@ -492,14 +492,14 @@ def append_device_days(spark: SparkSession, batch_logs: DataFrame, table_path: s
     """Append a batch of received logs to a device-day table (``log_date, mid, log_offset, ts`` by day).
 
     Only device-days the table lacks are appended; the existing keys are read
-    only for the days the batch touches (a semi-join on the partition column,
-    so other days' files are pruned). Returns the appended rows.
+    only for the days the batch touches (a partition filter, so other days'
+    files are never opened). Returns the appended rows.
     """
     rows = L.startups(batch_logs)
     try:
         existing = spark.read.schema(DEVICE_DAY_KEYS).option("basePath", table_path).parquet(table_path)
-        days = rows.select(TF.utc_day("arrival_time").alias("log_date")).distinct()
-        seen = existing.join(days, "log_date", "left_semi").select("log_date", "mid")
+        days = rows.select(TF.utc_day("arrival_time").alias("log_date"))
+        seen = SK.only_partitions(existing, days, "log_date").select("log_date", "mid")
     except Exception as exc:
         if "PATH_NOT_FOUND" not in str(exc):
             raise

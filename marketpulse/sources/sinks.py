@@ -60,12 +60,31 @@ def read_if_present(spark: SparkSession, path: str, schema: T.StructType) -> Dat
         return spark.createDataFrame([], schema)
 
 
+# Partition values a micro-batch touches are gathered on the driver to prune
+# the table scan statically; beyond this many, the scan reads every partition.
+MAX_PRUNE_VALUES = 10_000
+
+
+def only_partitions(table: DataFrame, touched: DataFrame, column: str,
+                    limit: int = MAX_PRUNE_VALUES) -> DataFrame:
+    """Rows of ``table`` in the partitions (values of ``column``) present in ``touched``.
+
+    The distinct values are at most ``limit`` small scalars (bucket numbers or
+    days), so they are collected and applied as a partition filter the scan
+    prunes by; past the limit a semi-join keeps the result exact.
+    """
+    values = [r[0] for r in touched.select(column).distinct().limit(limit + 1).collect()]
+    if len(values) <= limit:
+        return table.where(F.col(column).isin(values))
+    return table.join(touched.select(column).distinct(), column, "left_semi")
+
+
 def merge_into_buckets(updates: DataFrame, path: str, key: str, schema: T.StructType, buckets: int,
                        merge) -> None:
     """Upsert ``updates`` into a table stored as ``bucket=`` folders of ``hash(key) mod buckets``.
 
-    Only the buckets an update touches are read (a semi-join on the folder
-    column prunes the rest) and rewritten. ``merge(existing, updates)`` returns
+    Only the buckets an update touches are read (their numbers become a
+    partition filter) and rewritten. ``merge(existing, updates)`` returns
     the new rows of those buckets with ``schema``'s columns, ``bucket``
     included. The result is checkpointed before the overwrite, so the write
     never reads the files it replaces, and a lost task recomputes from the
@@ -73,9 +92,11 @@ def merge_into_buckets(updates: DataFrame, path: str, key: str, schema: T.Struct
     """
     spark = updates.sparkSession
     shared_folder(spark)
-    keyed = updates.withColumn("bucket", F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int"))
-    touched = keyed.select("bucket").distinct()
-    existing = read_if_present(spark, path, schema).join(touched, "bucket", "left_semi")
-    merged = merge(existing, keyed).select(*schema.fieldNames()).checkpoint(eager=True)
+    keyed = updates.withColumn("bucket", F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")).persist()
+    try:
+        existing = only_partitions(read_if_present(spark, path, schema), keyed, "bucket", limit=buckets)
+        merged = merge(existing, keyed).select(*schema.fieldNames()).checkpoint(eager=True)
+    finally:
+        keyed.unpersist()
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("bucket").parquet(path))

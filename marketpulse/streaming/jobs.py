@@ -274,8 +274,7 @@ def repair_from_late_rows(spark: SparkSession, out: str) -> DataFrame:
     """
     late = SK.read_if_present(spark, os.path.join(out, "late_startups"), LATE_SCHEMA).drop("batch_id")
     table = A.device_day_table(late, list(L.STARTUP_FIELDS) + ["log_type"])
-    days = table.select("log_date").distinct()
-    emitted = read_stream_dau(spark, out).join(days, "log_date", "left_semi").select("log_date", "mid")
+    emitted = SK.only_partitions(read_stream_dau(spark, out), table, "log_date").select("log_date", "mid")
     missing = table.join(emitted, ["log_date", "mid"], "left_anti")
     _idempotent_batch_write(missing.select(*DAU_COLUMNS), os.path.join(out, "repair"), ["log_date"])
     return missing
@@ -404,9 +403,8 @@ def start_first_hour_counts(logs_stream: DataFrame, out: str, trigger: dict | No
                .withColumn("batch_id", F.lit(batch_id).cast("bigint")))
         _idempotent_batch_write(obs.select("mid", "first_time", "log_date", "batch_id"), seen_path,
                                 ["log_date", "batch_id"])
-        touched = obs.select("log_date").distinct()
         all_obs = spark.read.schema(FIRST_SEEN_SCHEMA).option("basePath", seen_path).parquet(seen_path)
-        days = all_obs.join(touched, "log_date", "left_semi")
+        days = SK.only_partitions(all_obs, obs, "log_date")
         hourly = (days.groupBy("log_date", "mid").agg(F.min("first_time").alias("first_time"))
                   .groupBy("log_date", TF.utc_hour("first_time").alias("log_hour"))
                   .agg(F.count(F.lit(1)).alias("devices")))
@@ -463,9 +461,8 @@ def start_hourly_sketches(logs_stream: DataFrame, out: str, trigger: dict | None
               .withColumn("batch_id", F.lit(batch_id).cast("bigint")))
         _idempotent_batch_write(sk.select("log_hour", "sketch", "log_date", "batch_id"), sketch_path,
                                 ["log_date", "batch_id"])
-        touched = sk.select("log_date").distinct()
         all_sk = spark.read.schema(SKETCH_SCHEMA).option("basePath", sketch_path).parquet(sketch_path)
-        est = (all_sk.join(touched, "log_date", "left_semi").groupBy("log_date", "log_hour")
+        est = (SK.only_partitions(all_sk, sk, "log_date").groupBy("log_date", "log_hour")
                .agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).cast("double").alias("devices_estimate")))
         _idempotent_batch_write(est.select("log_hour", "devices_estimate", "log_date"), estimate_path, ["log_date"])
 

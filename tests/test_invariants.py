@@ -251,3 +251,18 @@ def test_steps_agree_with_the_jobs(spark, odd):
     camel = {(r.entry_seq, r.row_index): dict(r.image) for r in steps.camel_case_keys(spark, odd).collect()}
     messages = {(r.entry_seq, r.row_index): json.loads(r.message) for r in jobs.order_capture_job(spark, odd).collect()}
     assert camel == messages
+
+
+def test_touched_partitions_prune_the_scan(spark, tmp_path):
+    from marketpulse.sources import sinks
+    path = str(tmp_path / "t")
+    spark.range(200).select((F.col("id") % 20).cast("int").alias("bucket"), "id") \
+        .write.partitionBy("bucket").parquet(path)
+    table = spark.read.parquet(path)
+    touched = spark.range(5).select((F.col("id") % 3).cast("int").alias("bucket"))
+    pruned = sinks.only_partitions(table, touched, "bucket")
+    assert sorted({r.bucket for r in pruned.collect()}) == [0, 1, 2]
+    plan = pruned._jdf.queryExecution().executedPlan().toString()
+    assert " IN (0,1,2)" in plan.split("PartitionFilters:")[1].split("]")[0]
+    fallback = sinks.only_partitions(table, touched, "bucket", limit=2)
+    assert sorted({r.bucket for r in fallback.collect()}) == [0, 1, 2]
