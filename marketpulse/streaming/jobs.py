@@ -147,6 +147,19 @@ def start_log_ingest(logs_stream: DataFrame, out: str, topic_format: str = "parq
             .foreachBatch(write).trigger(**(trigger or AVAILABLE_NOW)).start())
 
 
+def start_late_log_capture(logs_stream: DataFrame, out: str, trigger: dict | None = None,
+                           copy_delay: str = COPY_DELAY) -> StreamingQuery:
+    """Keep the logs that land more than ``copy_delay`` behind earlier arrivals in ``out/late_logs``
+    (offset, arrival time, collector, body).
+
+    These include every log the ingest's copy removal drops as late, so the
+    topics and this table together cover every received log; a re-ingest of
+    the late logs anti-joins on ``log_offset`` with the topics.
+    """
+    return start_late_capture(logs_stream.select("log_offset", "arrival_time", "collector", "body"), out,
+                              copy_delay, trigger, name="late_logs")
+
+
 ROUTED_SCHEMA = T.StructType([T.StructField("log_offset", T.LongType()),
                               T.StructField("log_date", T.StringType()),
                               T.StructField("stamped", T.StringType()),
@@ -164,8 +177,8 @@ def log_ingest_job(spark: SparkSession, folder: str, out: str | None = None) ->
     """Run the ingest over the landed logs; return the routed rows ``log_offset, log_date, topic, stamped``."""
     out = out or work_dir(spark, "log-ingest")
     path = S.table_path(folder, "log_lines")
-    source = S.stream_log_lines(spark, stream_glob(path))
-    await_all([start_log_ingest(source, out)])
+    await_all([start_log_ingest(S.stream_log_lines(spark, stream_glob(path)), out),
+               start_late_log_capture(S.stream_log_lines(spark, stream_glob(path)), out)])
     return read_table(spark, os.path.join(out, "topics"), ROUTED_SCHEMA) \
         .select("log_offset", "log_date", "topic", "stamped")
 
@@ -238,17 +251,20 @@ def _delay_micros(delay: str) -> int:
 
 
 def start_late_capture(startups: DataFrame, out: str, delay: str = DAU_DELAY,
-                       trigger: dict | None = None) -> StreamingQuery:
-    """Write the startups that land behind the watermark to ``out/late_startups``.
+                       trigger: dict | None = None, name: str = "late_startups") -> StreamingQuery:
+    """Write the rows that land behind the watermark to ``out/<name>`` (startups by default).
 
     The watermark of a micro-batch is the latest arrival seen in earlier
-    batches minus ``delay``, the rule the deduplicating query applies. Each
-    batch records its own latest arrival under ``out/_watermarks`` (one folder
-    per batch id), so a replayed batch finds the same watermark and rewrites
-    the same files.
+    batches minus ``delay``. Spark's deduplication drops late rows against
+    the watermark of the batch before, which is never later, so every row it
+    drops is captured here (with, at most, some it kept); repairs therefore
+    anti-join against what the stream wrote. Each batch records its own
+    latest arrival under ``out/_watermarks_<name>`` (one folder per batch id),
+    so a replayed batch finds the same watermark and rewrites the same files.
     """
-    late_path, marks_path = os.path.join(out, "late_startups"), os.path.join(out, "_watermarks")
+    late_path, marks_path = os.path.join(out, name), os.path.join(out, f"_watermarks_{name}")
     delay_us = _delay_micros(delay)
+    columns = startups.columns
 
     def capture(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -259,9 +275,9 @@ def start_late_capture(startups: DataFrame, out: str, delay: str = DAU_DELAY,
                                 .withColumn("batch_id", F.lit(batch_id).cast("bigint")), marks_path, ["batch_id"])
         watermark = prior.select((F.unix_micros("m") - F.lit(delay_us)).alias("w")).scalar()
         late = tagged.where(F.unix_micros("arrival_time") < watermark)
-        _idempotent_batch_write(late.select(*LATE_SCHEMA.fieldNames()), late_path, ["batch_id"])
+        _idempotent_batch_write(late.select(*columns, "batch_id"), late_path, ["batch_id"])
 
-    return (startups.writeStream.option("checkpointLocation", os.path.join(out, "_checkpoints", "late"))
+    return (startups.writeStream.option("checkpointLocation", os.path.join(out, "_checkpoints", name))
             .foreachBatch(capture).trigger(**(trigger or AVAILABLE_NOW)).start())
 
 

@@ -320,3 +320,18 @@ def test_late_capture_repairs_like_the_archive(spark):
     # A second repair writes the same rows.
     jobs.repair_from_late_rows(spark, out)
     assert _keys(jobs.read_dau(spark, out)) == keys
+
+
+def test_ingest_keeps_very_late_logs_aside(spark):
+    src, out = tempfile.mkdtemp(prefix="src-"), tempfile.mkdtemp(prefix="out-")
+    _land_logs(src, 0, [(0, _t(20, 9), '{"type":"event","mid":"a"}')])
+    _land_logs(src, 1, [(1, _t(2, 9), '{"type":"event","mid":"old"}'), (2, _t(20, 10), '{"type":"event"}')])
+    for _ in range(2):
+        jobs.await_all([jobs.start_log_ingest(S.stream_log_lines(spark, src, 1), out),
+                        jobs.start_late_log_capture(S.stream_log_lines(spark, src, 1), out)])
+    topics = sorted(r.log_offset for r in jobs.read_table(spark, os.path.join(out, "topics"),
+                                                           jobs.ROUTED_SCHEMA).collect())
+    late = [(r.log_offset, r.body) for r in spark.read.parquet(os.path.join(out, "late_logs")).collect()]
+    # The very late log is kept aside; nothing is lost and nothing doubles in the topics.
+    assert late == [(1, '{"type":"event","mid":"old"}')]
+    assert set(topics) | {1} == {0, 1, 2} and len(topics) == len(set(topics))
