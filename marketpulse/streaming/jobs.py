@@ -32,7 +32,7 @@ from marketpulse.operators import logs as L
 from marketpulse.operators import orders as O
 from marketpulse.plans.common import LOG_CTES_SQL
 from marketpulse.plans.orders import ORDER_CTES_SQL
-from marketpulse.session import work_dir
+from marketpulse.session import shared_folder, work_dir
 from marketpulse.sources import sinks as SK
 from marketpulse.sources import tables as S
 
@@ -120,33 +120,79 @@ def start_log_ingest(logs_stream: DataFrame, out: str, topic_format: str = "parq
     """
     unique = (logs_stream.withWatermark("arrival_time", copy_delay)
               .dropDuplicatesWithinWatermark(["log_offset"]))
-    docs = L.with_document(unique.select("log_offset", "arrival_time", "body"))
-    routed = docs.select(
-        "log_offset", "is_object", "body", TF.utc_day("arrival_time").alias("log_date"),
-        L.route("doc").alias("topic"), L.stamp("doc", "arrival_time").alias("stamped"))
+    routed = route_documents(unique)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).persist()
-        try:
-            good = batch.where("is_object")
-            (good.select(F.col("stamped").alias("value"), "log_date", "batch_id").write.mode("overwrite")
-             .option("partitionOverwriteMode", "dynamic").partitionBy("log_date", "batch_id")
-             .text(os.path.join(out, "archive")))
-            if topic_format == "kafka":
-                (good.select("topic", F.col("stamped").alias("value")).write.format("kafka")
-                 .options(**(topic_options or {})).save())
-            else:
-                _idempotent_batch_write(good.select("log_offset", "log_date", "stamped", "topic", "batch_id"),
-                                        os.path.join(out, "topics"), ["topic", "batch_id"])
-            _idempotent_batch_write(batch.where(~F.col("is_object")).select("log_offset", "body", "batch_id"),
-                                    os.path.join(out, "rejects"), ["batch_id"])
-        finally:
-            batch.unpersist()
+        write_routed(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")), out, topic_format, topic_options)
 
     return (routed.writeStream.option("checkpointLocation", os.path.join(out, "_checkpoints", "ingest"))
             .foreachBatch(write).trigger(**(trigger or AVAILABLE_NOW)).start())
 
 
+def route_documents(logs: DataFrame) -> DataFrame:
+    """Parsed logs as the ingest writes them: offset, object flag, body, day, topic and stamped text."""
+    docs = L.with_document(logs.select("log_offset", "arrival_time", "body"))
+    return docs.select(
+        "log_offset", "is_object", "body", TF.utc_day("arrival_time").alias("log_date"),
+        L.route("doc").alias("topic"), L.stamp("doc", "arrival_time").alias("stamped"))
+
+
+def write_routed(batch: DataFrame, out: str, topic_format: str = "parquet",
+                 topic_options: dict | None = None) -> None:
+    """Write one batch of routed logs (with ``batch_id``) to the archive, the topics and the rejects.
+
+    Every output sits under the batch's ``batch_id`` folder, which the write
+    replaces, so repeating a batch rewrites the same files.
+    """
+    batch = batch.persist()
+    try:
+        good = batch.where("is_object")
+        (good.select(F.col("stamped").alias("value"), "log_date", "batch_id").write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("log_date", "batch_id")
+         .text(os.path.join(out, "archive")))
+        if topic_format == "kafka":
+            (good.select("topic", F.col("stamped").alias("value")).write.format("kafka")
+             .options(**(topic_options or {})).save())
+        else:
+            _idempotent_batch_write(good.select("log_offset", "log_date", "stamped", "topic", "batch_id"),
+                                    os.path.join(out, "topics"), ["topic", "batch_id"])
+        _idempotent_batch_write(batch.where(~F.col("is_object")).select("log_offset", "body", "batch_id"),
+                                os.path.join(out, "rejects"), ["batch_id"])
+    finally:
+        batch.unpersist()
+
+
+LATE_LOG_SCHEMA = T.StructType([T.StructField("log_offset", T.LongType()),
+                                T.StructField("arrival_time", T.TimestampType()),
+                                T.StructField("collector", T.StringType()), T.StructField("body", T.StringType()),
+                                T.StructField("batch_id", T.LongType())])
+REJECT_SCHEMA = T.StructType([T.StructField("log_offset", T.LongType()), T.StructField("body", T.StringType()),
+                              T.StructField("batch_id", T.LongType())])
+
+
+def ingest_late_logs(spark: SparkSession, out: str) -> DataFrame:
+    """Ingest the kept-aside late logs that the stream did not write, exactly once.
+
+    Logs already in the stream's topics or rejects (any non-negative batch)
+    are skipped by an anti-join on ``log_offset``; the rest are stamped and
+    written like a stream batch, under ``batch_id = -(capture batch + 1)``.
+    Running it again recomputes the same rows and replaces the same folders.
+    Returns the logs it ingested.
+    """
+    late = SK.read_if_present(spark, os.path.join(out, "late_logs"), LATE_LOG_SCHEMA).dropDuplicates(["log_offset"])
+    topics = SK.read_if_present(spark, os.path.join(out, "topics"), ROUTED_SCHEMA)
+    rejects = SK.read_if_present(spark, os.path.join(out, "rejects"), REJECT_SCHEMA)
+    written = (topics.where(F.col("batch_id") >= 0).select("log_offset")
+               .unionByName(rejects.where(F.col("batch_id") >= 0).select("log_offset")))
+    fresh = late.join(written, "log_offset", "left_anti")
+    routed = route_documents(fresh).join(fresh.select("log_offset", "batch_id"), "log_offset") \
+        .withColumn("batch_id", -(F.col("batch_id") + 1))
+    shared_folder(spark)
+    routed = routed.checkpoint(eager=True)
+    write_routed(routed, out)
+    return routed.select("log_offset", "log_date", "topic", "stamped")
+
+
 def start_late_log_capture(logs_stream: DataFrame, out: str, trigger: dict | None = None,
                            copy_delay: str = COPY_DELAY) -> StreamingQuery:
     """Keep the logs that land more than ``copy_delay`` behind earlier arrivals in ``out/late_logs``

@@ -335,3 +335,28 @@ def test_ingest_keeps_very_late_logs_aside(spark):
     # The very late log is kept aside; nothing is lost and nothing doubles in the topics.
     assert late == [(1, '{"type":"event","mid":"old"}')]
     assert set(topics) | {1} == {0, 1, 2} and len(topics) == len(set(topics))
+
+
+def test_late_logs_are_ingested_once(spark):
+    src, out = tempfile.mkdtemp(prefix="src-"), tempfile.mkdtemp(prefix="out-")
+    _land_logs(src, 0, [(0, _t(20, 9), '{"type":"event","mid":"a"}')])
+    _land_logs(src, 1, [(1, _t(20, 10), '{"type":"startup","mid":"b"}')])
+    _land_logs(src, 2, [(2, _t(2, 9), '{"type":"startup","mid":"old"}'), (2, _t(2, 9), '{"type":"startup","mid":"old"}'),
+                        (3, _t(2, 9), "{cut")])
+    jobs.await_all([jobs.start_log_ingest(S.stream_log_lines(spark, src, 1), out),
+                    jobs.start_late_log_capture(S.stream_log_lines(spark, src, 1), out)])
+
+    def offsets():
+        topics = [r.log_offset for r in jobs.read_table(spark, os.path.join(out, "topics"), jobs.ROUTED_SCHEMA).collect()]
+        rejects = [r.log_offset for r in jobs.read_table(spark, os.path.join(out, "rejects"), jobs.REJECT_SCHEMA).collect()]
+        return sorted(topics), sorted(rejects)
+
+    assert offsets() == ([0, 1], [])
+    added = sorted(r.log_offset for r in jobs.ingest_late_logs(spark, out).collect())
+    assert added == [2, 3]
+    assert offsets() == ([0, 1, 2], [3])
+    jobs.ingest_late_logs(spark, out)
+    assert offsets() == ([0, 1, 2], [3])
+    stamped = [json.loads(r.stamped) for r in jobs.read_table(spark, os.path.join(out, "topics"), jobs.ROUTED_SCHEMA)
+               .where("log_offset = 2").collect()]
+    assert stamped == [{"type": "startup", "mid": "old", "ts": 1704186000000}]
