@@ -132,3 +132,19 @@ def test_incremental_append_cuts(spark, odd):
     for cut in (0, 5000, 10**9):
         assert_same(activity.dau_incremental_append(spark, odd, cut), odd,
                     activity.dau_incremental_append_sql(str(cut)))
+
+
+def test_price_facet_renders_plain_decimals(spark, odd):
+    ctes = "WITH" + search.sales_ctes_sql("black", "'2024-06-10'")
+    sql = ctes + r""",
+raw AS (SELECT CASE WHEN regexp_full_match(s.sku_price, '\s*[+-]?[0-9]+(\.[0-9]+)?\s*')
+                    THEN CAST(trim(s.sku_price) AS DECIMAL(38,8)) END AS v
+        FROM sale_detail_daycount s
+        WHERE s.dt = '2024-06-10'
+          AND list_has_all(""" + search.tokens_sql("s.sku_name") + r""", (SELECT q FROM query))),
+counts AS (SELECT v, count(*) AS hits FROM raw WHERE v IS NOT NULL GROUP BY v)
+SELECT CAST(row_number() OVER (ORDER BY hits DESC, v) AS INTEGER) AS rank,
+       regexp_replace(regexp_replace(CAST(v AS VARCHAR), '0+$', ''), '\.$', '') AS value, hits
+FROM counts ORDER BY hits DESC, v LIMIT 5
+"""
+    assert_same(search.search_facet(spark, odd, "2024-06-10", "black", "sku_price", 5), odd, sql)
