@@ -284,3 +284,21 @@ def test_logs_from_messages_shape(spark):
                                  "partition int, offset long, timestamp timestamp, topic string, value binary")
     row = S.logs_from_messages(msgs).first()
     assert (row.log_offset, row.collector, row.body) == ((3 << 40) + 5, "logs", '{"type":"event"}')
+
+
+def test_spread_only_touches_small_scans(spark):
+    from marketpulse.plans.common import spread
+    cores = spark.sparkContext.defaultParallelism
+    many = spark.range(0, 1000, numPartitions=cores * 2)
+    assert spread(many, "id") is many
+    few = spark.range(0, 1000, numPartitions=1)
+    assert spread(few, "id").rdd.getNumPartitions() == cores
+
+
+def test_percent_matches_the_formula_on_many_pairs(spark):
+    import math
+    pairs = [(n, t) for t in range(0, 60) for n in range(0, t + 1)]
+    df = spark.createDataFrame(pairs, "n long, t long")
+    got = [r.p for r in df.select(N.percent("n", "t").alias("p")).collect()]
+    want = [0.0 if t == 0 else math.floor(1000.0 * n / t + 0.5) / 10.0 for n, t in pairs]
+    assert got == want
