@@ -27,10 +27,15 @@ WINDOW = 2             # neighbours to either side
 PIECE = re.compile(r"\w+|[^\w\s]+")
 
 
-def piece_ids(token: str) -> bytes:
+class Pieces(Memo):
     """Vocabulary ids of a token's words and runs of signs, as packed 16-bit numbers."""
-    return np.array([zlib.crc32(piece.encode("utf-8", "replace")) % WORDS for piece in PIECE.findall(token)],
-                    np.uint16).tobytes()
+
+    def __init__(self):
+        single = Memo(lambda piece: (zlib.crc32(piece.encode("utf-8", "replace")) % WORDS).to_bytes(2, "little"))
+        super().__init__(lambda token: b"".join(map(single.__getitem__, PIECE.findall(token))))
+
+    def ids(self, text: str) -> np.ndarray:
+        return np.frombuffer(b"".join(map(self.__getitem__, text.split())), "<u2")
 
 
 def random_vectors() -> tuple[np.ndarray, np.ndarray]:
@@ -49,7 +54,7 @@ def neighbour_sums(documents: DataFrame) -> np.ndarray:
     word. All numbers are whole, so the order of adding doesn't matter.
     """
     def run(batches):
-        pieces, (dimensions, signs) = Memo(piece_ids), random_vectors()
+        pieces, (dimensions, signs) = Pieces(), random_vectors()
         total = np.zeros(WORDS * DIMENSIONS)
         gap = np.full(WINDOW, WORDS, np.int64)  # keeps texts apart
 
@@ -65,7 +70,7 @@ def neighbour_sums(documents: DataFrame) -> np.ndarray:
         for _, texts in stack_texts(batches, "text"):
             held, size = [gap], 0
             for text in texts:
-                held += [np.frombuffer(b"".join(map(pieces.__getitem__, text.split())), np.uint16).astype(np.int64), gap]
+                held += [pieces.ids(text).astype(np.int64), gap]
                 size += len(held[-2])
                 if size > 500_000:
                     add(np.concatenate(held))
@@ -121,8 +126,8 @@ class QualityModel:
         return np.tanh((features - self.centre) / self.spread @ w1 + b1) @ w2 + b2
 
 
-def features_of(texts: Iterator[str], vectors: np.ndarray, pieces: Memo) -> np.ndarray:
-    return np.array([pool(np.frombuffer(b"".join(map(pieces.__getitem__, text.split())), np.uint16), vectors)
+def features_of(texts: Iterator[str], vectors: np.ndarray, pieces: Pieces) -> np.ndarray:
+    return np.array([pool(pieces.ids(text), vectors)
                      for text in texts]).reshape(-1, 2 * vectors.shape[1] + 1)
 
 
@@ -176,7 +181,7 @@ def fit_quality(documents: DataFrame, labels: DataFrame, key: str = "doc_id", te
     sample = F.broadcast(labelled_sample(labels, key, label, max_rows // 2))  # at most max_rows small rows
 
     def run(batches):
-        pieces = Memo(piece_ids)
+        pieces = Pieces()
         for batch, rows in stack_texts(batches, "text"):
             found = features_of(rows, vectors, pieces)
             yield pa.RecordBatch.from_arrays([pa.array(list(found), pa.list_(pa.float64())), batch.column("label")],
@@ -192,7 +197,7 @@ def score_quality(documents: DataFrame, model: QualityModel, text: str = "text",
     """``documents`` with the probability of good quality in ``output``, from the whole text."""
     @F.pandas_udf("double")
     def probability(columns: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        pieces = Memo(piece_ids)
+        pieces = Pieces()
         for texts in columns:
             logits = model.logits(features_of((value or "" for value in texts), model.vectors, pieces))
             yield pd.Series(1 / (1 + np.exp(-logits / model.temperature)))
