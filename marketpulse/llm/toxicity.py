@@ -27,11 +27,14 @@ INPUT_SCALE = 10.0
 MIN_STEPS = 150
 
 
-def subwords(word: str) -> list[int]:
-    """Buckets of the word and of its character n-grams of 3 to 5, with marks at both ends."""
+def subwords(word: str) -> list[str]:
+    """The word and its character n-grams of 3 to 5, with marks at both ends."""
     marked = f"<{word}>"
-    grams = [marked] + [marked[i:i + n] for n in (3, 4, 5) for i in range(len(marked) - n + 1)]
-    return [zlib.crc32(gram.encode("utf-8", "replace")) % BUCKETS for gram in grams]
+    return [marked] + [marked[i:i + n] for n in (3, 4, 5) for i in range(len(marked) - n + 1)]
+
+
+def bucket(gram: str) -> int:
+    return zlib.crc32(gram.encode("utf-8", "replace")) % BUCKETS
 
 
 @dataclass
@@ -46,11 +49,12 @@ class ToxicityModel:
 
 
 def bags(texts: DataFrame) -> DataFrame:
-    """For rows of text and label: the document's buckets and their shares in its average."""
+    """For rows of text and label: the document's buckets and their shares in its average, as packed numbers."""
     def run(batches):
         import pyarrow as pa
 
-        parts = Memo(subwords)
+        number = Memo(bucket)
+        parts = Memo(lambda word: np.fromiter(map(number.__getitem__, subwords(word)), np.uint16))
         for batch, rows in stack_texts(batches, "text"):
             buckets, shares = [], []
             for text in rows:
@@ -61,13 +65,13 @@ def bags(texts: DataFrame) -> DataFrame:
                     sizes = np.fromiter(map(len, of), np.int64, len(of))
                     share += np.bincount(np.concatenate(of), np.repeat(1 / sizes, sizes), BUCKETS)
                 used = np.flatnonzero(share)
-                buckets.append(used.astype(np.int32))
-                shares.append((share[used] / max(1, len(words))).astype(np.float32))
+                buckets.append(used.astype(np.uint16).tobytes())
+                shares.append((share[used] / max(1, len(words))).astype(np.float32).tobytes())
             yield pa.RecordBatch.from_arrays(
-                [pa.array(buckets, pa.list_(pa.int32())), pa.array(shares, pa.list_(pa.float32())),
-                 batch.column("label")], ["buckets", "shares", "label"])
+                [pa.array(buckets, pa.binary()), pa.array(shares, pa.binary()), batch.column("label")],
+                ["buckets", "shares", "label"])
 
-    return texts.select("text", "label").mapInArrow(run, "buckets array<int>, shares array<float>, label int")
+    return texts.select("text", "label").mapInArrow(run, "buckets binary, shares binary, label int")
 
 
 def train(buckets: list[np.ndarray], shares: list[np.ndarray], labels: np.ndarray, log_odds: float,
@@ -80,7 +84,7 @@ def train(buckets: list[np.ndarray], shares: list[np.ndarray], labels: np.ndarra
     Buckets seen in fewer than ``min_documents`` documents keep a zero vector.
     """
     rng = np.random.default_rng(7)
-    seen = np.bincount(np.concatenate([*buckets, np.zeros(0, np.int32)]), minlength=BUCKETS) >= min_documents
+    seen = sum((np.bincount(used, minlength=BUCKETS) for used in buckets), np.zeros(BUCKETS, int)) >= min_documents
     params = [(rng.normal(size=(BUCKETS, DIMENSIONS)) * 0.01 * seen[:, None]).astype(np.float32),
               (rng.normal(size=(DIMENSIONS, 2)) * 0.01).astype(np.float32), np.zeros(2, np.float32)]
     if len(set(labels.tolist())) < 2:  # nothing to tell apart: the model knows the prior only
@@ -129,9 +133,9 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, key: str = "doc_id", t
     zeros, ones = class_counts(labels, label)
     sample = F.broadcast(labelled_sample(labels, key, label, max_rows // 2))  # at most max_rows small rows
     texts = documents.select(F.col(key).alias("key"), F.col(text).alias("text")).join(sample, "key")
-    rows = bags(texts).toArrow()
-    buckets = [value.values.to_numpy() for value in rows.column("buckets")]
-    shares = [value.values.to_numpy() for value in rows.column("shares")]
+    rows = bags(texts).toArrow()  # at most max_rows
+    buckets = [np.frombuffer(value.as_buffer(), np.uint16) for value in rows.column("buckets")]
+    shares = [np.frombuffer(value.as_buffer(), np.float32) for value in rows.column("shares")]
     return train(buckets, shares, np.array(rows.column("label").to_pylist(), int),
                  math.log((ones + 0.5) / (zeros + 1)), min_documents, epochs)
 
@@ -142,11 +146,17 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, text: str = "text
 
     A null or empty text scores as the model's bias alone says.
     """
-    logits, bias = model.bucket_logits(), float(model.bias[1] - model.bias[0])
+    logits, bias = model.bucket_logits().astype(float), float(model.bias[1] - model.bias[0])
 
     @F.pandas_udf("double")
     def probability(columns: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        parts = Memo(lambda word: float(logits[subwords(word)].mean()))
+        grams = Memo(lambda gram: float(logits[bucket(gram)]))
+
+        def mean(word: str) -> float:
+            parts = subwords(word)
+            return sum(map(grams.__getitem__, parts)) / len(parts)
+
+        parts = Memo(mean)
         for texts in columns:
             scores = []
             for value in texts:
