@@ -90,17 +90,17 @@ def train(buckets: list[np.ndarray], shares: list[np.ndarray], labels: np.ndarra
     if len(set(labels.tolist())) < 2:  # nothing to tell apart: the model knows the prior only
         params[0][:] = 0
         return ToxicityModel(params[0], params[1], np.array([0, log_odds], np.float32))
-    # Bucket 0 with share 0 stands in for documents without a kept bucket.
-    rows = [(np.append(b[seen[b]], 0), np.append(s[seen[b]], 0).astype(np.float32)) for b, s in zip(buckets, shares)]
     moments = [(np.zeros_like(p), np.zeros_like(p)) for p in params]
     step = 0
-    for _ in range(max(epochs, -(-MIN_STEPS * batch_rows // len(rows)))):  # few rows are passed over more often
-        order = rng.permutation(len(rows))
+    for _ in range(max(epochs, -(-MIN_STEPS * batch_rows // len(labels)))):  # few rows are passed over more often
+        order = rng.permutation(len(labels))
         for start in range(0, len(order), batch_rows):
             picked = order[start:start + batch_rows]
-            sizes = np.array([len(rows[i][0]) for i in picked])
-            index = np.concatenate([rows[i][0] for i in picked])
-            share = np.concatenate([rows[i][1] for i in picked])[:, None] * np.float32(INPUT_SCALE)
+            # Bucket 0 with share 0 ends each document, so none is without buckets.
+            sizes = np.array([len(buckets[i]) + 1 for i in picked])
+            index = np.concatenate([part for i in picked for part in (buckets[i], [np.uint16(0)])])
+            share = np.concatenate([part for i in picked for part in (shares[i], [np.float32(0)])])[:, None]
+            share *= np.float32(INPUT_SCALE)
             starts = np.cumsum(sizes) - sizes
             pooled = np.add.reduceat(params[0][index] * share, starts, axis=0)
             logits = pooled @ params[1] + params[2]
@@ -110,7 +110,7 @@ def train(buckets: list[np.ndarray], shares: list[np.ndarray], labels: np.ndarra
             error /= len(picked)
             back = np.repeat(error @ params[1].T, sizes, axis=0) * share
             gradients = [np.stack([np.bincount(index, back[:, k], BUCKETS) for k in range(DIMENSIONS)], axis=1)
-                         + decay * params[0], pooled.T @ error, error.sum(axis=0)]
+                         * seen[:, None] + decay * params[0], pooled.T @ error, error.sum(axis=0)]
             step += 1
             for param, (mean, square), gradient in zip(params, moments, gradients):
                 mean += 0.1 * (gradient - mean)
