@@ -13,7 +13,7 @@ from marketpulse.llm.decontamination import remove_benchmark
 from marketpulse.llm.line_dedup import remove_repeated_lines
 from marketpulse.llm.packing import pack_texts
 from marketpulse.llm.simhash import keep_one_of_each
-from marketpulse.llm.tables import read_table
+from marketpulse.llm.tables import free_name, read_table
 from marketpulse.llm.toxicity import fit_toxicity, score_toxicity
 from marketpulse.session import work_dir
 
@@ -21,15 +21,15 @@ from marketpulse.session import work_dir
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that aren't toxic, by a model trained on the labelled ones."""
     model = fit_toxicity(docs, read_table(spark, sf_dir, "labels"))
-    rows = docs.select(F.struct("*").alias("document"), F.col("text").alias("text"))
-    return score_toxicity(rows, model).where("toxicity < 0.5").select("document.*")
+    score = free_name(docs, "toxicity")
+    return score_toxicity(docs, model, output=score).where(F.col(score) < 0.5).drop(score)
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without passages that an earlier one has; one with nothing else goes."""
-    rows = docs.select(F.struct("*").alias("document"), F.col("doc_id").alias("doc_id"), F.col("text").alias("text"))
-    cut = remove_repeated_lines(rows).where("removed_lines = 0 or trim(text) != ''")
-    return cut.select(*(F.col("text") if name == "text" else F.col(f"document.`{name}`") for name in docs.columns))
+    removed = free_name(docs, "removed_lines")
+    cut = remove_repeated_lines(docs, removed=removed)
+    return cut.where((F.col(removed) == 0) | (F.trim("text") != "")).drop(removed)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketpulse.llm.tables import checkpointed, read_table
+from marketpulse.llm.tables import checkpointed, free_name, read_table
 
 WINDOW = 10
 # Words are runs of ASCII letters and digits and of all other non-ASCII signs.
@@ -24,7 +24,9 @@ WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 # As bytes: A to Z in lower case, what separates words as blanks.
 NORMAL = bytes(c + 32 if 65 <= c <= 90 else c if c > 127 or chr(c).isalnum() else 32 for c in range(256))
 
-FOUND = "struct<words: long, spans: array<struct<first: long, last: long>>, items: array<string>>"
+# A span's words, and where those start and end in the text.
+SPAN = "struct<first: long, last: long, start: int, end: int>"
+FOUND = f"struct<words: long, spans: array<{SPAN}>, items: array<string>>"
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -85,6 +87,12 @@ def merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return out
 
 
+def located(text: str | None, spans: list[tuple[int, int]]) -> list[dict[str, int]]:
+    """The word spans with their places in the text, in code points."""
+    places = [match.span() for match in WORD.finditer(text)] if spans else []
+    return [{"first": first, "last": last, "start": places[first][0], "end": places[last - 1][1]} for first, last in spans]
+
+
 def window_sets(benchmark: DataFrame, item: str, text: str, max_words: int) -> Iterator[WindowSet]:
     """The test items in sets of about ``max_words`` words, read one after the other; at least one set."""
     held, size, made = [], 0, False
@@ -118,10 +126,11 @@ def find_benchmark(documents: DataFrame, benchmark: DataFrame, text: str = "text
                     hits, owners = windows.find(words)
                     hits += [(span["first"], span["last"]) for span in (spans if spans is not None else ())]
                     owners.update(items if items is not None else ())
-                    rows.append((len(words), [{"first": a, "last": b} for a, b in merged(hits)], sorted(owners)))
+                    rows.append((len(words), located(value, merged(hits)), sorted(owners)))
                 yield pd.DataFrame(rows, columns=["words", "spans", "items"])
 
-        return look(F.col(text), before)
+        # As if not deterministic: else Spark may search once more for a filter on the result.
+        return look.asNondeterministic()(F.col(text), before)
 
     nothing = F.lit(None).cast(FOUND)
     for number, windows in enumerate(window_sets(benchmark, item, item_text, max_words)):
@@ -133,20 +142,12 @@ def find_benchmark(documents: DataFrame, benchmark: DataFrame, text: str = "text
 
 def without_spans(text: Column, spans: Column) -> Column:
     """The text without the words of the spans and what stands between them."""
-    @F.pandas_udf("string")
-    def cut(texts: pd.Series, found: pd.Series) -> pd.Series:
-        def rest(value, spans):
-            if value is None or spans is None or not len(spans):
-                return value
-            words, kept, end = [match.span() for match in WORD.finditer(value)], [], 0
-            for span in spans:
-                kept.append(value[end:words[span["first"]][0]])
-                end = words[span["last"] - 1][1]
-            return "".join([*kept, value[end:]])
-
-        return pd.Series([rest(value, spans) for value, spans in zip(texts, found)], dtype=object)
+    def piece(at: Column) -> Column:  # from the end of the span before to the start of this one
+        start = F.when(at > 0, F.get(spans, at - 1)["end"]).otherwise(0)
+        end = F.coalesce(F.get(spans, at)["start"], F.length(text))
+        return F.substring(text, start + 1, end - start)
 
-    return cut(text, spans)
+    return F.array_join(F.transform(F.sequence(F.lit(0), F.size(spans)), piece), "")
 
 
 def remove_benchmark(documents: DataFrame, benchmark: DataFrame, text: str = "text",
@@ -156,14 +157,14 @@ def remove_benchmark(documents: DataFrame, benchmark: DataFrame, text: str = "te
     Contaminated documents lose the passages, and go when no word is left or with
     ``whole_documents``. All others stay as they are.
     """
-    found = find_benchmark(documents.select(F.struct("*").alias("document"), F.col(text).alias("text")), benchmark)
-    hit = F.size("found.spans") > 0
+    name = free_name(documents, "found")
+    found = find_benchmark(documents, benchmark, text, output=name)
+    spans = F.col(f"{name}.spans")
+    hit = F.size(spans) > 0
     if whole_documents:
-        return found.where(~hit).select("document.*")
-    cut = found.select("document", F.when(hit, without_spans(F.col("text"), F.col("found.spans")))
-                       .otherwise(F.col("text")).alias("left"), hit.alias("hit"))
-    return cut.where(~F.col("hit") | F.col("left").rlike(WORD.pattern)).select(
-        *(F.col("left").alias(text) if name == text else F.col(f"document.`{name}`") for name in documents.columns))
+        return found.where(~hit).drop(name)
+    cut = found.withColumn(text, F.when(hit, without_spans(F.col(text), spans)).otherwise(F.col(text)))
+    return cut.where(~hit | F.col(text).rlike(WORD.pattern)).drop(name)
 
 
 def benchmark_hits(spark: SparkSession, folder: str) -> DataFrame:

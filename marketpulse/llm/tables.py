@@ -22,6 +22,14 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores added until ``df`` has no such column."""
+    taken = {column.lower() for column in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def row_name(key: str, text: str) -> list[Column]:
     """Columns ``row, check``: two hashes that name a row by key and text, as a key may be null or repeat."""
     return [F.xxhash64(key, text).alias("row"), F.hash(text, key).alias("check")]
@@ -40,7 +48,7 @@ def values(column: pa.Array) -> Iterator:
 class Memo(dict):
     """A dict that computes missing entries and starts anew when full, which bounds its memory."""
 
-    def __init__(self, compute, size: int = 400_000):
+    def __init__(self, compute, size: int = 200_000):
         super().__init__()
         self.compute, self.size = compute, size
 
