@@ -15,8 +15,14 @@ _INTEGRAL_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 
 
 def parse_body(body: Column | str) -> Column:
-    """VARIANT of a JSON text, or null when the text is not valid JSON."""
-    return F.try_parse_json(F.col(body) if isinstance(body, str) else body)
+    """VARIANT of a JSON text, or null when the whole text is not one JSON value.
+
+    The parser ignores what follows a value. Inside an array, with the text's
+    length behind it, anything after the value breaks the array or moves the length.
+    """
+    body = F.col(body) if isinstance(body, str) else body
+    whole = F.try_parse_json(F.concat(F.lit("["), body, F.lit(","), F.length(body).cast("string"), F.lit("]")))
+    return F.when(F.try_variant_get(whole, "$[1]", "int") == F.length(body), F.try_variant_get(whole, "$[0]", "variant"))
 
 
 def is_json_object(body: Column | str, parsed: Column | str) -> Column:

@@ -67,8 +67,7 @@ def change_log_audit(entries: DataFrame) -> DataFrame:
     keys = ["commit_date", "entry_type", "table_name", "operation"]
     per_entry = (entries.select("entry_seq", TF.utc_day("commit_time").alias("commit_date"),
                                 "entry_type", "table_name", "operation",
-                                F.coalesce(F.size("rows"), F.lit(0)).alias("images"))
-                 .where(F.col("images") >= 0)
+                                F.greatest(F.size("rows"), F.lit(0)).alias("images"))
                  .groupBy("entry_seq", *keys)
                  .agg(F.count(F.lit(1)).alias("copies"), F.max("images").alias("images")))
     return per_entry.groupBy(*keys).agg(

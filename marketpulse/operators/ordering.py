@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketpulse.session import shared_folder
+
 DEFAULT_BLOCK = 1 << 20
 
 
@@ -38,9 +40,12 @@ def positions(df: DataFrame, order: list[Column], out_col: str = "position") ->
 
     Rows are range-partitioned by the order; each partition counts its rows,
     a running sum over the (few) partition counts gives each partition's
-    offset, and rows are numbered inside their partition.
+    offset, and rows are numbered inside their partition. The sorted rows are
+    written once with their partition's number: another sort could split them
+    elsewhere, and counts and numbers would not fit together.
     """
-    sorted_df = df.sort(*order).withColumn("_part", F.spark_partition_id())
+    shared_folder(df.sparkSession)
+    sorted_df = df.sort(*order).withColumn("_part", F.spark_partition_id()).checkpoint()
     sizes = sorted_df.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     running = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_part", F.coalesce(F.sum("_n").over(running), F.lit(0)).alias("_offset"))

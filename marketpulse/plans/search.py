@@ -373,7 +373,7 @@ def export_day(spark: SparkSession, folder: str, day: str, target: str) -> DataF
     TF.parse_day(day)
     words = C.dictionary(spark, folder)
     rows = SR.export_rows(C.sales(spark, folder).where(F.col("dt") == F.lit(day)), words)
-    SK.replace_partitions(rows, target, "dt")
+    SK.replace_partition(rows, target, "dt", day)
     return SK.read_partitioned(spark, target, export_schema(), "dt").where(F.col("dt") == F.lit(day)) \
         .select(*EXPORT_COLUMNS)
 

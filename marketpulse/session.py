@@ -17,6 +17,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.enabled": "false",
+    # Clients repeat keys; the last value counts, as in most JSON readers.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     # Streaming state (device-days, copy keys) can outgrow memory; RocksDB spills it.
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",

@@ -32,6 +32,13 @@ def replace_partitions(df: DataFrame, path: str, partition_col: str,
      .partitionBy(partition_col).parquet(path))
 
 
+def replace_partition(df: DataFrame, path: str, partition_col: str, value: str,
+                      max_records_per_file: int = MAX_RECORDS_PER_FILE) -> None:
+    """Overwrite the partition of ``value`` with ``df``, also when ``df`` is empty."""
+    (df.drop(partition_col).write.mode("overwrite").option("maxRecordsPerFile", max_records_per_file)
+     .parquet(f"{path}/{partition_col}={value}"))
+
+
 def replace_table(df: DataFrame, path: str, partition_col: str,
                   max_records_per_file: int = MAX_RECORDS_PER_FILE) -> None:
     """Rewrite the whole table, one folder per partition value (no shuffle, as above)."""
