@@ -22,11 +22,10 @@ def replace_partitions(df: DataFrame, path: str, partition_col: str,
                        max_records_per_file: int = MAX_RECORDS_PER_FILE) -> None:
     """Overwrite only the partitions present in ``df``; other partitions stay as they are.
 
-    No shuffle: each task sorts its own rows by the partition column and
-    writes one file per value it holds, so a single large day is still
-    written by as many tasks as read it.
+    Each partition's rows are gathered first, so that it gets few files;
+    Spark splits those of a large one over several tasks.
     """
-    (df.sortWithinPartitions(partition_col).write.mode("overwrite")
+    (df.hint("rebalance", partition_col).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .option("maxRecordsPerFile", max_records_per_file)
      .partitionBy(partition_col).parquet(path))
@@ -41,8 +40,8 @@ def replace_partition(df: DataFrame, path: str, partition_col: str, value: str,
 
 def replace_table(df: DataFrame, path: str, partition_col: str,
                   max_records_per_file: int = MAX_RECORDS_PER_FILE) -> None:
-    """Rewrite the whole table, one folder per partition value (no shuffle, as above)."""
-    (df.sortWithinPartitions(partition_col).write.mode("overwrite")
+    """Rewrite the whole table, one folder per partition value with few files each, as above."""
+    (df.hint("rebalance", partition_col).write.mode("overwrite")
      .option("partitionOverwriteMode", "static")
      .option("maxRecordsPerFile", max_records_per_file)
      .partitionBy(partition_col).parquet(path))
@@ -67,23 +66,13 @@ def read_if_present(spark: SparkSession, path: str, schema: T.StructType) -> Dat
         return spark.createDataFrame([], schema)
 
 
-# Partition values a micro-batch touches are gathered on the driver to prune
-# the table scan statically; beyond this many, the scan reads every partition.
-MAX_PRUNE_VALUES = 10_000
-
-
-def only_partitions(table: DataFrame, touched: DataFrame, column: str,
-                    limit: int = MAX_PRUNE_VALUES) -> DataFrame:
+def only_partitions(table: DataFrame, touched: DataFrame, column: str) -> DataFrame:
     """Rows of ``table`` in the partitions (values of ``column``) present in ``touched``.
 
-    The distinct values are at most ``limit`` small scalars (bucket numbers or
-    days), so they are collected and applied as a partition filter the scan
-    prunes by; past the limit a semi-join keeps the result exact.
+    Partitions are days or bucket numbers, few by nature; their values become
+    a filter that the scan prunes by.
     """
-    values = [r[0] for r in touched.select(column).distinct().limit(limit + 1).collect()]
-    if len(values) <= limit:
-        return table.where(F.col(column).isin(values))
-    return table.join(touched.select(column).distinct(), column, "left_semi")
+    return table.where(F.col(column).isin([r[0] for r in touched.select(column).distinct().collect()]))
 
 
 def merge_into_buckets(updates: DataFrame, path: str, key: str, schema: T.StructType, buckets: int,
@@ -101,7 +90,7 @@ def merge_into_buckets(updates: DataFrame, path: str, key: str, schema: T.Struct
     shared_folder(spark)
     keyed = updates.withColumn("bucket", F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")).persist()
     try:
-        existing = only_partitions(read_if_present(spark, path, schema), keyed, "bucket", limit=buckets)
+        existing = only_partitions(read_if_present(spark, path, schema), keyed, "bucket")
         merged = merge(existing, keyed).select(*schema.fieldNames()).checkpoint(eager=True)
     finally:
         keyed.unpersist()

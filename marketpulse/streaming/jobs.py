@@ -37,9 +37,9 @@ from marketpulse.sources import sinks as SK
 from marketpulse.sources import tables as S
 
 AVAILABLE_NOW = {"availableNow": True}
-# Copies of a log or change entry carry the same event time, so any delay
-# removes them; the delay bounds how late a record may land and still be kept.
-COPY_DELAY = "7 days"
+# How far behind its first copy a record may be delivered again and still be
+# held in state. A second stands for a million positions of the stream.
+COPY_REACH = "10 seconds"
 DAU_DELAY = "26 hours"
 
 MESSAGE_SCHEMA = T.StructType([T.StructField("entry_seq", T.LongType()),
@@ -93,22 +93,43 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
     return spark.read.schema(schema).option("basePath", path).parquet(path)
 
 
+def without_copies(stream: DataFrame, position: str, reach: str = COPY_REACH) -> DataFrame:
+    """The rows of a stream that is read in order of ``position``, each position once.
+
+    The watermark follows the position itself, a microsecond for each, and no
+    clock. A record with an old time therefore stays, however late it lands
+    and however the input is batched. What lands more than ``reach`` behind
+    can only be a copy, and is dropped without being looked up.
+    """
+    # Counted from the second day of 1970: the first watermark is the epoch.
+    place = F.timestamp_micros(F.col(position) + F.lit(86_400_000_000))
+    return (stream.withColumn("stream_place", place).withWatermark("stream_place", reach)
+            .dropDuplicatesWithinWatermark([position]).drop("stream_place"))
+
+
 def _idempotent_batch_write(df: DataFrame, path: str, partition_by: list[str]) -> None:
     """Overwrite exactly the partitions present in ``df`` (a batch id is one of them)."""
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).parquet(path))
 
 
+# Files that one batch writes for one day, at most: few, but more than one task writes a busy day.
+FILES_A_DAY = 4
+
+
+def by_day(batch: DataFrame, day: str, position: str) -> DataFrame:
+    """A batch with each day's rows gathered in at most ``FILES_A_DAY`` tasks."""
+    return batch.repartition(day, F.pmod(F.col(position), F.lit(FILES_A_DAY)))
+
+
 # --------------------------------------------------------------------------
 # Log ingest: stamp, archive by day, route to topics, quarantine non-objects.
 
 def start_log_ingest(logs_stream: DataFrame, out: str, topic_format: str = "parquet",
                      topic_options: dict | None = None, trigger: dict | None = None,
-                     copy_delay: str = COPY_DELAY) -> StreamingQuery:
+                     copies: bool = True) -> StreamingQuery:
     """Start the ingest query. Each micro-batch is parsed once and written to three places:
-    (the copy removal's exchange on ``log_offset`` already spreads the parse
-    over the shuffle partitions)
-
+    
     * ``out/archive``: stamped JSON lines, one folder per UTC arrival day;
     * ``out/topics``: ``log_offset, log_date, stamped`` per topic (startup,
       event), or one Kafka message per row with ``topic_format="kafka"``;
@@ -116,11 +137,11 @@ def start_log_ingest(logs_stream: DataFrame, out: str, topic_format: str = "parq
 
     Every file output sits under a ``batch_id`` folder that the batch
     overwrites, so a batch replayed after a failure replaces its own files
-    and nothing doubles.
+    and nothing doubles. Set ``copies`` to False for logs that come from a
+    message topic: each of its records is read once, and the offsets of its
+    partitions don't run in one order.
     """
-    unique = (logs_stream.withWatermark("arrival_time", copy_delay)
-              .dropDuplicatesWithinWatermark(["log_offset"]))
-    routed = route_documents(unique)
+    routed = route_documents(without_copies(logs_stream, "log_offset") if copies else logs_stream)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         write_routed(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")), out, topic_format, topic_options)
@@ -144,7 +165,7 @@ def write_routed(batch: DataFrame, out: str, topic_format: str = "parquet",
     Every output sits under the batch's ``batch_id`` folder, which the write
     replaces, so repeating a batch rewrites the same files.
     """
-    batch = batch.persist()
+    batch = by_day(batch, "log_date", "log_offset").persist()
     try:
         good = batch.where("is_object")
         (good.select(F.col("stamped").alias("value"), "log_date", "batch_id").write.mode("overwrite")
@@ -162,50 +183,6 @@ def write_routed(batch: DataFrame, out: str, topic_format: str = "parquet",
         batch.unpersist()
 
 
-LATE_LOG_SCHEMA = T.StructType([T.StructField("log_offset", T.LongType()),
-                                T.StructField("arrival_time", T.TimestampType()),
-                                T.StructField("collector", T.StringType()), T.StructField("body", T.StringType()),
-                                T.StructField("batch_id", T.LongType())])
-REJECT_SCHEMA = T.StructType([T.StructField("log_offset", T.LongType()), T.StructField("body", T.StringType()),
-                              T.StructField("batch_id", T.LongType())])
-
-
-def ingest_late_logs(spark: SparkSession, out: str) -> DataFrame:
-    """Ingest the kept-aside late logs that the stream did not write, exactly once.
-
-    Logs already in the stream's topics or rejects (any non-negative batch)
-    are skipped by an anti-join on ``log_offset``; the rest are stamped and
-    written like a stream batch, under ``batch_id = -(capture batch + 1)``.
-    Running it again recomputes the same rows and replaces the same folders.
-    Returns the logs it ingested.
-    """
-    late = SK.read_if_present(spark, os.path.join(out, "late_logs"), LATE_LOG_SCHEMA).dropDuplicates(["log_offset"])
-    topics = SK.read_if_present(spark, os.path.join(out, "topics"), ROUTED_SCHEMA)
-    rejects = SK.read_if_present(spark, os.path.join(out, "rejects"), REJECT_SCHEMA)
-    written = (topics.where(F.col("batch_id") >= 0).select("log_offset")
-               .unionByName(rejects.where(F.col("batch_id") >= 0).select("log_offset")))
-    fresh = late.join(written, "log_offset", "left_anti")
-    routed = route_documents(fresh).join(fresh.select("log_offset", "batch_id"), "log_offset") \
-        .withColumn("batch_id", -(F.col("batch_id") + 1))
-    shared_folder(spark)
-    routed = routed.checkpoint(eager=True)
-    write_routed(routed, out)
-    return routed.select("log_offset", "log_date", "topic", "stamped")
-
-
-def start_late_log_capture(logs_stream: DataFrame, out: str, trigger: dict | None = None,
-                           copy_delay: str = COPY_DELAY) -> StreamingQuery:
-    """Keep the logs that land more than ``copy_delay`` behind earlier arrivals in ``out/late_logs``
-    (offset, arrival time, collector, body).
-
-    These include every log the ingest's copy removal drops as late, so the
-    topics and this table together cover every received log; a re-ingest of
-    the late logs anti-joins on ``log_offset`` with the topics.
-    """
-    return start_late_capture(logs_stream.select("log_offset", "arrival_time", "collector", "body"), out,
-                              copy_delay, trigger, name="late_logs")
-
-
 ROUTED_SCHEMA = T.StructType([T.StructField("log_offset", T.LongType()),
                               T.StructField("log_date", T.StringType()),
                               T.StructField("stamped", T.StringType()),
@@ -213,18 +190,10 @@ ROUTED_SCHEMA = T.StructType([T.StructField("log_offset", T.LongType()),
                               T.StructField("batch_id", T.LongType())])
 
 
-def source_parallelism(spark: SparkSession, path: str) -> int | None:
-    """Cores to spread a landed source over when its files split into fewer tasks than that."""
-    cores = spark.sparkContext.defaultParallelism
-    return cores if spark.read.parquet(path).rdd.getNumPartitions() < cores else None
-
-
 def log_ingest_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Run the ingest over the landed logs; return the routed rows ``log_offset, log_date, topic, stamped``."""
     out = out or work_dir(spark, "log-ingest")
-    path = S.table_path(folder, "log_lines")
-    await_all([start_log_ingest(S.stream_log_lines(spark, stream_glob(path)), out),
-               start_late_log_capture(S.stream_log_lines(spark, stream_glob(path)), out)])
+    await_all([start_log_ingest(S.stream_log_lines(spark, stream_glob(S.table_path(folder, "log_lines"))), out)])
     return read_table(spark, os.path.join(out, "topics"), ROUTED_SCHEMA) \
         .select("log_offset", "log_date", "topic", "stamped")
 
@@ -249,37 +218,32 @@ def _startup_stream_parts(logs_stream: DataFrame):
 
 
 def start_dau(logs_stream: DataFrame, out: str, delay: str = DAU_DELAY,
-              trigger: dict | None = None, parallelism: int | None = None) -> list[StreamingQuery]:
-    """Start the DAU queries: ``out/dau`` (one row per device-day, by log_date), ``out/rejects``
-    and ``out/late_startups``.
+              trigger: dict | None = None) -> list[StreamingQuery]:
+    """Start the DAU queries: ``out/dau`` (one row per device-day, by log_date), and beside it
+    ``out/rejects`` and ``out/late_startups``.
 
     Startups are deduplicated per (log_date, mid) across micro-batches with a
     watermark of ``delay`` on arrival time; state older than that is evicted.
-    Startups landing behind the watermark are dropped by the deduplication;
-    a third query captures them to ``out/late_startups`` and
-    ``repair_from_late_rows`` restores their device-days.
+    The deduplication drops startups that land behind the watermark. The
+    second query keeps those, and ``repair_from_late_rows`` restores their
+    device-days.
     """
     check_delay(delay)
-    ck = os.path.join(out, "_checkpoints")
-    if parallelism:
-        logs_stream = logs_stream.repartition(parallelism, "log_offset")
     flagged = _startup_stream_parts(logs_stream)
-    startups = flagged.where("is_startup").select(
-        "log_offset", "arrival_time", J.member_text("doc", "mid").alias("mid"),
-        *[J.member_text("doc", f).alias(f) for f in L.STARTUP_FIELDS],
-        J.member_text("doc", "type").alias("log_type"))
-    startups = L.with_time_buckets(startups)
-    device_days = (startups.withWatermark("arrival_time", delay)
+    parsed = flagged.select(
+        "log_offset", "arrival_time", "is_startup", "is_rejected", "body", J.member_text("doc", "mid").alias("mid"),
+        *[J.member_text("doc", f).alias(f) for f in L.STARTUP_FIELDS], J.member_text("doc", "type").alias("log_type"))
+    startups = L.with_time_buckets(parsed.where("is_startup").drop("is_startup", "is_rejected", "body"))
+    # In two steps: a device that sends a large share of all startups is first thinned out by several tasks.
+    device_days = (startups.withColumn("part", F.pmod("log_offset", F.lit(8))).withWatermark("arrival_time", delay)
+                   .dropDuplicatesWithinWatermark(["log_date", "mid", "part"])
                    .dropDuplicatesWithinWatermark(["log_date", "mid"])
                    .select(*DAU_COLUMNS)
                    .observe("dau_output", F.count(F.lit(1)).alias("rows_written")))
-    rejects = flagged.where("is_rejected").select("log_offset", "body")
     return [
-        _sink(device_days, os.path.join(out, "dau"), os.path.join(ck, "dau"),
+        _sink(device_days, os.path.join(out, "dau"), os.path.join(out, "_checkpoints", "dau"),
               partition_by=["log_date"], trigger=trigger),
-        _sink(rejects, os.path.join(out, "rejects"), os.path.join(ck, "rejects"), trigger=trigger),
-        start_late_capture(startups.select("log_offset", "arrival_time", "mid", *L.STARTUP_FIELDS, "log_type"),
-                           out, delay, trigger),
+        start_rejects_and_late(parsed.where("is_startup OR is_rejected"), out, delay, trigger),
     ]
 
 
@@ -296,42 +260,50 @@ def _delay_micros(delay: str) -> int:
     return int(m.group(1)) * (86_400 if m.group(2).startswith("day") else 3_600) * 1_000_000
 
 
-def start_late_capture(startups: DataFrame, out: str, delay: str = DAU_DELAY,
-                       trigger: dict | None = None, name: str = "late_startups") -> StreamingQuery:
-    """Write the rows that land behind the watermark to ``out/<name>`` (startups by default).
+def start_rejects_and_late(parsed: DataFrame, out: str, delay: str = DAU_DELAY,
+                           trigger: dict | None = None) -> StreamingQuery:
+    """Write rejected logs to ``out/rejects`` and startups that may be late to ``out/late_startups``.
 
-    The watermark of a micro-batch is the latest arrival seen in earlier
-    batches minus ``delay``. Spark's deduplication drops late rows against
-    the watermark of the batch before, which is never later, so every row it
-    drops is captured here (with, at most, some it kept); repairs therefore
-    anti-join against what the stream wrote. Each batch records its own
-    latest arrival under ``out/_watermarks_<name>`` (one folder per batch id),
-    so a replayed batch finds the same watermark and rewrites the same files.
-    """
-    late_path, marks_path = os.path.join(out, name), os.path.join(out, f"_watermarks_{name}")
-    delay_us = _delay_micros(delay)
-    columns = startups.columns
+    A startup may be late if it is more than ``delay`` behind the latest
+    arrival of its own batch or an earlier one. The deduplication has batches
+    of its own, but what it drops is behind a record that was read before or
+    together with it here too, so every dropped startup is kept, and some that
+    were not dropped. Of each device-day a batch keeps the earliest one.
 
-    def capture(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        marks = SK.read_if_present(spark, marks_path, MARK_SCHEMA)
-        prior = marks.where(F.col("batch_id") < F.lit(batch_id)).agg(F.max("max_time").alias("m"))
-        tagged = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        _idempotent_batch_write(tagged.agg(F.max("arrival_time").alias("max_time"))
-                                .withColumn("batch_id", F.lit(batch_id).cast("bigint")), marks_path, ["batch_id"])
-        watermark = prior.select((F.unix_micros("m") - F.lit(delay_us)).alias("w")).scalar()
-        late = tagged.where(F.unix_micros("arrival_time") < watermark)
-        _idempotent_batch_write(late.select(*columns, "batch_id"), late_path, ["batch_id"])
-
-    return (startups.writeStream.option("checkpointLocation", os.path.join(out, "_checkpoints", name))
-            .foreachBatch(capture).trigger(**(trigger or AVAILABLE_NOW)).start())
+    Each batch records its latest arrival under ``out/_watermarks`` in a
+    folder of its own, so a replayed batch rewrites the same files.
+    """
+    late_path, marks_path = os.path.join(out, "late_startups"), os.path.join(out, "_watermarks")
+    columns = [c for c in LATE_SCHEMA.fieldNames() if c != "batch_id"]
+
+    def keep(batch: DataFrame, batch_id: int) -> None:
+        tagged = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).persist()
+        try:
+            _idempotent_batch_write(tagged.where("is_rejected").select("log_offset", "body", "batch_id"),
+                                    os.path.join(out, "rejects"), ["batch_id"])
+            startups = tagged.where("is_startup")
+            _idempotent_batch_write(startups.groupBy("batch_id").agg(F.max("arrival_time").alias("max_time")),
+                                    marks_path, ["batch_id"])
+            marks = SK.read_if_present(batch.sparkSession, marks_path, MARK_SCHEMA)
+            latest = marks.where(F.col("batch_id") <= batch_id).agg(F.unix_micros(F.max("max_time"))).first()[0]
+            if latest is None:
+                return
+            late = startups.where(F.unix_micros("arrival_time") < latest - _delay_micros(delay))
+            first = late.groupBy(TF.utc_day("arrival_time"), "mid").agg(
+                F.min_by(F.struct(*columns, "batch_id"), F.struct("arrival_time", "log_offset")).alias("first"))
+            _idempotent_batch_write(first.select("first.*"), late_path, ["batch_id"])
+        finally:
+            tagged.unpersist()
+
+    return (parsed.writeStream.option("checkpointLocation", os.path.join(out, "_checkpoints", "late_startups"))
+            .foreachBatch(keep).trigger(**(trigger or AVAILABLE_NOW)).start())
 
 
 def repair_from_late_rows(spark: SparkSession, out: str) -> DataFrame:
-    """Restore device-days whose every startup landed behind the watermark, from the captured late rows.
+    """Restore device-days whose every startup landed behind the watermark, from the kept late startups.
 
     Reads only the late rows and the stream table's keys of the days they fall
-    on (a semi-join on the partition column), and writes ``out/repair``,
+    on (a filter on the partition column), and writes ``out/repair``,
     replacing only those days.
     """
     late = SK.read_if_present(spark, os.path.join(out, "late_startups"), LATE_SCHEMA).drop("batch_id")
@@ -362,18 +334,21 @@ def read_stream_dau(spark: SparkSession, out: str) -> DataFrame:
 
 
 def read_dau(spark: SparkSession, out: str) -> DataFrame:
-    """The stream's DAU table together with the repair table."""
+    """The stream's DAU table together with the repaired device-days that it doesn't have.
+
+    The repair may have run ahead of the stream, which then wrote the same device-day.
+    """
     stream = read_stream_dau(spark, out)
-    repair = read_table(spark, os.path.join(out, "repair"), DAU_SCHEMA).select(*DAU_COLUMNS)
-    return stream.unionByName(repair)
+    repair = SK.read_if_present(spark, os.path.join(out, "repair"), DAU_SCHEMA).select(*DAU_COLUMNS)
+    written = SK.only_partitions(stream, repair, "log_date").select("log_date", "mid")
+    return stream.unionByName(repair.join(written, ["log_date", "mid"], "left_anti"))
 
 
 def dau_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Run the DAU stream over the landed logs, repair late device-days, return the table."""
     out = out or work_dir(spark, "dau")
     logs_path = S.table_path(folder, "log_lines")
-    await_all(start_dau(S.stream_log_lines(spark, stream_glob(logs_path)), out,
-                        parallelism=source_parallelism(spark, logs_path)))
+    await_all(start_dau(S.stream_log_lines(spark, stream_glob(logs_path)), out))
     repair_from_late_rows(spark, out)
     return read_dau(spark, out)
 
@@ -385,17 +360,14 @@ COUNT_SCHEMA = T.StructType([T.StructField("rows_read", T.LongType()), T.StructF
                              T.StructField("rejected", T.LongType()), T.StructField("batch_id", T.LongType())])
 
 
-def start_row_counts(logs_stream: DataFrame, out: str, trigger: dict | None = None,
-                     copy_delay: str = COPY_DELAY) -> StreamingQuery:
+def start_row_counts(logs_stream: DataFrame, out: str, trigger: dict | None = None) -> StreamingQuery:
     """Count rows read, startups and rejects per micro-batch into ``out/counts`` (one folder per batch).
 
     Copies of an offset are removed across batches first, so sums over all
     batches do not depend on how the input was batched. The same counts are
     also recorded in each batch's progress (``observedMetrics``).
     """
-    unique = (logs_stream.withWatermark("arrival_time", copy_delay)
-              .dropDuplicatesWithinWatermark(["log_offset"]))
-    flagged = _startup_stream_parts(unique)
+    flagged = _startup_stream_parts(without_copies(logs_stream, "log_offset"))
     path = os.path.join(out, "counts")
 
     def write_counts(batch: DataFrame, batch_id: int) -> None:
@@ -444,8 +416,7 @@ HOURLY_SCHEMA = T.StructType([T.StructField("log_hour", T.StringType()),
                               T.StructField("log_date", T.StringType())])
 
 
-def start_first_hour_counts(logs_stream: DataFrame, out: str, trigger: dict | None = None,
-                            parallelism: int | None = None) -> StreamingQuery:
+def start_first_hour_counts(logs_stream: DataFrame, out: str, trigger: dict | None = None) -> StreamingQuery:
     """Maintain devices first active per (day, hour) however late a startup lands.
 
     Each batch appends its earliest startup per device-day to ``out/first_seen``
@@ -455,8 +426,6 @@ def start_first_hour_counts(logs_stream: DataFrame, out: str, trigger: dict | No
     """
     spark = logs_stream.sparkSession
     seen_path, hourly_path = os.path.join(out, "first_seen"), os.path.join(out, "hourly")
-    if parallelism:
-        logs_stream = logs_stream.repartition(parallelism, "log_offset")
     startups = L.startups(logs_stream)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
@@ -481,7 +450,7 @@ def dau_by_hour_stream(spark: SparkSession, folder: str, out: str | None = None)
     out = out or work_dir(spark, "dau-by-hour")
     path = S.table_path(folder, "log_lines")
     source = S.stream_log_lines(spark, stream_glob(path))
-    await_all([start_first_hour_counts(source, out, parallelism=source_parallelism(spark, path))])
+    await_all([start_first_hour_counts(source, out)])
     path = os.path.join(out, "hourly")
     return spark.read.schema(HOURLY_SCHEMA).option("basePath", path).parquet(path) \
         .select("log_date", "log_hour", "devices")
@@ -503,7 +472,7 @@ SKETCH_LG_K = 14
 
 
 def start_hourly_sketches(logs_stream: DataFrame, out: str, trigger: dict | None = None,
-                          lg_k: int = SKETCH_LG_K, parallelism: int | None = None) -> StreamingQuery:
+                          lg_k: int = SKETCH_LG_K) -> StreamingQuery:
     """Maintain estimated distinct devices per (day, hour) with mergeable HLL sketches.
 
     Each batch stores one sketch per (day, hour) it saw; estimates of the
@@ -512,8 +481,6 @@ def start_hourly_sketches(logs_stream: DataFrame, out: str, trigger: dict | None
     """
     spark = logs_stream.sparkSession
     sketch_path, estimate_path = os.path.join(out, "sketches"), os.path.join(out, "estimates")
-    if parallelism:
-        logs_stream = logs_stream.repartition(parallelism, "log_offset")
     startups = L.startups(logs_stream)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
@@ -537,7 +504,7 @@ def approx_hourly_active_devices(spark: SparkSession, folder: str, out: str | No
     out = out or work_dir(spark, "hourly-sketches")
     path = S.table_path(folder, "log_lines")
     source = S.stream_log_lines(spark, stream_glob(path))
-    await_all([start_hourly_sketches(source, out, parallelism=source_parallelism(spark, path))])
+    await_all([start_hourly_sketches(source, out)])
     path = os.path.join(out, "estimates")
     return spark.read.schema(ESTIMATE_SCHEMA).option("basePath", path).parquet(path) \
         .select("log_date", "log_hour", "devices_estimate")
@@ -546,25 +513,31 @@ def approx_hourly_active_devices(spark: SparkSession, folder: str, out: str | No
 # --------------------------------------------------------------------------
 # Orders.
 
-def _unique_entries(entries_stream: DataFrame, copy_delay: str) -> DataFrame:
-    return (entries_stream.withWatermark("commit_time", copy_delay)
-            .dropDuplicatesWithinWatermark(["entry_seq"]))
+def order_inserts(entries_stream: DataFrame) -> DataFrame:
+    """Images of inserted orders, ``entry_seq, row_index, commit_time, image``, each entry once.
+
+    Filtered first, so that only order inserts are held in state.
+    """
+    return inserted_images(entries_stream, CL.ORDER_TABLE)
+
+
+def inserted_images(entries_stream: DataFrame, table: str) -> DataFrame:
+    kept = entries_stream.where((F.col("entry_type") == CL.ROW_DATA) & (F.col("table_name") == table)
+                                & (F.col("operation") == "INSERT"))
+    unique = without_copies(kept.select("entry_seq", "commit_time", "rows"), "entry_seq")
+    return unique.select("entry_seq", "commit_time", F.posexplode("rows").alias("row_index", "row")).select(
+        "entry_seq", F.col("row_index").cast("int"), "commit_time", CL.image_map(F.col("row.after")).alias("image"))
 
 
 def start_order_capture(entries_stream: DataFrame, out: str, topic_format: str = "parquet",
-                        topic_options: dict | None = None, trigger: dict | None = None,
-                        copy_delay: str = COPY_DELAY) -> StreamingQuery:
+                        topic_options: dict | None = None, trigger: dict | None = None) -> StreamingQuery:
     """Publish one new-order message per inserted order row to ``out/messages`` (or a Kafka topic).
 
     Entries are filtered before deduplication, so only order inserts are kept
     in state. The checkpoint records the last committed input, so a restart
     resumes after it.
     """
-    kept = entries_stream.where((F.col("entry_type") == CL.ROW_DATA) & (F.col("table_name") == CL.ORDER_TABLE)
-                                & (F.col("operation") == "INSERT"))
-    unique = _unique_entries(kept.select("entry_seq", "commit_time", "rows"), copy_delay)
-    images = unique.select("entry_seq", F.posexplode("rows").alias("row_index", "row")).select(
-        "entry_seq", F.col("row_index").cast("int"), CL.image_map(F.col("row.after")).alias("image"))
+    images = order_inserts(entries_stream)
     messages = O.capture_messages(images)
     ck = os.path.join(out, "_checkpoints", "capture")
     if topic_format == "kafka":
@@ -587,17 +560,27 @@ ORDER_TABLE_COLUMNS = ["entry_seq", "row_index", "id", "user_id", "consignee", "
                        "create_date", "create_hour", "create_hour_minute"]
 
 
-def start_order_table(messages_stream: DataFrame, out: str, trigger: dict | None = None) -> list[StreamingQuery]:
+def start_order_table(messages_stream: DataFrame, out: str, trigger: dict | None = None) -> StreamingQuery:
     """Maintain ``out/orders`` (by create_date) from new-order messages; unusable times go to ``out/order_rejects``."""
-    ck = os.path.join(out, "_checkpoints")
-    flat = O.orders_from_messages(messages_stream)
-    good = O.typed_orders(O.dated(flat))
-    bad = flat.where(~TF.is_db_time("create_time")).select("entry_seq", "row_index", "id", "create_time")
-    return [
-        _sink(good, os.path.join(out, "orders"), os.path.join(ck, "orders"), partition_by=["create_date"],
-              trigger=trigger),
-        _sink(bad, os.path.join(out, "order_rejects"), os.path.join(ck, "order_rejects"), trigger=trigger),
-    ]
+    return _write_orders(O.orders_from_messages(messages_stream), out, trigger)
+
+
+def _write_orders(flat: DataFrame, out: str, trigger: dict | None) -> StreamingQuery:
+    """Write both outputs of an order stream from one read of each batch, in folders that the batch owns."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).persist()
+        try:
+            good = O.typed_orders(O.dated(rows)).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+            _idempotent_batch_write(by_day(good, "create_date", "entry_seq"), os.path.join(out, "orders"),
+                                    ["create_date", "batch_id"])
+            bad = rows.where(~TF.is_db_time("create_time"))
+            _idempotent_batch_write(bad.select("entry_seq", "row_index", "id", "create_time", "batch_id"),
+                                    os.path.join(out, "order_rejects"), ["batch_id"])
+        finally:
+            rows.unpersist()
+
+    return (flat.writeStream.option("checkpointLocation", os.path.join(out, "_checkpoints", "orders"))
+            .foreachBatch(write).trigger(**(trigger or AVAILABLE_NOW)).start())
 
 
 ORDER_TABLE_SCHEMA = T.StructType(
@@ -617,7 +600,7 @@ def order_job(spark: SparkSession, folder: str, out: str | None = None) -> DataF
     source = S.stream_change_entries(spark, stream_glob(S.table_path(folder, "change_entries")))
     await_all([start_order_capture(source, out)])
     messages = spark.readStream.schema(MESSAGE_SCHEMA).parquet(os.path.join(out, "messages"))
-    await_all(start_order_table(messages, out))
+    await_all([start_order_table(messages, out)])
     return read_orders(spark, out).select(*ORDER_TABLE_COLUMNS)
 
 
@@ -639,30 +622,16 @@ CHANGE_LOG_ORDER_COLUMNS = ["entry_seq", "row_index", "id", "user_id", "consigne
                             "create_hour_minute"]
 
 
-def start_orders_from_change_log(entries_stream: DataFrame, out: str, trigger: dict | None = None,
-                                 copy_delay: str = COPY_DELAY) -> list[StreamingQuery]:
+def start_orders_from_change_log(entries_stream: DataFrame, out: str, trigger: dict | None = None) -> StreamingQuery:
     """One stream from the change log straight to ``out/orders``; unusable times to ``out/order_rejects``."""
-    ck = os.path.join(out, "_checkpoints")
-    kept = entries_stream.where((F.col("entry_type") == CL.ROW_DATA) & (F.col("table_name") == CL.ORDER_TABLE)
-                                & (F.col("operation") == "INSERT"))
-    unique = _unique_entries(kept.select("entry_seq", "commit_time", "rows"), copy_delay)
-    images = unique.select("entry_seq", "commit_time", F.posexplode("rows").alias("row_index", "row")).select(
-        "entry_seq", F.col("row_index").cast("int"), "commit_time", CL.image_map(F.col("row.after")).alias("image"))
-    flat = O.orders_from_images(images)
-    good = O.typed_orders(O.dated(flat))
-    bad = flat.where(~TF.is_db_time("create_time")).select("entry_seq", "row_index", "id", "create_time")
-    return [
-        _sink(good, os.path.join(out, "orders"), os.path.join(ck, "orders"), partition_by=["create_date"],
-              trigger=trigger),
-        _sink(bad, os.path.join(out, "order_rejects"), os.path.join(ck, "order_rejects"), trigger=trigger),
-    ]
+    return _write_orders(O.orders_from_images(order_inserts(entries_stream)), out, trigger)
 
 
 def orders_from_change_log(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Run the change-log-to-order-table stream over the landed change log; return the order table."""
     out = out or work_dir(spark, "orders-from-change-log")
     source = S.stream_change_entries(spark, stream_glob(S.table_path(folder, "change_entries")))
-    await_all(start_orders_from_change_log(source, out))
+    await_all([start_orders_from_change_log(source, out)])
     return read_orders(spark, out).select(*CHANGE_LOG_ORDER_COLUMNS)
 
 
@@ -678,19 +647,14 @@ HOURLY_AMOUNT_SCHEMA = T.StructType([T.StructField("create_date", T.StringType()
                                      T.StructField("order_amount", T.DoubleType())])
 
 
-def start_order_amount_by_hour(entries_stream: DataFrame, out: str, trigger: dict | None = None,
-                               copy_delay: str = COPY_DELAY) -> StreamingQuery:
+def start_order_amount_by_hour(entries_stream: DataFrame, out: str, trigger: dict | None = None) -> StreamingQuery:
     """Maintain order count and exact amount per creation day and hour in ``out/hourly``.
 
     A streaming aggregation keeps one exact decimal sum per (day, hour) in the
     state store; each batch rewrites the small result table, so a late order
     still lands in its creation hour and a replayed batch writes the same table.
     """
-    kept = entries_stream.where((F.col("entry_type") == CL.ROW_DATA) & (F.col("table_name") == CL.ORDER_TABLE)
-                                & (F.col("operation") == "INSERT"))
-    unique = _unique_entries(kept.select("entry_seq", "commit_time", "rows"), copy_delay)
-    images = unique.select("entry_seq", "commit_time", F.posexplode("rows").alias("row_index", "row")).select(
-        "entry_seq", F.col("row_index").cast("int"), "commit_time", CL.image_map(F.col("row.after")).alias("image"))
+    images = order_inserts(entries_stream)
     orders = O.dated(O.orders_from_images(images))
     agg = orders.groupBy("create_date", "create_hour").agg(
         F.count(F.lit(1)).alias("orders"),
@@ -777,14 +741,9 @@ def read_device_first_seen(spark: SparkSession, out: str) -> DataFrame:
 
 
 def start_order_detail_capture(entries_stream: DataFrame, out: str, topic_format: str = "parquet",
-                               topic_options: dict | None = None, trigger: dict | None = None,
-                               copy_delay: str = COPY_DELAY) -> StreamingQuery:
+                               topic_options: dict | None = None, trigger: dict | None = None) -> StreamingQuery:
     """Publish each inserted order line as a JSON message to ``out/detail_messages`` (or a Kafka topic)."""
-    kept = entries_stream.where((F.col("entry_type") == CL.ROW_DATA) & (F.col("table_name") == CL.DETAIL_TABLE)
-                                & (F.col("operation") == "INSERT"))
-    unique = _unique_entries(kept.select("entry_seq", "commit_time", "rows"), copy_delay)
-    images = unique.select("entry_seq", F.posexplode("rows").alias("row_index", "row")).select(
-        "entry_seq", F.col("row_index").cast("int"), CL.image_map(F.col("row.after")).alias("image"))
+    images = inserted_images(entries_stream, CL.DETAIL_TABLE)
     messages = O.detail_messages(O.detail_lines(images))
     ck = os.path.join(out, "_checkpoints", "detail")
     if topic_format == "kafka":
@@ -836,8 +795,7 @@ def raw_log_archive(spark: SparkSession, folder: str, out: str | None = None) ->
 
 def _dau_stream(spark: SparkSession, folder: str, out: str, trigger: dict | None = None) -> None:
     path = S.table_path(folder, "log_lines")
-    queries = start_dau(S.stream_log_lines(spark, stream_glob(path)), out, trigger=trigger,
-                        parallelism=source_parallelism(spark, path))
+    queries = start_dau(S.stream_log_lines(spark, stream_glob(path)), out, trigger=trigger)
     if trigger and "processingTime" in trigger:
         for q in queries:
             q.processAllAvailable()

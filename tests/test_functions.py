@@ -286,15 +286,6 @@ def test_logs_from_messages_shape(spark):
     assert (row.log_offset, row.collector, row.body) == ((3 << 40) + 5, "logs", '{"type":"event"}')
 
 
-def test_spread_only_touches_small_scans(spark):
-    from marketpulse.plans.common import spread
-    cores = spark.sparkContext.defaultParallelism
-    many = spark.range(0, 1000, numPartitions=cores * 2)
-    assert spread(many, "id") is many
-    few = spark.range(0, 1000, numPartitions=1)
-    assert spread(few, "id").rdd.getNumPartitions() == cores
-
-
 def test_percent_matches_the_formula_on_many_pairs(spark):
     import math
     pairs = [(n, t) for t in range(0, 60) for n in range(0, t + 1)]

@@ -264,5 +264,3 @@ def test_touched_partitions_prune_the_scan(spark, tmp_path):
     assert sorted({r.bucket for r in pruned.collect()}) == [0, 1, 2]
     plan = pruned._jdf.queryExecution().executedPlan().toString()
     assert " IN (0,1,2)" in plan.split("PartitionFilters:")[1].split("]")[0]
-    fallback = sinks.only_partitions(table, touched, "bucket", limit=2)
-    assert sorted({r.bucket for r in fallback.collect()}) == [0, 1, 2]

@@ -181,11 +181,11 @@ def test_order_streams_resume_without_doubles(spark):
              "create_time": "2024-01-01 09:59:00"}
     _land_entries(src, 0, [(1, "INSERT", [first, dict(first, id="2", create_time="bad")]),
                            (2, "UPDATE", [dict(first, order_status="1002")])])
-    jobs.await_all(jobs.start_orders_from_change_log(S.stream_change_entries(spark, src, 1), out))
+    jobs.await_all([jobs.start_orders_from_change_log(S.stream_change_entries(spark, src, 1), out)])
     jobs.await_all([jobs.start_order_amount_by_hour(S.stream_change_entries(spark, src, 1), out)])
     _land_entries(src, 1, [(1, "INSERT", [first, dict(first, id="2", create_time="bad")]),
                            (3, "INSERT", [dict(first, id="3", total_amount="0.25")])])
-    jobs.await_all(jobs.start_orders_from_change_log(S.stream_change_entries(spark, src, 1), out))
+    jobs.await_all([jobs.start_orders_from_change_log(S.stream_change_entries(spark, src, 1), out)])
     jobs.await_all([jobs.start_order_amount_by_hour(S.stream_change_entries(spark, src, 1), out)])
     orders = jobs.read_orders(spark, out).collect()
     assert sorted((r.entry_seq, r.id, r.consignee_tel, r.total_amount, r.create_hour) for r in orders) == \
@@ -322,41 +322,67 @@ def test_late_capture_repairs_like_the_archive(spark):
     assert _keys(jobs.read_dau(spark, out)) == keys
 
 
-def test_ingest_keeps_very_late_logs_aside(spark):
-    src, out = tempfile.mkdtemp(prefix="src-"), tempfile.mkdtemp(prefix="out-")
-    _land_logs(src, 0, [(0, _t(20, 9), '{"type":"event","mid":"a"}')])
-    _land_logs(src, 1, [(1, _t(2, 9), '{"type":"event","mid":"old"}'), (2, _t(20, 10), '{"type":"event"}')])
-    for _ in range(2):
+# The fourth log arrived 20 days before the others and landed after them.
+VERY_LATE = [(0, _t(25, 9), _startup("a")), (1, _t(25, 10), "{cut"), (2, _t(26, 9), _startup("b")),
+             (3, _t(5, 9), _startup("old")), (4, _t(26, 10), _startup("c")), (3, _t(5, 9), _startup("old"))]
+
+
+def _land_both_ways(rows):
+    one, many = tempfile.mkdtemp(prefix="one-"), tempfile.mkdtemp(prefix="many-")
+    _land_logs(one, 0, rows)
+    for i, row in enumerate(rows):
+        _land_logs(many, i, [row])
+    return one, many
+
+
+def test_no_log_is_lost_however_late_it_lands(spark):
+    for src in _land_both_ways(VERY_LATE):
+        out = tempfile.mkdtemp(prefix="out-")
         jobs.await_all([jobs.start_log_ingest(S.stream_log_lines(spark, src, 1), out),
-                        jobs.start_late_log_capture(S.stream_log_lines(spark, src, 1), out)])
-    topics = sorted(r.log_offset for r in jobs.read_table(spark, os.path.join(out, "topics"),
-                                                           jobs.ROUTED_SCHEMA).collect())
-    late = [(r.log_offset, r.body) for r in spark.read.parquet(os.path.join(out, "late_logs")).collect()]
-    # The very late log is kept aside; nothing is lost and nothing doubles in the topics.
-    assert late == [(1, '{"type":"event","mid":"old"}')]
-    assert set(topics) | {1} == {0, 1, 2} and len(topics) == len(set(topics))
+                        jobs.start_row_counts(S.stream_log_lines(spark, src, 1), out)])
+        topics = jobs.read_table(spark, os.path.join(out, "topics"), jobs.ROUTED_SCHEMA).collect()
+        assert sorted(r.log_offset for r in topics) == [0, 2, 3, 4]
+        assert spark.read.text(os.path.join(out, "archive")).count() == 4
+        counts = spark.read.parquet(os.path.join(out, "counts"))
+        assert tuple(counts.agg(*[F.sum(c) for c in ("rows_read", "startups", "rejected")]).first()) == (5, 4, 1)
+
+
+def test_no_device_day_is_lost_however_late_it_lands(spark):
+    days = [("2024-01-05", "old"), ("2024-01-25", "a"), ("2024-01-26", "b"), ("2024-01-26", "c")]
+    for src in _land_both_ways(VERY_LATE):
+        out = tempfile.mkdtemp(prefix="out-")
+        jobs.await_all(jobs.start_dau(S.stream_log_lines(spark, src, 1), out))
+        jobs.repair_from_late_rows(spark, out)
+        assert _keys(jobs.read_dau(spark, out)) == days
+
+
+def test_late_startups_are_kept_when_their_query_lags_or_leads(spark):
+    _, src = _land_both_ways(VERY_LATE)
+    days = [("2024-01-05", "old"), ("2024-01-25", "a"), ("2024-01-26", "b"), ("2024-01-26", "c")]
+    out = tempfile.mkdtemp(prefix="out-")
+    # The deduplication takes one file at a time, the other query catches up in a single batch.
+    first, lagging = jobs.start_dau(S.stream_log_lines(spark, src, 1), out)
+    lagging.stop()
+    jobs.await_all([first])
+    first, second = jobs.start_dau(S.stream_log_lines(spark, src), out)
+    jobs.await_all([first, second])
+    jobs.repair_from_late_rows(spark, out)
+    assert _keys(jobs.read_dau(spark, out)) == days
+    # A device-day that both the repair and the stream wrote counts once.
+    out = tempfile.mkdtemp(prefix="out-")
+    first, second = jobs.start_dau(S.stream_log_lines(spark, src), out)
+    jobs.await_all([first, second])
+    late = spark.read.parquet(os.path.join(out, "late_startups"))
+    assert {r.mid for r in late.collect()} == {"old"}
+    stream = jobs.read_stream_dau(spark, out)
+    stream.where("mid = 'old'").write.partitionBy("log_date").parquet(os.path.join(out, "repair"))
+    assert _keys(jobs.read_dau(spark, out)) == days
 
 
-def test_late_logs_are_ingested_once(spark):
-    src, out = tempfile.mkdtemp(prefix="src-"), tempfile.mkdtemp(prefix="out-")
-    _land_logs(src, 0, [(0, _t(20, 9), '{"type":"event","mid":"a"}')])
-    _land_logs(src, 1, [(1, _t(20, 10), '{"type":"startup","mid":"b"}')])
-    _land_logs(src, 2, [(2, _t(2, 9), '{"type":"startup","mid":"old"}'), (2, _t(2, 9), '{"type":"startup","mid":"old"}'),
-                        (3, _t(2, 9), "{cut")])
-    jobs.await_all([jobs.start_log_ingest(S.stream_log_lines(spark, src, 1), out),
-                    jobs.start_late_log_capture(S.stream_log_lines(spark, src, 1), out)])
-
-    def offsets():
-        topics = [r.log_offset for r in jobs.read_table(spark, os.path.join(out, "topics"), jobs.ROUTED_SCHEMA).collect()]
-        rejects = [r.log_offset for r in jobs.read_table(spark, os.path.join(out, "rejects"), jobs.REJECT_SCHEMA).collect()]
-        return sorted(topics), sorted(rejects)
-
-    assert offsets() == ([0, 1], [])
-    added = sorted(r.log_offset for r in jobs.ingest_late_logs(spark, out).collect())
-    assert added == [2, 3]
-    assert offsets() == ([0, 1, 2], [3])
-    jobs.ingest_late_logs(spark, out)
-    assert offsets() == ([0, 1, 2], [3])
-    stamped = [json.loads(r.stamped) for r in jobs.read_table(spark, os.path.join(out, "topics"), jobs.ROUTED_SCHEMA)
-               .where("log_offset = 2").collect()]
-    assert stamped == [{"type": "startup", "mid": "old", "ts": 1704186000000}]
+def test_no_order_is_lost_however_late_it_lands(spark):
+    src, out = tempfile.mkdtemp(prefix="ce-"), tempfile.mkdtemp(prefix="orders-")
+    order = {"id": "1", "create_time": "2024-01-01 09:59:00"}
+    for i, seq in enumerate([30_000, 50_000, 10, 50_000]):  # _land_entries commits an entry seq minutes after day 1
+        _land_entries(src, i, [(seq, "INSERT", [order])])
+    jobs.await_all([jobs.start_orders_from_change_log(S.stream_change_entries(spark, src, 1), out)])
+    assert sorted(r.entry_seq for r in jobs.read_orders(spark, out).collect()) == [10, 30_000, 50_000]
