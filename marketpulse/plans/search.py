@@ -17,6 +17,7 @@ from marketpulse.functions import timefmt as TF
 from marketpulse.operators import search as SR
 from marketpulse.plans import common as C
 from marketpulse.sources import sinks as SK
+from marketpulse.sources import tables as S
 
 DEFAULT_KEYWORD = "black"
 DEFAULT_KEYWORDS = ("black 手机", "red", "耳机", "Qubi charger", "PLAY", "")
@@ -437,3 +438,24 @@ def rank_exported(spark: SparkSession, table: str, words: list[str], day: str, k
     q = SR.keyword_tokens(spark, keyword, words)
     scored = SR.scored_hits(exported_day_rows(spark, table, day), q)
     return SR.ranked(scored).select("position", "score", "user_id", "sku_id", "sku_name")
+
+
+def searches_without_hits(spark: SparkSession, folder: str) -> DataFrame:
+    """What users search in vain, per day and keyword, with the words that no product sold that day has."""
+    searches = S.read_search_log(spark, S.table_path(folder, "search_log"))
+    return SR.searches_without_hits(searches, C.sales(spark, folder), C.dictionary(spark, folder))
+
+
+SEARCHES_WITHOUT_HITS_SQL = "WITH" + TOKENS_CTE_SQL + """,
+names AS (SELECT dt, """ + tokens_sql("sku_name") + """ AS tokens
+          FROM (SELECT DISTINCT dt, sku_name FROM sale_detail_daycount)),
+known AS (SELECT dt, flatten(list(tokens)) AS tokens FROM names GROUP BY dt),
+searches AS (SELECT DISTINCT search_id, dt, trim(lower(keyword)) AS keyword FROM search_log),
+counted AS (SELECT dt, keyword, count(*) AS searches FROM searches GROUP BY ALL),
+asked AS (SELECT *, """ + tokens_sql("keyword") + """ AS tokens FROM counted)
+SELECT dt, keyword, searches,
+       list_filter(a.tokens, lambda x, i: list_position(a.tokens, x) = i AND NOT list_contains(k.tokens, x)) AS unknown_tokens
+FROM asked a JOIN known k USING (dt)
+WHERE len(a.tokens) > 0
+  AND NOT EXISTS (SELECT 1 FROM names n WHERE n.dt = a.dt AND list_has_all(n.tokens, a.tokens))
+"""

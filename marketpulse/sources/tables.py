@@ -101,6 +101,30 @@ def read_search_words(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(SEARCH_WORDS_SCHEMA).parquet(path)
 
 
+ACCOUNT_LOGINS_SCHEMA = T.StructType([
+    T.StructField("login_id", T.LongType()),
+    T.StructField("login_time", T.TimestampType()),
+    T.StructField("user_id", T.StringType()),
+    T.StructField("mid", T.StringType()),
+])
+SEARCH_LOG_SCHEMA = T.StructType([
+    T.StructField("search_id", T.LongType()),
+    T.StructField("search_time", T.TimestampType()),
+    T.StructField("dt", T.StringType()),
+    T.StructField("keyword", T.StringType()),
+    T.StructField("page_no", T.LongType()),
+    T.StructField("page_size", T.LongType()),
+])
+
+
+def read_account_logins(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(ACCOUNT_LOGINS_SCHEMA).parquet(path)
+
+
+def read_search_log(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(SEARCH_LOG_SCHEMA).parquet(path)
+
+
 def stream_log_lines(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     reader = spark.readStream.schema(LOG_LINES_SCHEMA)
     if max_files_per_trigger:

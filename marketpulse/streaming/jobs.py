@@ -30,8 +30,10 @@ from marketpulse.operators import activity as A
 from marketpulse.operators import changelog as CL
 from marketpulse.operators import logs as L
 from marketpulse.operators import orders as O
+from marketpulse.operators import reports as R
 from marketpulse.plans.common import LOG_CTES_SQL
 from marketpulse.plans.orders import ORDER_CTES_SQL
+from marketpulse.plans.reports import daily_totals_sql, hourly_comparison_sql
 from marketpulse.session import shared_folder, work_dir
 from marketpulse.sources import sinks as SK
 from marketpulse.sources import tables as S
@@ -411,49 +413,46 @@ FIRST_SEEN_SCHEMA = T.StructType([T.StructField("mid", T.StringType()),
                                   T.StructField("first_time", T.TimestampType()),
                                   T.StructField("log_date", T.StringType()),
                                   T.StructField("batch_id", T.LongType())])
-HOURLY_SCHEMA = T.StructType([T.StructField("log_hour", T.StringType()),
-                              T.StructField("devices", T.LongType()),
-                              T.StructField("log_date", T.StringType())])
 
 
 def start_first_hour_counts(logs_stream: DataFrame, out: str, trigger: dict | None = None) -> StreamingQuery:
-    """Maintain devices first active per (day, hour) however late a startup lands.
+    """Append each batch's earliest startup per device-day to ``out/first_seen``.
 
-    Each batch appends its earliest startup per device-day to ``out/first_seen``
-    (folders ``log_date=/batch_id=``, overwritten on a retry), then recounts
-    the days it touched from all their observations into ``out/hourly``. A
-    late, earlier startup therefore moves its device-day to the earlier hour.
+    A batch writes its own folders (``log_date=/batch_id=``, overwritten on a
+    retry) and reads none of the earlier ones, so its cost is its own size.
+    ``read_first_times`` takes the earliest of all, so a late startup still
+    moves its device-day to the earlier hour.
     """
-    spark = logs_stream.sparkSession
-    seen_path, hourly_path = os.path.join(out, "first_seen"), os.path.join(out, "hourly")
-    startups = L.startups(logs_stream)
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        obs = (batch.groupBy(TF.utc_day("arrival_time").alias("log_date"), "mid")
-               .agg(F.min("arrival_time").alias("first_time"))
-               .withColumn("batch_id", F.lit(batch_id).cast("bigint")))
-        _idempotent_batch_write(obs.select("mid", "first_time", "log_date", "batch_id"), seen_path,
-                                ["log_date", "batch_id"])
-        all_obs = spark.read.schema(FIRST_SEEN_SCHEMA).option("basePath", seen_path).parquet(seen_path)
-        days = SK.only_partitions(all_obs, obs, "log_date")
-        hourly = (days.groupBy("log_date", "mid").agg(F.min("first_time").alias("first_time"))
-                  .groupBy("log_date", TF.utc_hour("first_time").alias("log_hour"))
-                  .agg(F.count(F.lit(1)).alias("devices")))
-        _idempotent_batch_write(hourly, hourly_path, ["log_date"])
-
-    return (startups.writeStream.option("checkpointLocation", os.path.join(out, "_checkpoints", "hourly"))
-            .foreachBatch(merge).trigger(**(trigger or AVAILABLE_NOW)).start())
+    def append(batch: DataFrame, batch_id: int) -> None:
+        first = (batch.groupBy(TF.utc_day("arrival_time").alias("log_date"), "mid")
+                 .agg(F.min("arrival_time").alias("first_time"))
+                 .withColumn("batch_id", F.lit(batch_id).cast("bigint")))
+        _idempotent_batch_write(first.select("mid", "first_time", "log_date", "batch_id"),
+                                os.path.join(out, "first_seen"), ["log_date", "batch_id"])
+
+    return (L.startups(logs_stream).writeStream
+            .option("checkpointLocation", os.path.join(out, "_checkpoints", "hourly"))
+            .foreachBatch(append).trigger(**(trigger or AVAILABLE_NOW)).start())
+
+
+def read_first_times(spark: SparkSession, out: str) -> DataFrame:
+    """One row ``log_date, mid, first_time`` per device-day; a filter on ``log_date`` reads those days only."""
+    seen = SK.read_if_present(spark, os.path.join(out, "first_seen"), FIRST_SEEN_SCHEMA)
+    return seen.groupBy("log_date", "mid").agg(F.min("first_time").alias("first_time"))
+
+
+def read_first_hour_counts(spark: SparkSession, out: str) -> DataFrame:
+    """Devices first active in each hour of each day."""
+    return (read_first_times(spark, out).groupBy("log_date", TF.utc_hour("first_time").alias("log_hour"))
+            .agg(F.count(F.lit(1)).alias("devices")))
 
 
 def dau_by_hour_stream(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Run the first-active-hour stream over the landed logs; return its hourly table."""
+    """Run the first-active-hour stream over the landed logs; return the devices of every hour."""
     out = out or work_dir(spark, "dau-by-hour")
-    path = S.table_path(folder, "log_lines")
-    source = S.stream_log_lines(spark, stream_glob(path))
+    source = S.stream_log_lines(spark, stream_glob(S.table_path(folder, "log_lines")))
     await_all([start_first_hour_counts(source, out)])
-    path = os.path.join(out, "hourly")
-    return spark.read.schema(HOURLY_SCHEMA).option("basePath", path).parquet(path) \
-        .select("log_date", "log_hour", "devices")
+    return read_first_hour_counts(spark, out)
 
 
 DAU_BY_HOUR_STREAM_SQL = "WITH" + LOG_CTES_SQL + """,
@@ -465,49 +464,42 @@ SKETCH_SCHEMA = T.StructType([T.StructField("log_hour", T.StringType()),
                               T.StructField("sketch", T.BinaryType()),
                               T.StructField("log_date", T.StringType()),
                               T.StructField("batch_id", T.LongType())])
-ESTIMATE_SCHEMA = T.StructType([T.StructField("log_hour", T.StringType()),
-                                T.StructField("devices_estimate", T.DoubleType()),
-                                T.StructField("log_date", T.StringType())])
 SKETCH_LG_K = 14
 
 
 def start_hourly_sketches(logs_stream: DataFrame, out: str, trigger: dict | None = None,
                           lg_k: int = SKETCH_LG_K) -> StreamingQuery:
-    """Maintain estimated distinct devices per (day, hour) with mergeable HLL sketches.
+    """Append one mergeable HLL sketch of the devices per (day, hour) of each batch to ``out/sketches``.
 
-    Each batch stores one sketch per (day, hour) it saw; estimates of the
-    touched days are re-derived by unioning their sketches, so state per hour
-    is a few kilobytes whatever the traffic, and late rows join their own hour.
+    A sketch takes a few kilobytes whatever the traffic, and late rows join
+    their own hour when ``read_hourly_estimates`` merges the sketches.
     """
-    spark = logs_stream.sparkSession
-    sketch_path, estimate_path = os.path.join(out, "sketches"), os.path.join(out, "estimates")
-    startups = L.startups(logs_stream)
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        sk = (batch.groupBy(TF.utc_day("arrival_time").alias("log_date"),
-                            TF.utc_hour("arrival_time").alias("log_hour"))
-              .agg(F.hll_sketch_agg("mid", lg_k).alias("sketch"))
-              .withColumn("batch_id", F.lit(batch_id).cast("bigint")))
-        _idempotent_batch_write(sk.select("log_hour", "sketch", "log_date", "batch_id"), sketch_path,
-                                ["log_date", "batch_id"])
-        all_sk = spark.read.schema(SKETCH_SCHEMA).option("basePath", sketch_path).parquet(sketch_path)
-        est = (SK.only_partitions(all_sk, sk, "log_date").groupBy("log_date", "log_hour")
-               .agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).cast("double").alias("devices_estimate")))
-        _idempotent_batch_write(est.select("log_hour", "devices_estimate", "log_date"), estimate_path, ["log_date"])
-
-    return (startups.writeStream.option("checkpointLocation", os.path.join(out, "_checkpoints", "sketches"))
-            .foreachBatch(merge).trigger(**(trigger or AVAILABLE_NOW)).start())
+    def append(batch: DataFrame, batch_id: int) -> None:
+        sketches = (batch.groupBy(TF.utc_day("arrival_time").alias("log_date"),
+                                  TF.utc_hour("arrival_time").alias("log_hour"))
+                    .agg(F.hll_sketch_agg("mid", lg_k).alias("sketch"))
+                    .withColumn("batch_id", F.lit(batch_id).cast("bigint")))
+        _idempotent_batch_write(sketches.select("log_hour", "sketch", "log_date", "batch_id"),
+                                os.path.join(out, "sketches"), ["log_date", "batch_id"])
+
+    return (L.startups(logs_stream).writeStream
+            .option("checkpointLocation", os.path.join(out, "_checkpoints", "sketches"))
+            .foreachBatch(append).trigger(**(trigger or AVAILABLE_NOW)).start())
+
+
+def read_hourly_estimates(spark: SparkSession, out: str) -> DataFrame:
+    """Estimated distinct devices of each hour of each day."""
+    sketches = SK.read_if_present(spark, os.path.join(out, "sketches"), SKETCH_SCHEMA)
+    return sketches.groupBy("log_date", "log_hour").agg(
+        F.hll_sketch_estimate(F.hll_union_agg("sketch")).cast("double").alias("devices_estimate"))
 
 
 def approx_hourly_active_devices(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Run the hourly sketch stream over the landed logs; return the estimates."""
     out = out or work_dir(spark, "hourly-sketches")
-    path = S.table_path(folder, "log_lines")
-    source = S.stream_log_lines(spark, stream_glob(path))
+    source = S.stream_log_lines(spark, stream_glob(S.table_path(folder, "log_lines")))
     await_all([start_hourly_sketches(source, out)])
-    path = os.path.join(out, "estimates")
-    return spark.read.schema(ESTIMATE_SCHEMA).option("basePath", path).parquet(path) \
-        .select("log_date", "log_hour", "devices_estimate")
+    return read_hourly_estimates(spark, out)
 
 
 # --------------------------------------------------------------------------
@@ -590,8 +582,7 @@ ORDER_TABLE_SCHEMA = T.StructType(
 
 
 def read_orders(spark: SparkSession, out: str) -> DataFrame:
-    path = os.path.join(out, "orders")
-    return spark.read.schema(ORDER_TABLE_SCHEMA).option("basePath", path).parquet(path)
+    return SK.read_if_present(spark, os.path.join(out, "orders"), ORDER_TABLE_SCHEMA)
 
 
 def order_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
@@ -686,6 +677,58 @@ FROM orders GROUP BY ALL
 """
 
 
+# --------------------------------------------------------------------------
+# The dashboard, served from the tables that the streams maintain.
+
+def read_dashboard(spark: SparkSession, out: str, day: str) -> DataFrame:
+    """The day's totals (hour ``all``) and hourly values beside the day before's: ``metric, hour, today, yesterday``.
+
+    Reads the maintained device-day and order tables only, no logs or change entries.
+    """
+    devices = read_first_times(spark, out).select("mid", F.col("first_time").alias("arrival_time"),
+                                                  F.lit(0).alias("log_offset"))
+    orders = read_orders(spark, out).withColumn("total_amount_text",
+                                                F.col("total_amount").cast(N.MONEY_TYPE).cast("string"))
+
+    def totals(of: str, name: str) -> DataFrame:
+        return R.daily_totals(devices, orders, of, None).select(F.col("id").alias("metric"), F.col("value").alias(name))
+
+    board = totals(day, "today").join(totals(TF.previous_day(day), "yesterday"), "metric").select(
+        "metric", F.lit("all").alias("hour"), "today", "yesterday")
+    for metric in R.METRICS:
+        hours = R.hourly_comparison(spark, R.hourly_values(devices, orders, metric, day), day)
+        board = board.unionByName(hours.withColumn("metric", F.lit(metric)))
+    return board
+
+
+def dashboard_refresh_job(spark: SparkSession, folder: str, day: str | None = None,
+                          out: str | None = None) -> DataFrame:
+    """Bring the maintained tables up to date with the landed logs and change log, then answer from them.
+
+    ``day`` defaults to today's UTC date. With the ``out`` folder of an
+    earlier refresh only what has landed since is read.
+    """
+    day = day or TF.today_utc()
+    TF.parse_day(day)
+    out = out or work_dir(spark, "dashboard")
+    logs, entries = (stream_glob(S.table_path(folder, name)) for name in ("log_lines", "change_entries"))
+    await_all([start_first_hour_counts(S.stream_log_lines(spark, logs), out),
+               start_orders_from_change_log(S.stream_change_entries(spark, entries), out)])
+    return read_dashboard(spark, out, day)
+
+
+def dashboard_sql(day_sql: str = "strftime(now() AT TIME ZONE 'UTC', '%Y-%m-%d')") -> str:
+    before = f"strftime(({day_sql})::DATE - INTERVAL 1 DAY, '%Y-%m-%d')"
+    return f"""
+SELECT a.id AS metric, 'all' AS hour, a.value AS today, b.value AS yesterday
+FROM ({daily_totals_sql(day_sql)}) a JOIN ({daily_totals_sql(before)}) b USING (id)
+""" + "".join(f"UNION ALL SELECT '{metric}', hour, today, yesterday FROM ({hourly_comparison_sql(metric, day_sql)})\n"
+              for metric in R.METRICS)
+
+
+DASHBOARD_REFRESH_JOB_SQL = dashboard_sql()
+
+
 # --------------------------------------------------------------------------
 # Tables kept current by merging each micro-batch by key.
 

@@ -8,7 +8,7 @@ import os
 
 import pytest
 
-from marketpulse.plans import activity, orders, reports, search, steps
+from marketpulse.plans import activity, journeys, orders, reports, search, steps
 from marketpulse.streaming import jobs
 from tests.oracle import assert_same
 
@@ -52,6 +52,10 @@ CASES = [
     (orders.change_log_audit, orders.CHANGE_LOG_AUDIT_SQL),
     (reports.daily_totals, reports.DAILY_TOTALS_SQL),
     (reports.hourly_comparison, reports.HOURLY_COMPARISON_SQL),
+    (journeys.device_sessions, journeys.DEVICE_SESSIONS_SQL),
+    (journeys.daily_conversion_funnel, journeys.DAILY_CONVERSION_FUNNEL_SQL),
+    (journeys.order_amount_by_channel, journeys.ORDER_AMOUNT_BY_CHANNEL_SQL),
+    (search.searches_without_hits, search.SEARCHES_WITHOUT_HITS_SQL),
     (search.tokenize_names, search.TOKENIZE_NAMES_SQL),
     (search.keyword_match, search.KEYWORD_MATCH_SQL),
     (search.search_rank, search.SEARCH_RANK_SQL),

@@ -119,8 +119,7 @@ def test_first_hour_stream_moves_device_day_to_earlier_hour(spark):
     jobs.await_all([jobs.start_first_hour_counts(S.stream_log_lines(spark, src, 1), out)])
     # A restart with nothing new changes nothing.
     jobs.await_all([jobs.start_first_hour_counts(S.stream_log_lines(spark, src, 1), out)])
-    got = sorted(tuple(r) for r in jobs.read_table(spark, os.path.join(out, "hourly"), jobs.HOURLY_SCHEMA)
-                 .select("log_date", "log_hour", "devices").collect())
+    got = sorted(tuple(r) for r in jobs.read_first_hour_counts(spark, out).collect())
     assert got == [("2024-01-01", "08", 1), ("2024-01-01", "10", 1), ("2024-01-03", "08", 1)]
 
 
@@ -386,3 +385,10 @@ def test_no_order_is_lost_however_late_it_lands(spark):
         _land_entries(src, i, [(seq, "INSERT", [order])])
     jobs.await_all([jobs.start_orders_from_change_log(S.stream_change_entries(spark, src, 1), out)])
     assert sorted(r.entry_seq for r in jobs.read_orders(spark, out).collect()) == [10, 30_000, 50_000]
+
+
+def test_dashboard_equals_the_reports_over_raw_tables(spark, odd):
+    from tests.oracle import assert_same
+    out = tempfile.mkdtemp(prefix="board-")
+    for day in ("2024-06-03", "2024-06-28"):  # the second refresh finds nothing new and answers from the same tables
+        assert_same(jobs.dashboard_refresh_job(spark, odd, day, out), odd, jobs.dashboard_sql(f"'{day}'"))
