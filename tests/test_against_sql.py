@@ -8,7 +8,7 @@ import os
 
 import pytest
 
-from marketpulse.plans import activity, journeys, orders, reports, search, steps
+from marketpulse.plans import activity, journeys, orders, purchases, reports, search, steps
 from marketpulse.streaming import jobs
 from tests.oracle import assert_same
 
@@ -56,6 +56,7 @@ CASES = [
     (journeys.daily_conversion_funnel, journeys.DAILY_CONVERSION_FUNNEL_SQL),
     (journeys.order_amount_by_channel, journeys.ORDER_AMOUNT_BY_CHANNEL_SQL),
     (search.searches_without_hits, search.SEARCHES_WITHOUT_HITS_SQL),
+    (purchases.sale_daycount_job, purchases.SALE_DAYCOUNT_JOB_SQL),
     (search.tokenize_names, search.TOKENIZE_NAMES_SQL),
     (search.keyword_match, search.KEYWORD_MATCH_SQL),
     (search.search_rank, search.SEARCH_RANK_SQL),
