@@ -27,8 +27,9 @@ def is_decimal_text(text: Column | str) -> Column:
 
 
 def decimal_double(text: Column | str) -> Column:
-    """A finite decimal number as double, else null."""
-    return decimal_value(text).cast("double")
+    """A finite decimal number as double, rounded once, else null."""
+    number = F.trim(_col(text)).try_cast("double")
+    return F.when(is_decimal_text(text) & (F.abs(number) < F.lit(float("inf"))), number)
 
 
 def whole_number(text: Column | str, cast_to: str = "int") -> Column:

@@ -251,10 +251,19 @@ def merge_seen(seen: DataFrame, appended: DataFrame) -> DataFrame:
     return seen.select("log_date", "mid").unionByName(appended.select("log_date", "mid")).distinct()
 
 
-def merge_first_seen(existing: DataFrame, updates: DataFrame) -> DataFrame:
-    """Device table rows after a batch: the earliest first startup per device (later batches only lower it)."""
-    rows = existing.select("mid", "first_time", "bucket").unionByName(updates.select("mid", "first_time", "bucket"))
-    return rows.groupBy("mid").agg(F.min("first_time").alias("first_time"), F.first("bucket").alias("bucket"))
+def merge_device_days(rows: DataFrame) -> DataFrame:
+    """Rows ``mid, log_date, first_time, startups`` of several batches as one per device and day."""
+    return rows.groupBy("mid", "log_date").agg(F.min("first_time").alias("first_time"),
+                                               F.sum("startups").alias("startups"))
+
+
+def first_seen_table(rows: DataFrame) -> DataFrame:
+    """Per device, from the rows of ``merge_device_days``: first startup, number of startups, active days."""
+    per_device = merge_device_days(rows).groupBy("mid").agg(
+        F.min("first_time").alias("first_time"), F.sum("startups").alias("startups"),
+        F.count("*").alias("active_days"))
+    return per_device.select("mid", TF.utc_day("first_time").alias("first_date"),
+                             TF.epoch_millis("first_time").alias("first_ts"), "startups", "active_days")
 
 
 def next_day_retention_by_channel(startups: DataFrame) -> DataFrame:

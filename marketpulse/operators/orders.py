@@ -101,29 +101,20 @@ def late_inserts(orders: DataFrame, max_lag_seconds: int = 86_400) -> DataFrame:
                     F.floor(lag_us / F.lit(1_000_000)).cast("bigint").alias("lag_seconds")))
 
 
-def salted_join(big: DataFrame, small: DataFrame, key: str, buckets: int, how: str = "left") -> DataFrame:
-    """Join on a key that may be hot on the ``big`` side.
+def first_order_flags(orders: DataFrame) -> DataFrame:
+    """Flag each order that is its buyer's first: earliest create_time, ties by smallest numeric id.
 
-    Each big row gets a random-free salt from a hash of its columns; the small
-    side (one row per key) is copied once per salt, so a key holding a large
-    share of rows is spread over ``buckets`` tasks.
+    Orders meet the first ones on buyer and order id together, so a buyer with
+    many orders, or none named, is spread over all tasks.
     """
-    salted_big = big.withColumn("_salt", F.pmod(F.xxhash64(*big.columns), F.lit(buckets)))
-    salted_small = small.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
-    return salted_big.join(salted_small, [key, "_salt"], how).drop("_salt")
-
-
-def first_order_flags(orders: DataFrame, salt_buckets: int = 32) -> DataFrame:
-    """Flag each order that is its buyer's first: earliest create_time, ties by smallest numeric id."""
-    ranked = orders.select("entry_seq", "row_index", "id", "user_id", "create_time",
-                           F.col("id").try_cast("decimal(38,0)").alias("id_num"))
-    firsts = (ranked.where(F.col("user_id").isNotNull())
-              .groupBy("user_id")
-              .agg(F.min(F.struct("create_time", "id_num", "id")).alias("first"))
-              .select("user_id", F.col("first.id").alias("first_id")))
-    joined = salted_join(ranked, firsts, "user_id", salt_buckets)
-    flag = F.when(F.col("user_id").isNotNull(), F.coalesce(F.col("id") == F.col("first_id"), F.lit(False)))
-    return joined.select("entry_seq", "row_index", "id", "user_id", flag.alias("is_first"))
+    slim = orders.select("entry_seq", "row_index", "id", "user_id", "create_time")
+    firsts = (slim.where(F.col("user_id").isNotNull()).groupBy("user_id")
+              .agg(F.min(F.struct("create_time", F.col("id").try_cast("decimal(38,0)").alias("number"), "id"))
+                   .alias("first"))
+              .select("user_id", F.col("first.id").alias("id"), F.lit(True).alias("first")))
+    flag = F.when(F.col("user_id").isNotNull(), F.coalesce("first", F.lit(False)))
+    return slim.join(firsts, ["user_id", "id"], "left").select(
+        "entry_seq", "row_index", "id", "user_id", flag.alias("is_first"))
 
 
 def order_ops(entries: DataFrame) -> DataFrame:
@@ -192,35 +183,36 @@ ORDER_STATE_SCHEMA = T.StructType([
     T.StructField("set_seq", T.LongType()),
     T.StructField("applied", T.StructType([T.StructField("entry_seq", T.LongType()),
                                            T.StructField("row_index", T.IntegerType())])),
-    T.StructField("bucket", T.IntegerType()),
+])
+ORDER_OPS_SCHEMA = T.StructType([
+    T.StructField("entry_seq", T.LongType()),
+    T.StructField("row_index", T.IntegerType()),
+    T.StructField("operation", T.StringType()),
+    T.StructField("image", T.MapType(T.StringType(), T.StringType())),
+    T.StructField("id", T.StringType()),
 ])
 
 
 def merge_order_state(existing: DataFrame, ops: DataFrame) -> DataFrame:
-    """New state rows of the touched buckets: stored state plus a batch of ops (both with ``bucket``).
+    """The stored state after further ops.
 
-    Ops at or before an id's last applied position are skipped, so a replayed
-    batch or a redelivered entry changes nothing. A present stored row acts as
-    an insert placed before every new op; a tombstone (deleted id) keeps its
-    applied position.
+    Ops at or before an id's last applied position are skipped and an op
+    counts once, so a replayed batch or a redelivered entry changes nothing. A
+    present stored row acts as an insert placed before every new op; a
+    tombstone (deleted id) keeps its applied position.
     """
-    applied = existing.select("id", F.col("applied").alias("done"))
-    fresh = (ops.join(applied, "id", "left")
-             .where(F.col("done").isNull() | (F.col("pos") > F.col("done")))
+    ops = ops.dropDuplicates(["entry_seq", "row_index"]).withColumn("pos", F.struct("entry_seq", "row_index"))
+    fresh = (ops.join(existing.select("id", "applied"), "id", "left")
+             .where(F.col("applied").isNull() | (F.col("pos") > F.col("applied")))
              .select("id", "operation", "image", "pos", F.col("entry_seq").alias("set_seq")))
     base = existing.where(F.col("image").isNotNull()).select(
         "id", F.lit("INSERT").alias("operation"), "image",
         F.struct(F.lit(-1).cast("bigint").alias("entry_seq"), F.lit(-1).alias("row_index")).alias("pos"),
         "set_seq")
-    resolved = resolve(fresh.unionByName(base))
-    new_applied = fresh.groupBy("id").agg(F.max("pos").alias("new_applied"))
-    keys = (existing.select("id", "bucket", "applied")
-            .unionByName(ops.select("id", "bucket", F.lit(None).cast(existing.schema["applied"].dataType)
-                                    .alias("applied")))
-            .groupBy("id").agg(F.first("bucket").alias("bucket"), F.max("applied").alias("applied")))
-    out = keys.join(new_applied, "id", "left").join(resolved, "id", "left")
-    return out.select("id", F.col("cur.image").alias("image"), F.col("cur.entry_seq").alias("set_seq"),
-                      F.greatest("applied", "new_applied").alias("applied"), "bucket")
+    applied = (existing.select("id", "applied").unionByName(fresh.select("id", F.col("pos").alias("applied")))
+               .groupBy("id").agg(F.max("applied").alias("applied")))
+    return applied.join(resolve(fresh.unionByName(base)), "id", "left").select(
+        "id", F.col("cur.image").alias("image"), F.col("cur.entry_seq").alias("set_seq"), "applied")
 
 
 def state_table(stored: DataFrame) -> DataFrame:
@@ -245,6 +237,19 @@ def status_by_day(state: DataFrame) -> DataFrame:
         N.money_sum("total_amount_text").alias("order_amount"))
 
 
+DETAIL_MESSAGE_SCHEMA = ("id string, orderId string, skuId bigint, skuName string, orderPrice double, "
+                         "skuNum bigint, createTime string")
+
+
+def details_from_messages(messages: DataFrame) -> DataFrame:
+    """Typed order lines from order-detail messages, the reverse of ``detail_messages``."""
+    m = messages.select("entry_seq", "row_index", F.from_json("message", DETAIL_MESSAGE_SCHEMA).alias("m"))
+    return m.select("entry_seq", "row_index", "m.id", F.col("m.orderId").alias("order_id"),
+                    F.col("m.skuId").alias("sku_id"), F.col("m.skuName").alias("sku_name"),
+                    F.col("m.orderPrice").alias("order_price"), F.col("m.skuNum").alias("sku_num"),
+                    F.col("m.createTime").alias("create_time"))
+
+
 def capture_messages(images: DataFrame) -> DataFrame:
     """New-order messages: each image as a JSON object with lowerCamelCase keys and text values."""
     return images.select("entry_seq", "row_index",

@@ -97,16 +97,20 @@ def _equals(token: str):
     return lambda x: x == F.lit(token)
 
 
+def token_score(count: Column, length: Column, n_t: Column, n_rows: Column, avgdl: Column) -> Column:
+    """What a token adds to a row's BM25 score: ``count`` times in ``length`` tokens, held by ``n_t`` of ``n_rows`` rows."""
+    norm = F.lit(K1) * (F.lit(1 - B) + F.lit(B) * length.cast("double") / avgdl)
+    n_t = n_t.cast("double")
+    idf = F.log(F.lit(1.0) + (n_rows.cast("double") - n_t + F.lit(0.5)) / (n_t + F.lit(0.5)))
+    return idf * count * F.lit(K1 + 1) / (count + norm)
+
+
 def bm25(query_tokens: list[str], stats: Column) -> Column:
     """BM25 of a row against the query tokens, given the corpus statistics struct ``stats``."""
-    dl = F.size("tokens").cast("double")
-    norm = F.lit(K1) * (F.lit(1 - B) + F.lit(B) * dl / stats["avgdl"])
     score = F.lit(0.0)
     for i, t in enumerate(query_tokens):
-        n_t = stats[f"n_{i}"].cast("double")
-        idf = F.log(F.lit(1.0) + (stats["n_rows"].cast("double") - n_t + F.lit(0.5)) / (n_t + F.lit(0.5)))
-        tf = F.size(F.filter("tokens", _equals(t))).cast("double")
-        score = score + idf * tf * F.lit(K1 + 1) / (tf + norm)
+        count = F.size(F.filter("tokens", _equals(t))).cast("double")
+        score = score + token_score(count, F.size("tokens"), stats[f"n_{i}"], stats["n_rows"], stats["avgdl"])
     return F.round(score, SCORE_DECIMALS)
 
 
@@ -149,24 +153,34 @@ def age_bands() -> list[tuple[str, Column]]:
     return [("under_20", age < 20), ("20_to_30", (age >= 20) & (age <= 30)), ("over_30", age > 30)]
 
 
+SHARE_COUNTS = ("total", "n_m", "n_f", "n_under_20", "n_20_to_30", "n_over_30")
+
+
+def share_count_columns() -> list[Column]:
+    """Aggregates for ``SHARE_COUNTS``: rows, and rows per gender and age band."""
+    return [F.count(F.lit(1)).alias("total"),
+            F.count_if(F.col("user_gender") == "M").alias("n_m"),
+            F.count_if(F.col("user_gender") == "F").alias("n_f"),
+            *[F.count_if(F.coalesce(cond, F.lit(False))).alias(f"n_{name}") for name, cond in age_bands()]]
+
+
 def share_counts(found: DataFrame) -> DataFrame:
     """One row: total hits and hit counts per gender and age band (a global aggregate, never empty)."""
-    return found.agg(
-        F.count(F.lit(1)).alias("total"),
-        F.count_if(F.col("user_gender") == "M").alias("n_m"),
-        F.count_if(F.col("user_gender") == "F").alias("n_f"),
-        *[F.count_if(F.coalesce(cond, F.lit(False))).alias(f"n_{name}") for name, cond in age_bands()])
+    return found.agg(*share_count_columns())
+
+
+def share_columns() -> list[Column]:
+    """The total and the percentages of ``SHARE_COUNTS``."""
+    t = F.col("total")
+    return [t, N.percent("n_m", t).alias("share_m"), N.percent("n_f", t).alias("share_f"),
+            N.percent("n_under_20", t).alias("share_under_20"),
+            N.percent("n_20_to_30", t).alias("share_20_30"),
+            N.percent("n_over_30", t).alias("share_over_30")]
 
 
 def shares(counts: DataFrame) -> DataFrame:
     """Percentages of the counts row: ``share_m, share_f, share_under_20, share_20_30, share_over_30``."""
-    t = F.col("total")
-    return counts.select(
-        "total",
-        N.percent("n_m", t).alias("share_m"), N.percent("n_f", t).alias("share_f"),
-        N.percent("n_under_20", t).alias("share_under_20"),
-        N.percent("n_20_to_30", t).alias("share_20_30"),
-        N.percent("n_over_30", t).alias("share_over_30"))
+    return counts.select(*share_columns())
 
 
 def gender_share(found: DataFrame) -> DataFrame:
@@ -216,26 +230,26 @@ def facet(found_raw: DataFrame, field: str, n: int) -> DataFrame:
     return top.select(F.row_number().over(w).cast("int").alias("rank"), text.alias("value"), "hits")
 
 
-def keyword_hit_counts(rows_with_tokens: DataFrame, keywords: list[tuple[str, list[str]]]) -> DataFrame:
-    """Per keyword and day: hits, units and exact amount; keywords are a bounded literal list.
+def keyword_hit_counts(rows: DataFrame, keywords: Iterable[str], words: Iterable[str]) -> DataFrame:
+    """Per keyword and day: hits, units and exact amount.
 
-    Each row checks the keyword list in place (no join, no pairs of rows), then
-    one aggregation by (keyword, dt) combines map-side.
+    Rows are summed by day and product name first, so the keywords are matched
+    with each name once a day.
     """
-    usable = [(k, toks) for k, toks in keywords if toks]
-    if not usable:
-        return rows_with_tokens.sparkSession.createDataFrame(
-            [], "keyword string, dt string, hits bigint, units bigint, order_amount double")
-    kw = F.array(*[F.struct(F.lit(k).alias("keyword"),
-                            F.array(*[F.lit(t) for t in toks]).alias("need")) for k, toks in usable])
-    matched = rows_with_tokens.select(
-        "dt", "sku_num", "order_amount",
-        F.explode(F.filter(kw, lambda k: F.forall(k["need"], lambda t: F.array_contains("tokens", t))))
-        .alias("k"))
-    return matched.groupBy(F.col("k.keyword").alias("keyword"), "dt").agg(
-        F.count(F.lit(1)).alias("hits"),
-        F.coalesce(F.sum("sku_num"), F.lit(0)).cast("bigint").alias("units"),
-        N.money_sum("order_amount").alias("order_amount"))
+    words = list(words)
+    spark = rows.sparkSession
+    asked = spark.createDataFrame([(k,) for k in dict.fromkeys(keywords) if k is not None], "keyword string")
+    asked = asked.select("keyword", F.array_distinct(X.tokenize("keyword", words)).alias("need"))
+    names = with_tokens(rows.groupBy("dt", "sku_name").agg(
+        F.count(F.lit(1)).alias("hits"), F.sum("sku_num").alias("units"),
+        F.sum(N.decimal_value("order_amount")).alias("amount")), words)
+    # The keywords of one call, as an array.
+    listed = asked.where(F.size("need") > 0).agg(F.collect_list(F.struct("keyword", "need"))).scalar()
+    held = names.withColumn("asked", listed).select("*", F.explode(F.filter(
+        "asked", lambda k: F.forall(k["need"], lambda t: F.array_contains("tokens", t)))).alias("k"))
+    return held.groupBy("k.keyword", "dt").agg(
+        F.sum("hits").alias("hits"), F.coalesce(F.sum("units"), F.lit(0)).cast("bigint").alias("units"),
+        N.cents(F.coalesce(F.sum("amount").cast(N.MONEY_TYPE), F.lit(0).cast(N.MONEY_TYPE))).alias("order_amount"))
 
 
 def amount_by_category(rows: DataFrame) -> DataFrame:

@@ -469,6 +469,11 @@ FROM startups s JOIN firsts f USING (log_date, mid, log_offset)
 """
 
 
+def middle_offset(log_lines: DataFrame) -> int:
+    row = log_lines.agg(F.min("log_offset").alias("lo"), F.max("log_offset").alias("hi")).first()
+    return 0 if row.lo is None else (row.lo + row.hi) // 2
+
+
 def dau_incremental_append(spark: SparkSession, folder: str, cut: int | None = None) -> DataFrame:
     """Device-days of a new batch of logs (offsets from ``cut`` on) missing from the existing table.
 
@@ -476,9 +481,7 @@ def dau_incremental_append(spark: SparkSession, folder: str, cut: int | None = N
     ``cut`` is left out it is the midpoint of the logs' offset range.
     """
     log_lines = C.logs(spark, folder)
-    if cut is None:
-        row = log_lines.agg(F.min("log_offset").alias("lo"), F.max("log_offset").alias("hi")).first()
-        cut = 0 if row.lo is None else (row.lo + row.hi) // 2
+    cut = middle_offset(log_lines) if cut is None else cut
     rows = L.startups(log_lines)
     seen = A.device_days(rows.where(F.col("log_offset") < F.lit(cut))).select("log_date", "mid")
     batch = rows.where(F.col("log_offset") >= F.lit(cut))

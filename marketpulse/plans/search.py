@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 from marketpulse.functions import text as X
 from marketpulse.functions import timefmt as TF
 from marketpulse.operators import search as SR
+from marketpulse.operators import search_log as SL
 from marketpulse.plans import common as C
 from marketpulse.sources import sinks as SK
 from marketpulse.sources import tables as S
@@ -299,11 +300,7 @@ def sale_search_payload(spark: SparkSession, folder: str, day: str | None = None
 
 def keyword_hit_counts(spark: SparkSession, folder: str, keywords=DEFAULT_KEYWORDS) -> DataFrame:
     """Hits, units and amount of each keyword on every day, as one batch of searches."""
-    words = C.dictionary(spark, folder)
-    unique = list(dict.fromkeys(k for k in keywords if k is not None))
-    parsed = [(k, SR.keyword_tokens(spark, k, words)) for k in unique]
-    rows = SR.with_tokens(C.sales(spark, folder).select("dt", "sku_num", "order_amount", "sku_name"), words)
-    return SR.keyword_hit_counts(rows, parsed)
+    return SR.keyword_hit_counts(C.sales(spark, folder), keywords, C.dictionary(spark, folder))
 
 
 def keyword_hit_counts_sql(keywords=DEFAULT_KEYWORDS) -> str:
@@ -440,6 +437,29 @@ def rank_exported(spark: SparkSession, table: str, words: list[str], day: str, k
     return SR.ranked(scored).select("position", "score", "user_id", "sku_id", "sku_name")
 
 
+def _searches(spark: SparkSession, folder: str) -> DataFrame:
+    return SL.asked(S.read_search_log(spark, S.table_path(folder, "search_log")), C.dictionary(spark, folder))
+
+
+def search_requests_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Publish the sale table for search, then answer every logged search from it: total, shares and page.
+
+    Requests with an unusable page number or size go to ``out/rejected_requests``.
+    """
+    out = out or SK.job_folder(spark, "search-requests")
+    published = sale_export_backfill(spark, folder, f"{out}/sales")
+    requests = _searches(spark, folder)
+    (requests.where(~F.col("usable")).select("search_id", "dt", "keyword", "page_no", "page_size")
+     .write.mode("overwrite").parquet(f"{out}/rejected_requests"))
+    return SL.answers(requests.where("usable"), published)
+
+
+def sku_search_impressions(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day and SKU, the logged searches that rank it on their first page."""
+    rows = SR.export_rows(C.sales(spark, folder), C.dictionary(spark, folder))
+    return SL.impressions(_searches(spark, folder).where("usable"), rows)
+
+
 def searches_without_hits(spark: SparkSession, folder: str) -> DataFrame:
     """What users search in vain, per day and keyword, with the words that no product sold that day has."""
     searches = S.read_search_log(spark, S.table_path(folder, "search_log"))
@@ -459,3 +479,44 @@ FROM asked a JOIN known k USING (dt)
 WHERE len(a.tokens) > 0
   AND NOT EXISTS (SELECT 1 FROM names n WHERE n.dt = a.dt AND list_has_all(n.tokens, a.tokens))
 """
+
+
+# Every logged search over its own day's rows. Han and custom words as in TOKENS_CTE_SQL.
+_REQUEST_CTES_SQL = "WITH" + sales_ctes_sql().split("day_rows AS")[0] + """
+requests AS (
+  SELECT *, list_sort(list_distinct(""" + tokens_sql("keyword") + """)) AS q
+  FROM (SELECT DISTINCT search_id, dt, keyword, page_no, page_size FROM search_log WHERE page_no >= 1 AND page_size >= 1)
+),
+days AS (SELECT dt, count(*)::DOUBLE AS n_rows, avg(len(tokens))::DOUBLE AS avgdl FROM typed GROUP BY dt),
+queries AS (SELECT DISTINCT dt, q FROM requests WHERE len(q) > 0),
+terms AS (SELECT dt, t, count(*)::DOUBLE AS n_t FROM (SELECT dt, unnest(list_distinct(tokens)) AS t FROM typed) GROUP BY ALL),
+names AS (SELECT DISTINCT dt, tokens FROM typed),
+scores AS (
+  SELECT h.dt, h.q, h.tokens, round(sum(
+      ln(1 + (n_rows - n_t + 0.5) / (n_t + 0.5)) * len(list_filter(h.tokens, lambda x: x = h.t))::DOUBLE * 2.2
+      / (len(list_filter(h.tokens, lambda x: x = h.t))::DOUBLE + 1.2 * (0.25 + 0.75 * len(h.tokens) / avgdl))), 6) AS score
+  FROM (SELECT dt, q, tokens, unnest(q) AS t FROM queries JOIN names USING (dt) WHERE list_has_all(tokens, q)) h
+  JOIN terms USING (dt, t) JOIN days USING (dt) GROUP BY ALL
+),
+ranked AS (
+  SELECT q, s.*, row_number() OVER (PARTITION BY dt, q ORDER BY score DESC, user_id, sku_id) AS position
+  FROM scores JOIN typed s USING (dt, tokens)
+)"""
+
+SEARCH_REQUESTS_JOB_SQL = _REQUEST_CTES_SQL + """,
+c AS (SELECT dt, q, count(*) AS t, count_if(user_gender = 'M') AS m, count_if(user_gender = 'F') AS f,
+             count_if(user_age < 20) AS a, count_if(user_age BETWEEN 20 AND 30) AS b, count_if(user_age > 30) AS o
+      FROM ranked GROUP BY ALL),
+listed AS (SELECT search_id, list(sku_id ORDER BY position) AS sku_ids FROM requests JOIN ranked USING (dt, q)
+           WHERE position > (page_no - 1) * page_size AND position <= page_no * page_size GROUP BY ALL)
+SELECT search_id, dt, keyword, coalesce(t, 0) AS total, """ + ", ".join(
+    "coalesce(" + _SHARE.format(n=n) + f", 0.0) AS {a}" for n, a in [
+        ("m", "share_m"), ("f", "share_f"), ("a", "share_under_20"), ("b", "share_20_30"), ("o", "share_over_30")]) + """,
+       coalesce(sku_ids, []) AS sku_ids
+FROM requests LEFT JOIN c USING (dt, q) LEFT JOIN listed USING (search_id)
+"""
+
+SKU_SEARCH_IMPRESSIONS_SQL = _REQUEST_CTES_SQL + """
+SELECT dt, sku_id, count(DISTINCT search_id) AS searches
+FROM requests JOIN ranked USING (dt, q) WHERE position <= page_size GROUP BY ALL
+"""

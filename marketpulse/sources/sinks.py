@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marketpulse.session import shared_folder, work_dir
+from marketpulse.session import work_dir
 
 
 def job_folder(spark: SparkSession, name: str) -> str:
@@ -56,10 +56,10 @@ def read_partitioned(spark: SparkSession, path: str, schema: T.StructType, parti
     return spark.read.schema(schema).option("basePath", path).parquet(path)
 
 
-def read_if_present(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_if_present(spark: SparkSession, path: str, schema: T.StructType | str, **options) -> DataFrame:
     """A table written by a job, or an empty frame of ``schema`` before its first write."""
     try:
-        return spark.read.schema(schema).option("basePath", path).parquet(path)
+        return spark.read.schema(schema).options(basePath=path, **options).parquet(path)
     except Exception as exc:
         if "PATH_NOT_FOUND" not in str(exc):
             raise
@@ -69,30 +69,7 @@ def read_if_present(spark: SparkSession, path: str, schema: T.StructType) -> Dat
 def only_partitions(table: DataFrame, touched: DataFrame, column: str) -> DataFrame:
     """Rows of ``table`` in the partitions (values of ``column``) present in ``touched``.
 
-    Partitions are days or bucket numbers, few by nature; their values become
+    Partitions are days, few by nature; their values become
     a filter that the scan prunes by.
     """
     return table.where(F.col(column).isin([r[0] for r in touched.select(column).distinct().collect()]))
-
-
-def merge_into_buckets(updates: DataFrame, path: str, key: str, schema: T.StructType, buckets: int,
-                       merge) -> None:
-    """Upsert ``updates`` into a table stored as ``bucket=`` folders of ``hash(key) mod buckets``.
-
-    Only the buckets an update touches are read (their numbers become a
-    partition filter) and rewritten. ``merge(existing, updates)`` returns
-    the new rows of those buckets with ``schema``'s columns, ``bucket``
-    included. The result is checkpointed before the overwrite, so the write
-    never reads the files it replaces, and a lost task recomputes from the
-    checkpoint.
-    """
-    spark = updates.sparkSession
-    shared_folder(spark)
-    keyed = updates.withColumn("bucket", F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")).persist()
-    try:
-        existing = only_partitions(read_if_present(spark, path, schema), keyed, "bucket")
-        merged = merge(existing, keyed).select(*schema.fieldNames()).checkpoint(eager=True)
-    finally:
-        keyed.unpersist()
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("bucket").parquet(path))

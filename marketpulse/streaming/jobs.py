@@ -34,7 +34,8 @@ from marketpulse.operators import reports as R
 from marketpulse.plans.common import LOG_CTES_SQL
 from marketpulse.plans.orders import ORDER_CTES_SQL
 from marketpulse.plans.reports import daily_totals_sql, hourly_comparison_sql
-from marketpulse.session import shared_folder, work_dir
+from marketpulse.session import work_dir
+from marketpulse.sources import batches as B
 from marketpulse.sources import sinks as SK
 from marketpulse.sources import tables as S
 
@@ -242,9 +243,13 @@ def start_dau(logs_stream: DataFrame, out: str, delay: str = DAU_DELAY,
                    .dropDuplicatesWithinWatermark(["log_date", "mid"])
                    .select(*DAU_COLUMNS)
                    .observe("dau_output", F.count(F.lit(1)).alias("rows_written")))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        B.write_batch(batch, os.path.join(out, "dau"), batch_id, ("log_date",))
+
     return [
-        _sink(device_days, os.path.join(out, "dau"), os.path.join(out, "_checkpoints", "dau"),
-              partition_by=["log_date"], trigger=trigger),
+        (device_days.writeStream.option("checkpointLocation", os.path.join(out, "_checkpoints", "dau"))
+         .foreachBatch(write).trigger(**(trigger or AVAILABLE_NOW)).start()),
         start_rejects_and_late(parsed.where("is_startup OR is_rejected"), out, delay, trigger),
     ]
 
@@ -310,40 +315,63 @@ def repair_from_late_rows(spark: SparkSession, out: str) -> DataFrame:
     """
     late = SK.read_if_present(spark, os.path.join(out, "late_startups"), LATE_SCHEMA).drop("batch_id")
     table = A.device_day_table(late, list(L.STARTUP_FIELDS) + ["log_type"])
-    emitted = SK.only_partitions(read_stream_dau(spark, out), table, "log_date").select("log_date", "mid")
-    missing = table.join(emitted, ["log_date", "mid"], "left_anti")
-    _idempotent_batch_write(missing.select(*DAU_COLUMNS), os.path.join(out, "repair"), ["log_date"])
-    return missing
+    return _write_missing(spark, out, table)
 
 
-def repair_late_device_days(archive_logs: DataFrame, dau_table: DataFrame, repair_path: str) -> DataFrame:
-    """Device-days present in the log archive but missing from the stream's table.
+def repair_from_archive(spark: SparkSession, out: str, archive_logs: DataFrame) -> DataFrame:
+    """Restore every device-day of the log archive that the stream's table lacks.
 
-    They are the startups the watermark dropped. They go to their own table
-    (the stream's sink only lists files in its own commit log), replacing only
-    the days they fall on, so a re-run writes the same rows.
+    Like ``repair_from_late_rows``, but from all logs, for when the late rows are not at hand.
     """
-    rows = L.startups(archive_logs, fields=L.STARTUP_FIELDS + ("type",))
-    table = A.device_day_table(rows, L.STARTUP_FIELDS + ("type",)).withColumnRenamed("type", "log_type")
-    missing = table.join(dau_table.select("log_date", "mid"), ["log_date", "mid"], "left_anti")
-    _idempotent_batch_write(missing.select(*DAU_COLUMNS), repair_path, ["log_date"])
+    table = A.device_day_table(L.startups(archive_logs, fields=L.STARTUP_FIELDS + ("type",)), L.STARTUP_FIELDS + ("type",))
+    return _write_missing(spark, out, table.withColumnRenamed("type", "log_type"))
+
+
+def _write_missing(spark: SparkSession, out: str, table: DataFrame) -> DataFrame:
+    at = dau_state(spark, out)
+    emitted = SK.only_partitions(read_stream_dau(spark, out, at), table, "log_date").select("log_date", "mid")
+    missing = table.join(emitted, ["log_date", "mid"], "left_anti")
+    _idempotent_batch_write(missing.select(*DAU_COLUMNS), _repair_path(out, at), ["log_date"])
     return missing
 
 
-def read_stream_dau(spark: SparkSession, out: str) -> DataFrame:
-    """The DAU stream's own table, without the repair."""
-    return read_table(spark, os.path.join(out, "dau"), DAU_SCHEMA).select(*DAU_COLUMNS)
+def dau_state(spark: SparkSession, out: str) -> B.State:
+    return B.state(spark, os.path.join(out, "dau"))
+
+
+def _repair_path(out: str, at: B.State) -> str:
+    """A merged version holds the repairs before it; later ones go to a folder of their own."""
+    return os.path.join(out, "repair", f"version={at.version}")
+
 
+def dau_parts(spark: SparkSession, out: str, at: B.State) -> list[DataFrame]:
+    """The stored rows that make up the DAU table: merged version, newer batches, newer repairs."""
+    path = os.path.join(out, "dau")
+    return [B.merged_rows(spark, path, DAU_SCHEMA, at), B.new_rows(spark, path, DAU_SCHEMA, at),
+            SK.read_if_present(spark, _repair_path(out, at), DAU_SCHEMA)]
 
-def read_dau(spark: SparkSession, out: str) -> DataFrame:
-    """The stream's DAU table together with the repaired device-days that it doesn't have.
+
+def read_stream_dau(spark: SparkSession, out: str, at: B.State | None = None) -> DataFrame:
+    """The DAU stream's own table, without repairs that are not merged yet."""
+    merged, new, _ = dau_parts(spark, out, at or dau_state(spark, out))
+    return merged.unionByName(new).select(*DAU_COLUMNS)
+
+
+def read_repaired(spark: SparkSession, out: str, at: B.State | None = None) -> DataFrame:
+    """Device-days that only the repair has.
 
     The repair may have run ahead of the stream, which then wrote the same device-day.
     """
-    stream = read_stream_dau(spark, out)
-    repair = SK.read_if_present(spark, os.path.join(out, "repair"), DAU_SCHEMA).select(*DAU_COLUMNS)
-    written = SK.only_partitions(stream, repair, "log_date").select("log_date", "mid")
-    return stream.unionByName(repair.join(written, ["log_date", "mid"], "left_anti"))
+    at = at or dau_state(spark, out)
+    repair = dau_parts(spark, out, at)[2].select(*DAU_COLUMNS)
+    written = SK.only_partitions(read_stream_dau(spark, out, at), repair, "log_date").select("log_date", "mid")
+    return repair.join(written, ["log_date", "mid"], "left_anti")
+
+
+def read_dau(spark: SparkSession, out: str, at: B.State | None = None) -> DataFrame:
+    """The stream's DAU table together with the repaired device-days that it doesn't have."""
+    at = at or dau_state(spark, out)
+    return read_stream_dau(spark, out, at).unionByName(read_repaired(spark, out, at))
 
 
 def dau_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
@@ -531,12 +559,16 @@ def start_order_capture(entries_stream: DataFrame, out: str, topic_format: str =
     """
     images = order_inserts(entries_stream)
     messages = O.capture_messages(images)
-    ck = os.path.join(out, "_checkpoints", "capture")
+    return start_messages(messages, os.path.join(out, "messages"), os.path.join(out, "_checkpoints", "capture"),
+                          topic_format, topic_options, trigger)
+
+
+def start_messages(messages: DataFrame, path: str, checkpoint: str, topic_format: str, topic_options: dict | None,
+                   trigger: dict | None) -> StreamingQuery:
+    """Write messages to files under ``path``, or to a Kafka topic without their positions."""
     if topic_format == "kafka":
-        return _sink(messages.select(F.col("message").alias("value")), "", ck, fmt="kafka",
-                     trigger=trigger, options=topic_options)
-    return _sink(messages, os.path.join(out, "messages"), ck, fmt=topic_format, trigger=trigger,
-                 options=topic_options)
+        messages, path = messages.select(F.col("message").alias("value")), ""
+    return _sink(messages, path, checkpoint, fmt=topic_format, trigger=trigger, options=topic_options)
 
 
 def order_capture_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
@@ -642,8 +674,8 @@ def start_order_amount_by_hour(entries_stream: DataFrame, out: str, trigger: dic
     """Maintain order count and exact amount per creation day and hour in ``out/hourly``.
 
     A streaming aggregation keeps one exact decimal sum per (day, hour) in the
-    state store; each batch rewrites the small result table, so a late order
-    still lands in its creation hour and a replayed batch writes the same table.
+    state store; each batch publishes the small result table anew, so a late
+    order still lands in its creation hour and readers always find a whole table.
     """
     images = order_inserts(entries_stream)
     orders = O.dated(O.orders_from_images(images))
@@ -655,19 +687,24 @@ def start_order_amount_by_hour(entries_stream: DataFrame, out: str, trigger: dic
     def publish(batch: DataFrame, batch_id: int) -> None:
         result = batch.select("create_date", "create_hour", "orders",
                               N.cents(F.coalesce("amount", F.lit(0).cast(N.MONEY_TYPE))).alias("order_amount"))
-        result.write.mode("overwrite").parquet(path)
+        B.publish(result, path, B.state(batch.sparkSession, path))
 
     return (agg.writeStream.outputMode("complete")
             .option("checkpointLocation", os.path.join(out, "_checkpoints", "hourly"))
             .foreachBatch(publish).trigger(**(trigger or AVAILABLE_NOW)).start())
 
 
+def read_order_amount_by_hour(spark: SparkSession, out: str) -> DataFrame:
+    path = os.path.join(out, "hourly")
+    return B.merged_rows(spark, path, HOURLY_AMOUNT_SCHEMA, B.state(spark, path))
+
+
 def order_amount_by_hour_stream(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Run the hourly order stream over the landed change log; return its table."""
     out = out or work_dir(spark, "order-hourly")
     source = S.stream_change_entries(spark, stream_glob(S.table_path(folder, "change_entries")))
     await_all([start_order_amount_by_hour(source, out)])
-    return spark.read.schema(HOURLY_AMOUNT_SCHEMA).parquet(os.path.join(out, "hourly"))
+    return read_order_amount_by_hour(spark, out)
 
 
 ORDER_AMOUNT_BY_HOUR_STREAM_SQL = "WITH" + ORDER_CTES_SQL + """
@@ -729,73 +766,6 @@ FROM ({daily_totals_sql(day_sql)}) a JOIN ({daily_totals_sql(before)}) b USING (
 DASHBOARD_REFRESH_JOB_SQL = dashboard_sql()
 
 
-# --------------------------------------------------------------------------
-# Tables kept current by merging each micro-batch by key.
-
-STATE_BUCKETS = 64
-
-
-def start_order_state(entries_stream: DataFrame, out: str, buckets: int = STATE_BUCKETS,
-                      trigger: dict | None = None) -> StreamingQuery:
-    """Keep ``out/order_state`` current: each batch of changes is merged into it by order id.
-
-    The table is split into ``buckets`` folders by a hash of the id; a batch
-    rewrites only the folders of ids it changes. Each id remembers the
-    position of the last change applied to it, so a restart that replays a
-    batch, or an entry delivered twice, applies nothing twice.
-    """
-    path = os.path.join(out, "order_state")
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        SK.merge_into_buckets(O.order_ops(batch), path, "id", O.ORDER_STATE_SCHEMA, buckets, O.merge_order_state)
-
-    return (entries_stream.writeStream.option("checkpointLocation", os.path.join(out, "_checkpoints", "order_state"))
-            .foreachBatch(apply).trigger(**(trigger or AVAILABLE_NOW)).start())
-
-
-def read_order_state(spark: SparkSession, out: str) -> DataFrame:
-    """The current order table kept by ``start_order_state``."""
-    stored = SK.read_if_present(spark, os.path.join(out, "order_state"), O.ORDER_STATE_SCHEMA)
-    return O.current_order_table(O.state_table(stored))
-
-
-FIRST_SEEN_TABLE_SCHEMA = T.StructType([T.StructField("mid", T.StringType()),
-                                        T.StructField("first_time", T.TimestampType()),
-                                        T.StructField("bucket", T.IntegerType())])
-
-
-def start_device_first_seen(logs_stream: DataFrame, out: str, buckets: int = STATE_BUCKETS,
-                            trigger: dict | None = None) -> StreamingQuery:
-    """Upsert every batch's devices into ``out/devices``; a later batch can only lower a first startup time."""
-    path = os.path.join(out, "devices")
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        firsts = L.startups(batch).groupBy("mid").agg(F.min("arrival_time").alias("first_time"))
-        SK.merge_into_buckets(firsts, path, "mid", FIRST_SEEN_TABLE_SCHEMA, buckets, A.merge_first_seen)
-
-    return (logs_stream.writeStream.option("checkpointLocation", os.path.join(out, "_checkpoints", "devices"))
-            .foreachBatch(apply).trigger(**(trigger or AVAILABLE_NOW)).start())
-
-
-def read_device_first_seen(spark: SparkSession, out: str) -> DataFrame:
-    devices = SK.read_if_present(spark, os.path.join(out, "devices"), FIRST_SEEN_TABLE_SCHEMA)
-    return devices.select("mid", TF.utc_day("first_time").alias("first_date"),
-                          TF.epoch_millis("first_time").alias("first_ts"))
-
-
-def start_order_detail_capture(entries_stream: DataFrame, out: str, topic_format: str = "parquet",
-                               topic_options: dict | None = None, trigger: dict | None = None) -> StreamingQuery:
-    """Publish each inserted order line as a JSON message to ``out/detail_messages`` (or a Kafka topic)."""
-    images = inserted_images(entries_stream, CL.DETAIL_TABLE)
-    messages = O.detail_messages(O.detail_lines(images))
-    ck = os.path.join(out, "_checkpoints", "detail")
-    if topic_format == "kafka":
-        return _sink(messages.select(F.col("message").alias("value")), "", ck, fmt="kafka",
-                     trigger=trigger, options=topic_options)
-    return _sink(messages, os.path.join(out, "detail_messages"), ck, fmt=topic_format, trigger=trigger,
-                 options=topic_options)
-
-
 # --------------------------------------------------------------------------
 # Single streaming steps, run over the landed tables.
 
@@ -865,7 +835,7 @@ def stream_late_rows(spark: SparkSession, folder: str, out: str | None = None) -
     out = out or work_dir(spark, "dau-late")
     _dau_stream(spark, folder, out)
     repair_from_late_rows(spark, out)
-    return read_table(spark, os.path.join(out, "repair"), DAU_SCHEMA).select(*DAU_COLUMNS)
+    return read_repaired(spark, out)
 
 
 def stream_resume(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:

@@ -9,7 +9,7 @@ import os
 import pytest
 
 from marketpulse.plans import activity, journeys, orders, purchases, reports, search, steps
-from marketpulse.streaming import jobs
+from marketpulse.streaming import jobs, maintained
 from tests.oracle import assert_same
 
 CASES = [
@@ -56,6 +56,8 @@ CASES = [
     (journeys.daily_conversion_funnel, journeys.DAILY_CONVERSION_FUNNEL_SQL),
     (journeys.order_amount_by_channel, journeys.ORDER_AMOUNT_BY_CHANNEL_SQL),
     (search.searches_without_hits, search.SEARCHES_WITHOUT_HITS_SQL),
+    (search.search_requests_job, search.SEARCH_REQUESTS_JOB_SQL),
+    (search.sku_search_impressions, search.SKU_SEARCH_IMPRESSIONS_SQL),
     (purchases.sale_daycount_job, purchases.SALE_DAYCOUNT_JOB_SQL),
     (search.tokenize_names, search.TOKENIZE_NAMES_SQL),
     (search.keyword_match, search.KEYWORD_MATCH_SQL),
@@ -76,6 +78,10 @@ CASES = [
     (jobs.order_job, jobs.ORDER_JOB_SQL),
     (jobs.orders_from_change_log, jobs.ORDERS_FROM_CHANGE_LOG_SQL),
     (jobs.order_amount_by_hour_stream, jobs.ORDER_AMOUNT_BY_HOUR_STREAM_SQL),
+    (maintained.order_state_job, orders.ORDER_CURRENT_STATE_SQL),
+    (maintained.device_table_job, activity.DEVICE_FIRST_SEEN_SQL),
+    (maintained.device_day_append_job, activity.DAU_INCREMENTAL_APPEND_SQL),
+    (maintained.order_detail_job, orders.ORDER_DETAIL_CAPTURE_SQL),
     (jobs.topic_source, jobs.TOPIC_SOURCE_SQL),
     (steps.warehouse_scan, steps.WAREHOUSE_SCAN_SQL),
     (steps.raw_log_source, steps.RAW_LOG_SOURCE_SQL),

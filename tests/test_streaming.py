@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from marketpulse.operators import activity as A
 from marketpulse.operators import logs as L
-from marketpulse.streaming import jobs
+from marketpulse.streaming import jobs, maintained
 from marketpulse.sources import tables as S
 
 UTC = dt.timezone.utc
@@ -80,7 +80,7 @@ def test_stream_dedup_across_batches_and_restarts(spark):
     assert _keys(stream) == [("2024-01-01", "a"), ("2024-01-01", "b"), ("2024-01-01", "c"),
                              ("2024-01-02", "a"), ("2024-01-04", "z")]
     # The late startup is behind the watermark; the repair restores its device-day.
-    jobs.repair_late_device_days(S.read_log_lines(spark, src), stream, os.path.join(out, "repair"))
+    jobs.repair_from_archive(spark, out, S.read_log_lines(spark, src))
     full = jobs.read_dau(spark, out)
     assert _keys(full) == sorted(_keys(stream) + [("2024-01-01", "late")])
     batch = A.device_days(L.startups(S.read_log_lines(spark, src)))
@@ -89,8 +89,7 @@ def test_stream_dedup_across_batches_and_restarts(spark):
 
 def test_stream_single_run_equals_batch(spark):
     src, out = _run_dau_batches(spark, DEDUP_BATCHES, restart_each=False)
-    jobs.repair_late_device_days(S.read_log_lines(spark, src), jobs.read_stream_dau(spark, out),
-                                 os.path.join(out, "repair"))
+    jobs.repair_from_archive(spark, out, S.read_log_lines(spark, src))
     assert _keys(jobs.read_dau(spark, out)) == _keys(A.device_days(L.startups(S.read_log_lines(spark, src))))
 
 
@@ -191,7 +190,7 @@ def test_order_streams_resume_without_doubles(spark):
         [(1, "1", "1380******", 12.5, "09"), (3, "3", "1380******", 0.25, "09")]
     rejects = spark.read.parquet(os.path.join(out, "order_rejects")).collect()
     assert [(r.entry_seq, r.id) for r in rejects] == [(1, "2")]
-    hourly = spark.read.parquet(os.path.join(out, "hourly")).collect()
+    hourly = jobs.read_order_amount_by_hour(spark, out).collect()
     assert [tuple(r) for r in hourly] == [("2024-01-01", "09", 2, 12.75)]
 
 
@@ -270,43 +269,54 @@ def test_order_state_merges_batches_and_ignores_replays(spark):
     ]
     for i, entries in enumerate(batches):
         _land_entries(src, i, [(seq, op, imgs) for seq, op, imgs in entries])
-        jobs.await_all([jobs.start_order_state(S.stream_change_entries(spark, src, 1), out, buckets=4)])
-    got = {r.id: (r.order_status, r.last_entry_seq) for r in jobs.read_order_state(spark, out).collect()}
+        jobs.await_all([maintained.start_order_state(S.stream_change_entries(spark, src, 1), out)])
+        if i % 2:  # every other time the changes stay unmerged
+            maintained.merge_order_table(spark, out)
+    got = {r.id: (r.order_status, r.last_entry_seq) for r in maintained.read_order_state(spark, out).collect()}
     assert got == {"1": ("1002", 2), "2": ("again", 6), "3": ("1004", 5)}
     batch = O.current_order_table(O.current_state(S.read_change_entries(spark, src)))
-    assert _state_rows(jobs.read_order_state(spark, out)) == _state_rows(batch)
+    assert _state_rows(maintained.read_order_state(spark, out)) == _state_rows(batch)
 
 
-def test_order_state_stream_equals_batch_on_the_change_log(spark, odd):
-    from marketpulse.plans import orders
-    out = tempfile.mkdtemp(prefix="state-")
-    path = S.table_path(odd, "change_entries")
-    jobs.await_all([jobs.start_order_state(S.stream_change_entries(spark, jobs.stream_glob(path)), out)])
-    assert _state_rows(jobs.read_order_state(spark, out)) == _state_rows(orders.order_current_state(spark, odd))
-
-
-def test_device_first_seen_upsert_only_lowers(spark):
+def test_device_table_only_lowers_first_times(spark):
     src, out = tempfile.mkdtemp(prefix="src-"), tempfile.mkdtemp(prefix="dev-")
     _land_logs(src, 0, [(0, _t(2, 9), _startup("a")), (1, _t(2, 10), _startup("b"))])
-    jobs.await_all([jobs.start_device_first_seen(S.stream_log_lines(spark, src, 1), out, buckets=4)])
-    _land_logs(src, 1, [(2, _t(1, 8), _startup("a")), (3, _t(3, 8), _startup("b")), (4, _t(3, 9), _startup("c"))])
-    jobs.await_all([jobs.start_device_first_seen(S.stream_log_lines(spark, src, 1), out, buckets=4)])
-    got = sorted((r.mid, r.first_date) for r in jobs.read_device_first_seen(spark, out).collect())
-    assert got == [("a", "2024-01-01"), ("b", "2024-01-02"), ("c", "2024-01-03")]
-
-
-def test_order_detail_messages(spark, odd):
-    from marketpulse.plans import orders
-    out = tempfile.mkdtemp(prefix="detail-")
-    path = S.table_path(odd, "change_entries")
-    jobs.await_all([jobs.start_order_detail_capture(S.stream_change_entries(spark, jobs.stream_glob(path)), out)])
-    msgs = {(r.entry_seq, r.row_index): json.loads(r.message)
-            for r in spark.read.parquet(os.path.join(out, "detail_messages")).collect()}
-    lines = {(r.entry_seq, r.row_index): r for r in orders.order_detail_capture(spark, odd).collect()}
-    assert set(msgs) == set(lines)
-    for key, line in lines.items():
-        m = msgs[key]
-        assert (m.get("orderId"), m.get("skuId"), m.get("skuNum")) == (line.order_id, line.sku_id, line.sku_num)
+    jobs.await_all([maintained.start_device_table(S.stream_log_lines(spark, src, 1), out)])
+    maintained.merge_device_table(spark, out)
+    _land_logs(src, 1, [(2, _t(1, 8), _startup("a")), (3, _t(3, 8), _startup("b")), (4, _t(3, 9), _startup("c")),
+                        (1, _t(2, 10), _startup("b"))])
+    jobs.await_all([maintained.start_device_table(S.stream_log_lines(spark, src, 1), out)])
+    want = [("a", "2024-01-01", 2, 2), ("b", "2024-01-02", 2, 2), ("c", "2024-01-03", 1, 1)]
+    for _ in range(2):  # before and after the second merge
+        got = maintained.read_device_table(spark, out).collect()
+        assert sorted((r.mid, r.first_date, r.startups, r.active_days) for r in got) == want
+        maintained.merge_device_table(spark, out)
+
+
+def test_appended_device_days_are_seen_next_time(spark, odd, tmp_path):
+    table = str(tmp_path / "days")
+    maintained.device_day_append_job(spark, odd, table=table)
+    stored = spark.read.parquet(table)
+    assert stored.count() == stored.select("log_date", "mid").distinct().count() \
+        == A.device_days(L.startups(S.read_log_lines(spark, S.table_path(odd, "log_lines")))).count()
+    assert maintained.device_day_append_job(spark, odd, table=table).count() == 0
+
+
+def test_compaction_changes_no_device_day(spark):
+    src, out = _run_dau_batches(spark, DEDUP_BATCHES)
+    jobs.repair_from_late_rows(spark, out)
+    rows = sorted(map(tuple, jobs.read_dau(spark, out).collect()), key=str)
+    counts = {r.log_date: r for r in maintained.compact_device_days(spark, out).collect()}
+    assert {day: r.devices for day, r in counts.items()} == {"2024-01-01": 4, "2024-01-02": 1, "2024-01-04": 1}
+    assert counts["2024-01-01"].files_before >= 3 and all(r.files_after == 1 for r in counts.values())
+    assert sorted(map(tuple, jobs.read_dau(spark, out).collect()), key=str) == rows
+    again = maintained.compact_device_days(spark, out).collect()
+    assert {(r.devices, r.files_before, r.files_after) for r in again} == {(4, 1, 1), (1, 1, 1)}
+    # The stream goes on; a device-day in the merged version is not added again, repaired ones neither.
+    _land_logs(src, 99, [(99, _t(4, 2), _startup("z")), (100, _t(4, 3), _startup("new")), (101, _t(1, 13), _startup("late"))])
+    jobs.await_all(jobs.start_dau(S.stream_log_lines(spark, src, max_files_per_trigger=1), out))
+    jobs.repair_from_late_rows(spark, out)
+    assert _keys(jobs.read_dau(spark, out)) == sorted([(r[0], r[1]) for r in rows] + [("2024-01-04", "new")])
 
 
 def test_late_capture_repairs_like_the_archive(spark):
@@ -374,7 +384,7 @@ def test_late_startups_are_kept_when_their_query_lags_or_leads(spark):
     late = spark.read.parquet(os.path.join(out, "late_startups"))
     assert {r.mid for r in late.collect()} == {"old"}
     stream = jobs.read_stream_dau(spark, out)
-    stream.where("mid = 'old'").write.partitionBy("log_date").parquet(os.path.join(out, "repair"))
+    stream.where("mid = 'old'").write.partitionBy("log_date").parquet(os.path.join(out, "repair", "version=-1"))
     assert _keys(jobs.read_dau(spark, out)) == days
 
 
