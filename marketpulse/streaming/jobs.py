@@ -40,9 +40,6 @@ from marketpulse.sources import sinks as SK
 from marketpulse.sources import tables as S
 
 AVAILABLE_NOW = {"availableNow": True}
-# How far behind its first copy a record may be delivered again and still be
-# held in state. A second stands for a million positions of the stream.
-COPY_REACH = "10 seconds"
 DAU_DELAY = "26 hours"
 
 MESSAGE_SCHEMA = T.StructType([T.StructField("entry_seq", T.LongType()),
@@ -96,18 +93,14 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
     return spark.read.schema(schema).option("basePath", path).parquet(path)
 
 
-def without_copies(stream: DataFrame, position: str, reach: str = COPY_REACH) -> DataFrame:
-    """The rows of a stream that is read in order of ``position``, each position once.
+def without_copies(stream: DataFrame, position: str) -> DataFrame:
+    """The rows of a stream, each ``position`` once, in whatever order and batches they are read.
 
-    The watermark follows the position itself, a microsecond for each, and no
-    clock. A record with an old time therefore stays, however late it lands
-    and however the input is batched. What lands more than ``reach`` behind
-    can only be a copy, and is dropped without being looked up.
+    Every position stays in the state store. There is no watermark: files of
+    one write and partitions of a topic are not read in order of position, so
+    a record far behind the others may still be a first delivery.
     """
-    # Counted from the second day of 1970: the first watermark is the epoch.
-    place = F.timestamp_micros(F.col(position) + F.lit(86_400_000_000))
-    return (stream.withColumn("stream_place", place).withWatermark("stream_place", reach)
-            .dropDuplicatesWithinWatermark([position]).drop("stream_place"))
+    return stream.dropDuplicates([position])
 
 
 def _idempotent_batch_write(df: DataFrame, path: str, partition_by: list[str]) -> None:
@@ -141,8 +134,8 @@ def start_log_ingest(logs_stream: DataFrame, out: str, topic_format: str = "parq
     Every file output sits under a ``batch_id`` folder that the batch
     overwrites, so a batch replayed after a failure replaces its own files
     and nothing doubles. Set ``copies`` to False for logs that come from a
-    message topic: each of its records is read once, and the offsets of its
-    partitions don't run in one order.
+    message topic: each of its records is read once, so none has to be
+    remembered.
     """
     routed = route_documents(without_copies(logs_stream, "log_offset") if copies else logs_stream)
 
@@ -390,14 +383,16 @@ COUNT_SCHEMA = T.StructType([T.StructField("rows_read", T.LongType()), T.StructF
                              T.StructField("rejected", T.LongType()), T.StructField("batch_id", T.LongType())])
 
 
-def start_row_counts(logs_stream: DataFrame, out: str, trigger: dict | None = None) -> StreamingQuery:
+def start_row_counts(logs_stream: DataFrame, out: str, trigger: dict | None = None,
+                     copies: bool = True) -> StreamingQuery:
     """Count rows read, startups and rejects per micro-batch into ``out/counts`` (one folder per batch).
 
     Copies of an offset are removed across batches first, so sums over all
     batches do not depend on how the input was batched. The same counts are
-    also recorded in each batch's progress (``observedMetrics``).
+    also recorded in each batch's progress (``observedMetrics``). ``copies`` is
+    that of ``start_log_ingest``.
     """
-    flagged = _startup_stream_parts(without_copies(logs_stream, "log_offset"))
+    flagged = _startup_stream_parts(without_copies(logs_stream, "log_offset") if copies else logs_stream)
     path = os.path.join(out, "counts")
 
     def write_counts(batch: DataFrame, batch_id: int) -> None:

@@ -81,14 +81,19 @@ DEVICE_SCHEMA = T.StructType([T.StructField("mid", T.StringType()), T.StructFiel
                               T.StructField("first_time", T.TimestampType()), T.StructField("startups", T.LongType())])
 
 
-def start_device_table(logs_stream: DataFrame, out: str, trigger: dict | None = None) -> StreamingQuery:
-    """Add each batch's first startup time and startups per device and day to ``out/devices``."""
+def start_device_table(logs_stream: DataFrame, out: str, trigger: dict | None = None,
+                       copies: bool = True) -> StreamingQuery:
+    """Add each batch's first startup time and startups per device and day to ``out/devices``.
+
+    Set ``copies`` to False for logs from a message topic, as in ``start_log_ingest``.
+    """
     def write(batch: DataFrame, batch_id: int) -> None:
         days = batch.groupBy("mid", TF.utc_day("arrival_time").alias("log_date")).agg(
             F.min("arrival_time").alias("first_time"), F.count("*").alias("startups"))
         B.write_batch(days, os.path.join(out, "devices"), batch_id)
 
-    return (J.without_copies(L.startups(logs_stream), "log_offset").writeStream
+    startups = L.startups(logs_stream)
+    return ((J.without_copies(startups, "log_offset") if copies else startups).writeStream
             .option("checkpointLocation", os.path.join(out, "_checkpoints", "devices"))
             .foreachBatch(write).trigger(**(trigger or J.AVAILABLE_NOW)).start())
 

@@ -397,6 +397,28 @@ def test_no_order_is_lost_however_late_it_lands(spark):
     assert sorted(r.entry_seq for r in jobs.read_orders(spark, out).collect()) == [10, 30_000, 50_000]
 
 
+def test_no_record_is_lost_however_far_behind_its_position_is(spark):
+    """As in part files read by their time, or partitions of a topic (2^40 offsets apart)."""
+    src, out = tempfile.mkdtemp(prefix="src-"), tempfile.mkdtemp(prefix="out-")
+    offsets = [3 << 40, 50_000_000, (3 << 40) + 1, 7, 50_000_001, 7, 3 << 40]
+    for i, offset in enumerate(offsets):
+        _land_logs(src, i, [(offset, _t(1, 9), _startup("a"))])
+    jobs.await_all([jobs.start_log_ingest(S.stream_log_lines(spark, src, 1), out),
+                    jobs.start_row_counts(S.stream_log_lines(spark, src, 1), out),
+                    maintained.start_device_table(S.stream_log_lines(spark, src, 1), out)])
+    topics = jobs.read_table(spark, os.path.join(out, "topics"), jobs.ROUTED_SCHEMA).collect()
+    assert sorted(r.log_offset for r in topics) == sorted(set(offsets))
+    assert spark.read.parquet(os.path.join(out, "counts")).agg(F.sum("rows_read")).first()[0] == 5
+    assert [r.startups for r in maintained.read_device_table(spark, out).collect()] == [5]
+    src, out = tempfile.mkdtemp(prefix="ce-"), tempfile.mkdtemp(prefix="orders-")
+    order = {"id": "1", "create_time": "2024-01-01 09:59:00"}
+    for i, seq in enumerate([50_000_000, 50_000_001, 10, 50_000_000, 10]):
+        _land_entries(src, i, [(seq, "INSERT", [order])])
+    jobs.await_all([jobs.start_order_capture(S.stream_change_entries(spark, src, 1), out)])
+    messages = spark.read.parquet(os.path.join(out, "messages")).collect()
+    assert sorted(r.entry_seq for r in messages) == [10, 50_000_000, 50_000_001]
+
+
 def test_dashboard_equals_the_reports_over_raw_tables(spark, odd):
     from tests.oracle import assert_same
     out = tempfile.mkdtemp(prefix="board-")
