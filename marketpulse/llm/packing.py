@@ -4,20 +4,60 @@ A sequence (bin) never holds two documents of one source or of one cluster of
 duplicates. Bins are kept in order of the room they have left; from the first
 that fits, the search goes on to roomier ones until a bin has neither the
 document's source nor its cluster in its bitmaps.
+
+Near copies are found by MinHash: the smallest of all shingle hashes is the
+same in two texts as often as they share shingles. Only documents of one task
+can meet in a sequence, so clusters are formed there, from marks of fixed size.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_left, insort
 from collections import Counter
+from itertools import islice
 
+import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from marketpulse.llm.simhash import roots
 from marketpulse.llm.tables import read_table
 
 ROWS_A_TASK = 8_192
+SHINGLE_WORDS = 5
+# Texts that share 80 % of their shingles have a mark in common in 99.9 % of cases, at 30 % in 2 %.
+MARKS, MINIMA_A_MARK = 24, 6
+_random = np.random.default_rng(11)
+MIX = _random.integers(0, 1 << 32, (2, MARKS * MINIMA_A_MARK, 1), np.uint32) | np.uint32(1)
+JOIN = _random.integers(0, 1 << 64, (MARKS, MINIMA_A_MARK), np.uint64) | np.uint64(1)
+
+
+def copy_marks(text: str) -> np.ndarray:
+    """Signed 64-bit numbers of which near copies share at least one; case and white space don't matter."""
+    words = text.lower().encode("utf-8", "replace").split()
+    width = min(SHINGLE_WORDS, max(1, len(words)))
+    shingles = map(b" ".join, zip(*(islice(words, start, None) for start in range(width)))) if words else [b""]
+    hashes = np.fromiter(map(xxhash.xxh32_intdigest, shingles), np.uint32)
+    least = np.full(len(MIX[0]), 0xFFFFFFFF, np.uint32)
+    for start in range(0, len(hashes), 2_000):
+        mixed = hashes[start:start + 2_000] ^ MIX[0]
+        mixed *= MIX[1]
+        np.minimum(least, mixed.min(axis=1), out=least)
+    return (least.reshape(JOIN.shape) * JOIN).sum(axis=1, dtype=np.uint64).view(np.int64)
+
+
+def cluster_names(marks: list) -> list[str | None]:
+    """A name for each list of marks, the same for lists that are linked by marks they share; None without marks."""
+    sizes = np.array([0 if one is None else len(one) for one in marks], int)
+    if not sizes.any():
+        return [None] * len(marks)
+    known, number = np.unique(np.concatenate([one for one, size in zip(marks, sizes) if size]), return_inverse=True)
+    first = number[np.minimum(np.cumsum(sizes) - sizes, len(number) - 1)]
+    root = roots(len(known), np.repeat(first, sizes), number)
+    return [str(known[root[at]]) if size else None for at, size in zip(first, sizes)]
 
 
 def bits(values: list) -> list[int]:
@@ -54,19 +94,24 @@ def pack(documents: DataFrame, capacity: int, key: str = "doc_id", size: str = "
 
     Documents larger than ``capacity`` are cut into full pieces and a rest; pieces of a
     document lie in different sequences. Null sources and clusters conflict with none, a
-    null or negative size counts as 0. Documents are dealt by hash to tasks of about
+    null or negative size counts as 0. ``cluster`` may be an array of numbers: documents
+    that share one are of one cluster, and so are those linked by others. Documents are dealt by hash to tasks of about
     8,192, each of which fills sequences of its own, largest documents first.
     """
     if capacity < 1:
         raise ValueError("capacity must be positive")
+    marks = F.col(cluster)
+    if not isinstance(documents.schema[cluster].dataType, T.ArrayType):
+        marks = F.when(marks.isNotNull(), F.array(F.xxhash64(marks.cast("string"))))
     rows = documents.select(F.col(key).alias("key"), F.greatest(F.coalesce(F.col(size), F.lit(0)), F.lit(0)).cast("long")
                             .alias("size"), F.col(source).cast("string").alias("source"),
-                            F.col(cluster).cast("string").alias("cluster"))
+                            marks.alias("cluster"))
     tasks = max(1, -(-rows.count() // ROWS_A_TASK))
     # Dealt by all columns: one source, cluster or null key may hold many of the rows.
     dealt = rows.withColumn("task", F.pmod(F.xxhash64("key", "size", "cluster"), F.lit(tasks)))
 
     def fill(task: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        rows["cluster"] = pd.Series(cluster_names(rows["cluster"].tolist()), rows.index, object)
         rows = rows.sort_values(["size", "key", "source", "cluster"], ascending=[False, True, True, True], ignore_index=True)
         starts = [range(0, max(size, 1), capacity) for size in rows["size"]]
         items = rows.loc[rows.index.repeat([len(start) for start in starts])].reset_index(drop=True)
@@ -92,9 +137,13 @@ def pack(documents: DataFrame, capacity: int, key: str = "doc_id", size: str = "
 
 
 def pack_texts(documents: DataFrame, capacity: int = 16_384) -> DataFrame:
-    """Pack texts by their UTF-8 bytes and a separator; texts alike but for case are one cluster."""
+    """Pack texts by their UTF-8 bytes and a separator; near copies are one cluster, null texts of none."""
+    @F.pandas_udf("array<long>")
+    def marks(texts: pd.Series) -> pd.Series:
+        return pd.Series([None if text is None else copy_marks(text) for text in texts], dtype=object)
+
     return pack(documents.select("doc_id", "source", (F.octet_length("text") + 1).alias("size"),
-                                 F.when(F.col("text").isNotNull(), F.xxhash64(F.lower("text"))).alias("cluster")), capacity)
+                                 marks("text").alias("cluster")), capacity)
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
