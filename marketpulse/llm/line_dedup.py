@@ -1,6 +1,7 @@
 """Line deduplication: passages of three or more lines that stand elsewhere already are cut out.
 
-Every run of three consecutive lines (blank ones are skipped) is a window. A
+Every run of three consecutive lines (blank ones are skipped) is a window; a
+text of one or two lines is one as a whole, found in texts just like it. A
 window found more than once in the corpus stays where it stands first; the
 lines that its later occurrences cover are removed. Each removed line is thus
 still to be found at an earlier place.
@@ -26,13 +27,13 @@ def filled_lines(text: Column) -> Column:
 def repeated_spans(rows: DataFrame) -> DataFrame:
     """For rows of ``key, row, check, text``: the line spans of later occurrences, as ``row, check, spans``."""
     lines = rows.select("key", "row", "check", filled_lines(F.col("text")).alias("lines"))
-    count = F.greatest(F.size("lines") - (WINDOW - 1), F.lit(0))
-    # The same lines shifted by one and by two, side by side, are the windows.
+    count = F.greatest(F.size("lines") - (WINDOW - 1), F.least(F.size("lines"), F.lit(1)))
+    # The same lines shifted by one and by two, side by side, are the windows; a short text's lacks the last lines.
     window = F.arrays_zip(*(F.slice("lines", i + 1, count).alias(f"line{i}") for i in range(WINDOW)))
     found = lines.select("key", "row", "check", F.explode(window).alias("window"))
-    found = found.select(*(F.col(f"window.line{i}.hash").alias(f"line{i}") for i in range(WINDOW)),
+    found = found.select(*(F.coalesce(f"window.line{i}.hash", F.lit(0)).alias(f"line{i}") for i in range(WINDOW)),
                          F.struct("key", "row", "check", F.col("window.line0.at").alias("start")).alias("place"),
-                         F.col(f"window.line{WINDOW - 1}.at").alias("end"))
+                         F.coalesce(*(f"window.line{i}.at" for i in reversed(range(WINDOW)))).alias("end"))
     found = checkpointed(found)
     lines_of = [f"line{i}" for i in range(WINDOW)]
     # Repeated windows only: one row for each, so a window in every text costs no more than others.
@@ -47,8 +48,8 @@ def remove_repeated_lines(documents: DataFrame, key: str = "doc_id", text: str =
     """``documents`` with repeated passages cut from ``text``, and the number of lines cut in ``removed``.
 
     Texts are ordered by ``key`` (null first), then by a hash of the text. Rows alike in key and
-    text are one document: all keep the same lines. Texts of fewer than three lines that aren't
-    blank have no window and stay as they are, null and empty ones too. A column that is called
+    text are one document: all keep the same lines. Of texts with one or two lines that aren't
+    blank, whole copies are cut; null and blank texts stay as they are. A column that is called
     ``removed`` already is replaced.
     """
     spans = repeated_spans(documents.select(F.col(key).alias("key"), *row_name(key, text), F.col(text).alias("text")))
