@@ -1,8 +1,8 @@
-"""Secret scan: credential-like strings, judged by how many owners across the corpus have the same one.
+"""Secret scan: credential-like strings, judged by how many owners and repositories have the same one.
 
-A value that many owners hold is an example that was copied from a manual or a
-licence; one that a single owner holds looks like a live credential. Values
-travel as hashes only.
+A value that many owners or very many repositories hold is an example that was
+copied from a manual or a licence; one that a single owner holds in a few places
+looks like a live credential. Values travel as hashes only.
 """
 
 from __future__ import annotations
@@ -56,13 +56,13 @@ def scan(text: Column) -> Column:
 
 
 def find_secrets(documents: DataFrame, key: str = "doc_id", text: str = "text", repository: str = "doc_id",
-                 owner: str = "source", max_owners: int = 2) -> DataFrame:
+                 owner: str = "source", max_owners: int = 2, max_repositories: int = 20) -> DataFrame:
     """One row ``key, secrets`` for every document; ``secrets`` is in order of start and kind.
 
     Each secret has ``start, order, end, kind, repositories, owners, live``: how many
     repositories and owners hold the same value, and whether those are at most
-    ``max_owners``. Strings found without context (``token``) count only if live.
-    Null repositories and owners aren't counted; a null text has no secrets.
+    ``max_repositories`` and ``max_owners``. A repository without an owner counts as
+    an owner of its own; null repositories aren't counted. A null text has no secrets.
     """
     rows = checkpointed(documents.select(
         F.col(key).alias("key"), F.xxhash64(repository).alias("repository"), F.col(repository).isNull().alias("unfiled"),
@@ -70,15 +70,18 @@ def find_secrets(documents: DataFrame, key: str = "doc_id", text: str = "text",
     rows = rows.withColumn("row", F.monotonically_increasing_id())  # the same at each read of the written rows
     found = rows.where(F.size("found") > 0).select("row", "repository", "unfiled", "owner", F.explode("found").alias("one"))
     # Distinct pairs first: a value in many documents is one row for each task from there on.
-    owners = found.select("one.value", "owner").distinct().groupBy("value").agg(F.count("owner").alias("owners"))
+    unowned = F.when(F.col("owner").isNull() & ~F.col("unfiled"), F.col("repository"))
+    owners = found.select("one.value", "owner", unowned.alias("unowned")).distinct().groupBy("value").agg(
+        (F.count("owner") + F.count("unowned")).alias("owners"))
     repositories = found.where(~F.col("unfiled")).select("one.value", "repository").distinct().groupBy("value").agg(
         F.count("*").alias("repositories"))
-    known = owners.join(repositories, "value", "left").withColumn("live", F.col("owners") <= max_owners)
+    known = owners.join(repositories, "value", "left").fillna(0, ["repositories"]).withColumn(
+        "live", (F.col("owners") <= max_owners) & (F.col("repositories") <= max_repositories))
     kinds = F.array(*map(F.lit, KINDS))
-    judged = found.select("row", "one.*").join(known, "value").where((F.col("kind") < 3) | F.col("live"))
+    judged = found.select("row", "one.*").join(known, "value")
     gathered = judged.groupBy("row").agg(F.sort_array(F.collect_list(F.struct(
         "start", F.col("kind").alias("order"), "end", F.get(kinds, F.col("kind")).alias("kind"),
-        F.coalesce("repositories", F.lit(0)).alias("repositories"), "owners", "live"))).alias("secrets"))
+        "repositories", "owners", "live"))).alias("secrets"))
     return rows.select("row", "key").join(gathered, "row", "left").select(
         F.col("key").alias(key), F.coalesce("secrets", F.array().cast(gathered.schema["secrets"].dataType)).alias("secrets"))
 
