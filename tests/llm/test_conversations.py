@@ -46,7 +46,7 @@ def cheapest(turns):
             options = [then(4, "D", (), after[state])]
             if fault in (None, "truncated"):
                 extra = 3 if fault else 0
-                options += [then(extra, "K", (f"{role}:{text}",), after[role[0]])] if role[:1] in allowed else []
+                options += [then(extra, "K", (f"{role}:{text}",), after[role[0]])] if role and role[0] in allowed else []
                 options += [then(extra + 3, "R", (f"{new}:{text}",), after[new[0]]) for new in ("user", "assistant") if new[0] in allowed]
             ways[state] = min(options)
         after = insert(ways)
