@@ -93,8 +93,9 @@ def build_manifest(rows: DataFrame, key: str, group: str, leaf: Column) -> Manif
     are leaves of their own, in order of their digest. A table without rows has no root.
     All columns stay in ``leaves.row``, so that their names can't clash.
     """
-    leaves = checkpointed(numbered(rows.select(F.struct("*").alias("row"), F.col(key).alias("key"), F.col(group).alias("group"),
-                                               leaf.alias("leaf"))))
+    # Written before they are sorted: to find its ranges, a sort reads its input twice.
+    digests = checkpointed(rows.select(F.struct("*").alias("row"), F.col(key).alias("key"), F.col(group).alias("group"), leaf.alias("leaf")))
+    leaves = checkpointed(numbered(digests))
     subroots, of_rows = climb(leaves)
     branches = checkpointed(numbered(subroots.select(
         F.lit(0).alias("group"), F.col("group").alias("key"), F.col("digest").alias("leaf"), F.col("height").alias("below"))))

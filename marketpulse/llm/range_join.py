@@ -170,7 +170,8 @@ def near_vectors(vectors: DataFrame, key: str = "vec_id", vector: str = "embeddi
     component = connected_components(links.select(F.col("row").alias("a"), F.col("other").alias("b")))
     named = rows.drop("vector").join(totals, "row", "left").join(component.withColumnRenamed("node", "row"), "row", "left").select(
         "key", "row", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), F.coalesce("root", "row").alias("root"))
-    first = named.groupBy("root").agg(F.min(F.struct(F.col("key").isNull().alias("none"), "key", "row")).alias("first"))
+    # Written, so that Spark can split the join where one component has very many rows.
+    first = checkpointed(named.groupBy("root").agg(F.min(F.struct(F.col("key").isNull().alias("none"), "key", "row")).alias("first")))
     return named.join(first, "root").select("key", "n_links", F.col("first.key").alias("component"),
                                             (F.col("row") == F.col("first.row")).alias("kept"))
 
