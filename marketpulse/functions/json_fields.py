@@ -15,29 +15,36 @@ _INTEGRAL_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 
 
 def parse_body(body: Column | str) -> Column:
-    """VARIANT of a JSON text, or null when the whole text is not one JSON value.
+    """VARIANT of a JSON text with a hash of the text behind it, as an array of two; null when the text can't be parsed.
 
-    The parser ignores what follows a value. Inside an array, with the text's
-    length behind it, anything after the value breaks the array or moves the length.
+    The parser ignores what follows a value. Here anything after the text's first value
+    breaks the array or takes the hash's place, which ``is_json_object`` notices. The
+    parsed value is used as it is: a condition around it would parse every text twice.
     """
     body = F.col(body) if isinstance(body, str) else body
-    whole = F.try_parse_json(F.concat(F.lit("["), body, F.lit(","), F.length(body).cast("string"), F.lit("]")))
-    return F.when(F.try_variant_get(whole, "$[1]", "int") == F.length(body), F.try_variant_get(whole, "$[0]", "variant"))
+    return F.try_parse_json(F.concat(F.lit("["), body, F.lit(","), F.xxhash64(body).cast("string"), F.lit("]")))
 
 
 def is_json_object(body: Column | str, parsed: Column | str) -> Column:
-    """True when the text parsed and its first non-blank character opens an object.
+    """True when the whole text is one JSON value and its first non-blank character opens an object.
 
     The prefix test is cheaper than asking VARIANT for the whole document's
     schema, which would walk large unknown members.
     """
     body = F.col(body) if isinstance(body, str) else body
     parsed = F.col(parsed) if isinstance(parsed, str) else parsed
-    return F.coalesce(parsed.isNotNull() & F.regexp_like(body, F.lit(r"^\s*\{")), F.lit(False))
+    whole = F.try_variant_get(parsed, "$[1]", "bigint") == F.xxhash64(body)
+    return F.coalesce(whole & F.regexp_like(body, F.lit(r"^\s*\{")), F.lit(False))
+
+
+def members(parsed: Column | str) -> Column:
+    """All members of a parsed object, by name."""
+    parsed = F.col(parsed) if isinstance(parsed, str) else parsed
+    return F.try_variant_get(parsed, "$[0]", "map<string,variant>")
 
 
 def _path(key: str) -> str:
-    return f"$['{key}']"
+    return f"$[0]['{key}']"
 
 
 def member(parsed: Column | str, key: str) -> Column:

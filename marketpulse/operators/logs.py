@@ -23,7 +23,7 @@ EVENT_FIELDS = ("uid", "os", "appid", "area", "evid")
 
 
 def with_document(logs: DataFrame, body: str = "body") -> DataFrame:
-    """Add ``doc`` (VARIANT of the body, null when not JSON) and ``is_object``."""
+    """Add ``doc`` (the parsed body, for the functions of ``json_fields``) and ``is_object``."""
     parsed = logs.select("*", F.explode(F.array(J.parse_body(body))).alias("doc"))
     return parsed.withColumn("is_object", J.is_json_object(body, "doc"))
 
@@ -139,9 +139,7 @@ def stamp(doc: Column | str, arrival_time: Column | str) -> Column:
     Any client ``ts`` is replaced; every other member keeps its value and
     JSON type (VARIANT values serialize back unchanged).
     """
-    doc = F.col(doc) if isinstance(doc, str) else doc
-    members = F.try_variant_get(doc, "$", "map<string,variant>")
-    kept = F.map_filter(members, lambda k, _v: k != F.lit("ts"))
+    kept = F.map_filter(J.members(doc), lambda k, _v: k != F.lit("ts"))
     ts = F.create_map(F.lit("ts"), TF.epoch_millis(arrival_time).cast("variant"))
     return F.to_json(F.map_concat(kept, ts))
 

@@ -15,11 +15,11 @@ def test_positions_are_consecutive_over_many_rows(spark):
 
 
 def test_text_around_a_json_object_is_rejected(spark):
-    # Bodies made up for the test; the second to fifth are deliberately broken.
-    bodies = ['{"a":1}', '{"a":1} trailing', '{"a":1}{"b":2}', '{"a":1},{"b":2}', '{"a":1', ' {"a":1} ', '{"a":1,"a":2}']
+    # Bodies made up for the test; the second to fifth and the last two are deliberately broken.
+    bodies = ['{"a":1}', '{"a":1} trailing', '{"a":1}{"b":2}', '{"a":1},{"b":2}', '{"a":1', ' {"a":1} ', '{"a":1,"a":2}', "{},4", "{},5]"]
     rows = spark.createDataFrame([(i, body) for i, body in enumerate(bodies)], "id int, body string")
     got = rows.select("id", is_json_object("body", parse_body("body")).alias("good")).orderBy("id").collect()
-    assert [row.good for row in got] == [True, False, False, False, False, True, True]
+    assert [row.good for row in got] == [True, False, False, False, False, True, True, False, False]
 
 
 def test_an_emptied_day_loses_its_old_rows(spark, tmp_path):
