@@ -28,27 +28,29 @@ def camel_case_keys(m: Column | str) -> Column:
     return F.transform_keys(_col(m), lambda k, _v: snake_to_camel(k))
 
 
-def normalize_custom_words(words) -> list[str]:
-    """Custom dictionary words trimmed, lower-cased, deduplicated, longest first."""
-    seen = {w.strip().lower() for w in words if w is not None and w.strip()}
-    return sorted(seen, key=lambda w: (-len(w), w))
-
-
-def token_pattern(custom_words) -> str:
-    """Java regex whose successive matches are the search tokens.
+def token_pattern(words: Column) -> Column:
+    """Java regex whose successive matches are the search tokens, given an array of custom words.
 
     At each position the first alternative that matches wins: a custom word
     (longest first), else one Han character, else a maximal run of other
     letters and digits. Everything else only separates tokens.
     """
-    words = normalize_custom_words(custom_words)
-    alternatives = [r"\Q" + w.replace(r"\E", r"\E\\E\Q") + r"\E" for w in words]
-    alternatives += [r"\p{IsHan}", r"[\p{L}\p{N}&&[^\p{IsHan}]]+"]
-    return "|".join(alternatives)
+    def quoted(word: Column) -> Column:
+        return F.concat(F.lit(r"\Q"), F.replace(word, F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E"))
+
+    known = F.filter(F.transform(words, lambda word: F.lower(F.trim(word))), lambda word: F.length(word) > 0)
+    longest_first = F.reverse(F.array_sort(F.transform(known, lambda word: F.struct(F.length(word).alias("size"), word.alias("word")))))
+    rest = F.array(F.lit(r"\p{IsHan}"), F.lit(r"[\p{L}\p{N}&&[^\p{IsHan}]]+"))
+    return F.array_join(F.concat(F.transform(longest_first, lambda word: quoted(word["word"])), rest), "|")
 
 
-def tokenize(text: Column | str, custom_words) -> Column:
-    """Search tokens of a text, in order, repeats kept; null text gives no tokens."""
-    pattern = token_pattern(custom_words)
-    return F.coalesce(F.regexp_extract_all(F.lower(_col(text)), F.lit(pattern), 0),
+def tokenize(text: Column | str, custom_words: Column | list[str]) -> Column:
+    """Search tokens of a text, in order, repeats kept; null text gives no tokens.
+
+    ``custom_words`` are the few that matter: a list, or an array column with each text's own
+    (see ``operators.tokens``, which finds those in a dictionary of any size).
+    """
+    if not isinstance(custom_words, Column):
+        custom_words = F.array(*map(F.lit, custom_words)).cast("array<string>")
+    return F.coalesce(F.regexp_extract_all(F.lower(_col(text)), token_pattern(custom_words), F.lit(0)),
                       F.array().cast("array<string>"))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from marketpulse.functions import numbers as N
 from marketpulse.functions import text as X
 from marketpulse.operators import ordering as ORD
+from marketpulse.operators.tokens import with_tokens
 
 K1 = 1.2
 B = 0.75
@@ -50,25 +51,19 @@ def typed(rows: DataFrame) -> DataFrame:
     return rows.select(*[exprs.get(c, F.col(c)).alias(c) for c in SALE_COLUMNS])
 
 
-def with_tokens(rows: DataFrame, words: Iterable[str], text: str = "sku_name") -> DataFrame:
-    return rows.withColumn("tokens", X.tokenize(text, list(words)))
-
-
-def export_rows(rows: DataFrame, words: Iterable[str]) -> DataFrame:
+def export_rows(rows: DataFrame, words: DataFrame) -> DataFrame:
     """Typed, tokenized sale rows in the searchable table's column order."""
     return with_tokens(typed(rows), words)
 
 
-def keyword_tokens(spark, keyword: str, words: Iterable[str]) -> list[str]:
-    """Distinct tokens of a keyword, tokenized by Spark exactly like product names."""
+def keyword_tokens(words: DataFrame, keyword: str | None) -> list[str]:
+    """Distinct tokens of a keyword, found with the dictionary ``words`` exactly like those of product names."""
     if keyword is None:
         return []
-    row = spark.range(1).select(X.tokenize(F.lit(keyword), list(words)).alias("t")).first()
-    seen: list[str] = []
-    for t in row.t:
-        if t not in seen:
-            seen.append(t)
-    return seen
+    low = F.lower(F.lit(keyword))
+    own = [row.word for row in words.where(F.contains(low, "word")).collect()]
+    row = words.sparkSession.range(1).select(F.array_distinct(X.tokenize(F.lit(keyword), own)).alias("t")).first()
+    return row.t
 
 
 def matches(tokens: Column | str, query_tokens: list[str]) -> Column:
@@ -230,16 +225,15 @@ def facet(found_raw: DataFrame, field: str, n: int) -> DataFrame:
     return top.select(F.row_number().over(w).cast("int").alias("rank"), text.alias("value"), "hits")
 
 
-def keyword_hit_counts(rows: DataFrame, keywords: Iterable[str], words: Iterable[str]) -> DataFrame:
+def keyword_hit_counts(rows: DataFrame, keywords: Iterable[str], words: DataFrame) -> DataFrame:
     """Per keyword and day: hits, units and exact amount.
 
     Rows are summed by day and product name first, so the keywords are matched
     with each name once a day.
     """
-    words = list(words)
     spark = rows.sparkSession
     asked = spark.createDataFrame([(k,) for k in dict.fromkeys(keywords) if k is not None], "keyword string")
-    asked = asked.select("keyword", F.array_distinct(X.tokenize("keyword", words)).alias("need"))
+    asked = with_tokens(asked, words, "keyword").select("keyword", F.array_distinct("tokens").alias("need"))
     names = with_tokens(rows.groupBy("dt", "sku_name").agg(
         F.count(F.lit(1)).alias("hits"), F.sum("sku_num").alias("units"),
         F.sum(N.decimal_value("order_amount")).alias("amount")), words)
@@ -273,18 +267,17 @@ def top_skus_by_amount(rows: DataFrame, n: int = 10) -> DataFrame:
                          N.cents("amount").alias("order_amount"), "units")
 
 
-def searches_without_hits(searches: DataFrame, rows: DataFrame, words: Iterable[str]) -> DataFrame:
+def searches_without_hits(searches: DataFrame, rows: DataFrame, words: DataFrame) -> DataFrame:
     """Per day and keyword, searches that no product sold that day answers, and the words none of them has.
 
     Keywords and the day's distinct product names meet on their tokens; a name
     that has all of a keyword's tokens is a hit.
     """
-    words = list(words)
     asked = (searches.dropDuplicates(["search_id"]).groupBy("dt", F.trim(F.lower("keyword")).alias("keyword"))
-             .agg(F.count("*").alias("searches"))
-             .withColumn("tokens", F.array_distinct(X.tokenize("keyword", words))).where(F.size("tokens") > 0))
+             .agg(F.count("*").alias("searches")))
+    asked = with_tokens(asked, words, "keyword").withColumn("tokens", F.array_distinct("tokens")).where(F.size("tokens") > 0)
     names = rows.select("dt", "sku_name").distinct()
-    sold = names.select("dt", "sku_name", F.explode(F.array_distinct(X.tokenize("sku_name", words))).alias("token"))
+    sold = with_tokens(names, words).select("dt", "sku_name", F.explode(F.array_distinct("tokens")).alias("token"))
     needed = asked.select("dt", "keyword", F.size("tokens").alias("n"), F.posexplode("tokens").alias("place", "token"))
     found = (needed.join(sold, ["dt", "token"]).groupBy("dt", "keyword", "sku_name")
              .agg((F.count("*") == F.first("n")).alias("hit")).where("hit").select("dt", "keyword").distinct())

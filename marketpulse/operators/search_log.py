@@ -7,23 +7,21 @@ can stand on a requested page are looked up one by one.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketpulse.functions import text as X
 from marketpulse.operators import search as SR
+from marketpulse.operators.tokens import with_tokens
 
 LONGEST_RANK = (1 << 31) - 1
 
 
-def asked(searches: DataFrame, words: Iterable[str]) -> DataFrame:
+def asked(searches: DataFrame, words: DataFrame) -> DataFrame:
     """Each logged search once, with ``query`` (distinct keyword tokens) and ``usable`` (page and size are at least 1)."""
     usable = F.coalesce((F.col("page_no") >= 1) & (F.col("page_size") >= 1), F.lit(False))
-    return searches.dropDuplicates(["search_id"]).select(
+    return with_tokens(searches.dropDuplicates(["search_id"]), words, "keyword").select(
         "search_id", "dt", "keyword", "page_no", "page_size", usable.alias("usable"),
-        F.array_distinct(X.tokenize("keyword", list(words))).alias("query"))
+        F.array_distinct("tokens").alias("query"))
 
 
 def matches(queries: DataFrame, rows: DataFrame) -> DataFrame:

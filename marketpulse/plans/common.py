@@ -25,7 +25,7 @@ def catalog(spark: SparkSession, folder: str) -> DataFrame:
     return S.read_sku_catalog(spark, S.table_path(folder, "sku_catalog"))
 
 
-def dictionary(spark: SparkSession, folder: str) -> list[str]:
+def dictionary(spark: SparkSession, folder: str) -> DataFrame:
     return S.custom_words(S.read_search_words(spark, S.table_path(folder, "search_words")))
 
 

@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marketpulse.functions import text as X
 from marketpulse.functions import timefmt as TF
 from marketpulse.operators import search as SR
 from marketpulse.operators import search_log as SL
+from marketpulse.operators.tokens import with_tokens
 from marketpulse.plans import common as C
 from marketpulse.sources import sinks as SK
 from marketpulse.sources import tables as S
@@ -32,7 +32,7 @@ def _day(spark: SparkSession, folder: str, day: str | None) -> str:
     return day
 
 
-def _day_rows(spark: SparkSession, folder: str, day: str, words: list[str]) -> DataFrame:
+def _day_rows(spark: SparkSession, folder: str, day: str, words: DataFrame) -> DataFrame:
     """The day's rows, typed and tokenized (the day filter reaches the scan)."""
     rows = C.sales(spark, folder).where(F.col("dt") == F.lit(day))
     return SR.export_rows(rows, words)
@@ -41,7 +41,7 @@ def _day_rows(spark: SparkSession, folder: str, day: str, words: list[str]) -> D
 def _setup(spark, folder, day, keyword):
     words = C.dictionary(spark, folder)
     day = _day(spark, folder, day)
-    return words, day, SR.keyword_tokens(spark, keyword, words)
+    return words, day, SR.keyword_tokens(words, keyword)
 
 
 # DuckDB: the tokenizer. Han characters are wrapped in \x01 marks so that a
@@ -112,8 +112,7 @@ ranked AS (
 
 def tokenize_names(spark: SparkSession, folder: str) -> DataFrame:
     """Search tokens of every catalog product name."""
-    words = C.dictionary(spark, folder)
-    return C.catalog(spark, folder).select("sku_id", X.tokenize("sku_name", words).alias("tokens"))
+    return with_tokens(C.catalog(spark, folder).select("sku_id", "sku_name"), C.dictionary(spark, folder)).drop("sku_name")
 
 
 TOKENIZE_NAMES_SQL = "WITH" + TOKENS_CTE_SQL + """
@@ -178,7 +177,7 @@ def search_facet(spark: SparkSession, folder: str, day: str | None = None, keywo
     """The most frequent values of a field among the day's keyword hits."""
     words = C.dictionary(spark, folder)
     day = _day(spark, folder, day)
-    q = SR.keyword_tokens(spark, keyword, words)
+    q = SR.keyword_tokens(words, keyword)
     raw = C.sales(spark, folder).where(F.col("dt") == F.lit(day))
     found = SR.hits(SR.with_tokens(raw, words), q)
     return SR.facet(found, field, n)
@@ -418,7 +417,7 @@ def exported_day_rows(spark: SparkSession, table: str, day: str) -> DataFrame:
     return SK.read_partitioned(spark, table, export_schema(), "dt").where(F.col("dt") == F.lit(day))
 
 
-def search_exported(spark: SparkSession, table: str, words: list[str], day: str, keyword: str,
+def search_exported(spark: SparkSession, table: str, words: DataFrame, day: str, keyword: str,
                     page_no: int = 1, page_size: int = DEFAULT_PAGE_SIZE) -> DataFrame:
     """``sale_search`` served from the exported table (see ``export_day`` / ``sale_export_backfill``).
 
@@ -426,13 +425,13 @@ def search_exported(spark: SparkSession, table: str, words: list[str], day: str,
     tokens, so its cost follows the day's size, not the warehouse's.
     """
     SR.check_page(page_no, page_size)
-    q = SR.keyword_tokens(spark, keyword, words)
+    q = SR.keyword_tokens(words, keyword)
     return _search_response_rows(exported_day_rows(spark, table, day), q, page_no, page_size)
 
 
-def rank_exported(spark: SparkSession, table: str, words: list[str], day: str, keyword: str) -> DataFrame:
+def rank_exported(spark: SparkSession, table: str, words: DataFrame, day: str, keyword: str) -> DataFrame:
     """``search_rank`` served from the exported table."""
-    q = SR.keyword_tokens(spark, keyword, words)
+    q = SR.keyword_tokens(words, keyword)
     scored = SR.scored_hits(exported_day_rows(spark, table, day), q)
     return SR.ranked(scored).select("position", "score", "user_id", "sku_id", "sku_name")
 

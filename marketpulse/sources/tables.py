@@ -71,10 +71,6 @@ SEARCH_WORDS_SCHEMA = T.StructType([
     T.StructField("added_time", T.TimestampType()),
 ])
 
-# The custom dictionary is compiled into the tokenizer on the driver, like an
-# analyzer setting; it is hand maintained and must stay small.
-MAX_CUSTOM_WORDS = 50_000
-
 
 def table_path(folder: str, name: str) -> str:
     """Path of a table stored as ``<folder>/<name>.parquet``."""
@@ -139,14 +135,9 @@ def stream_change_entries(spark: SparkSession, path: str, max_files_per_trigger:
     return reader.parquet(path)
 
 
-def custom_words(words: DataFrame, limit: int = MAX_CUSTOM_WORDS) -> list[str]:
-    """Collect the custom dictionary after checking that it is small."""
-    distinct = (words.select(F.lower(F.trim("word")).alias("word"))
-                .where(F.length("word") > 0).distinct())
-    rows = distinct.limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"custom dictionary exceeds {limit} words")
-    return [r.word for r in rows]
+def custom_words(words: DataFrame) -> DataFrame:
+    """The custom dictionary's distinct words (column ``word``), trimmed and lower-cased."""
+    return words.select(F.lower(F.trim("word")).alias("word")).where(F.length("word") > 0).distinct()
 
 
 def logs_from_messages(messages: DataFrame, collector: str = "topic") -> DataFrame:

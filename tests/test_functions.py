@@ -145,10 +145,11 @@ def test_tokenizer(spark):
 
 def test_keyword_match_whole_tokens(spark):
     rows = spark.createDataFrame([("WIDGET red",), ("red bolt",), ("tired widgets",), ("Red Widget",)], "sku_name string")
-    with_tokens = SR.with_tokens(rows, [])
-    q = SR.keyword_tokens(spark, "red widget", [])
+    no_words = spark.createDataFrame([], "word string")
+    with_tokens = SR.with_tokens(rows, no_words)
+    q = SR.keyword_tokens(no_words, "red widget")
     assert sorted(r.sku_name for r in SR.hits(with_tokens, q).collect()) == ["Red Widget", "WIDGET red"]
-    assert SR.hits(with_tokens, SR.keyword_tokens(spark, "  ", [])).count() == 0
+    assert SR.hits(with_tokens, SR.keyword_tokens(no_words, "  ")).count() == 0
 
 
 def test_shares_with_no_hits_and_null_genders(spark):

@@ -6,6 +6,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from marketpulse.functions import text as X
+from marketpulse.operators.tokens import with_tokens
+from marketpulse.sources.tables import custom_words
 
 ALPHABET = list("abcXYZ019") + list("手机表平板耳") + list(" +-_/.!") + ["é", "Ω", "ß"]
 
@@ -53,3 +55,14 @@ def test_tokenizer_matches_scan(spark, rows, words):
     df = spark.createDataFrame([(t,) for t in rows], "s string")
     got = [r.t for r in df.select(X.tokenize("s", words).alias("t")).collect()]
     assert got == [scan(t, words) for t in rows]
+
+
+def test_dictionary_of_any_size(spark):
+    """A dictionary far beyond what one pattern could hold, with words of one to many characters."""
+    words = [f"{first}{i}{last}" for i in range(15_000) for first, last in (("", " x"), ("手机", ""), ("ab-", ".c"), ("Z", "板"))]
+    words += ["手", "b", " Play ", "play", "a\\Eb", None, " "]
+    texts = ["手机77 12 x手机 ab-14999.cd z3板Z3 板", "PLAY b手表 a\\eb", "", "  ", None, "手机77 12 x手机 ab-14999.cd z3板Z3 板"]
+    known = custom_words(spark.createDataFrame([(word,) for word in words], "word string"))
+    rows = spark.createDataFrame(list(enumerate(texts)), "n int, name string")
+    got = {row.n: row.tokens for row in with_tokens(rows, known, "name").collect()}
+    assert got == {n: scan(text or "", [word for word in words if word]) for n, text in enumerate(texts)}
