@@ -265,24 +265,3 @@ def top_skus_by_amount(rows: DataFrame, n: int = 10) -> DataFrame:
     ranked = per_sku.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
     return ranked.select("dt", F.col("rank").cast("int"), "sku_id", "sku_name",
                          N.cents("amount").alias("order_amount"), "units")
-
-
-def searches_without_hits(searches: DataFrame, rows: DataFrame, words: DataFrame) -> DataFrame:
-    """Per day and keyword, searches that no product sold that day answers, and the words none of them has.
-
-    Keywords and the day's distinct product names meet on their tokens; a name
-    that has all of a keyword's tokens is a hit.
-    """
-    asked = (searches.dropDuplicates(["search_id"]).groupBy("dt", F.trim(F.lower("keyword")).alias("keyword"))
-             .agg(F.count("*").alias("searches")))
-    asked = with_tokens(asked, words, "keyword").withColumn("tokens", F.array_distinct("tokens")).where(F.size("tokens") > 0)
-    names = rows.select("dt", "sku_name").distinct()
-    sold = with_tokens(names, words).select("dt", "sku_name", F.explode(F.array_distinct("tokens")).alias("token"))
-    needed = asked.select("dt", "keyword", F.size("tokens").alias("n"), F.posexplode("tokens").alias("place", "token"))
-    found = (needed.join(sold, ["dt", "token"]).groupBy("dt", "keyword", "sku_name")
-             .agg((F.count("*") == F.first("n")).alias("hit")).where("hit").select("dt", "keyword").distinct())
-    unknown = (needed.join(sold, ["dt", "token"], "left_anti").groupBy("dt", "keyword")
-               .agg(F.sort_array(F.collect_list(F.struct("place", "token"))).alias("unknown")))
-    in_vain = asked.join(names, "dt", "left_semi").join(found, ["dt", "keyword"], "left_anti")
-    return in_vain.join(unknown, ["dt", "keyword"], "left").select(
-        "dt", "keyword", "searches", F.coalesce("unknown.token", F.array().cast("array<string>")).alias("unknown_tokens"))

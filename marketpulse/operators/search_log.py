@@ -7,11 +7,12 @@ can stand on a requested page are looked up one by one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketpulse.operators import search as SR
 from marketpulse.operators.tokens import with_tokens
+from marketpulse.session import shared_folder
 
 LONGEST_RANK = (1 << 31) - 1
 
@@ -24,29 +25,48 @@ def asked(searches: DataFrame, words: DataFrame) -> DataFrame:
         F.array_distinct("tokens").alias("query"))
 
 
+def rarest_first(queries: DataFrame, spread: DataFrame) -> DataFrame:
+    """For distinct ``dt, query`` whose tokens all occur that day: ``token``, the rarest, and ``terms``, all with their ``n_t``.
+
+    ``spread`` counts the rows of each ``dt, token``. A search that is joined on its rarest
+    token meets few names, however common its other words are.
+    """
+    known = queries.select("dt", "query", F.posexplode("query").alias("place", "token")).join(spread, ["dt", "token"])
+    terms = known.groupBy("dt", "query").agg(
+        F.min_by("token", F.struct("n_t", "place")).alias("token"),
+        F.sort_array(F.collect_list(F.struct("place", "token", "n_t"))).alias("terms"))
+    return terms.where(F.size("terms") == F.size("query"))
+
+
+def has_all(tokens: str, query: str) -> Column:
+    return F.forall(query, lambda token: F.array_contains(tokens, token))
+
+
 def matches(queries: DataFrame, rows: DataFrame) -> DataFrame:
     """For distinct ``dt, query``: the day's token lists that have all its tokens, with score and row counts.
 
     ``rows`` are exported sale rows. ``before`` counts the hits with a higher score.
+    The result is written, as totals, shares and pages all start from it.
     """
-    lists = rows.groupBy("dt", "tokens").agg(*SR.share_count_columns())
+    shared_folder(rows.sparkSession)
+    lists = rows.groupBy("dt", "tokens").agg(*SR.share_count_columns()).checkpoint()
     days = lists.groupBy("dt").agg(F.sum("total").alias("n_rows"),
                                    (F.sum(F.size("tokens") * F.col("total")) / F.sum("total")).alias("avgdl"))
     held = lists.select("dt", "tokens", "total", F.explode(F.array_distinct("tokens")).alias("token"))
-    spread = held.groupBy("dt", "token").agg(F.sum("total").alias("n_t"))
-    needed = queries.select("dt", "query", F.posexplode("query").alias("place", "token")).join(spread, ["dt", "token"])
-    found = needed.join(held.drop("total"), ["dt", "token"]).join(days, "dt")
-    count = F.size(F.filter("tokens", lambda t: t == F.col("token"))).cast("double")
-    part = SR.token_score(count, F.size("tokens"), F.col("n_t"), F.col("n_rows"), F.col("avgdl"))
-    scored = found.groupBy("dt", "query", "tokens").agg(
-        F.sort_array(F.collect_list(F.struct("place", part.alias("part")))).alias("parts"))
-    score = F.aggregate("parts", F.lit(0.0), lambda total, p: total + p["part"])
-    hits = (scored.where(F.size("parts") == F.size("query"))
-            .select("dt", "query", "tokens", F.round(score, SR.SCORE_DECIMALS).alias("score")).join(lists, ["dt", "tokens"]))
+    terms = rarest_first(queries, held.groupBy("dt", "token").agg(F.sum("total").alias("n_t")))
+    found = terms.join(held.drop("total"), ["dt", "token"]).where(has_all("tokens", "query")).join(days, "dt")
+
+    def part(term: Column) -> Column:
+        count = F.size(F.filter("tokens", lambda t: t == term["token"])).cast("double")
+        return SR.token_score(count, F.size("tokens"), term["n_t"], F.col("n_rows"), F.col("avgdl"))
+
+    score = F.aggregate("terms", F.lit(0.0), lambda total, term: total + part(term))
+    hits = (found.select("dt", "query", "tokens", F.round(score, SR.SCORE_DECIMALS).alias("score"))
+            .join(lists, ["dt", "tokens"]))
     level = hits.groupBy("dt", "query", "score").agg(F.sum("total").alias("level"))
     higher = Window.partitionBy("dt", "query").orderBy(F.desc("score")).rowsBetween(Window.unboundedPreceding, -1)
     level = level.withColumn("before", F.coalesce(F.sum("level").over(higher), F.lit(0)))
-    return hits.join(level, ["dt", "query", "score"])
+    return hits.join(level, ["dt", "query", "score"]).checkpoint()
 
 
 def pages(wanted: DataFrame, found: DataFrame, rows: DataFrame) -> DataFrame:
@@ -96,3 +116,25 @@ def impressions(requests: DataFrame, rows: DataFrame) -> DataFrame:
     shown = listed.select("dt", "query", "page_size", F.explode(F.array_distinct("sku_ids")).alias("sku_id"))
     return (shown.join(searches, ["dt", "query", "page_size"]).groupBy("dt", "sku_id")
             .agg(F.sum("searches").alias("searches")))
+
+
+def searches_without_hits(searches: DataFrame, rows: DataFrame, words: DataFrame) -> DataFrame:
+    """Per day and keyword, searches that no product sold that day answers, and the words none of them has.
+
+    A keyword and the day's distinct product names meet on its rarest word; a name
+    that has all of a keyword's tokens is a hit.
+    """
+    counted = (searches.dropDuplicates(["search_id"]).groupBy("dt", F.trim(F.lower("keyword")).alias("keyword"))
+               .agg(F.count("*").alias("searches")))
+    wanted = with_tokens(counted, words, "keyword").select("dt", "keyword", "searches", F.array_distinct("tokens").alias("query")).where(
+        F.size("query") > 0)
+    names = with_tokens(rows.select("dt", "sku_name").distinct(), words)
+    sold = names.select("dt", "tokens", F.explode(F.array_distinct("tokens")).alias("token"))
+    spread = sold.groupBy("dt", "token").agg(F.count("*").alias("n_t"))
+    found = (rarest_first(wanted.select("dt", "query").distinct(), spread).join(sold, ["dt", "token"])
+             .where(has_all("tokens", "query")).select("dt", "query").distinct())
+    unknown = (wanted.select("dt", "keyword", F.posexplode("query").alias("place", "token")).join(spread, ["dt", "token"], "left_anti")
+               .groupBy("dt", "keyword").agg(F.sort_array(F.collect_list(F.struct("place", "token"))).alias("unknown")))
+    in_vain = wanted.join(names, "dt", "left_semi").join(found, ["dt", "query"], "left_anti")
+    return in_vain.join(unknown, ["dt", "keyword"], "left").select(
+        "dt", "keyword", "searches", F.coalesce("unknown.token", F.array().cast("array<string>")).alias("unknown_tokens"))

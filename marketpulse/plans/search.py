@@ -462,7 +462,7 @@ def sku_search_impressions(spark: SparkSession, folder: str) -> DataFrame:
 def searches_without_hits(spark: SparkSession, folder: str) -> DataFrame:
     """What users search in vain, per day and keyword, with the words that no product sold that day has."""
     searches = S.read_search_log(spark, S.table_path(folder, "search_log"))
-    return SR.searches_without_hits(searches, C.sales(spark, folder), C.dictionary(spark, folder))
+    return SL.searches_without_hits(searches, C.sales(spark, folder), C.dictionary(spark, folder))
 
 
 SEARCHES_WITHOUT_HITS_SQL = "WITH" + TOKENS_CTE_SQL + """,
