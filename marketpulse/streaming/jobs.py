@@ -18,7 +18,7 @@ from __future__ import annotations
 import os
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -38,6 +38,8 @@ from marketpulse.session import work_dir
 from marketpulse.sources import batches as B
 from marketpulse.sources import sinks as SK
 from marketpulse.sources import tables as S
+from marketpulse.streaming import positions as P
+from marketpulse.streaming import progress as PR
 
 AVAILABLE_NOW = {"availableNow": True}
 DAU_DELAY = "26 hours"
@@ -93,14 +95,15 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
     return spark.read.schema(schema).option("basePath", path).parquet(path)
 
 
-def without_copies(stream: DataFrame, position: str) -> DataFrame:
-    """The rows of a stream, each ``position`` once, in whatever order and batches they are read.
+def start_batches(stream: DataFrame, out: str, name: str, write, trigger: dict | None = None) -> StreamingQuery:
+    """Start a query that hands each batch to ``write``; its progress is kept under ``name``."""
+    return (stream.writeStream.option("checkpointLocation", os.path.join(out, "_checkpoints", name))
+            .foreachBatch(write).trigger(**(trigger or AVAILABLE_NOW)).start())
 
-    Every position stays in the state store. There is no watermark: files of
-    one write and partitions of a topic are not read in order of position, so
-    a record far behind the others may still be a first delivery.
-    """
-    return stream.dropDuplicates([position])
+
+def ranges_path(out: str, name: str) -> str:
+    """Where a query keeps the positions that it has read (see ``positions``)."""
+    return os.path.join(out, "_positions", name)
 
 
 def _idempotent_batch_write(df: DataFrame, path: str, partition_by: list[str]) -> None:
@@ -137,13 +140,12 @@ def start_log_ingest(logs_stream: DataFrame, out: str, topic_format: str = "parq
     message topic: each of its records is read once, so none has to be
     remembered.
     """
-    routed = route_documents(without_copies(logs_stream, "log_offset") if copies else logs_stream)
-
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_routed(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")), out, topic_format, topic_options)
+        routed = route_documents(batch)
+        write_routed(routed.withColumn("batch_id", F.lit(batch_id).cast("bigint")), out, topic_format, topic_options)
 
-    return (routed.writeStream.option("checkpointLocation", os.path.join(out, "_checkpoints", "ingest"))
-            .foreachBatch(write).trigger(**(trigger or AVAILABLE_NOW)).start())
+    run = P.once(write, ranges_path(out, "ingest"), "log_offset") if copies else write
+    return start_batches(logs_stream, out, "ingest", run, trigger)
 
 
 def route_documents(logs: DataFrame) -> DataFrame:
@@ -201,16 +203,19 @@ DAU_COLUMNS = ["log_date", "mid", *L.STARTUP_FIELDS, "log_type", "log_hour", "lo
 DAU_SCHEMA = T.StructType([T.StructField(c, T.LongType() if c == "ts" else T.StringType()) for c in DAU_COLUMNS])
 
 
-def _startup_stream_parts(logs_stream: DataFrame):
-    """Parsed documents of a log stream with per-batch counts recorded in the query progress."""
-    docs = L.with_document(logs_stream.select("log_offset", "arrival_time", "body"))
+def input_counts() -> list[Column]:
+    """Aggregates over ``flagged_logs``: rows read, startups and rejected rows."""
+    return [F.count(F.lit(1)).alias("rows_read"), F.count_if("is_startup").alias("startups"),
+            F.count_if("is_rejected").alias("rejected")]
+
+
+def flagged_logs(logs: DataFrame) -> DataFrame:
+    """Parsed documents of logs, with ``is_startup`` and ``is_rejected``."""
+    docs = L.with_document(logs.select("log_offset", "arrival_time", "body"))
     startup = F.col("is_object") & L.is_startup("doc")
     rejected = ~F.col("is_object") | (F.coalesce(J.member_text("doc", "type") == F.lit(L.STARTUP_TYPE), F.lit(False))
                                       & ~L.has_device("doc"))
-    flagged = docs.select("*", startup.alias("is_startup"), rejected.alias("is_rejected"))
-    return flagged.observe("dau_input", F.count(F.lit(1)).alias("rows_read"),
-                           F.count_if("is_startup").alias("startups"),
-                           F.count_if("is_rejected").alias("rejected"))
+    return docs.select("*", startup.alias("is_startup"), rejected.alias("is_rejected"))
 
 
 def start_dau(logs_stream: DataFrame, out: str, delay: str = DAU_DELAY,
@@ -225,7 +230,7 @@ def start_dau(logs_stream: DataFrame, out: str, delay: str = DAU_DELAY,
     device-days.
     """
     check_delay(delay)
-    flagged = _startup_stream_parts(logs_stream)
+    flagged = flagged_logs(logs_stream).observe("dau_input", *input_counts())
     parsed = flagged.select(
         "log_offset", "arrival_time", "is_startup", "is_rejected", "body", J.member_text("doc", "mid").alias("mid"),
         *[J.member_text("doc", f).alias(f) for f in L.STARTUP_FIELDS], J.member_text("doc", "type").alias("log_type"))
@@ -252,7 +257,7 @@ LATE_SCHEMA = T.StructType(
      T.StructField("mid", T.StringType())]
     + [T.StructField(f, T.StringType()) for f in L.STARTUP_FIELDS]
     + [T.StructField("log_type", T.StringType()), T.StructField("batch_id", T.LongType())])
-MARK_SCHEMA = T.StructType([T.StructField("max_time", T.TimestampType()), T.StructField("batch_id", T.LongType())])
+MARK_SCHEMA = T.StructType([T.StructField("max_time", T.TimestampType())])
 
 
 def _delay_micros(delay: str) -> int:
@@ -270,8 +275,8 @@ def start_rejects_and_late(parsed: DataFrame, out: str, delay: str = DAU_DELAY,
     together with it here too, so every dropped startup is kept, and some that
     were not dropped. Of each device-day a batch keeps the earliest one.
 
-    Each batch records its latest arrival under ``out/_watermarks`` in a
-    folder of its own, so a replayed batch rewrites the same files.
+    Each batch carries the latest arrival so far on under ``out/_watermarks``, from
+    the batch before it, so its work doesn't grow with the number of batches.
     """
     late_path, marks_path = os.path.join(out, "late_startups"), os.path.join(out, "_watermarks")
     columns = [c for c in LATE_SCHEMA.fieldNames() if c != "batch_id"]
@@ -282,10 +287,11 @@ def start_rejects_and_late(parsed: DataFrame, out: str, delay: str = DAU_DELAY,
             _idempotent_batch_write(tagged.where("is_rejected").select("log_offset", "body", "batch_id"),
                                     os.path.join(out, "rejects"), ["batch_id"])
             startups = tagged.where("is_startup")
-            _idempotent_batch_write(startups.groupBy("batch_id").agg(F.max("arrival_time").alias("max_time")),
-                                    marks_path, ["batch_id"])
-            marks = SK.read_if_present(batch.sparkSession, marks_path, MARK_SCHEMA)
-            latest = marks.where(F.col("batch_id") <= batch_id).agg(F.unix_micros(F.max("max_time"))).first()[0]
+            before = SK.read_if_present(batch.sparkSession, f"{marks_path}/slot={(batch_id - 1) % P.SLOTS}", MARK_SCHEMA)
+            mark = before.unionByName(startups.select(F.col("arrival_time").alias("max_time"))).agg(F.max("max_time").alias("max_time"))
+            own_path = f"{marks_path}/slot={batch_id % P.SLOTS}"
+            mark.coalesce(1).write.mode("overwrite").parquet(own_path)
+            latest = batch.sparkSession.read.schema(MARK_SCHEMA).parquet(own_path).select(F.unix_micros("max_time")).first()[0]
             if latest is None:
                 return
             late = startups.where(F.unix_micros("arrival_time") < latest - _delay_micros(delay))
@@ -388,33 +394,33 @@ def start_row_counts(logs_stream: DataFrame, out: str, trigger: dict | None = No
     """Count rows read, startups and rejects per micro-batch into ``out/counts`` (one folder per batch).
 
     Copies of an offset are removed across batches first, so sums over all
-    batches do not depend on how the input was batched. The same counts are
-    also recorded in each batch's progress (``observedMetrics``). ``copies`` is
+    batches do not depend on how the input was batched. ``copies`` is
     that of ``start_log_ingest``.
     """
-    flagged = _startup_stream_parts(without_copies(logs_stream, "log_offset") if copies else logs_stream)
     path = os.path.join(out, "counts")
 
     def write_counts(batch: DataFrame, batch_id: int) -> None:
-        counts = batch.agg(F.count(F.lit(1)).alias("rows_read"),
-                           F.count_if("is_startup").alias("startups"),
-                           F.count_if("is_rejected").alias("rejected"))
+        counts = flagged_logs(batch).agg(*input_counts())
         _idempotent_batch_write(counts.withColumn("batch_id", F.lit(batch_id).cast("bigint")), path, ["batch_id"])
 
-    return (flagged.select("is_startup", "is_rejected").writeStream
-            .option("checkpointLocation", os.path.join(out, "_checkpoints", "counts"))
-            .foreachBatch(write_counts).trigger(**(trigger or AVAILABLE_NOW)).start())
+    run = P.once(write_counts, ranges_path(out, "counts"), "log_offset") if copies else write_counts
+    return start_batches(logs_stream, out, "counts", run, trigger)
 
 
 def stream_row_counts(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Rows read, startups and rejected rows of the DAU stream, summed over all micro-batches."""
+    """Rows read, startups and rejected rows of the DAU stream, summed over all micro-batches.
+
+    The counts of each batch, with the device-day rows that it wrote, are stored
+    beside it (``progress.read_batch_counts`` of ``out/batches``).
+    """
     out = out or work_dir(spark, "row-counts")
-    source = S.stream_log_lines(spark, stream_glob(S.table_path(folder, "log_lines")))
-    await_all([start_row_counts(source, out)])
-    counts = spark.read.schema(COUNT_SCHEMA).option("basePath", os.path.join(out, "counts")) \
-        .parquet(os.path.join(out, "counts"))
-    totals = counts.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c)
-                          for c in ("rows_read", "startups", "rejected")])
+    path = stream_glob(S.table_path(folder, "log_lines"))
+    queries = start_dau(S.stream_log_lines(spark, path), out)
+    counts = PR.BatchCounts(queries[0], os.path.join(out, "batches"))
+    await_all([*queries, start_row_counts(S.stream_log_lines(spark, path), out)])
+    counts.finish()
+    totals = SK.read_if_present(spark, os.path.join(out, "counts"), COUNT_SCHEMA).agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in ("rows_read", "startups", "rejected")])
     rows = F.array(*[F.struct(F.lit(c).alias("measure"), F.col(c).alias("value"))
                      for c in ("rows_read", "startups", "rejected")])
     return totals.select(F.inline(rows))
@@ -528,19 +534,18 @@ def approx_hourly_active_devices(spark: SparkSession, folder: str, out: str | No
 # --------------------------------------------------------------------------
 # Orders.
 
-def order_inserts(entries_stream: DataFrame) -> DataFrame:
-    """Images of inserted orders, ``entry_seq, row_index, commit_time, image``, each entry once.
+def inserts_into(table: str):
+    """A function that selects the entries that inserted rows into ``table``, with their position, time and rows."""
+    def keep(entries: DataFrame) -> DataFrame:
+        return entries.where((F.col("entry_type") == CL.ROW_DATA) & (F.col("table_name") == table)
+                             & (F.col("operation") == "INSERT")).select("entry_seq", "commit_time", "rows")
 
-    Filtered first, so that only order inserts are held in state.
-    """
-    return inserted_images(entries_stream, CL.ORDER_TABLE)
+    return keep
 
 
-def inserted_images(entries_stream: DataFrame, table: str) -> DataFrame:
-    kept = entries_stream.where((F.col("entry_type") == CL.ROW_DATA) & (F.col("table_name") == table)
-                                & (F.col("operation") == "INSERT"))
-    unique = without_copies(kept.select("entry_seq", "commit_time", "rows"), "entry_seq")
-    return unique.select("entry_seq", "commit_time", F.posexplode("rows").alias("row_index", "row")).select(
+def inserted_images(inserts: DataFrame) -> DataFrame:
+    """Images of inserted rows: ``entry_seq, row_index, commit_time, image``."""
+    return inserts.select("entry_seq", "commit_time", F.posexplode("rows").alias("row_index", "row")).select(
         "entry_seq", F.col("row_index").cast("int"), "commit_time", CL.image_map(F.col("row.after")).alias("image"))
 
 
@@ -548,22 +553,27 @@ def start_order_capture(entries_stream: DataFrame, out: str, topic_format: str =
                         topic_options: dict | None = None, trigger: dict | None = None) -> StreamingQuery:
     """Publish one new-order message per inserted order row to ``out/messages`` (or a Kafka topic).
 
-    Entries are filtered before deduplication, so only order inserts are kept
-    in state. The checkpoint records the last committed input, so a restart
-    resumes after it.
+    The checkpoint records the last committed input, so a restart resumes after it.
     """
-    images = order_inserts(entries_stream)
-    messages = O.capture_messages(images)
-    return start_messages(messages, os.path.join(out, "messages"), os.path.join(out, "_checkpoints", "capture"),
-                          topic_format, topic_options, trigger)
+    return start_messages(entries_stream, CL.ORDER_TABLE, O.capture_messages, out, "messages", topic_format, topic_options, trigger)
 
 
-def start_messages(messages: DataFrame, path: str, checkpoint: str, topic_format: str, topic_options: dict | None,
-                   trigger: dict | None) -> StreamingQuery:
-    """Write messages to files under ``path``, or to a Kafka topic without their positions."""
-    if topic_format == "kafka":
-        messages, path = messages.select(F.col("message").alias("value")), ""
-    return _sink(messages, path, checkpoint, fmt=topic_format, trigger=trigger, options=topic_options)
+def start_messages(entries_stream: DataFrame, table: str, messages_of, out: str, name: str, topic_format: str,
+                   topic_options: dict | None, trigger: dict | None) -> StreamingQuery:
+    """Write the messages that ``messages_of`` makes of rows inserted into ``table`` to ``out/name``, a folder for each
+    batch, or to a Kafka topic without their positions. A repeated batch replaces its folder; a topic gets it again."""
+    def write(inserts: DataFrame, batch_id: int) -> None:
+        messages = messages_of(inserted_images(inserts))
+        if topic_format == "kafka":
+            messages.select(F.col("message").alias("value")).write.format("kafka").options(**(topic_options or {})).save()
+        else:
+            _idempotent_batch_write(messages.withColumn("batch_id", F.lit(batch_id).cast("bigint")), os.path.join(out, name), ["batch_id"])
+
+    return start_batches(entries_stream, out, name, P.once(write, ranges_path(out, name), "entry_seq", inserts_into(table)), trigger)
+
+
+def read_messages(spark: SparkSession, out: str, name: str = "messages") -> DataFrame:
+    return SK.read_if_present(spark, os.path.join(out, name), MESSAGE_SCHEMA).select(*MESSAGE_SCHEMA.fieldNames())
 
 
 def order_capture_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
@@ -571,7 +581,7 @@ def order_capture_job(spark: SparkSession, folder: str, out: str | None = None)
     out = out or work_dir(spark, "order-capture")
     source = S.stream_change_entries(spark, stream_glob(S.table_path(folder, "change_entries")))
     await_all([start_order_capture(source, out)])
-    return spark.read.schema(MESSAGE_SCHEMA).parquet(os.path.join(out, "messages"))
+    return read_messages(spark, out)
 
 
 ORDER_TABLE_COLUMNS = ["entry_seq", "row_index", "id", "user_id", "consignee", "consignee_tel", "total_amount",
@@ -581,13 +591,14 @@ ORDER_TABLE_COLUMNS = ["entry_seq", "row_index", "id", "user_id", "consignee", "
 
 def start_order_table(messages_stream: DataFrame, out: str, trigger: dict | None = None) -> StreamingQuery:
     """Maintain ``out/orders`` (by create_date) from new-order messages; unusable times go to ``out/order_rejects``."""
-    return _write_orders(O.orders_from_messages(messages_stream), out, trigger)
+    write = P.once(_write_orders(O.orders_from_messages, out), ranges_path(out, "orders"), "entry_seq", key=("entry_seq", "row_index"))
+    return start_batches(messages_stream, out, "orders", write, trigger)
 
 
-def _write_orders(flat: DataFrame, out: str, trigger: dict | None) -> StreamingQuery:
-    """Write both outputs of an order stream from one read of each batch, in folders that the batch owns."""
+def _write_orders(orders_of, out: str):
+    """A function that writes both outputs of an order stream from one read of each batch, in folders that the batch owns."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).persist()
+        rows = orders_of(batch).withColumn("batch_id", F.lit(batch_id).cast("bigint")).persist()
         try:
             good = O.typed_orders(O.dated(rows)).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
             _idempotent_batch_write(by_day(good, "create_date", "entry_seq"), os.path.join(out, "orders"),
@@ -598,8 +609,7 @@ def _write_orders(flat: DataFrame, out: str, trigger: dict | None) -> StreamingQ
         finally:
             rows.unpersist()
 
-    return (flat.writeStream.option("checkpointLocation", os.path.join(out, "_checkpoints", "orders"))
-            .foreachBatch(write).trigger(**(trigger or AVAILABLE_NOW)).start())
+    return write
 
 
 ORDER_TABLE_SCHEMA = T.StructType(
@@ -642,7 +652,8 @@ CHANGE_LOG_ORDER_COLUMNS = ["entry_seq", "row_index", "id", "user_id", "consigne
 
 def start_orders_from_change_log(entries_stream: DataFrame, out: str, trigger: dict | None = None) -> StreamingQuery:
     """One stream from the change log straight to ``out/orders``; unusable times to ``out/order_rejects``."""
-    return _write_orders(O.orders_from_images(order_inserts(entries_stream)), out, trigger)
+    write = _write_orders(lambda inserts: O.orders_from_images(inserted_images(inserts)), out)
+    return start_batches(entries_stream, out, "orders", P.once(write, ranges_path(out, "orders"), "entry_seq", inserts_into(CL.ORDER_TABLE)), trigger)
 
 
 def orders_from_change_log(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
@@ -662,36 +673,42 @@ FROM orders
 HOURLY_AMOUNT_SCHEMA = T.StructType([T.StructField("create_date", T.StringType()),
                                      T.StructField("create_hour", T.StringType()),
                                      T.StructField("orders", T.LongType()),
-                                     T.StructField("order_amount", T.DoubleType())])
+                                     T.StructField("amount", T.DecimalType(38, 8))])
 
 
 def start_order_amount_by_hour(entries_stream: DataFrame, out: str, trigger: dict | None = None) -> StreamingQuery:
-    """Maintain order count and exact amount per creation day and hour in ``out/hourly``.
+    """Add each batch's order count and exact amount per creation day and hour to ``out/hourly``.
 
-    A streaming aggregation keeps one exact decimal sum per (day, hour) in the
-    state store; each batch publishes the small result table anew, so a late
-    order still lands in its creation hour and readers always find a whole table.
+    A batch adds a few rows of its own, so a late order still counts in its creation hour;
+    ``read_order_amount_by_hour`` adds them up, and ``merge_order_amounts`` replaces them by their sums.
     """
-    images = order_inserts(entries_stream)
-    orders = O.dated(O.orders_from_images(images))
-    agg = orders.groupBy("create_date", "create_hour").agg(
-        F.count(F.lit(1)).alias("orders"),
-        F.sum(N.decimal_value("total_amount_text")).alias("amount"))
-    path = os.path.join(out, "hourly")
+    def write(inserts: DataFrame, batch_id: int) -> None:
+        orders = O.dated(O.orders_from_images(inserted_images(inserts)))
+        sums = orders.groupBy("create_date", "create_hour").agg(
+            F.count(F.lit(1)).alias("orders"), F.sum(N.decimal_value("total_amount_text")).cast(N.MONEY_TYPE).alias("amount"))
+        B.write_batch(sums, os.path.join(out, "hourly"), batch_id)
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        result = batch.select("create_date", "create_hour", "orders",
-                              N.cents(F.coalesce("amount", F.lit(0).cast(N.MONEY_TYPE))).alias("order_amount"))
-        B.publish(result, path, B.state(batch.sparkSession, path))
+    return start_batches(entries_stream, out, "hourly", P.once(write, ranges_path(out, "hourly"), "entry_seq", inserts_into(CL.ORDER_TABLE)), trigger)
 
-    return (agg.writeStream.outputMode("complete")
-            .option("checkpointLocation", os.path.join(out, "_checkpoints", "hourly"))
-            .foreachBatch(publish).trigger(**(trigger or AVAILABLE_NOW)).start())
+
+def _hourly_sums(spark: SparkSession, path: str, at: B.State) -> DataFrame:
+    rows = B.merged_rows(spark, path, HOURLY_AMOUNT_SCHEMA, at).unionByName(B.new_rows(spark, path, HOURLY_AMOUNT_SCHEMA, at))
+    return rows.groupBy("create_date", "create_hour").agg(
+        F.sum("orders").alias("orders"), F.sum("amount").cast(N.MONEY_TYPE).alias("amount"))
+
+
+def merge_order_amounts(spark: SparkSession, out: str) -> None:
+    """Merge the hourly sums of all complete batches into one version of the table."""
+    path = os.path.join(out, "hourly")
+    at = B.state(spark, path)
+    if at.done > at.merged:
+        B.publish(_hourly_sums(spark, path, at), path, at)
 
 
 def read_order_amount_by_hour(spark: SparkSession, out: str) -> DataFrame:
     path = os.path.join(out, "hourly")
-    return B.merged_rows(spark, path, HOURLY_AMOUNT_SCHEMA, B.state(spark, path))
+    return _hourly_sums(spark, path, B.state(spark, path)).select(
+        "create_date", "create_hour", "orders", N.cents(F.coalesce("amount", F.lit(0).cast(N.MONEY_TYPE))).alias("order_amount"))
 
 
 def order_amount_by_hour_stream(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
@@ -699,6 +716,7 @@ def order_amount_by_hour_stream(spark: SparkSession, folder: str, out: str | Non
     out = out or work_dir(spark, "order-hourly")
     source = S.stream_change_entries(spark, stream_glob(S.table_path(folder, "change_entries")))
     await_all([start_order_amount_by_hour(source, out)])
+    merge_order_amounts(spark, out)
     return read_order_amount_by_hour(spark, out)
 
 

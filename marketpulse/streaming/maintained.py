@@ -26,6 +26,7 @@ from marketpulse.session import work_dir
 from marketpulse.sources import batches as B
 from marketpulse.sources import tables as S
 from marketpulse.streaming import jobs as J
+from marketpulse.streaming import positions as P
 
 
 # Current orders.
@@ -88,14 +89,13 @@ def start_device_table(logs_stream: DataFrame, out: str, trigger: dict | None =
     Set ``copies`` to False for logs from a message topic, as in ``start_log_ingest``.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        days = batch.groupBy("mid", TF.utc_day("arrival_time").alias("log_date")).agg(
+        days = L.startups(batch).groupBy("mid", TF.utc_day("arrival_time").alias("log_date")).agg(
             F.min("arrival_time").alias("first_time"), F.count("*").alias("startups"))
         B.write_batch(days, os.path.join(out, "devices"), batch_id)
 
-    startups = L.startups(logs_stream)
-    return ((J.without_copies(startups, "log_offset") if copies else startups).writeStream
-            .option("checkpointLocation", os.path.join(out, "_checkpoints", "devices"))
-            .foreachBatch(write).trigger(**(trigger or J.AVAILABLE_NOW)).start())
+    run = P.once(write, J.ranges_path(out, "devices"), "log_offset", lambda logs: logs.select("log_offset", "arrival_time", "body").where(
+        L.may_contain("body", L.STARTUP_TYPE))) if copies else write
+    return J.start_batches(logs_stream, out, "devices", run, trigger)
 
 
 def _device_rows(spark: SparkSession, path: str, at: B.State) -> DataFrame:
@@ -183,9 +183,8 @@ def compact_device_days(spark: SparkSession, out: str) -> DataFrame:
 def start_order_detail_capture(entries_stream: DataFrame, out: str, topic_format: str = "parquet",
                                topic_options: dict | None = None, trigger: dict | None = None) -> StreamingQuery:
     """Publish each inserted order line as a JSON message to ``out/detail_messages`` (or a Kafka topic)."""
-    messages = O.detail_messages(O.detail_lines(J.inserted_images(entries_stream, CL.DETAIL_TABLE)))
-    return J.start_messages(messages, os.path.join(out, "detail_messages"), os.path.join(out, "_checkpoints", "detail"),
-                            topic_format, topic_options, trigger)
+    return J.start_messages(entries_stream, CL.DETAIL_TABLE, lambda images: O.detail_messages(O.detail_lines(images)), out,
+                            "detail_messages", topic_format, topic_options, trigger)
 
 
 def order_detail_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
@@ -193,4 +192,4 @@ def order_detail_job(spark: SparkSession, folder: str, out: str | None = None) -
     out = out or work_dir(spark, "order-details")
     source = S.stream_change_entries(spark, J.stream_glob(S.table_path(folder, "change_entries")))
     J.await_all([start_order_detail_capture(source, out)])
-    return O.details_from_messages(spark.read.schema(J.MESSAGE_SCHEMA).parquet(os.path.join(out, "detail_messages")))
+    return O.details_from_messages(J.read_messages(spark, out, "detail_messages"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from marketpulse.operators import activity as A
 from marketpulse.operators import logs as L
-from marketpulse.streaming import jobs, maintained
+from marketpulse.streaming import jobs, maintained, positions, progress
 from marketpulse.sources import tables as S
 
 UTC = dt.timezone.utc
@@ -424,3 +424,41 @@ def test_dashboard_equals_the_reports_over_raw_tables(spark, odd):
     out = tempfile.mkdtemp(prefix="board-")
     for day in ("2024-06-03", "2024-06-28"):  # the second refresh finds nothing new and answers from the same tables
         assert_same(jobs.dashboard_refresh_job(spark, odd, day, out), odd, jobs.dashboard_sql(f"'{day}'"))
+
+
+def test_state_stays_small_over_many_batches(spark):
+    """What a stream remembers, and the files that a batch reads of it, don't grow with the number of batches."""
+    src, out = tempfile.mkdtemp(prefix="src-"), tempfile.mkdtemp(prefix="out-")
+    offsets = [[at, at + 1, max(at - 9, 0)] for at in range(0, 48, 2)]  # each file repeats an earlier record
+    for i, batch in enumerate(offsets):
+        _land_logs(src, i, [(offset, _t(1, 9), _startup("a")) for offset in batch])
+    query = jobs.start_log_ingest(S.stream_log_lines(spark, src, 1), out)
+    jobs.await_all([query])
+    assert not any(progress.stateOperators for progress in query.recentProgress)
+    ranges = positions.read_ranges(spark, jobs.ranges_path(out, "ingest"), len(offsets) - 1)
+    assert [(row["first"], row["last"]) for row in ranges.collect()] == [(0, 47)]
+    files = [name for _, _, names in os.walk(jobs.ranges_path(out, "ingest")) for name in names if name.endswith(".parquet")]
+    assert len(files) <= positions.SLOTS
+    topics = jobs.read_table(spark, os.path.join(out, "topics"), jobs.ROUTED_SCHEMA)
+    assert sorted(row.log_offset for row in topics.collect()) == list(range(48))
+
+
+def test_a_repeated_batch_changes_nothing(spark, tmp_path):
+    written = {}
+    run = positions.once(lambda rows, batch_id: written.update({batch_id: sorted(row.at for row in rows.collect())}), str(tmp_path), "at")
+    for batch_id, ats in enumerate([[1, 2, 2], [3, 1], [(1 << 20) - 1, 1 << 20, 9], [2, 9, 10]]):
+        for _ in range(2):
+            run(spark.createDataFrame([(at,) for at in ats], "at long"), batch_id)
+    assert written == {0: [1, 2], 1: [3], 2: [9, (1 << 20) - 1, 1 << 20], 3: [10]}
+
+
+def test_counts_of_each_batch_are_stored(spark):
+    src, out = tempfile.mkdtemp(prefix="src-"), tempfile.mkdtemp(prefix="out-")
+    for i, rows in enumerate([[_startup("a"), _startup("a"), "{bad"], [_startup("a"), _startup("b")], ["[]"]]):
+        _land_logs(src, i, [(10 * i + n, _t(1, 9), body) for n, body in enumerate(rows)])
+    queries = jobs.start_dau(S.stream_log_lines(spark, src, 1), out)
+    counts = progress.BatchCounts(queries[0], os.path.join(out, "batches"))
+    jobs.await_all(queries)
+    counts.finish()
+    stored = progress.read_batch_counts(spark, os.path.join(out, "batches")).orderBy("batch_id").collect()
+    assert [tuple(row) for row in stored] == [(0, 3, 2, 1, 1), (1, 2, 2, 0, 1), (2, 1, 0, 1, 0)]
