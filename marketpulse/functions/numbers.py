@@ -43,6 +43,15 @@ def cents(total: Column | str) -> Column:
     return F.round(_col(total), 2).cast("double")
 
 
+def times(money: Column, number: Column) -> Column:
+    """An exact decimal times a whole number with all its decimal places; null if the product is too large.
+
+    Decimals of full width lose places in a product, so narrower ones are used where they fit.
+    """
+    narrow = F.try_multiply(money.try_cast("decimal(24,8)"), number.try_cast("decimal(13,0)"))
+    return F.coalesce(narrow, F.try_multiply(money, number).try_cast(MONEY_TYPE))
+
+
 def money_sum(text: Column | str) -> Column:
     """Exact sum of decimal texts (others ignored), rounded to cents; 0 when empty."""
     return cents(F.coalesce(F.sum(decimal_value(text)), F.lit(0).cast(MONEY_TYPE)))

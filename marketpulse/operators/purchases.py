@@ -48,7 +48,7 @@ def daily_purchases(lines: DataFrame, users: DataFrame, catalog: DataFrame) -> D
     sold = lines.where("usable").groupBy(TF.db_time_day("create_time").alias("dt"), "user_id", "sku_id").agg(
         F.coalesce(F.sum(number), F.lit(0)).cast("bigint").alias("sku_num"),
         F.count_distinct("order_id").alias("order_count"),
-        N.cents(F.coalesce(F.sum(N.decimal_value("order_price") * number), F.lit(0))).alias("order_amount"))
+        N.cents(F.coalesce(F.try_sum(N.times(N.decimal_value("order_price"), number)), F.lit(0))).alias("order_amount"))
     buyers = users.select(F.col("id").alias("user_id"), F.col("gender").alias("user_gender"), "birthday")
     levels = [c for i in (1, 2, 3) for c in (F.col(f"category{i}_id").cast("string").alias(f"sku_category{i}_id"),
                                              F.col(f"category{i}_name").alias(f"sku_category{i}_name"))]

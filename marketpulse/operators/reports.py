@@ -38,8 +38,12 @@ def device_totals(startups: DataFrame, day: str) -> DataFrame:
 def daily_totals(startups: DataFrame, orders: DataFrame, day: str,
                  labels: dict[str, str] | None = None) -> DataFrame:
     """Three ordered rows ``position, id, name, value``: dau, newmid, orderAmount."""
+    return total_rows(device_totals(startups, day), orders, day, labels)
+
+
+def total_rows(devices: DataFrame, orders: DataFrame, day: str, labels: dict[str, str] | None = None) -> DataFrame:
+    """``daily_totals`` from the one row ``dau, newmid`` of the day."""
     labels = {**DEFAULT_LABELS, **(labels or {})}
-    devices = device_totals(startups, day)
     amount = orders.where(F.col("create_date") == F.lit(day)).agg(
         N.money_sum("total_amount_text").alias("orderAmount")).scalar()
     both = devices.withColumn("orderAmount", amount)

@@ -30,10 +30,8 @@ from marketpulse.operators import activity as A
 from marketpulse.operators import changelog as CL
 from marketpulse.operators import logs as L
 from marketpulse.operators import orders as O
-from marketpulse.operators import reports as R
 from marketpulse.plans.common import LOG_CTES_SQL
 from marketpulse.plans.orders import ORDER_CTES_SQL
-from marketpulse.plans.reports import daily_totals_sql, hourly_comparison_sql
 from marketpulse.session import work_dir
 from marketpulse.sources import batches as B
 from marketpulse.sources import sinks as SK
@@ -127,11 +125,13 @@ def by_day(batch: DataFrame, day: str, position: str) -> DataFrame:
 def start_log_ingest(logs_stream: DataFrame, out: str, topic_format: str = "parquet",
                      topic_options: dict | None = None, trigger: dict | None = None,
                      copies: bool = True) -> StreamingQuery:
-    """Start the ingest query. Each micro-batch is parsed once and written to three places:
+    """Start the ingest query. Each micro-batch is parsed once and written to four places:
     
     * ``out/archive``: stamped JSON lines, one folder per UTC arrival day;
     * ``out/topics``: ``log_offset, log_date, stamped`` per topic (startup,
       event), or one Kafka message per row with ``topic_format="kafka"``;
+    * ``out/parsed``: startups and events with typed fields, by kind and day, which
+      reports read (``read_parsed``);
     * ``out/rejects``: bodies that are not JSON objects, with their offsets.
 
     Every file output sits under a ``batch_id`` folder that the batch
@@ -149,11 +149,17 @@ def start_log_ingest(logs_stream: DataFrame, out: str, topic_format: str = "parq
 
 
 def route_documents(logs: DataFrame) -> DataFrame:
-    """Parsed logs as the ingest writes them: offset, object flag, body, day, topic and stamped text."""
+    """Parsed logs as the ingest writes them: offset, object flag, body, day, topic, stamped text and typed fields.
+
+    ``kind`` is startup or event for logs that reports count, else null.
+    """
     docs = L.with_document(logs.select("log_offset", "arrival_time", "body"))
+    fields = [F.when(L.has_device("doc"), J.member_text("doc", "mid")).alias("mid"),
+              *[J.member_text("doc", name).alias(name) for name in (*L.STARTUP_FIELDS, "evid")]]
     return docs.select(
-        "log_offset", "is_object", "body", TF.utc_day("arrival_time").alias("log_date"),
-        L.route("doc").alias("topic"), L.stamp("doc", "arrival_time").alias("stamped"))
+        "log_offset", "arrival_time", "is_object", "body", TF.utc_day("arrival_time").alias("log_date"),
+        L.route("doc").alias("topic"), L.stamp("doc", "arrival_time").alias("stamped"),
+        F.when(L.is_startup("doc"), L.STARTUP_TYPE).when(L.is_event("doc"), L.EVENT_TYPE).alias("kind"), *fields)
 
 
 def write_routed(batch: DataFrame, out: str, topic_format: str = "parquet",
@@ -175,12 +181,28 @@ def write_routed(batch: DataFrame, out: str, topic_format: str = "parquet",
         else:
             _idempotent_batch_write(good.select("log_offset", "log_date", "stamped", "topic", "batch_id"),
                                     os.path.join(out, "topics"), ["topic", "batch_id"])
+        _idempotent_batch_write(good.where("kind IS NOT NULL").select(*PARSED_SCHEMA.fieldNames()),
+                                os.path.join(out, "parsed"), ["kind", "log_date", "batch_id"])
         _idempotent_batch_write(batch.where(~F.col("is_object")).select("log_offset", "body", "batch_id"),
                                 os.path.join(out, "rejects"), ["batch_id"])
     finally:
         batch.unpersist()
 
 
+PARSED_SCHEMA = T.StructType([T.StructField("log_offset", T.LongType()), T.StructField("arrival_time", T.TimestampType()),
+                              *[T.StructField(name, T.StringType()) for name in ("mid", *L.STARTUP_FIELDS, "evid", "kind", "log_date")],
+                              T.StructField("batch_id", T.LongType())])
+
+
+def read_parsed(spark: SparkSession, out: str, kind: str) -> DataFrame:
+    """The ingest's parsed logs of one kind, startup or event, for reports: no body is parsed again.
+
+    A filter on ``log_date`` reads those days only.
+    """
+    parsed = SK.read_if_present(spark, os.path.join(out, "parsed"), PARSED_SCHEMA)
+    return parsed.where(F.col("kind") == kind).drop("kind", "batch_id")
+
+
 ROUTED_SCHEMA = T.StructType([T.StructField("log_offset", T.LongType()),
                               T.StructField("log_date", T.StringType()),
                               T.StructField("stamped", T.StringType()),
@@ -727,58 +749,6 @@ FROM orders GROUP BY ALL
 """
 
 
-# --------------------------------------------------------------------------
-# The dashboard, served from the tables that the streams maintain.
-
-def read_dashboard(spark: SparkSession, out: str, day: str) -> DataFrame:
-    """The day's totals (hour ``all``) and hourly values beside the day before's: ``metric, hour, today, yesterday``.
-
-    Reads the maintained device-day and order tables only, no logs or change entries.
-    """
-    devices = read_first_times(spark, out).select("mid", F.col("first_time").alias("arrival_time"),
-                                                  F.lit(0).alias("log_offset"))
-    orders = read_orders(spark, out).withColumn("total_amount_text",
-                                                F.col("total_amount").cast(N.MONEY_TYPE).cast("string"))
-
-    def totals(of: str, name: str) -> DataFrame:
-        return R.daily_totals(devices, orders, of, None).select(F.col("id").alias("metric"), F.col("value").alias(name))
-
-    board = totals(day, "today").join(totals(TF.previous_day(day), "yesterday"), "metric").select(
-        "metric", F.lit("all").alias("hour"), "today", "yesterday")
-    for metric in R.METRICS:
-        hours = R.hourly_comparison(spark, R.hourly_values(devices, orders, metric, day), day)
-        board = board.unionByName(hours.withColumn("metric", F.lit(metric)))
-    return board
-
-
-def dashboard_refresh_job(spark: SparkSession, folder: str, day: str | None = None,
-                          out: str | None = None) -> DataFrame:
-    """Bring the maintained tables up to date with the landed logs and change log, then answer from them.
-
-    ``day`` defaults to today's UTC date. With the ``out`` folder of an
-    earlier refresh only what has landed since is read.
-    """
-    day = day or TF.today_utc()
-    TF.parse_day(day)
-    out = out or work_dir(spark, "dashboard")
-    logs, entries = (stream_glob(S.table_path(folder, name)) for name in ("log_lines", "change_entries"))
-    await_all([start_first_hour_counts(S.stream_log_lines(spark, logs), out),
-               start_orders_from_change_log(S.stream_change_entries(spark, entries), out)])
-    return read_dashboard(spark, out, day)
-
-
-def dashboard_sql(day_sql: str = "strftime(now() AT TIME ZONE 'UTC', '%Y-%m-%d')") -> str:
-    before = f"strftime(({day_sql})::DATE - INTERVAL 1 DAY, '%Y-%m-%d')"
-    return f"""
-SELECT a.id AS metric, 'all' AS hour, a.value AS today, b.value AS yesterday
-FROM ({daily_totals_sql(day_sql)}) a JOIN ({daily_totals_sql(before)}) b USING (id)
-""" + "".join(f"UNION ALL SELECT '{metric}', hour, today, yesterday FROM ({hourly_comparison_sql(metric, day_sql)})\n"
-              for metric in R.METRICS)
-
-
-DASHBOARD_REFRESH_JOB_SQL = dashboard_sql()
-
-
 # --------------------------------------------------------------------------
 # Single streaming steps, run over the landed tables.
 

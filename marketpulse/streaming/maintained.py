@@ -22,6 +22,7 @@ from marketpulse.operators import logs as L
 from marketpulse.operators import orders as O
 from marketpulse.plans import activity
 from marketpulse.plans import common as C
+from marketpulse.plans.common import LOG_CTES_SQL
 from marketpulse.session import work_dir
 from marketpulse.sources import batches as B
 from marketpulse.sources import tables as S
@@ -103,11 +104,28 @@ def _device_rows(spark: SparkSession, path: str, at: B.State) -> DataFrame:
 
 
 def merge_device_table(spark: SparkSession, out: str) -> None:
-    """Merge the batches since the last merged version into the device table; a first time only gets earlier."""
+    """Merge the batches since the last merged version into the device table; a first time only gets earlier.
+
+    Devices are also laid out by their first day, for ``read_new_devices``.
+    """
     path = os.path.join(out, "devices")
     at = B.state(spark, path)
     if at.done > at.merged:
         B.publish(A.merge_device_days(_device_rows(spark, path, at)), path, at)
+    path = os.path.join(out, "first_days")
+    shown = B.state(spark, path)
+    if at.done > shown.merged:
+        firsts = read_device_table(spark, out).select("mid", F.col("first_date").alias("first_day"))
+        B.publish(firsts, path, B.State(shown.version, shown.merged, at.done), ("first_day",))
+
+
+FIRST_DAY_SCHEMA = T.StructType([T.StructField("mid", T.StringType()), T.StructField("first_day", T.StringType())])
+
+
+def read_new_devices(spark: SparkSession, out: str, day: str) -> DataFrame:
+    """The devices (``mid``) whose first startup ever fell on ``day``, as of the last merge: the rows of one folder."""
+    path = os.path.join(out, "first_days")
+    return B.merged_rows(spark, path, FIRST_DAY_SCHEMA, B.state(spark, path)).where(F.col("first_day") == day).select("mid")
 
 
 def read_device_table(spark: SparkSession, out: str) -> DataFrame:
@@ -193,3 +211,38 @@ def order_detail_job(spark: SparkSession, folder: str, out: str | None = None) -
     source = S.stream_change_entries(spark, J.stream_glob(S.table_path(folder, "change_entries")))
     J.await_all([start_order_detail_capture(source, out)])
     return O.details_from_messages(J.read_messages(spark, out, "detail_messages"))
+
+
+# Reports over the ingest's parsed logs.
+
+def daily_activity_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Ingest the landed logs, then report every day from the parsed startups and events that the ingest wrote.
+
+    Returns ``log_date, dau, startups, new_devices, events, event_devices``. With the
+    ``out`` folder of an earlier run only what has landed since is parsed.
+    """
+    out = out or work_dir(spark, "daily-activity")
+    J.await_all([J.start_log_ingest(S.stream_log_lines(spark, J.stream_glob(S.table_path(folder, "log_lines"))), out)])
+    return daily_activity(J.read_parsed(spark, out, L.STARTUP_TYPE), J.read_parsed(spark, out, L.EVENT_TYPE))
+
+
+def daily_activity(startups: DataFrame, events: DataFrame) -> DataFrame:
+    """Each day's active devices, startups, new devices, events and the devices that sent events."""
+    of_events = events.groupBy("log_date").agg(F.count("*").alias("events"), F.count_distinct("mid").alias("event_devices"))
+    days = A.dau_by_day(startups).join(A.new_devices_by_day(startups), "log_date").join(of_events, "log_date", "full")
+    return days.select("log_date", *[F.coalesce(name, F.lit(0)).alias(name) for name in (
+        "dau", "startups", "new_devices", "events", "event_devices")])
+
+
+DAILY_ACTIVITY_JOB_SQL = "WITH" + LOG_CTES_SQL + """,
+firsts AS (SELECT mid, min(log_date) AS log_date FROM startups GROUP BY mid),
+new AS (SELECT log_date, count(*) AS new_devices FROM firsts GROUP BY ALL),
+active AS (SELECT log_date, count(DISTINCT mid) AS dau, count(*) AS startups FROM startups GROUP BY ALL),
+sent AS (SELECT log_date, count(*) AS events,
+                count(DISTINCT CASE WHEN json_type(doc, '$.mid') = 'VARCHAR' AND json_extract_string(doc, '$.mid') <> ''
+                                    THEN json_extract_string(doc, '$.mid') END) AS event_devices
+         FROM events GROUP BY ALL)
+SELECT log_date, coalesce(dau, 0) AS dau, coalesce(startups, 0) AS startups, coalesce(new_devices, 0) AS new_devices,
+       coalesce(events, 0) AS events, coalesce(event_devices, 0) AS event_devices
+FROM active FULL JOIN new USING (log_date) FULL JOIN sent USING (log_date)
+"""

@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from marketpulse.functions import numbers as N
 from marketpulse.functions.json_fields import is_json_object, parse_body
 from marketpulse.operators.ordering import positions
 from marketpulse.sources import sinks
@@ -29,3 +30,9 @@ def test_an_emptied_day_loses_its_old_rows(spark, tmp_path):
         sinks.replace_partition(rows.where(F.col("dt") == day), path, "dt", day)
     sinks.replace_partition(rows.limit(0), path, "dt", "2024-06-01")
     assert [row.n for row in sinks.read_partitioned(spark, path, rows.schema, "dt").collect()] == [2]
+
+
+def test_products_of_money_are_exact_or_null(spark):
+    rows = spark.createDataFrame([("0.00499999", 1), ("12345678.12345678", 1_000), ("9" * 29, 100), ("2.5", 10 ** 15)], "price string, n long")
+    got = rows.select(N.times(N.decimal_value("price"), F.col("n")).cast("string").alias("amount")).collect()
+    assert [row.amount for row in got] == ["0.00499999", "12345678123.45678000", None, "2500000000000000.00000000"]

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from marketpulse.operators import activity as A
 from marketpulse.operators import logs as L
-from marketpulse.streaming import jobs, maintained, positions, progress
+from marketpulse.streaming import dashboard, jobs, maintained, positions, progress
 from marketpulse.sources import tables as S
 
 UTC = dt.timezone.utc
@@ -423,7 +423,7 @@ def test_dashboard_equals_the_reports_over_raw_tables(spark, odd):
     from tests.oracle import assert_same
     out = tempfile.mkdtemp(prefix="board-")
     for day in ("2024-06-03", "2024-06-28"):  # the second refresh finds nothing new and answers from the same tables
-        assert_same(jobs.dashboard_refresh_job(spark, odd, day, out), odd, jobs.dashboard_sql(f"'{day}'"))
+        assert_same(dashboard.dashboard_refresh_job(spark, odd, day, out), odd, dashboard.dashboard_sql(f"'{day}'"))
 
 
 def test_state_stays_small_over_many_batches(spark):
@@ -462,3 +462,24 @@ def test_counts_of_each_batch_are_stored(spark):
     counts.finish()
     stored = progress.read_batch_counts(spark, os.path.join(out, "batches")).orderBy("batch_id").collect()
     assert [tuple(row) for row in stored] == [(0, 3, 2, 1, 1), (1, 2, 2, 0, 1), (2, 1, 0, 1, 0)]
+
+
+def test_reports_read_parsed_logs_and_one_folder_of_new_devices(spark, odd, tmp_path):
+    out = str(tmp_path)
+    report = maintained.daily_activity_job(spark, odd, out)
+    plan = report._jdf.queryExecution().toString()
+    assert "parsed" in plan and "parseJson" not in plan and "parse_json" not in plan
+    dashboard.dashboard_refresh_job(spark, odd, "2024-06-03", out)
+    for row in report.collect():
+        new = maintained.read_new_devices(spark, out, row.log_date)
+        assert new.count() == row.new_devices
+        assert "PartitionFilters: [isnotnull(first_day" in new._jdf.queryExecution().toString()
+
+
+def test_a_huge_amount_does_not_stop_the_dashboard(spark, tmp_path):
+    src, out = tempfile.mkdtemp(prefix="ce-"), str(tmp_path)
+    order = {"id": "1", "create_time": "2024-01-01 09:59:00", "total_amount": "1" + "0" * 31}
+    _land_entries(src, 0, [(1, "INSERT", [order, dict(order, total_amount="2.50")])])
+    jobs.await_all([jobs.start_orders_from_change_log(S.stream_change_entries(spark, src, 1), out)])
+    got = {(row.metric, row.hour): row.today for row in dashboard.read_dashboard(spark, out, "2024-01-01").collect()}
+    assert got["orderAmount", "all"] == got["orderAmount", "09"] == 2.5
