@@ -241,8 +241,18 @@ def append_unseen(seen: DataFrame, batch_startups: DataFrame) -> DataFrame:
     Merging the result's keys into ``seen`` (``merge_seen``) gives the new
     seen set.
     """
-    days = device_days(batch_startups)
-    fresh = days.join(seen.select("log_date", "mid"), ["log_date", "mid"], "left_anti")
+    return unseen_days(seen, device_days(batch_startups))
+
+
+def unseen_days(seen: DataFrame, days: DataFrame) -> DataFrame:
+    """``append_unseen`` from the batch's ``device_days``.
+
+    The seen set is first cut down to the batch's keys, by a join whose small side Spark
+    can send to every task, so a small batch doesn't shuffle the seen set.
+    """
+    keys = ["log_date", "mid"]
+    known = seen.select(*keys).join(days.select(*keys), keys, "left_semi")
+    fresh = days.join(known, keys, "left_anti")
     return fresh.select("log_date", "mid", "log_offset", TF.epoch_millis("arrival_time").alias("ts"))
 
 

@@ -40,17 +40,18 @@ def positions(df: DataFrame, order: list[Column], out_col: str = "position") ->
 
     Rows are range-partitioned by the order; each partition counts its rows,
     a running sum over the (few) partition counts gives each partition's
-    offset, and rows are numbered inside their partition. The sorted rows are
-    written once with their partition's number: another sort could split them
-    elsewhere, and counts and numbers would not fit together.
+    offset, and rows are numbered inside their partition. Each row's partition
+    and number are written with it in the sort's own stage: another sort could
+    split the rows elsewhere, and counts and numbers would not fit together.
     """
     shared_folder(df.sparkSession)
-    sorted_df = df.sort(*order).withColumn("_part", F.spark_partition_id()).checkpoint()
-    sizes = sorted_df.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    # The id holds the partition in its upper bits and the row's number in it below.
+    at = df.sort(*order).withColumn("_id", F.monotonically_increasing_id())
+    sorted_df = at.select(*df.columns, F.shiftright("_id", 33).cast("int").alias("_part"),
+                          (F.col("_id").bitwiseAND((1 << 33) - 1) + 1).alias("_row")).checkpoint()
+    sizes = sorted_df.groupBy("_part").agg(F.max("_row").alias("_n"))
     running = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_part", F.coalesce(F.sum("_n").over(running), F.lit(0)).alias("_offset"))
-    inside = Window.partitionBy("_part").orderBy(*order)
-    numbered = sorted_df.withColumn("_row", F.row_number().over(inside))
-    return (numbered.join(F.broadcast(offsets), "_part")
+    return (sorted_df.join(F.broadcast(offsets), "_part")
             .withColumn(out_col, (F.col("_offset") + F.col("_row")).cast("int"))
             .drop("_part", "_offset", "_row"))

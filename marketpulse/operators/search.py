@@ -88,6 +88,28 @@ def corpus_stats(rows_with_tokens: DataFrame, query_tokens: list[str]) -> DataFr
     return rows_with_tokens.agg(*aggs)
 
 
+def word_statistics(rows_with_tokens: DataFrame) -> DataFrame:
+    """What relevance needs of each day: ``dt, token, rows, length``.
+
+    ``rows`` counts the rows with the token. The entry of the empty token has the day's rows and all their tokens' number.
+    """
+    held = rows_with_tokens.select("dt", F.size("tokens").cast("bigint").alias("length"), F.explode(
+        F.concat(F.array(F.lit("")), F.array_distinct("tokens"))).alias("token"))
+    return held.groupBy("dt", "token").agg(F.count("*").alias("rows"), F.sum("length").alias("length"))
+
+
+def stored_stats(day_statistics: DataFrame, query_tokens: list[str]) -> DataFrame:
+    """``corpus_stats`` of a day from its ``word_statistics``: only the entries of the query's tokens are read."""
+    entries = day_statistics.where(F.col("token").isin("", *query_tokens))
+
+    def of(token: str, value: Column) -> Column:
+        return F.coalesce(F.max(F.when(F.col("token") == token, value)), F.lit(0))
+
+    aggs = [of("", F.col("rows")).alias("n_rows"),
+            F.max(F.when(F.col("token") == "", F.col("length").cast("double") / F.col("rows"))).alias("avgdl")]
+    return entries.agg(*aggs, *[of(t, F.col("rows")).alias(f"n_{i}") for i, t in enumerate(query_tokens)])
+
+
 def _equals(token: str):
     return lambda x: x == F.lit(token)
 
@@ -109,13 +131,14 @@ def bm25(query_tokens: list[str], stats: Column) -> Column:
     return F.round(score, SCORE_DECIMALS)
 
 
-def scored_hits(day_rows: DataFrame, query_tokens: list[str]) -> DataFrame:
-    """Hits with ``score``; statistics come from all of the day's rows.
+def scored_hits(day_rows: DataFrame, query_tokens: list[str], statistics: DataFrame | None = None) -> DataFrame:
+    """Hits with ``score``; statistics are the day's stored ones, or counted over all of its rows.
 
     The statistics are one row, read through a scalar subquery: Spark runs
     it once and uses the values as constants, with no join.
     """
-    stats = corpus_stats(day_rows, query_tokens).select(F.struct("*").alias("s")).scalar()
+    counted = corpus_stats(day_rows, query_tokens) if statistics is None else stored_stats(statistics, query_tokens)
+    stats = counted.select(F.struct("*").alias("s")).scalar()
     with_stats = hits(day_rows, query_tokens).withColumn("_stats", stats)
     return with_stats.withColumn("score", bm25(query_tokens, F.col("_stats"))).drop("_stats")
 

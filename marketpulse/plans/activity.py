@@ -498,19 +498,17 @@ def append_device_days(spark: SparkSession, batch_logs: DataFrame, table_path: s
     only for the days the batch touches (a partition filter, so other days'
     files are never opened). Returns the appended rows.
     """
-    rows = L.startups(batch_logs)
-    try:
-        existing = spark.read.schema(DEVICE_DAY_KEYS).option("basePath", table_path).parquet(table_path)
-        days = rows.select(TF.utc_day("arrival_time").alias("log_date"))
-        seen = SK.only_partitions(existing, days, "log_date").select("log_date", "mid")
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc):
-            raise
-        seen = spark.createDataFrame([], "log_date string, mid string")
+    # The batch is parsed once. Spark knows the size of a written table, and sends a small one to the
+    # executors that read the seen keys instead of shuffling those.
+    batch = SK.job_folder(spark, "batch-device-days")
+    A.device_days(L.startups(batch_logs)).write.parquet(batch)
+    days = spark.read.parquet(batch)
+    existing = SK.read_if_present(spark, table_path, DEVICE_DAY_KEYS)
+    seen = SK.only_partitions(existing, days, "log_date").select("log_date", "mid")
     # The rows to append are fixed in the checkpoint folder before the write,
     # so recomputing a lost partition never sees the table after the append.
     shared_folder(spark)
-    appended = A.append_unseen(seen, rows).checkpoint(eager=True)
+    appended = A.unseen_days(seen, days).checkpoint(eager=True)
     appended.write.mode("append").partitionBy("log_date").parquet(table_path)
     return appended
 

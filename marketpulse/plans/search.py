@@ -236,9 +236,10 @@ def sale_search(spark: SparkSession, folder: str, day: str | None = None, keywor
     return _search_response_rows(_day_rows(spark, folder, day, words), q, page_no, page_size)
 
 
-def _search_response_rows(day_rows: DataFrame, q: list[str], page_no: int, page_size: int) -> DataFrame:
+def _search_response_rows(day_rows: DataFrame, q: list[str], page_no: int, page_size: int,
+                          statistics: DataFrame | None = None) -> DataFrame:
     summary = SR.shares(SR.share_counts(SR.hits(day_rows, q)))
-    page = SR.page(SR.scored_hits(day_rows, q), page_no, page_size).select(
+    page = SR.page(SR.scored_hits(day_rows, q, statistics), page_no, page_size).select(
         "position", "score", "user_id", "sku_id", "user_gender", "user_age", "sku_name", "sku_price",
         "sku_num", "order_amount")
     # The page holds at most page_size rows: gathered into one array (a scalar
@@ -371,6 +372,8 @@ def export_day(spark: SparkSession, folder: str, day: str, target: str) -> DataF
     words = C.dictionary(spark, folder)
     rows = SR.export_rows(C.sales(spark, folder).where(F.col("dt") == F.lit(day)), words)
     SK.replace_partition(rows, target, "dt", day)
+    published = exported_day_rows(spark, target, day)
+    SK.replace_partition(SR.word_statistics(published), words_path(target), "dt", day)
     return SK.read_partitioned(spark, target, export_schema(), "dt").where(F.col("dt") == F.lit(day)) \
         .select(*EXPORT_COLUMNS)
 
@@ -390,7 +393,22 @@ def sale_export_backfill(spark: SparkSession, folder: str, target: str | None =
     rows = SR.export_rows(C.sales(spark, folder), words)
     target = target or SK.job_folder(spark, "sale-search-table")
     SK.replace_table(rows, target, "dt")
-    return SK.read_partitioned(spark, target, export_schema(), "dt").select(*EXPORT_COLUMNS)
+    published = SK.read_partitioned(spark, target, export_schema(), "dt").select(*EXPORT_COLUMNS)
+    SK.replace_table(SR.word_statistics(published), words_path(target), "dt")
+    return published
+
+
+def words_path(table: str) -> str:
+    """Where a searchable table's word statistics lie: in a folder of it that readers of the rows pass over."""
+    return f"{table}/_words"
+
+
+WORDS_SCHEMA = "token string, rows bigint, length bigint, dt string"
+
+
+def exported_statistics(spark: SparkSession, table: str, day: str) -> DataFrame:
+    """The word statistics of one day, as the export stored them."""
+    return SK.read_if_present(spark, words_path(table), WORDS_SCHEMA).where(F.col("dt") == F.lit(day))
 
 
 def export_schema() -> T.StructType:
@@ -422,17 +440,17 @@ def search_exported(spark: SparkSession, table: str, words: DataFrame, day: str,
     """``sale_search`` served from the exported table (see ``export_day`` / ``sale_export_backfill``).
 
     This is the serving path: a request reads one day's folder and its stored
-    tokens, so its cost follows the day's size, not the warehouse's.
+    tokens and word statistics, so its cost follows the hits on that day.
     """
     SR.check_page(page_no, page_size)
     q = SR.keyword_tokens(words, keyword)
-    return _search_response_rows(exported_day_rows(spark, table, day), q, page_no, page_size)
+    return _search_response_rows(exported_day_rows(spark, table, day), q, page_no, page_size, exported_statistics(spark, table, day))
 
 
 def rank_exported(spark: SparkSession, table: str, words: DataFrame, day: str, keyword: str) -> DataFrame:
     """``search_rank`` served from the exported table."""
     q = SR.keyword_tokens(words, keyword)
-    scored = SR.scored_hits(exported_day_rows(spark, table, day), q)
+    scored = SR.scored_hits(exported_day_rows(spark, table, day), q, exported_statistics(spark, table, day))
     return SR.ranked(scored).select("position", "score", "user_id", "sku_id", "sku_name")
 
 

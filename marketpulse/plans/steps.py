@@ -288,7 +288,7 @@ def day_filter(spark: SparkSession, folder: str, day: str | None = None) -> Data
     if day is None:
         day = C.latest_log_day(C.logs(spark, folder))
     TF.parse_day(day)
-    return PA.rebuild_device_days(C.logs(spark, folder)).where(F.col("log_date") == F.lit(day))
+    return PA.rebuild_device_days(C.logs(spark, folder), [day])
 
 
 DAY_FILTER_SQL = PA.DAU_REBUILD_FROM_ARCHIVE_SQL.rstrip() + f"\nWHERE s.log_date = {LATEST_LOG_DAY_SQL}\n"

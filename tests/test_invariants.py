@@ -264,3 +264,17 @@ def test_touched_partitions_prune_the_scan(spark, tmp_path):
     assert sorted({r.bucket for r in pruned.collect()}) == [0, 1, 2]
     plan = pruned._jdf.queryExecution().executedPlan().toString()
     assert " IN (0,1,2)" in plan.split("PartitionFilters:")[1].split("]")[0]
+
+
+def test_a_small_batch_does_not_shuffle_the_seen_devices(spark, tmp_path):
+    from marketpulse.operators import activity as A
+    seen = spark.range(3_000_000).selectExpr("concat('2024-06-0', id % 3) AS log_date", "cast(id AS string) AS mid")
+    seen.write.parquet(str(tmp_path / "seen"))
+    batch = spark.createDataFrame([("2024-06-00", "3"), ("2024-06-00", "x")], "log_date string, mid string").selectExpr(
+        "*", "1L AS log_offset", "timestamp'2024-06-01 00:00:00' AS arrival_time")
+    batch.write.parquet(str(tmp_path / "batch"))
+    appended = A.unseen_days(spark.read.parquet(str(tmp_path / "seen")), spark.read.parquet(str(tmp_path / "batch")))
+    plan = _plan(appended)
+    # The seen keys meet the batch's where they are read; only what is left of them is shuffled.
+    assert any("BroadcastHashJoin" in line and "LeftSemi" in line for line in plan.splitlines())
+    assert [row.mid for row in appended.collect()] == ["x"]
