@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketpulse.llm.tables import checkpointed, read_table, row_name
+from marketpulse.llm.tables import checkpointed, free_name, named, read_table, row_name
 
 WINDOW = 3
 
@@ -55,7 +55,7 @@ def remove_repeated_lines(documents: DataFrame, key: str = "doc_id", text: str =
     spans = repeated_spans(documents.select(F.col(key).alias("key"), *row_name(key, text), F.col(text).alias("text")))
     others = [name for name in documents.columns if name not in (text, removed)]
     # Split before the join: the lines are then an array at hand when those to keep are picked from it.
-    rows = documents.select(F.struct(F.lit(0), *others).alias("document"), F.split(text, "\n").alias("lines"),
+    rows = documents.select(F.struct(F.lit(0).alias(free_name(documents, "none")), *map(named, others)).alias("document"), F.split(text, "\n").alias("lines"),
                             *row_name(key, text))
     joined = rows.join(spans, ["row", "check"], "left").select("document", "lines", F.array_distinct(F.flatten(
         F.transform("spans", lambda span: F.sequence(span["start"], span["end"])))).alias("covered"))

@@ -25,10 +25,19 @@ HEX = re.compile(r"[0-9a-f]{16,}")
 # Random-looking strings without any context: long, with digits and letters of both cases.
 TOKEN = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}")
 MIXED = [re.compile(pattern) for pattern in ("[0-9]", "[a-z]", "[A-Z]")]
+# In random strings most neighbours differ in kind; in paths and names made of words few do.
+PAIR = re.compile("(?=[A-Za-z0-9]{2})")
+CHANGE = re.compile("(?=[a-z][A-Z0-9]|[A-Z][a-z0-9]|[0-9][A-Za-z])")
+LEAST_CHANGES = 0.4
 
 FOUND = "array<struct<kind: int, start: int, end: int, value: binary>>"
 
 
+def looks_random(value: str) -> bool:
+    return all(sign.search(value) for sign in MIXED) and (
+        len(CHANGE.findall(value)) >= LEAST_CHANGES * len(PAIR.findall(value)))
+
+
 def candidates(text: str) -> list[tuple[int, int, int, str]]:
     """Kind, start, end and value of each credential-like string, positions in code points."""
     found = [(0, *match.span(), match[2]) for match in ASSIGN.finditer(text) if len(match[2]) >= 12]
@@ -39,7 +48,7 @@ def candidates(text: str) -> list[tuple[int, int, int, str]]:
     for match in TOKEN.finditer(text):
         while at < len(taken) and taken[at][0] < match.end():
             reach, at = max(reach, taken[at][1]), at + 1
-        if reach <= match.start() and all(sign.search(match[0]) for sign in MIXED):
+        if reach <= match.start() and looks_random(match[0]):
             found.append((3, *match.span(), match[0]))
     return found
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from marketpulse.llm.tables import checkpointed, read_table
+from marketpulse.llm.tables import checkpointed, free_name, named, read_table
 
 SLOTS_A_TASK = 20_000
 
@@ -46,23 +46,30 @@ def number_slots(rows: DataFrame, group: str, order: list[str], output: str = "s
 
     A group is numbered in parts of about 20,000 rows, each by a task of its own;
     the parts' sizes give where each begins. Rows alike in ``order`` are numbered in any order.
+    Rows with a null group are a group. A column that is called ``output`` already is replaced.
     """
-    parts = max(1, -(-rows.groupBy(group).count().agg(F.max("count")).first()[0] // SLOTS_A_TASK)) if rows.head(1) else 1
-    dealt = rows.withColumn("part_", F.pmod(F.xxhash64(*order), F.lit(parts)))
-    sizes = dealt.groupBy(group, "part_").agg(F.count("*").alias("size_"))
-    before = Window.partitionBy(group).orderBy("part_").rowsBetween(Window.unboundedPreceding, -1)
-    starts = sizes.select(group, "part_", F.coalesce(F.sum("size_").over(before), F.lit(0)).alias("start_"))
-    within = F.row_number().over(Window.partitionBy(group, "part_").orderBy(*order))
-    return (dealt.withColumn("within_", within).join(starts, [group, "part_"])
-            .withColumn(output, (F.col("start_") + F.col("within_") - 1).cast("long"))
-            .drop("part_", "within_", "start_"))
+    parts = max(1, -(-rows.groupBy(named(group)).count().agg(F.max("count")).first()[0] // SLOTS_A_TASK)) if rows.head(1) else 1
+    # The row's own columns stay together, so that their names can't clash with those here.
+    dealt = rows.select(F.struct("*").alias("row"), named(group).alias("group"), F.struct(*map(named, order)).alias("order"),
+                        F.pmod(F.xxhash64(*map(named, order)), F.lit(parts)).alias("part"))
+    sizes = dealt.groupBy("group", "part").agg(F.count("*").alias("size"))
+    before = Window.partitionBy("group").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.select(F.col("group").alias("of"), F.col("part").alias("at"), F.coalesce(F.sum("size").over(before), F.lit(0)).alias("start"))
+    within = F.row_number().over(Window.partitionBy("group", "part").orderBy("order"))
+    placed = dealt.withColumn("within", within).join(starts, F.col("group").eqNullSafe(F.col("of")) & (F.col("part") == F.col("at")))
+    return placed.select(*[F.col("row")[name].alias(name) for name in rows.columns if name != output],
+                         (F.col("start") + F.col("within") - 1).cast("long").alias(output))
 
 
 def write_shards(rows: DataFrame, path: str, key: str, shards: int, files_a_shard: int = 8) -> None:
-    """Write ``rows`` to ``path`` in one folder for each shard, a shard's rows spread over several files."""
-    spread = F.pmod(F.xxhash64(*rows.columns), F.lit(files_a_shard))
-    (rows.withColumn("shard", shard_of(F.col(key), shards))
-     .repartition(shards * files_a_shard, "shard", spread).write.partitionBy("shard").parquet(path))
+    """Write ``rows`` to ``path`` in one folder for each shard, a shard's rows spread over several files.
+
+    The folders are called ``shard=0`` and so on; with an underscore behind ``shard`` if the rows have such a column.
+    """
+    name = free_name(rows, "shard")
+    spread = F.pmod(F.xxhash64(*map(named, rows.columns)), F.lit(files_a_shard))
+    (rows.withColumn(name, shard_of(named(key), shards))
+     .repartition(shards * files_a_shard, name, spread).write.partitionBy(name).parquet(path))
 
 
 def document_shards(spark: SparkSession, folder: str, shards: int = 40) -> DataFrame:

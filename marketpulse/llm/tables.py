@@ -30,6 +30,11 @@ def free_name(df: DataFrame, name: str) -> str:
     return name
 
 
+def named(name: str) -> Column:
+    """The column of that very name, dots included."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def row_name(key: str, text: str) -> list[Column]:
     """Columns ``row, check``: two hashes that name a row by key and text, as a key may be null or repeat."""
     return [F.xxhash64(key, text).alias("row"), F.hash(text, key).alias("check")]
@@ -45,14 +50,19 @@ def values(column: pa.Array) -> Iterator:
     return (value.as_py() for value in column)
 
 
+LONGEST_KEPT = 1_000  # characters
+
+
 class Memo(dict):
-    """A dict that computes missing entries and starts anew when full, which bounds its memory."""
+    """A dict that computes missing entries and starts anew when full, which bounds its memory. Very long keys aren't kept."""
 
     def __init__(self, compute, size: int = 200_000):
         super().__init__()
         self.compute, self.size = compute, size
 
     def __missing__(self, key):
+        if len(key) > LONGEST_KEPT:
+            return self.compute(key)
         if len(self) >= self.size:
             self.clear()
         value = self[key] = self.compute(key)

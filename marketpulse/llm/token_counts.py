@@ -48,29 +48,34 @@ class TokenCounter:
             self.pieces.add_word(piece, (len(piece), score))
         if pieces:
             self.pieces.make_automaton()
+        self.longest = max((len(piece) for piece, _ in pieces), default=1)
         self.unknown = min((score for _, score in pieces), default=0.0) - UNKNOWN_PENALTY
         self.words = Memo(self.count_word, 1_000_000)
 
     def count_word(self, word: str) -> int:
         word = SPACE + word
-        ending: list[list[tuple[int, float]]] = [[] for _ in word]
-        if len(self.pieces):
-            for end, piece in self.pieces.iter(word):  # the longest of those with the same end first
-                ending[end].append(piece)
-        scores, tokens = [0.0], [0]
-        for end, pieces in enumerate(ending):
+        # Matches come in order of their end, the longest of those with the same end first.
+        matches = self.pieces.iter(word) if len(self.pieces) else iter(())
+        match = next(matches, None)
+        # Only as many positions are remembered as a piece is long, whatever the word's length.
+        kept = self.longest + 1
+        scores, tokens = [0.0] * kept, [0] * kept
+        for end, character in enumerate(word):
             best = count = None
-            for size, score in pieces:
-                score += scores[end + 1 - size]
+            size = 0
+            while match is not None and match[0] == end:
+                size, score = match[1]
+                start = (end + 1 - size) % kept
+                score += scores[start]
                 if best is None or score > best:
-                    best, count = score, tokens[end + 1 - size] + 1
-            if not pieces or pieces[-1][0] > 1:  # no piece for this character alone
-                score = self.unknown + scores[end]
+                    best, count = score, tokens[start] + 1
+                match = next(matches, None)
+            if size != 1:  # no piece for this character alone
+                score = self.unknown + scores[end % kept]
                 if best is None or score > best:
-                    best, count = score, tokens[end] + len(word[end].encode("utf-8", "replace"))
-            scores.append(best)
-            tokens.append(count)
-        return tokens[-1]
+                    best, count = score, tokens[end % kept] + len(character.encode("utf-8", "replace"))
+            scores[(end + 1) % kept], tokens[(end + 1) % kept] = best, count
+        return tokens[len(word) % kept]
 
     def count(self, text: str | None) -> int:
         """Tokens of a text. Null and empty texts have none."""
@@ -82,7 +87,10 @@ class TokenCounter:
 
 def count_tokens(documents: DataFrame, pieces: list[tuple[str, float]], text: str = "text",
                  output: str = "n_tokens") -> DataFrame:
-    """``documents`` with the number of tokens of the whole ``text`` in ``output``, 0 for a null text."""
+    """``documents`` with the number of tokens of the whole ``text`` in ``output``, 0 for a null text.
+
+    A column that is called ``output`` already is replaced.
+    """
     @F.pandas_udf("long")
     def tokens(columns: Iterator[pd.Series]) -> Iterator[pd.Series]:
         counter = TokenCounter(pieces)

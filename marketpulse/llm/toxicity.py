@@ -24,13 +24,19 @@ BUCKETS = 1 << 16
 DIMENSIONS = 4
 # Averages over hundreds of words are small; scaled up, the optimiser's step suits them.
 INPUT_SCALE = 10.0
-MIN_STEPS = 150
+AT_ONCE = 10_000  # n-grams of a word, or words of a text, that are handled together
 
 
-def subwords(word: str) -> list[str]:
-    """The word and its character n-grams of 3 to 5, with marks at both ends."""
+def subwords(word: str) -> Iterator[list[str]]:
+    """The word and its character n-grams of 3 to 5, with marks at both ends, in lists of limited length."""
     marked = f"<{word}>"
-    return [marked] + [marked[i:i + n] for n in (3, 4, 5) for i in range(len(marked) - n + 1)]
+    if len(marked) <= AT_ONCE:
+        yield [marked] + [marked[i:i + n] for n in (3, 4, 5) for i in range(len(marked) - n + 1)]
+        return
+    yield [marked]
+    for n in (3, 4, 5):
+        for start in range(0, len(marked) - n + 1, AT_ONCE):
+            yield [marked[i:i + n] for i in range(start, min(start + AT_ONCE, len(marked) - n + 1))]
 
 
 def bucket(gram: str) -> int:
@@ -54,14 +60,14 @@ def bags(texts: DataFrame) -> DataFrame:
         import pyarrow as pa
 
         number = Memo(bucket)
-        parts = Memo(lambda word: np.fromiter(map(number.__getitem__, subwords(word)), np.uint16))
+        parts = Memo(lambda word: np.concatenate([np.fromiter(map(number.__getitem__, some), np.uint16) for some in subwords(word)]))
         for batch, rows in stack_texts(batches, "text"):
             buckets, shares = [], []
             for text in rows:
                 share = np.zeros(BUCKETS)
                 words = text.lower().split()
-                for start in range(0, len(words), 10_000):
-                    of = [parts[word] for word in words[start:start + 10_000]]
+                for start in range(0, len(words), AT_ONCE):
+                    of = [parts[word] for word in words[start:start + AT_ONCE]]
                     sizes = np.fromiter(map(len, of), np.int64, len(of))
                     share += np.bincount(np.concatenate(of), np.repeat(1 / sizes, sizes), BUCKETS)
                 used = np.flatnonzero(share)
@@ -75,16 +81,17 @@ def bags(texts: DataFrame) -> DataFrame:
 
 
 def train(buckets: list[np.ndarray], shares: list[np.ndarray], labels: np.ndarray, log_odds: float,
-          min_documents: int, epochs: int, batch_rows: int = 200, rate: float = 0.02,
+          rare: float, steps: int, batch_rows: int = 200, rate: float = 0.02,
           decay: float = 1e-5) -> ToxicityModel:
     """Fit embeddings and softmax together with Adam.
 
     ``log_odds`` is that of toxic among all labelled rows; the training rows
     hold more toxic ones, and the bias is moved back by the difference.
-    Buckets seen in fewer than ``min_documents`` documents keep a zero vector.
+    Buckets seen in less than a share ``rare`` of the rows keep a zero vector. Rows are
+    passed over until ``steps`` batches were seen, however many rows there are.
     """
     rng = np.random.default_rng(7)
-    seen = sum((np.bincount(used, minlength=BUCKETS) for used in buckets), np.zeros(BUCKETS, int)) >= min_documents
+    seen = sum((np.bincount(used, minlength=BUCKETS) for used in buckets), np.zeros(BUCKETS, int)) >= max(1, rare * len(labels))
     params = [(rng.normal(size=(BUCKETS, DIMENSIONS)) * 0.01 * seen[:, None]).astype(np.float32),
               (rng.normal(size=(DIMENSIONS, 2)) * 0.01).astype(np.float32), np.zeros(2, np.float32)]
     if len(set(labels.tolist())) < 2:  # nothing to tell apart: the model knows the prior only
@@ -92,7 +99,7 @@ def train(buckets: list[np.ndarray], shares: list[np.ndarray], labels: np.ndarra
         return ToxicityModel(params[0], params[1], np.array([0, log_odds], np.float32))
     moments = [(np.zeros_like(p), np.zeros_like(p)) for p in params]
     step = 0
-    for _ in range(max(epochs, -(-MIN_STEPS * batch_rows // len(labels)))):  # few rows are passed over more often
+    while step < steps:
         order = rng.permutation(len(labels))
         for start in range(0, len(order), batch_rows):
             picked = order[start:start + batch_rows]
@@ -123,8 +130,8 @@ def train(buckets: list[np.ndarray], shares: list[np.ndarray], labels: np.ndarra
 
 
 def fit_toxicity(documents: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text",
-                 label: str = "toxic", max_rows: int = 8_000, min_documents: int = 20,
-                 epochs: int = 10) -> ToxicityModel:
+                 label: str = "toxic", max_rows: int = 8_000, rare: float = 0.0025,
+                 steps: int = 400) -> ToxicityModel:
     """Train on at most ``max_rows`` labelled documents, half of them toxic if there are as many.
 
     Rows without key or label are passed over, a null text is an empty one. Without
@@ -137,14 +144,14 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, key: str = "doc_id", t
     buckets = [np.frombuffer(value.as_buffer(), np.uint16) for value in rows.column("buckets")]
     shares = [np.frombuffer(value.as_buffer(), np.float32) for value in rows.column("shares")]
     return train(buckets, shares, np.array(rows.column("label").to_pylist(), int),
-                 math.log((ones + 0.5) / (zeros + 1)), min_documents, epochs)
+                 math.log((ones + 0.5) / (zeros + 1)), rare, steps)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, text: str = "text",
                    output: str = "toxicity") -> DataFrame:
     """``documents`` with the probability of toxic in ``output``, from the whole text.
 
-    A null or empty text scores as the model's bias alone says.
+    A null or empty text scores as the model's bias alone says. A column that is called ``output`` already is replaced.
     """
     logits, bias = model.bucket_logits().astype(float), float(model.bias[1] - model.bias[0])
 
@@ -153,8 +160,10 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, text: str = "text
         grams = Memo(lambda gram: float(logits[bucket(gram)]))
 
         def mean(word: str) -> float:
-            parts = subwords(word)
-            return sum(map(grams.__getitem__, parts)) / len(parts)
+            total, count = 0.0, 0
+            for some in subwords(word):
+                total, count = total + sum(map(grams.__getitem__, some)), count + len(some)
+            return total / count
 
         parts = Memo(mean)
         for texts in columns:
