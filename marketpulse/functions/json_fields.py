@@ -82,3 +82,10 @@ def member_json_integer(parsed: Column | str, key: str, cast_to: str = "bigint")
     """A member only when it is a JSON integer (text that looks like one is not)."""
     typ = member_type(parsed, key)
     return F.when(typ.isin(*_INTEGRAL_TYPES), member_text(parsed, key).try_cast(cast_to))
+
+
+def json_type(value: Column) -> Column:
+    """JSON type of a VARIANT: string, number, boolean, object, array or null."""
+    typ = F.coalesce(F.schema_of_variant(value), F.lit("VOID"))
+    return (F.when(typ == "STRING", "string").when(typ == "BOOLEAN", "boolean").when(typ == "VOID", "null")
+            .when(typ.startswith("OBJECT"), "object").when(typ.startswith("ARRAY"), "array").otherwise("number"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketpulse.functions import json_fields as J
@@ -188,3 +188,23 @@ def delivery_audit(logs: DataFrame) -> DataFrame:
                     (F.col("rows") - F.col("offsets")).alias("redelivered"),
                     (F.col("offsets") - F.coalesce("first_copies", F.lit(0))).cast("bigint").alias("retried"),
                     F.col("not_json").cast("bigint").alias("not_json")))
+
+
+def field_counts(logs: DataFrame) -> DataFrame:
+    """Per day, log type, field and JSON type: the logs that carry it, and their share of the day's logs of that type.
+
+    Logs with the same fields are counted together before their fields are listed, so
+    few rows are grouped however many logs there are.
+    """
+    docs = with_document(logs.select("log_offset", "arrival_time", "body")).where("is_object")
+    fields = F.transform(F.map_entries(J.members("doc")), lambda m: F.struct(
+        m["key"].alias("field"), J.json_type(m["value"]).alias("json_type")))
+    shapes = (docs.select("log_offset", TF.utc_day("arrival_time").alias("log_date"),
+                          F.when(J.member_is_string("doc", "type"), J.member_text("doc", "type")).alias("log_type"),
+                          F.array_sort(fields).alias("fields"))
+              .dropDuplicates(["log_offset"]).groupBy("log_date", "log_type", "fields").agg(F.count("*").alias("logs")))
+    # An entry without a field stands for the log itself.
+    listed = shapes.select("log_date", "log_type", "logs", F.inline(F.array_append("fields", F.lit(None))))
+    counts = listed.groupBy("log_date", "log_type", "field", "json_type").agg(F.sum("logs").alias("logs"))
+    total = F.max(F.when(F.col("field").isNull(), F.col("logs"))).over(Window.partitionBy("log_date", "log_type"))
+    return counts.withColumn("share", F.col("logs") / total).where("field IS NOT NULL")

@@ -118,16 +118,16 @@ def first_order_flags(orders: DataFrame) -> DataFrame:
 
 
 def order_ops(entries: DataFrame) -> DataFrame:
-    """Order changes as ``id, entry_seq, row_index, pos, operation, image``, each entry once.
+    """Order changes as ``id, entry_seq, row_index, pos, commit_time, operation, image``, each entry once.
 
     INSERT and UPDATE carry the after image, DELETE the before image; the key
     is the image's ``id``.
     """
-    ops = (CL.kept_entries(entries.select("entry_seq", "entry_type", "table_name", "operation", "rows"),
+    ops = (CL.kept_entries(entries.select("entry_seq", "commit_time", "entry_type", "table_name", "operation", "rows"),
                            CL.ORDER_TABLE, ("INSERT", "UPDATE", "DELETE"))
-           .select("entry_seq", "operation", F.posexplode("rows").alias("row_index", "row")))
+           .select("entry_seq", "commit_time", "operation", F.posexplode("rows").alias("row_index", "row")))
     ops = ops.select(
-        "entry_seq", F.col("row_index").cast("int").alias("row_index"), "operation",
+        "entry_seq", F.col("row_index").cast("int").alias("row_index"), "commit_time", "operation",
         F.when(F.col("operation") == "DELETE", CL.image_map(F.col("row.before")))
          .otherwise(CL.image_map(F.col("row.after"))).alias("image"))
     return ops.select("*", F.col("image")[F.lit("id")].alias("id"),

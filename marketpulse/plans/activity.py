@@ -525,3 +525,28 @@ SELECT b.* FROM batch b ANTI JOIN seen s USING (log_date, mid)
 
 
 DAU_INCREMENTAL_APPEND_SQL = dau_incremental_append_sql()
+
+
+def log_field_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Which fields the logs of each day and type carry, with which JSON types: shows what an app release changed."""
+    return L.field_counts(C.logs(spark, folder))
+
+
+LOG_FIELD_AUDIT_SQL = "WITH" + _CTES + """,
+typed AS (
+  SELECT strftime(t, '%Y-%m-%d') AS log_date, doc,
+         CASE WHEN json_type(doc, '$.type') = 'VARCHAR' THEN json_extract_string(doc, '$.type') END AS log_type
+  FROM docs WHERE doc IS NOT NULL
+),
+totals AS (SELECT log_date, log_type, count(*) AS total FROM typed GROUP BY ALL),
+fields AS (SELECT log_date, log_type, doc, unnest(list_distinct(json_keys(doc))) AS field FROM typed),
+counts AS (
+  SELECT log_date, log_type, field,
+         CASE json_type(doc, '$."' || field || '"') WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean'
+              WHEN 'NULL' THEN 'null' WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array' ELSE 'number' END AS json_type,
+         count(*) AS logs
+  FROM fields GROUP BY ALL
+)
+SELECT c.log_date, c.log_type, field, json_type, logs, logs / total AS share
+FROM counts c JOIN totals t ON t.log_date = c.log_date AND t.log_type IS NOT DISTINCT FROM c.log_type
+"""

@@ -8,7 +8,7 @@ import os
 
 import pytest
 
-from marketpulse.plans import activity, journeys, orders, purchases, reports, search, steps
+from marketpulse.plans import activity, buyers, journeys, orders, purchases, reports, search, steps
 from marketpulse.streaming import jobs, maintained
 from tests.oracle import assert_same
 
@@ -36,6 +36,9 @@ CASES = [
     (activity.next_day_retention_by_channel, activity.NEXT_DAY_RETENTION_BY_CHANNEL_SQL),
     (activity.event_counts_by_type, activity.EVENT_COUNTS_BY_TYPE_SQL),
     (activity.top_clicked_items, activity.TOP_CLICKED_ITEMS_SQL),
+    (activity.log_field_audit, activity.LOG_FIELD_AUDIT_SQL),
+    (buyers.buyer_profile_job, buyers.BUYER_PROFILE_JOB_SQL),
+    (buyers.skus_bought_together, buyers.SKUS_BOUGHT_TOGETHER_SQL),
     (orders.changelog_order_rows, orders.CHANGELOG_ORDER_ROWS_SQL),
     (orders.order_rejects, orders.ORDER_REJECTS_SQL),
     (orders.order_amount_total, orders.ORDER_AMOUNT_TOTAL_SQL),
