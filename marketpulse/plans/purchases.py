@@ -23,7 +23,7 @@ def sale_daycount_job(spark: SparkSession, folder: str, target: str | None = Non
     return SK.read_partitioned(spark, f"{target}/sales", sales.schema, "dt")
 
 
-def _firsts_sql(table: str, fields: tuple[str, ...]) -> str:
+def first_images_sql(table: str, fields: tuple[str, ...]) -> str:
     columns = ", ".join(f"(list_filter(r.after, lambda x: x.name = '{f}'))[-1].value AS {f}" for f in ("id", *fields))
     return f"""(SELECT DISTINCT ON (id) * FROM (
     SELECT entry_seq, row_index, {columns} FROM exploded
@@ -32,9 +32,9 @@ def _firsts_sql(table: str, fields: tuple[str, ...]) -> str:
 
 
 SALE_DAYCOUNT_JOB_SQL = "WITH" + ORDER_CTES_SQL + """,
-lines AS """ + _firsts_sql("order_detail", ("order_id", "sku_id", "order_price", "sku_num")) + """,
-placed AS """ + _firsts_sql("order_info", ("user_id", "create_time")) + """,
-users AS """ + _firsts_sql("user_info", ("gender", "birthday")) + r""",
+lines AS """ + first_images_sql("order_detail", ("order_id", "sku_id", "order_price", "sku_num")) + """,
+placed AS """ + first_images_sql("order_info", ("user_id", "create_time")) + """,
+users AS """ + first_images_sql("user_info", ("gender", "birthday")) + r""",
 sold AS (
   SELECT substr(create_time, 1, 10) AS dt, user_id, sku_id, order_id,
          CASE WHEN regexp_full_match(sku_num, '\s*[+-]?[0-9]+\s*') THEN TRY_CAST(trim(sku_num) AS BIGINT) END AS n,

@@ -9,7 +9,7 @@ import os
 import pytest
 
 from marketpulse.plans import activity, buyers, journeys, orders, purchases, reports, search, steps
-from marketpulse.streaming import jobs, maintained
+from marketpulse.streaming import jobs, maintained, order_tables
 from tests.oracle import assert_same
 
 CASES = [
@@ -85,6 +85,8 @@ CASES = [
     (maintained.device_table_job, activity.DEVICE_FIRST_SEEN_SQL),
     (maintained.device_day_append_job, activity.DAU_INCREMENTAL_APPEND_SQL),
     (maintained.order_detail_job, orders.ORDER_DETAIL_CAPTURE_SQL),
+    (order_tables.order_history_job, order_tables.ORDER_HISTORY_JOB_SQL),
+    (order_tables.live_sale_lines_job, order_tables.LIVE_SALE_LINES_JOB_SQL),
     (jobs.topic_source, jobs.TOPIC_SOURCE_SQL),
     (steps.warehouse_scan, steps.WAREHOUSE_SCAN_SQL),
     (steps.raw_log_source, steps.RAW_LOG_SOURCE_SQL),
