@@ -1,16 +1,19 @@
-"""Jobs about the shop's buyers: profiles, baskets and linked accounts.
+"""Jobs about the shop's buyers: profiles, baskets, recommendations and linked accounts.
 
-They read ``change_entries``, ``sku_catalog`` and ``account_logins`` under ``folder``.
+They read ``change_entries``, ``sku_catalog``, ``sale_detail_daycount`` and
+``account_logins`` under ``folder``.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketpulse.operators import buyers as B
 from marketpulse.operators import changelog as CL
 from marketpulse.operators import orders as O
 from marketpulse.operators import purchases as P
+from marketpulse.operators import recommendations as R
 from marketpulse.plans import common as C
 from marketpulse.plans.orders import CURRENT_STATE_CTES_SQL, ORDER_CTES_SQL
 from marketpulse.sources import tables as S
@@ -89,3 +92,9 @@ FROM pairs p JOIN sold a ON a.sku_id = sku_a JOIN sold b ON b.sku_id = sku_b
 def account_groups_job(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of accounts and devices that shared sign-ins connect: households and rings of linked accounts."""
     return B.account_groups(_logins(spark, folder))
+
+
+def sku_recommendations_job(spark: SparkSession, folder: str, until: str | None = None) -> DataFrame:
+    """Ten SKUs for each buyer that they haven't bought yet, learnt from the sales before the day ``until`` (all by default)."""
+    sales = C.sales(spark, folder)
+    return R.recommend(sales if until is None else sales.where(F.col("dt") < until))
