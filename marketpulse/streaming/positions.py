@@ -21,7 +21,27 @@ SLOTS = 4        # batches take turns in so many folders; a batch that runs agai
 
 
 def block_of(position: str) -> F.Column:
-    return F.floor(F.col(position) / BLOCK)
+    return F.shiftright(position, BLOCK.bit_length() - 1)
+
+
+def runs(rows: DataFrame, position: str) -> DataFrame:
+    """The positions of ``rows`` as ranges that don't reach beyond 64 positions.
+
+    Tasks first gather 64 positions each in the bits of one number, so that sorting
+    and merging the ranges takes little memory, however many rows there are.
+    """
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(F.col(position), F.lit(64)).cast("int"))
+    words = rows.where(F.col(position).isNotNull()).groupBy(F.shiftright(position, 6).alias("word")).agg(F.bit_or(bit).alias("bits"))
+
+    def places(bits: F.Column) -> F.Column:
+        return F.filter(F.sequence(F.lit(0), F.lit(63)), lambda place: F.getbit(bits, place) == 1)
+
+    bits, start = F.col("bits"), F.shiftleft("word", 6)
+    firsts = places(bits.bitwiseAND(F.bitwise_not(F.shiftleft(bits, 1))))
+    lasts = places(bits.bitwiseAND(F.bitwise_not(F.shiftrightunsigned(bits, 1))))
+    ranges = words.select(F.inline(F.zip_with(firsts, lasts, lambda first, last: F.struct(
+        (start + first).alias("first"), (start + last).alias("last")))))
+    return ranges.select(block_of("first").alias("block"), "first", "last")
 
 
 def merged(ranges: DataFrame) -> DataFrame:
@@ -35,8 +55,8 @@ def merged(ranges: DataFrame) -> DataFrame:
 
 def read_ranges(spark: SparkSession, path: str, through: int) -> DataFrame:
     """Ranges of positions that were read up to batch ``through``."""
-    if through < 0:
-        return spark.createDataFrame([], RANGES)
+    if through < 0:  # the filter tells Spark that there are none, so that a first batch isn't shuffled to meet them
+        return spark.createDataFrame([], RANGES).where(F.lit(False))
     return SK.read_if_present(spark, f"{path}/slot={through % SLOTS}", RANGES)
 
 
@@ -56,8 +76,8 @@ def once(write: Callable[[DataFrame, int], None], path: str, position: str,
     def run(batch: DataFrame, batch_id: int) -> None:
         before = read_ranges(batch.sparkSession, path, batch_id - 1)
         write(unseen(keep(batch), position, before, key), batch_id)
-        read = batch.select(block_of(position).alias("block"), F.col(position).alias("first"), F.col(position).alias("last"))
-        merged(before.unionByName(read.where("first IS NOT NULL").distinct())).coalesce(1).write.mode("overwrite").parquet(
+        # Each block is merged in a task of its own; the ranges that are left then share few files.
+        merged(before.unionByName(runs(batch, position))).hint("rebalance").write.mode("overwrite").parquet(
             f"{path}/slot={batch_id % SLOTS}")
 
     return run

@@ -443,6 +443,14 @@ def test_state_stays_small_over_many_batches(spark):
     assert sorted(row.log_offset for row in topics.collect()) == list(range(48))
 
 
+def test_positions_are_gathered_before_they_are_merged(spark):
+    ats = [*range(100, 6_500), *range((1 << 20) - 3, (1 << 20) + 2), -1, 0, 7, 7, None]
+    gathered = positions.runs(spark.createDataFrame([(at,) for at in ats], "at long"), "at")
+    assert gathered.count() <= 6_400 // 64 + 8
+    assert sorted(tuple(row) for row in positions.merged(gathered).select("block", "first", "last").collect()) == [
+        (-1, -1, -1), (0, 0, 0), (0, 7, 7), (0, 100, 6_499), (0, (1 << 20) - 3, (1 << 20) - 1), (1, 1 << 20, (1 << 20) + 1)]
+
+
 def test_a_repeated_batch_changes_nothing(spark, tmp_path):
     written = {}
     run = positions.once(lambda rows, batch_id: written.update({batch_id: sorted(row.at for row in rows.collect())}), str(tmp_path), "at")
