@@ -294,3 +294,15 @@ def test_percent_matches_the_formula_on_many_pairs(spark):
     got = [r.p for r in df.select(N.percent("n", "t").alias("p")).collect()]
     want = [0.0 if t == 0 else math.floor(1000.0 * n / t + 0.5) / 10.0 for n, t in pairs]
     assert got == want
+
+
+def test_field_counts_compare_offsets_not_logs(spark, capsys):
+    day = dt.datetime(2024, 6, 1, 12, tzinfo=dt.timezone.utc)
+    # Made-up logs; the first one was delivered three times, the last is deliberately cut short.
+    bodies = [(1, '{"type":"event","a":1}')] * 3 + [(2, '{"type":"event","a":"x"}'), (3, '{"type":"event"}'), (4, '{"a":')]
+    logs = spark.createDataFrame([(offset, day, body) for offset, body in bodies], "log_offset long, arrival_time timestamp, body string")
+    counted = L.field_counts(logs)
+    assert sorted((row.field, row.json_type, row.logs, round(row.share, 3)) for row in counted.collect()) == [
+        ("a", "number", 1, 0.333), ("a", "string", 1, 0.333), ("type", "string", 3, 1.0)]
+    counted.explain()
+    assert "first(fields" not in capsys.readouterr().out
