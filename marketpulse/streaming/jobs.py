@@ -254,7 +254,8 @@ def start_dau(logs_stream: DataFrame, out: str, delay: str = DAU_DELAY,
     check_delay(delay)
     flagged = flagged_logs(logs_stream).observe("dau_input", *input_counts())
     parsed = flagged.select(
-        "log_offset", "arrival_time", "is_startup", "is_rejected", "body", J.member_text("doc", "mid").alias("mid"),
+        "log_offset", "arrival_time", "is_startup", "is_rejected", F.when(F.col("is_rejected"), F.col("body")).alias("body"),
+        J.member_text("doc", "mid").alias("mid"),
         *[J.member_text("doc", f).alias(f) for f in L.STARTUP_FIELDS], J.member_text("doc", "type").alias("log_type"))
     startups = L.with_time_buckets(parsed.where("is_startup").drop("is_startup", "is_rejected", "body"))
     # In two steps: a device that sends a large share of all startups is first thinned out by several tasks.
@@ -334,9 +335,7 @@ def repair_from_late_rows(spark: SparkSession, out: str) -> DataFrame:
     on (a filter on the partition column), and writes ``out/repair``,
     replacing only those days.
     """
-    late = SK.read_if_present(spark, os.path.join(out, "late_startups"), LATE_SCHEMA).drop("batch_id")
-    table = A.device_day_table(late, list(L.STARTUP_FIELDS) + ["log_type"])
-    return _write_missing(spark, out, table)
+    return _write_missing(spark, out, SK.read_if_present(spark, os.path.join(out, "late_startups"), LATE_SCHEMA))
 
 
 def repair_from_archive(spark: SparkSession, out: str, archive_logs: DataFrame) -> DataFrame:
@@ -344,14 +343,17 @@ def repair_from_archive(spark: SparkSession, out: str, archive_logs: DataFrame)
 
     Like ``repair_from_late_rows``, but from all logs, for when the late rows are not at hand.
     """
-    table = A.device_day_table(L.startups(archive_logs, fields=L.STARTUP_FIELDS + ("type",)), L.STARTUP_FIELDS + ("type",))
-    return _write_missing(spark, out, table.withColumnRenamed("type", "log_type"))
+    startups = L.startups(archive_logs, fields=L.STARTUP_FIELDS + ("type",))
+    return _write_missing(spark, out, startups.withColumnRenamed("type", "log_type"))
 
 
-def _write_missing(spark: SparkSession, out: str, table: DataFrame) -> DataFrame:
+def _write_missing(spark: SparkSession, out: str, startups: DataFrame) -> DataFrame:
+    """Write the device-days of ``startups`` that the stream's table lacks; those it has are left out before any are built."""
     at = dau_state(spark, out)
-    emitted = SK.only_partitions(read_stream_dau(spark, out, at), table, "log_date").select("log_date", "mid")
-    missing = table.join(emitted, ["log_date", "mid"], "left_anti")
+    dated = startups.withColumn("log_date", TF.utc_day("arrival_time"))
+    emitted = SK.only_partitions(read_stream_dau(spark, out, at), dated, "log_date").select("log_date", "mid")
+    lacking = dated.join(emitted, ["log_date", "mid"], "left_anti")
+    missing = A.device_day_table(lacking, [*L.STARTUP_FIELDS, "log_type"])
     _idempotent_batch_write(missing.select(*DAU_COLUMNS), _repair_path(out, at), ["log_date"])
     return missing
 

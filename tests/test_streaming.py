@@ -331,6 +331,15 @@ def test_late_capture_repairs_like_the_archive(spark):
     assert _keys(jobs.read_dau(spark, out)) == keys
 
 
+def test_repair_builds_only_the_device_days_that_are_missing(spark, capsys):
+    _, out = _run_dau_batches(spark, DEDUP_BATCHES[-3:])
+    missing = jobs.repair_from_late_rows(spark, out)
+    assert [(row.log_date, row.mid) for row in jobs.read_repaired(spark, out).collect()] == [("2024-01-01", "late")]
+    missing.explain()
+    plan = capsys.readouterr().out
+    assert plan.index("min_by") < plan.index("LeftAnti")  # a plan lists its last step first
+
+
 # The fourth log arrived 20 days before the others and landed after them.
 VERY_LATE = [(0, _t(25, 9), _startup("a")), (1, _t(25, 10), "{cut"), (2, _t(26, 9), _startup("b")),
              (3, _t(5, 9), _startup("old")), (4, _t(26, 10), _startup("c")), (3, _t(5, 9), _startup("old"))]
