@@ -61,9 +61,14 @@ def read_ranges(spark: SparkSession, path: str, through: int) -> DataFrame:
 
 
 def unseen(rows: DataFrame, position: str, ranges: DataFrame, key: tuple[str, ...] = ()) -> DataFrame:
-    """``rows`` outside the ``ranges``, one for each ``key`` (the position by default)."""
+    """``rows`` outside the ``ranges``, one for each ``key`` (the position by default).
+
+    Copies are rare, so rows are dealt out by their key first: tasks that read would
+    otherwise sort all they have read, to find few copies or none.
+    """
     inside = ((block_of(position) == ranges["block"]) & (F.col(position) >= ranges["first"]) & (F.col(position) <= ranges["last"]))
-    return rows.dropDuplicates([*key] or [position]).join(ranges, inside, "left_anti")
+    keys = [*key] or [position]
+    return rows.repartition(*keys).dropDuplicates(keys).join(ranges, inside, "left_anti")
 
 
 def once(write: Callable[[DataFrame, int], None], path: str, position: str,

@@ -460,6 +460,14 @@ def test_positions_are_gathered_before_they_are_merged(spark):
         (-1, -1, -1), (0, 0, 0), (0, 7, 7), (0, 100, 6_499), (0, (1 << 20) - 3, (1 << 20) - 1), (1, 1 << 20, (1 << 20) + 1)]
 
 
+def test_only_rows_dealt_out_by_position_are_sorted(spark, capsys):
+    """Tasks that read logs don't sort all they have read to look for copies."""
+    logs = spark.range(100).select(F.col("id").alias("log_offset"), F.col("id").cast("string").alias("body"))
+    positions.unseen(logs, "log_offset", positions.read_ranges(spark, "", -1)).explain()
+    before, dealt, read = capsys.readouterr().out.partition("Exchange hashpartitioning(log_offset")
+    assert dealt and "Sort" in before and "Sort" not in read
+
+
 def test_a_repeated_batch_changes_nothing(spark, tmp_path):
     written = {}
     run = positions.once(lambda rows, batch_id: written.update({batch_id: sorted(row.at for row in rows.collect())}), str(tmp_path), "at")
