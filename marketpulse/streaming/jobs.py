@@ -110,13 +110,9 @@ def _idempotent_batch_write(df: DataFrame, path: str, partition_by: list[str]) -
      .partitionBy(*partition_by).parquet(path))
 
 
-# Files that one batch writes for one day, at most: few, but more than one task writes a busy day.
-FILES_A_DAY = 4
-
-
-def by_day(batch: DataFrame, day: str, position: str) -> DataFrame:
-    """A batch with each day's rows gathered in at most ``FILES_A_DAY`` tasks."""
-    return batch.repartition(day, F.pmod(F.col(position), F.lit(FILES_A_DAY)))
+def gathered(batch: DataFrame, folder: str) -> DataFrame:
+    """A batch with the rows of each ``folder`` value together, so that it gets few files; Spark splits a large one over several tasks."""
+    return batch.hint("rebalance", folder)
 
 
 # --------------------------------------------------------------------------
@@ -169,21 +165,21 @@ def write_routed(batch: DataFrame, out: str, topic_format: str = "parquet",
     Every output sits under the batch's ``batch_id`` folder, which the write
     replaces, so repeating a batch rewrites the same files.
     """
-    batch = by_day(batch, "log_date", "log_offset").persist()
+    batch = batch.persist()
     try:
         good = batch.where("is_object")
-        (good.select(F.col("stamped").alias("value"), "log_date", "batch_id").write.mode("overwrite")
+        (gathered(good.select(F.col("stamped").alias("value"), "log_date", "batch_id"), "log_date").write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("log_date", "batch_id")
          .text(os.path.join(out, "archive")))
         if topic_format == "kafka":
             (good.select("topic", F.col("stamped").alias("value")).write.format("kafka")
              .options(**(topic_options or {})).save())
         else:
-            _idempotent_batch_write(good.select("log_offset", "log_date", "stamped", "topic", "batch_id"),
+            _idempotent_batch_write(gathered(good.select("log_offset", "log_date", "stamped", "topic", "batch_id"), "topic"),
                                     os.path.join(out, "topics"), ["topic", "batch_id"])
-        _idempotent_batch_write(good.where("kind IS NOT NULL").select(*PARSED_SCHEMA.fieldNames()),
+        _idempotent_batch_write(gathered(good.where("kind IS NOT NULL").select(*PARSED_SCHEMA.fieldNames()), "log_date"),
                                 os.path.join(out, "parsed"), ["kind", "log_date", "batch_id"])
-        _idempotent_batch_write(batch.where(~F.col("is_object")).select("log_offset", "body", "batch_id"),
+        _idempotent_batch_write(gathered(batch.where(~F.col("is_object")).select("log_offset", "body", "batch_id"), "batch_id"),
                                 os.path.join(out, "rejects"), ["batch_id"])
     finally:
         batch.unpersist()
@@ -625,7 +621,7 @@ def _write_orders(orders_of, out: str):
         rows = orders_of(batch).withColumn("batch_id", F.lit(batch_id).cast("bigint")).persist()
         try:
             good = O.typed_orders(O.dated(rows)).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-            _idempotent_batch_write(by_day(good, "create_date", "entry_seq"), os.path.join(out, "orders"),
+            _idempotent_batch_write(gathered(good, "create_date"), os.path.join(out, "orders"),
                                     ["create_date", "batch_id"])
             bad = rows.where(~TF.is_db_time("create_time"))
             _idempotent_batch_write(bad.select("entry_seq", "row_index", "id", "create_time", "batch_id"),

@@ -4,6 +4,7 @@ Device ids, bodies and change entries below are made up for the tests.
 """
 
 import datetime as dt
+import hashlib
 import json
 import os
 import tempfile
@@ -468,6 +469,22 @@ def test_only_rows_dealt_out_by_position_are_sorted(spark, capsys):
     assert dealt and "Sort" in before and "Sort" not in read
 
 
+def test_a_busy_day_is_written_by_as_many_tasks_as_it_needs(spark):
+    src, out = tempfile.mkdtemp(prefix="src-"), tempfile.mkdtemp(prefix="out-")
+    for i in range(16):  # made-up ids that hardly compress, all of one day
+        _land_logs(src, i, [(n, _t(1, 9), _startup(hashlib.sha256(b"%d" % n).hexdigest())) for n in range(i * 500, i * 500 + 500)])
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "20k")
+    try:
+        jobs.await_all([jobs.start_log_ingest(S.stream_log_lines(spark, src), out)])
+    finally:
+        spark.conf.set(size, before)
+    archive = spark.read.text(os.path.join(out, "archive"))
+    assert archive.count() == 8_000
+    assert archive.select(F.input_file_name()).distinct().count() > 4
+
+
 def test_a_repeated_batch_changes_nothing(spark, tmp_path):
     written = {}
     run = positions.once(lambda rows, batch_id: written.update({batch_id: sorted(row.at for row in rows.collect())}), str(tmp_path), "at")
