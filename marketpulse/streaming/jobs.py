@@ -136,11 +136,14 @@ def start_log_ingest(logs_stream: DataFrame, out: str, topic_format: str = "parq
     message topic: each of its records is read once, so none has to be
     remembered.
     """
-    def write(batch: DataFrame, batch_id: int) -> None:
-        routed = route_documents(batch)
+    def write(routed: DataFrame, batch_id: int) -> None:
         write_routed(routed.withColumn("batch_id", F.lit(batch_id).cast("bigint")), out, topic_format, topic_options)
 
-    run = P.once(write, ranges_path(out, "ingest"), "log_offset") if copies else write
+    def write_all(batch: DataFrame, batch_id: int) -> None:
+        with SK.held(route_documents(batch)) as routed:
+            write(routed, batch_id)
+
+    run = P.once(write, ranges_path(out, "ingest"), "log_offset", prepare=route_documents) if copies else write_all
     return start_batches(logs_stream, out, "ingest", run, trigger)
 
 
@@ -163,26 +166,23 @@ def write_routed(batch: DataFrame, out: str, topic_format: str = "parquet",
     """Write one batch of routed logs (with ``batch_id``) to the archive, the topics and the rejects.
 
     Every output sits under the batch's ``batch_id`` folder, which the write
-    replaces, so repeating a batch rewrites the same files.
+    replaces, so repeating a batch rewrites the same files. The batch is used
+    four times: hand over held rows (``sinks.held``).
     """
-    batch = batch.persist()
-    try:
-        good = batch.where("is_object")
-        (gathered(good.select(F.col("stamped").alias("value"), "log_date", "batch_id"), "log_date").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("log_date", "batch_id")
-         .text(os.path.join(out, "archive")))
-        if topic_format == "kafka":
-            (good.select("topic", F.col("stamped").alias("value")).write.format("kafka")
-             .options(**(topic_options or {})).save())
-        else:
-            _idempotent_batch_write(gathered(good.select("log_offset", "log_date", "stamped", "topic", "batch_id"), "topic"),
-                                    os.path.join(out, "topics"), ["topic", "batch_id"])
-        _idempotent_batch_write(gathered(good.where("kind IS NOT NULL").select(*PARSED_SCHEMA.fieldNames()), "log_date"),
-                                os.path.join(out, "parsed"), ["kind", "log_date", "batch_id"])
-        _idempotent_batch_write(gathered(batch.where(~F.col("is_object")).select("log_offset", "body", "batch_id"), "batch_id"),
-                                os.path.join(out, "rejects"), ["batch_id"])
-    finally:
-        batch.unpersist()
+    good = batch.where("is_object")
+    (gathered(good.select(F.col("stamped").alias("value"), "log_date", "batch_id"), "log_date").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("log_date", "batch_id")
+     .text(os.path.join(out, "archive")))
+    if topic_format == "kafka":
+        (good.select("topic", F.col("stamped").alias("value")).write.format("kafka")
+         .options(**(topic_options or {})).save())
+    else:
+        _idempotent_batch_write(gathered(good.select("log_offset", "log_date", "stamped", "topic", "batch_id"), "topic"),
+                                os.path.join(out, "topics"), ["topic", "batch_id"])
+    _idempotent_batch_write(gathered(good.where("kind IS NOT NULL").select(*PARSED_SCHEMA.fieldNames()), "log_date"),
+                            os.path.join(out, "parsed"), ["kind", "log_date", "batch_id"])
+    _idempotent_batch_write(gathered(batch.where(~F.col("is_object")).select("log_offset", "body", "batch_id"), "batch_id"),
+                            os.path.join(out, "rejects"), ["batch_id"])
 
 
 PARSED_SCHEMA = T.StructType([T.StructField("log_offset", T.LongType()), T.StructField("arrival_time", T.TimestampType()),

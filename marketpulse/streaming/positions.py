@@ -24,6 +24,11 @@ def block_of(position: str) -> F.Column:
     return F.shiftright(position, BLOCK.bit_length() - 1)
 
 
+def word_of(position: str) -> F.Column:
+    """The same number for 64 positions in a row."""
+    return F.shiftright(position, 6)
+
+
 def runs(rows: DataFrame, position: str) -> DataFrame:
     """The positions of ``rows`` as ranges that don't reach beyond 64 positions.
 
@@ -31,7 +36,7 @@ def runs(rows: DataFrame, position: str) -> DataFrame:
     and merging the ranges takes little memory, however many rows there are.
     """
     bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(F.col(position), F.lit(64)).cast("int"))
-    words = rows.where(F.col(position).isNotNull()).groupBy(F.shiftright(position, 6).alias("word")).agg(F.bit_or(bit).alias("bits"))
+    words = rows.where(F.col(position).isNotNull()).groupBy(word_of(position).alias("word")).agg(F.bit_or(bit).alias("bits"))
 
     def places(bits: F.Column) -> F.Column:
         return F.filter(F.sequence(F.lit(0), F.lit(63)), lambda place: F.getbit(bits, place) == 1)
@@ -60,29 +65,49 @@ def read_ranges(spark: SparkSession, path: str, through: int) -> DataFrame:
     return SK.read_if_present(spark, f"{path}/slot={through % SLOTS}", RANGES)
 
 
-def unseen(rows: DataFrame, position: str, ranges: DataFrame, key: tuple[str, ...] = ()) -> DataFrame:
+def unseen(rows: DataFrame, position: str, ranges: DataFrame, key: tuple[str, ...] = (), neighbours: bool = False) -> DataFrame:
     """``rows`` outside the ``ranges``, one for each ``key`` (the position by default).
 
     Copies are rare, so rows are dealt out by their key first: tasks that read would
-    otherwise sort all they have read, to find few copies or none.
+    otherwise sort all they have read, to find few copies or none. With ``neighbours``,
+    positions that ``runs`` gathers in one number go to the same task.
     """
     inside = ((block_of(position) == ranges["block"]) & (F.col(position) >= ranges["first"]) & (F.col(position) <= ranges["last"]))
     keys = [*key] or [position]
-    return rows.repartition(*keys).dropDuplicates(keys).join(ranges, inside, "left_anti")
+    if neighbours:
+        dealt = rows.withColumn("word", word_of(position)).repartition("word").dropDuplicates(["word", *keys]).drop("word")
+    else:
+        dealt = rows.repartition(*keys).dropDuplicates(keys)
+    return dealt.join(ranges, inside, "left_anti")
 
 
 def once(write: Callable[[DataFrame, int], None], path: str, position: str,
-         keep: Callable[[DataFrame], DataFrame] = lambda batch: batch, key: tuple[str, ...] = ()) -> Callable[[DataFrame, int], None]:
+         keep: Callable[[DataFrame], DataFrame] = lambda batch: batch, key: tuple[str, ...] = (),
+         prepare: Callable[[DataFrame], DataFrame] | None = None) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function that passes on to ``write`` what ``keep`` selects from a batch, without copies.
 
     ``write`` has to replace what an earlier attempt at the same batch wrote. The ranges are
     kept under ``path``, which belongs to one stream.
+
+    Give ``prepare`` for a ``write`` that needs its rows several times: it gets what ``prepare`` makes
+    of them, worked out once. The positions are taken from there too, so the batch is read once;
+    ``prepare`` and ``keep`` must not drop rows then.
     """
     def run(batch: DataFrame, batch_id: int) -> None:
         before = read_ranges(batch.sparkSession, path, batch_id - 1)
-        write(unseen(keep(batch), position, before, key), batch_id)
-        # Each block is merged in a task of its own; the ranges that are left then share few files.
-        merged(before.unionByName(runs(batch, position))).hint("rebalance").write.mode("overwrite").parquet(
-            f"{path}/slot={batch_id % SLOTS}")
+
+        def remember(rows: DataFrame) -> None:
+            # Each block is merged in a task of its own; the ranges that are left then share few files.
+            merged(before.unionByName(runs(rows, position))).hint("rebalance").write.mode("overwrite").parquet(
+                f"{path}/slot={batch_id % SLOTS}")
+
+        fresh = unseen(keep(batch), position, before, key, neighbours=prepare is not None)
+        if prepare is None:
+            write(fresh, batch_id)
+            remember(batch)
+        else:
+            with SK.held(prepare(fresh)) as rows:
+                write(rows, batch_id)
+                remember(rows)
 
     return run

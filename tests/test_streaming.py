@@ -453,6 +453,21 @@ def test_state_stays_small_over_many_batches(spark):
     assert sorted(row.log_offset for row in topics.collect()) == list(range(48))
 
 
+def test_ingest_reads_each_log_once(spark):
+    """Copies within a batch, copies of earlier batches and rejects included."""
+    src, out = tempfile.mkdtemp(prefix="src-"), tempfile.mkdtemp(prefix="out-")
+    batches = [[0, 1, 1, 2], [2, 3, 9], [1, 2], [4, 5]]  # made-up logs; every third body is cut off
+    for i, offsets in enumerate(batches):
+        _land_logs(src, i, [(at, _t(1, 9), "{cut" if at % 3 == 0 else _startup("a")) for at in offsets])
+    query = jobs.start_log_ingest(S.stream_log_lines(spark, src, 1), out)
+    jobs.await_all([query])
+    assert [progress.numInputRows for progress in query.recentProgress if progress.numInputRows] == [len(x) for x in batches]
+    ranges = positions.read_ranges(spark, jobs.ranges_path(out, "ingest"), len(batches) - 1)
+    assert sorted((row["first"], row["last"]) for row in ranges.collect()) == [(0, 5), (9, 9)]
+    stored = [spark.read.parquet(os.path.join(out, name)) for name in ("topics", "rejects")]
+    assert [sorted(row.log_offset for row in rows.collect()) for rows in stored] == [[1, 2, 4, 5], [0, 3, 9]]
+
+
 def test_positions_are_gathered_before_they_are_merged(spark):
     ats = [*range(100, 6_500), *range((1 << 20) - 3, (1 << 20) + 2), -1, 0, 7, 7, None]
     gathered = positions.runs(spark.createDataFrame([(at,) for at in ats], "at long"), "at")
