buyer_profile_job: shuffle order changes once, with the fields in use

Symptom: Building buyer profiles shuffled several times more data than it read.
Evidence: Over 0.04 GB buyer_profile_job wrote 220 MB of shuffle data and read 453 MB, at 4128 CPU seconds a GB. Whole row images were shuffled to drop redelivered entries, then again, twice each, to find every order's last deletion and apply the changes after it.
Fix: Images are cut down to the fields in use before the first shuffle. Where the position of a change decides which one counts, copies need no shuffle of their own. An order's last deletion is found in the same pass that applies its changes, so both uses of the orders share one shuffle.
Effect: at 1 GB of input CPU 1601 -> 402 s, shuffle 2.29 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 28 -> 15 s, peak JVM execution memory of a task 348 -> 155 MB; at 6 GB of input CPU 8755 -> 1305 s, shuffle 14.32 -> 2.23 GB, spill 0.00 -> 0.00 GB, read 3.60 -> 3.60 GB, longest task 24 -> 26 s, peak JVM execution memory of a task 789 -> 604 MB; with hot keys, at 1 GB of input CPU 1636 -> 400 s, shuffle 2.29 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 30 -> 14 s, peak JVM execution memory of a task 348 -> 155 MB.

@@ -19,11 +19,24 @@ ORDER_TABLE = "order_info"
 DETAIL_TABLE = "order_detail"
 
 
-def kept_entries(entries: DataFrame, table: str, operations: tuple[str, ...]) -> DataFrame:
-    """Row-data entries of one table and operations, each ``entry_seq`` once."""
-    return (entries.where((F.col("entry_type") == F.lit(ROW_DATA)) & (F.col("table_name") == F.lit(table))
-                          & F.col("operation").isin(*operations))
-            .dropDuplicates(["entry_seq"]))
+def kept_entries(entries: DataFrame, table: str, operations: tuple[str, ...], copies: bool = False) -> DataFrame:
+    """Row-data entries of one table and operations, each ``entry_seq`` once.
+
+    Removing copies shuffles the entries. Set ``copies`` to True to leave them in, for
+    callers that pick one row by its position, whether or not it is there twice.
+    """
+    kept = entries.where((F.col("entry_type") == F.lit(ROW_DATA)) & (F.col("table_name") == F.lit(table))
+                         & F.col("operation").isin(*operations))
+    return kept if copies else kept.dropDuplicates(["entry_seq"])
+
+
+def only_fields(entries: DataFrame, names: tuple[str, ...] | list[str]) -> DataFrame:
+    """Entries whose row images hold only the fields ``names``, so that less is shuffled and folded into maps."""
+    def kept(pairs: Column) -> Column:
+        return F.filter(pairs, lambda pair: pair["name"].isin(*names))
+
+    return entries.withColumn("rows", F.transform("rows", lambda row: F.struct(
+        kept(row["before"]).alias("before"), kept(row["after"]).alias("after"))))
 
 
 def image_map(pairs: Column | str) -> Column:
@@ -40,22 +53,22 @@ def image_map(pairs: Column | str) -> Column:
 
 
 def row_images(entries: DataFrame, table: str = ORDER_TABLE, operations: tuple[str, ...] = ("INSERT",),
-               image: str = "after", keep: tuple[str, ...] = ()) -> DataFrame:
+               image: str = "after", keep: tuple[str, ...] = (), copies: bool = False) -> DataFrame:
     """One row per element of a kept entry's rows: ``entry_seq, row_index, commit_time, image``.
 
     ``row_index`` is the 0-based position in ``rows``; ``image`` maps column
-    names to text values (``after`` or ``before`` image).
+    names to text values (``after`` or ``before`` image). ``copies`` is that of ``kept_entries``.
     """
     kept = kept_entries(entries.select("entry_seq", "commit_time", "entry_type", "table_name",
-                                       "operation", "rows"), table, operations)
+                                       "operation", "rows"), table, operations, copies)
     exploded = kept.select("entry_seq", "commit_time", "operation",
                            F.posexplode("rows").alias("row_index", "row"))
     return exploded.select("entry_seq", F.col("row_index").cast("int"), "commit_time", *keep,
                            image_map(F.col("row")[image]).alias("image"))
 
 
-def insert_images(entries: DataFrame, table: str = ORDER_TABLE) -> DataFrame:
-    return row_images(entries, table, ("INSERT",))
+def insert_images(entries: DataFrame, table: str = ORDER_TABLE, copies: bool = False) -> DataFrame:
+    return row_images(entries, table, ("INSERT",), copies=copies)
 
 
 def change_log_audit(entries: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -117,14 +117,14 @@ def first_order_flags(orders: DataFrame) -> DataFrame:
         "entry_seq", "row_index", "id", "user_id", flag.alias("is_first"))
 
 
-def order_ops(entries: DataFrame) -> DataFrame:
+def order_ops(entries: DataFrame, copies: bool = False) -> DataFrame:
     """Order changes as ``id, entry_seq, row_index, pos, commit_time, operation, image``, each entry once.
 
     INSERT and UPDATE carry the after image, DELETE the before image; the key
-    is the image's ``id``.
+    is the image's ``id``. ``copies`` is that of ``changelog.kept_entries``.
     """
     ops = (CL.kept_entries(entries.select("entry_seq", "commit_time", "entry_type", "table_name", "operation", "rows"),
-                           CL.ORDER_TABLE, ("INSERT", "UPDATE", "DELETE"))
+                           CL.ORDER_TABLE, ("INSERT", "UPDATE", "DELETE"), copies)
            .select("entry_seq", "commit_time", "operation", F.posexplode("rows").alias("row_index", "row")))
     ops = ops.select(
         "entry_seq", F.col("row_index").cast("int").alias("row_index"), "commit_time", "operation",
@@ -134,7 +134,7 @@ def order_ops(entries: DataFrame) -> DataFrame:
                       F.struct("entry_seq", "row_index").alias("pos")).where(F.col("id").isNotNull())
 
 
-def resolve(ops: DataFrame) -> DataFrame:
+def resolve(ops: DataFrame, narrow: bool = False) -> DataFrame:
     """Per id, the image left by its ops in position order: ``id, cur``.
 
     An id whose last op is a DELETE has no row (or a null ``cur``).
@@ -142,12 +142,16 @@ def resolve(ops: DataFrame) -> DataFrame:
     The ops after the id's last DELETE decide: the last UPDATE's image if any,
     else the first INSERT's (later inserts of a present id are replays).
     ``set_seq`` in ``ops`` names the entry credited with an image. Everything
-    is an aggregate or a join on the order id, an even key.
+    is an aggregate or a join on the order id, an even key. With ``narrow``, for
+    images of a few fields, a window takes the place of the join: the ops are made
+    and shuffled once, but all those of an id are held together.
     """
-    summary = ops.groupBy("id").agg(
-        F.max(F.when(F.col("operation") == "DELETE", F.col("pos"))).alias("last_delete"))
-    after = (ops.join(summary, "id")
-             .where(F.col("last_delete").isNull() | (F.col("pos") > F.col("last_delete"))))
+    last_delete = F.max(F.when(F.col("operation") == "DELETE", F.col("pos")))
+    if narrow:
+        marked = ops.withColumn("last_delete", last_delete.over(Window.partitionBy("id")))
+    else:
+        marked = ops.join(ops.groupBy("id").agg(last_delete.alias("last_delete")), "id")
+    after = marked.where(F.col("last_delete").isNull() | (F.col("pos") > F.col("last_delete")))
     chosen = after.groupBy("id").agg(
         F.max_by(F.struct(F.col("set_seq").alias("entry_seq"), "image"),
                  F.when(F.col("operation") == "UPDATE", F.col("pos"))).alias("last_update"),
@@ -160,6 +164,9 @@ def resolve(ops: DataFrame) -> DataFrame:
     return chosen.select("id", current.alias("cur"))
 
 
+STATE_FIELDS = ("id", "user_id", "order_status", "total_amount", "create_time", "operate_time", "tracking_no")
+
+
 def state_columns(state: DataFrame) -> DataFrame:
     img = F.col("cur.image")
     return state.select(
@@ -170,9 +177,12 @@ def state_columns(state: DataFrame) -> DataFrame:
 
 
 def current_state(entries: DataFrame) -> DataFrame:
-    """Apply inserts, updates and deletes of orders in log order; one row per id present at the end."""
-    ops = order_ops(entries).withColumn("set_seq", F.col("entry_seq"))
-    return state_columns(resolve(ops).where(F.col("cur").isNotNull()))
+    """Apply inserts, updates and deletes of orders in log order; one row per id present at the end.
+
+    ``resolve`` goes by positions, so copies of an entry don't matter.
+    """
+    ops = order_ops(CL.only_fields(entries, STATE_FIELDS), copies=True).withColumn("set_seq", F.col("entry_seq"))
+    return state_columns(resolve(ops, narrow=True).where(F.col("cur").isNotNull()))
 
 
 # The stored order state: present rows and tombstones of deleted ids, with the

@@ -15,10 +15,10 @@ USER_TABLE = "user_info"
 def first_images(entries: DataFrame, table: str, fields: list[str]) -> DataFrame:
     """``id`` and ``fields`` of a table's inserted rows; of rows that share an id, the first one inserted.
 
-    Rows without an id stay apart.
+    Rows without an id stay apart. Copies of an entry share its place, so they need no removal of their own.
     """
     place = F.struct("entry_seq", "row_index")
-    return (CL.insert_images(entries, table).groupBy(F.col("image")["id"].alias("id"), F.when(
+    return (CL.insert_images(CL.only_fields(entries, ["id", *fields]), table, copies=True).groupBy(F.col("image")["id"].alias("id"), F.when(
                 F.col("image")["id"].isNull(), place).alias("place"))
             .agg(F.min_by(F.struct(*[F.col("image")[f].alias(f) for f in fields]), place).alias("row"))
             .select("id", "row.*"))
