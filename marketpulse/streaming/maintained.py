@@ -9,6 +9,7 @@ fresh folder, merge, and return the table as a reader finds it.
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -161,13 +162,15 @@ def device_day_append_job(spark: SparkSession, folder: str, cut: int | None = No
 ROWS_PER_FILE = 5_000_000
 
 
-def _files_per_day(parts: list[DataFrame]) -> DataFrame:
-    """Data files that a reader of these parts of the table opens for each day."""
-    files = None
-    for part in parts:
-        of_part = part.select("log_date", F.input_file_name().alias("file"))
-        files = of_part if files is None else files.unionByName(of_part)
-    return files.groupBy("log_date").agg(F.count_distinct("file").alias("files"))
+def _stored_days(spark: SparkSession, out: str, at: B.State) -> DataFrame:
+    """Each day's device-days and the data files that a reader opens for them, counted together: ``log_date, devices, files``."""
+    merged, new, repair = J.dau_parts(spark, out, at)
+    # Of a repair only those device-days count that the stream hasn't written, while all its files are opened.
+    counted = [part.select("log_date", F.input_file_name().alias("file"), F.lit(devices).alias("devices"))
+               for part, devices in ((merged, 1), (new, 1), (repair, 0))]
+    repaired = J.read_repaired(spark, out, at).select("log_date", F.lit(None).cast("string").alias("file"), F.lit(1).alias("devices"))
+    files = reduce(DataFrame.unionByName, [*counted, repaired]).groupBy("log_date", "file").agg(F.sum("devices").alias("devices"))
+    return files.groupBy("log_date").agg(F.sum("devices").alias("devices"), F.count("file").alias("files"))
 
 
 def compact_device_days(spark: SparkSession, out: str) -> DataFrame:
@@ -179,20 +182,16 @@ def compact_device_days(spark: SparkSession, out: str) -> DataFrame:
     repairs nothing is written. Run it after a repair, not beside one.
     """
     at = J.dau_state(spark, out)
-    before = _files_per_day(J.dau_parts(spark, out, at)).withColumnRenamed("files", "files_before").checkpoint()
-    rows = J.read_dau(spark, out, at)
+    before = _stored_days(spark, out, at).checkpoint()
     if at.done > at.merged or not J.dau_parts(spark, out, at)[2].isEmpty():
-        sizes = rows.groupBy("log_date").agg(F.count("*").alias("devices"))
-        wanted = F.least("files_before", F.ceil(F.col("devices") / ROWS_PER_FILE))
+        wanted = F.least("files", F.ceil(F.col("devices") / ROWS_PER_FILE))
         # One row for each day.
-        spread = F.broadcast(sizes.join(before, "log_date").select("log_date", wanted.alias("files")))
+        spread = F.broadcast(before.select("log_date", wanted.alias("files")))
         part = F.pmod(F.xxhash64("mid"), F.col("files"))
-        B.publish(rows.join(spread, "log_date").repartition("log_date", part).drop("files"),
+        B.publish(J.read_dau(spark, out, at).join(spread, "log_date").repartition("log_date", part).drop("files"),
                   os.path.join(out, "dau"), at, ("log_date",))
-    at = J.dau_state(spark, out)
-    devices = J.read_dau(spark, out, at).groupBy("log_date").agg(F.count("*").alias("devices"))
-    after = _files_per_day(J.dau_parts(spark, out, at)).withColumnRenamed("files", "files_after")
-    return devices.join(before, "log_date").join(after, "log_date").select(
+    after = _stored_days(spark, out, J.dau_state(spark, out)).withColumnRenamed("files", "files_after")
+    return after.join(before.select("log_date", F.col("files").alias("files_before")), "log_date").select(
         "log_date", "devices", "files_before", "files_after")
 
 

@@ -320,6 +320,24 @@ def test_compaction_changes_no_device_day(spark):
     assert _keys(jobs.read_dau(spark, out)) == sorted([(r[0], r[1]) for r in rows] + [("2024-01-04", "new")])
 
 
+def test_compaction_counts_days_and_files_in_one_read(spark):
+    """A repair that ran ahead of the stream holds device-days that the stream wrote too, and one that it dropped."""
+    src, out = tempfile.mkdtemp(prefix="src-"), tempfile.mkdtemp(prefix="dau-")
+    _land_logs(src, 0, [(0, _t(4, 9), _startup("a")), (1, _t(4, 10), _startup("b"))])
+    _land_logs(src, 1, [(2, _t(5, 9), _startup("a"))])
+    jobs.repair_from_archive(spark, out, S.read_log_lines(spark, src))
+    jobs.await_all(jobs.start_dau(S.stream_log_lines(spark, src, max_files_per_trigger=1), out))
+    _land_logs(src, 2, [(3, _t(1, 9), _startup("late"))])
+    jobs.repair_from_archive(spark, out, S.read_log_lines(spark, src))
+    stored = [os.path.basename(os.path.dirname(folder) if "batch_id" in folder else folder) for part in ("dau/batches", "repair")
+              for folder, _, names in os.walk(os.path.join(out, part)) for name in names if name.endswith(".parquet")]
+    days = maintained.compact_device_days(spark, out)
+    plan = days._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, days.collect())) == [
+        (day, devices, stored.count(f"log_date={day}"), 1) for day, devices in (("2024-01-01", 1), ("2024-01-04", 2), ("2024-01-05", 1))]
+    assert plan.count("FileScan parquet") == 1
+
+
 def test_late_capture_repairs_like_the_archive(spark):
     src, out = _run_dau_batches(spark, DEDUP_BATCHES)
     late = spark.read.parquet(os.path.join(out, "late_startups")).collect()
